@@ -1,0 +1,60 @@
+"""Folders of Parquet tables, each a file or a folder named ``<table>.parquet``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seepmeter.schemas import TABLES
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where the folder keeps the table of that name."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table under its declared schema, which spares Spark a look at the files' footers."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files of a table as a stream, in the order in which they arrive."""
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a plain path for a folder, but a pattern may match a single file too.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows in place of the table at ``path``, and return the stored table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class ParquetFolder(Mapping[str, DataFrame]):
+    """The tables of a folder by name.
+
+    A table's files are listed when it is first asked for and not again, so everything computed
+    from one ``ParquetFolder`` sees the same input, and tables that no job reads need not exist.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, read_table(self._spark, self._folder, name))
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
