@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,7 +90,8 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -94,6 +101,32 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in selected.collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short, just before that call of ``owner``'s function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def maybe_stop(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, maybe_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal in any order, allowing for floating-point error."""
     actual, expected = (
