@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seepmeter.functions.dates import UNDATED
-from seepmeter.operators.reports import failures_per_month
-from seepmeter.schemas import DOUBLE, LONG, MONEY_SUM, PAYMENTS, TEXT, UTC_TIME, schema_of, subset
-from seepmeter.sources.changes import CurrentTable
+from seepmeter.functions import billing
+from seepmeter.functions.arithmetic import or_zero, percent, sum_if
+from seepmeter.functions.dates import month_label, month_start
+from seepmeter.plans.keyed import stack
+from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.schemas import PAYMENTS, UTC_TIME
+from seepmeter.sources.changes import CurrentTable, first_versions, latest_versions, newest_first
 from seepmeter.sources.files import read_note, write_note
-from seepmeter.sources.partitioned import PartitionedTable
+from seepmeter.sources.parquet import replace_table
+
+_REPORTED = ("payment_id", "payment_date", "net_amount", "status", "recovered")
 
 
 def merge_payment_feed(snapshot: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
@@ -28,50 +33,37 @@ def merge_payment_feed(snapshot: DataFrame, feed: DataFrame, folder: str) -> Dat
 
 
 class FailureReport:
-    """The monthly failure report, stored along with the payment columns that it is made from."""
-
-    _PAYMENTS = subset(PAYMENTS, "payment_id", "payment_date", "net_amount", "status", "recovered")
-    _REPORT = schema_of(
-        total_attempts=LONG,
-        failed_count=LONG,
-        failure_rate_pct=DOUBLE,
-        recovered_revenue=MONEY_SUM,
-        unrecovered_revenue=MONEY_SUM,
-        month=TEXT,
-    )
-    _SNAPSHOT = "snapshot"
+    """The monthly failure report, restated by the difference that each batch of events makes.
+
+    Step 0 is the snapshot, and every batch is one more step. A step stores its ``journal``, which
+    enters the new version of each changed payment and reverses the one before, and the ``report``
+    with that journal added. No payment is ever rewritten, so a step writes as much as its batch.
+
+    A step counts once its batch is recorded as ``applied``. Until then it has changed nothing
+    that is read, and a stopped run simply does it again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._payments = CurrentTable(spark, f"{folder}/payments", self._PAYMENTS, "payment_date")
-        self._report = PartitionedTable(spark, f"{folder}/report", self._REPORT)
-        self._ledger = f"{folder}/applied"
+        self.folder = folder
+        notes = (read_note(spark, self._path(step, "applied.json")) for step in count())
+        self.applied: list[str] = list(takewhile(bool, notes))
 
     def read(self) -> DataFrame:
-        """The stored report."""
-        month = F.nullif(F.col("month"), F.lit(UNDATED)).alias("month")
-        return self._report.read().select(month, *self._REPORT.names[:-1]).orderBy("month")
-
-    def is_applied(self, batch: str) -> bool:
-        """Whether the batch of that name has been applied completely."""
-        return read_note(self.spark, f"{self._ledger}/{batch}.json") is not None
+        """The report after the last batch."""
+        return self.spark.read.parquet(self._path(len(self.applied) - 1, "report")).orderBy("month")
 
     def seed(self, snapshot: DataFrame) -> None:
         """Store the report of the snapshot, unless that has been done."""
-        if not self.is_applied(self._SNAPSHOT):
-            self._payments.seed(snapshot)
-            self._report.overwrite(self._restated(None))
-            self._record(self._SNAPSHOT, [])
+        if not self.applied:
+            self._post("snapshot", first_versions(snapshot, _REPORTED).withColumn("sign", F.lit(1)))
 
     def apply(self, batch: str, events: DataFrame) -> None:
-        """Merge a named batch of feed events, and restate the months that it touches.
-
-        The batch is recorded last, so one that was interrupted is applied again from the start.
-        """
-        if not self.is_applied(batch):
-            months = self._payments.merge(events)
-            self._report.rewrite(months, lambda _: self._restated(months))
-            self._record(batch, months)
+        """Restate the months that a batch touches, unless one of that name has been applied."""
+        if not self.applied:
+            raise RuntimeError("seed the report with a snapshot first")
+        if batch not in self.applied:
+            self._post(batch, self._entries(latest_versions(events, _REPORTED)))
 
     def apply_weekly(self, feed: DataFrame) -> None:
         """Apply the feed in one batch per week of arrival, Monday to Sunday.
@@ -80,13 +72,61 @@ class FailureReport:
         """
         monday = F.trunc(F.col("received_at").cast("date"), "week")
         for week, events in sorted(feed.groupBy(monday).count().collect()):
-            self.apply(f"{week}-{events}", _received_in_week(feed, week))
-
-    def _restated(self, months: Sequence[str] | None) -> DataFrame:
-        return failures_per_month(self._payments.read(months)).fillna({"month": UNDATED})
-
-    def _record(self, batch: str, months: Sequence[str]) -> None:
-        write_note(self.spark, f"{self._ledger}/{batch}.json", {"restated_months": months})
+            self.apply(f"week of {week}, {events} events", _received_in_week(feed, week))
+
+    def _entries(self, changes: DataFrame) -> DataFrame:
+        """The changes that beat their payment's current version, and the reversals of those."""
+        journals = (self._path(step, "journal") for step in range(len(self.applied)))
+        entered = self.spark.read.parquet(*journals).where(F.col("sign") == 1)
+        earlier = MeasuredLookup(changes.select("payment_id"), ["payment_id"]).matching(entered)
+        # One version per step at most. On a tie, the change is a redelivery and loses.
+        versions = Window.partitionBy("payment_id").orderBy(*newest_first(), "sign")
+        is_beaten = F.first("sign").over(versions) == 1
+        return (
+            stack([earlier.withColumn("sign", F.lit(-1)), changes.withColumn("sign", F.lit(1))])
+            .withColumn("_enter", is_beaten & (F.row_number().over(versions) <= 2))
+            .where("_enter")
+            .drop("_enter")
+        )
+
+    def _post(self, batch: str, entries: DataFrame) -> None:
+        step = len(self.applied)
+        difference = _monthly_difference(replace_table(entries, self._path(step, "journal")))
+        report = (
+            stack([self.read(), difference] if step else [difference])
+            .groupBy("month")
+            .agg(*(or_zero(F.sum(name)).alias(name) for name in difference.columns[1:]))
+            .where(F.col("total_attempts") > 0)
+            .select(
+                "month",
+                "total_attempts",
+                "failed_count",
+                percent("failed_count", "total_attempts").alias("failure_rate_pct"),
+                "recovered_revenue",
+                "unrecovered_revenue",
+            )
+        )
+        replace_table(report, self._path(step, "report"))
+        write_note(self.spark, self._path(step, "applied.json"), batch)
+        self.applied.append(batch)
+
+    def _path(self, step: int, name: str) -> str:
+        return f"{self.folder}/step-{step}/{name}"
+
+
+def _monthly_difference(journal: DataFrame) -> DataFrame:
+    amount = F.col("sign") * F.col("net_amount")
+    return (
+        journal.where("is_current")
+        .groupBy(month_start("payment_date").alias("month"))
+        .agg(
+            F.sum("sign").alias("total_attempts"),
+            sum_if(billing.is_failed(), "sign").alias("failed_count"),
+            sum_if(billing.is_recovered(), amount).alias("recovered_revenue"),
+            sum_if(billing.is_unrecovered(), amount).alias("unrecovered_revenue"),
+        )
+        .withColumn("month", month_label("month"))
+    )
 
 
 def _received_in_week(feed: DataFrame, monday: date) -> DataFrame:

@@ -26,7 +26,7 @@ from seepmeter.measures.attributes import (
 )
 from seepmeter.measures.catalog import MEASURES, TALLIES
 from seepmeter.model import BillingModel
-from seepmeter.plans.keyed import named, stack
+from seepmeter.plans.keyed import named, one_row, stack
 
 Filters = Mapping[str, object]
 
@@ -85,7 +85,7 @@ def measures_by_each(
             for name in (EVERYTHING, *by)
         )
     )
-    total = finest.sparkSession.range(1).select(F.lit(EVERYTHING).alias("slice_by"))
+    total = one_row(finest.sparkSession).select(F.lit(EVERYTHING).alias("slice_by"))
     return (
         stack([finest.select(F.inline(slices), *tallies), total])
         .groupBy("slice_by", "slice_value")

@@ -40,9 +40,8 @@ def leakage_concentration(model: BillingModel, share: Decimal = CONCENTRATION_SH
     )
     ranked = with_running_sums(
         leaking,
+        {"position": F.lit(1), "cumulative": "total_leakage"},
         order_by=[F.desc("total_leakage"), "customer_id"],
-        position=F.lit(1),
-        cumulative="total_leakage",
     )
     return (
         ranked.withColumn("grand_total", ranked.agg(F.sum("total_leakage")).scalar())

@@ -10,7 +10,7 @@ from seepmeter.functions.arithmetic import or_zero, sum_if
 from seepmeter.model import BillingModel
 from seepmeter.operators.schedules import billing_schedule, cycle_of, cycle_start
 from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import KeyProfile, skew_join
 
 
 def billing_gap_audit(model: BillingModel) -> DataFrame:
@@ -40,7 +40,7 @@ def billing_gap_audit(model: BillingModel) -> DataFrame:
         billing.is_success().alias("collected"),
     )
     billed = (
-        salted_join(payments, terms, ["subscription_id"])
+        skew_join(payments, terms, ["subscription_id"])
         .withColumn("cycle_start", cycle_start(cycle_of("payment_date")))
         .select("payment_id", "subscription_id", "cycle_start", "collected", "net_amount")
         .distinct()
@@ -79,9 +79,19 @@ def charge_price_audit(model: BillingModel) -> DataFrame:
     in_force = (F.isnull("since") | (day >= F.col("since"))) & (
         F.isnull("until") | (day < F.col("until"))
     )
+    periods = _plan_periods(model)
+
+    def with_plan(rows: DataFrame) -> DataFrame:
+        return rows.join(periods, "subscription_id").where(in_force)
+
+    def with_plan_of_the_day(rows: DataFrame) -> DataFrame:
+        """Search a hot subscription's periods once per day. Hot keys and days are both few."""
+        days = rows.select("subscription_id", "payment_date").distinct()
+        return rows.join(F.broadcast(with_plan(days)), days.columns)
+
     return (
-        salted_join(payments, _plan_periods(model), ["subscription_id"])
-        .where(in_force)
+        KeyProfile(payments, ["subscription_id"])
+        .split(payments, ordinary=with_plan, hot=with_plan_of_the_day)
         .join(prices, "plan_in_force")
         .where(F.col("gross_amount") != F.col("expected_amount"))
         .select("payment_id", "subscription_id", "plan_in_force", "gross_amount", "expected_amount")

@@ -10,7 +10,7 @@ from seepmeter.functions.arithmetic import or_zero, ratio, sum_if
 from seepmeter.model import BillingModel
 from seepmeter.plans.ordering import with_position, with_running_sums
 from seepmeter.plans.series import each_number
-from seepmeter.plans.skew import measured_join, salted_join
+from seepmeter.plans.skew import KeyProfile, MeasuredLookup, skew_join
 
 LOOKBACK_DAYS = 90
 GRACE_DAYS = 7
@@ -98,27 +98,22 @@ def settled_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(settled: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def failure_streaks(settled: DataFrame, only: MeasuredLookup | None = None) -> DataFrame:
     """Runs of consecutive unrecovered failures among distinct :func:`settled_payments`.
 
     A streak ``is_open`` if no payment follows it. Counting the paid payments from the newest
     backwards gives all misses of a run the same number, which is 0 for an open run. Only the
     payments of subscriptions with enough misses are sorted; ``only`` narrows those further.
     """
-    at_risk = (
-        settled.where("is_miss")
-        .groupBy("subscription_id")
-        .count()
-        .where(F.col("count") >= SHORTEST_STREAK)
-        .select("subscription_id")
-    )
-    if only is not None:
-        at_risk = at_risk.join(only, "subscription_id", "left_semi")
+    misses = settled.where("is_miss")
+    counted = (only.matching(misses) if only else misses).groupBy("subscription_id").count()
+    at_risk = counted.where(F.col("count") >= SHORTEST_STREAK)
+    payments = MeasuredLookup.of_keys(at_risk, "subscription_id").matching(settled)
     numbered = with_running_sums(
-        measured_join(settled, at_risk, ["subscription_id"], "left_semi"),
+        payments,
+        {"paid_since": (~F.col("is_miss")).cast("long")},
         order_by=[F.desc("payment_date"), F.desc("payment_id")],
-        partition_by=["subscription_id"],
-        paid_since=(~F.col("is_miss")).cast("long"),
+        per=KeyProfile(payments, ["subscription_id"]),
     )
     return (
         numbered.where("is_miss")
@@ -172,12 +167,12 @@ def unpaid_renewals(
     renewals = granted.withColumn("span", span(F.col("renewal_date")))
     in_time = F.datediff(paid_on, "renewal_date").between(0, grace_days)
     return (
-        salted_join(renewals, days, ["subscription_id", "span"], "left")
-        .groupBy(*granted.columns)
+        skew_join(renewals, days, ["subscription_id", "span"], "left")
+        .groupBy(*renewals.columns)
         .agg(
             or_zero(sum_if(in_time, "attempts")).alias("attempts"),
             F.count_if(in_time & F.col("is_paid")).alias("paid_days"),
         )
         .where(F.col("paid_days") == 0)
-        .drop("paid_days")
+        .drop("span", "paid_days")
     )

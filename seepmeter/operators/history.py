@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seepmeter.model import BillingModel
 from seepmeter.plans.keyed import stack
 from seepmeter.plans.ordering import with_next_row
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import KeyProfile, skew_join
 
 
 def plan_history(model: BillingModel) -> DataFrame:
@@ -33,7 +33,7 @@ def plan_history(model: BillingModel) -> DataFrame:
         "old_mrr",
     )
     later_versions = (
-        salted_join(downgrades, subscriptions.drop("plan_id", "mrr"), ["subscription_id"])
+        skew_join(downgrades, subscriptions.drop("plan_id", "mrr"), ["subscription_id"])
         .where(F.col("valid_from") >= F.col("start_date"))
         .drop("start_date")
         .distinct()
@@ -41,18 +41,16 @@ def plan_history(model: BillingModel) -> DataFrame:
     # The first version has no downgrade id, so it also precedes a downgrade on the start date.
     versions = with_next_row(
         stack([subscriptions.withColumnRenamed("start_date", "valid_from"), later_versions]),
-        "next",
         ["valid_from", "old_plan_id", "old_mrr"],
         order_by=["valid_from", "downgrade_id"],
-        partition_by=["subscription_id"],
-        position="version",
+        per=KeyProfile(downgrades, ["subscription_id"]),
     )
     is_last = F.isnull("next")
-    overwritten = (F.col("version") == 1) & ~is_last
+    overwritten = (F.col("position") == 1) & ~is_last
     end = F.when(F.col("end_date").isNotNull(), F.greatest("end_date", "valid_from"))
     return versions.select(
         "subscription_id",
-        F.col("version").cast("int"),
+        F.col("position").cast("int").alias("version"),
         F.when(overwritten, F.col("next.old_plan_id")).otherwise(F.col("plan_id")).alias("plan_id"),
         F.when(overwritten, F.col("next.old_mrr")).otherwise(F.col("mrr")).alias("mrr"),
         "valid_from",

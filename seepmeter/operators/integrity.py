@@ -15,8 +15,8 @@ from seepmeter.measures.catalog import DOWNGRADES, PAYMENTS, RENEWALS, SUBSCRIPT
 from seepmeter.measures.evaluate import tallies_by
 from seepmeter.model import BillingModel
 from seepmeter.operators import reports
-from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import measured_join
+from seepmeter.plans.keyed import one_row, stack
+from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.schemas import STAR_TABLES
 
 _COMMON = ("repeated_id", "unknown_customer", "unknown_plan")
@@ -67,7 +67,7 @@ def find_violations(model: BillingModel) -> DataFrame:
 
     ``violations`` counts the offending copies of the row.
     """
-    offences = stack([*_row_offences(model), *_unknown_references(model)])
+    offences = stack(_row_offences(model))
     per_record = offences.groupBy("table_name", "check_name", "record_id").agg(
         F.count("*").alias("violations")
     )
@@ -88,7 +88,7 @@ def count_violations(violations: DataFrame) -> DataFrame:
         for fact, names in CHECKS.items()
         for check in names
     )
-    every_check = violations.sparkSession.range(1).select(F.inline(F.array(*checks)))
+    every_check = one_row(violations.sparkSession).select(F.inline(F.array(*checks)))
     return (
         stack([violations, every_check])
         .groupBy("table_name", "check_name")
@@ -126,9 +126,18 @@ def _records(model: BillingModel, fact: str, *columns: str) -> DataFrame:
 
 
 def _row_offences(model: BillingModel) -> Iterator[DataFrame]:
-    """The checks that need no more than the row and the price list: one scan and no shuffle."""
+    """All checks but that for repeats, in one scan per fact."""
+    targets = {
+        "unknown_customer": model.customers.select("customer_id"),
+        "unknown_subscription": model.subscriptions.select("subscription_id"),
+    }
+    dangling = {check: _unknown_keys(model, check, ids) for check, ids in targets.items()}
     for fact, rules in _row_rules().items():
         rows = _records(model, fact, "*")
+        for check, unknown in dangling.items():
+            if check in CHECKS[fact]:
+                rows = unknown.join(rows, "left")
+                rules[check] = F.col(check) | F.isnull(*unknown.key)
         plan_columns = [name for name in STAR_TABLES[fact].names if name.endswith("plan_id")]
         for name in plan_columns:
             known = model.plans.select(F.col("plan_id").alias(f"known_{name}"))
@@ -169,21 +178,14 @@ def _row_rules() -> dict[str, dict[str, Column]]:
     }
 
 
-def _unknown_references(model: BillingModel) -> Iterator[DataFrame]:
-    """Find the distinct unknown keys first: they are few, so the facts rarely need a shuffle."""
-    for check, key, target in (
-        ("unknown_customer", "customer_id", model.customers),
-        ("unknown_subscription", "subscription_id", model.subscriptions),
-    ):
-        rows = stack(_records(model, fact, key) for fact in CHECKS if check in CHECKS[fact])
-        unknown = (
-            stack([rows.select(key), target.select(key, F.lit(True).alias("known"))])
-            .groupBy(key)
-            .agg(F.count("known").alias("known"))
-            .where(F.col("known") == 0)
-            .select(key)
-        )
-        offending = measured_join(rows, unknown, [key], "left_semi")
-        yield stack([offending, rows.where(F.isnull(key))]).select(
-            "table_name", "record_id", F.lit(check).alias("check_name")
-        )
+def _unknown_keys(model: BillingModel, check: str, target: DataFrame) -> MeasuredLookup:
+    """The ids that facts use and ``target`` lacks. They are usually few enough to broadcast."""
+    (key,) = target.columns
+    used = [model.tables[fact].select(key) for fact in CHECKS if check in CHECKS[fact]]
+    unknown = (
+        stack([*used, target.select(key, F.lit(True).alias("known"))])
+        .groupBy(key)
+        .agg((F.count("known") == 0).alias(check))
+        .where(check)
+    )
+    return MeasuredLookup(unknown, [key])

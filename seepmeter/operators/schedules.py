@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.dates import whole_periods
 from seepmeter.plans.series import each_number
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import skew_join
 
 REMINDER_DAYS = (30, 7, 1)
 
@@ -72,7 +72,7 @@ def flag_lapsed_renewals(renewals: DataFrame, subscriptions: DataFrame, as_of: d
     )
     lapsed = F.coalesce(F.col("renewal_date") >= F.col("_lapses_from"), F.lit(False))
     return (
-        salted_join(renewals, lapses, ["subscription_id"], "left")
+        skew_join(renewals, lapses, ["subscription_id"], "left")
         .select(*renewals.columns, lapsed.alias("lapsed"))
         .withColumn("renewed", F.when(F.col("lapsed"), 0).otherwise(F.col("renewed")))
         .distinct()

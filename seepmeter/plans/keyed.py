@@ -16,6 +16,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row to select constants from."""
+    return spark.range(1, numPartitions=1)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null.
 

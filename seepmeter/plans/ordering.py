@@ -1,21 +1,22 @@
 """Window functions over orders that are too long for one task.
 
-Spark evaluates each window partition in a single task. Here the ordered rows are cut into
-blocks of similar size instead. Every block is worked out on its own and then corrected by what
-it inherits from its neighbours, which takes a few values per block.
+Spark evaluates each window partition in a single task, which fails for a whole table or a hot
+key. Such rows are cut into ordered blocks of similar size instead. Every block is worked out on
+its own and then corrected by what it inherits from its neighbours: a few values per block.
 
-Block boundaries come from a sample, so the blocks are checkpointed: both passes, and any task
-that is run again after an executor is lost, see the same ones.
+Spark draws the block boundaries at random, so the blocks are checkpointed: both passes, and any
+task that is run again after an executor is lost, see the same ones. Orders must leave no ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seepmeter.functions.arithmetic import ColumnOrName, or_zero
+from seepmeter.plans.skew import KeyProfile
 from seepmeter.plans.staging import checkpoint
 
 _BLOCK = "_block"
@@ -23,21 +24,18 @@ _CARRY = "_carry"
 
 
 def with_position(rows: DataFrame, name: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Number all rows from 1 without gaps. ``order_by`` should leave no ties."""
+    """Number all rows from 1 without gaps."""
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    blocks = checkpoint(
-        in_order.withColumns(
-            {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
+    counters = {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    blocks = checkpoint(in_order.withColumns(counters))
     offsets = (
         blocks.groupBy(_BLOCK)
         .agg(F.count("*").alias("size"), F.min(name).alias("first"))
-        .withColumn("before", or_zero(F.sum("size").over(_earlier_blocks(()))))
+        .withColumn("before", or_zero(F.sum("size").over(_earlier_blocks([]))))
         .withColumn(_CARRY, F.col("before") - F.col("first") + 1)
     )
     return (
-        _attach_carries(blocks, offsets, ())
+        _attach_carries(blocks, offsets, [])
         .withColumn(name, F.col(name) + F.col(_CARRY))
         .drop(_BLOCK, _CARRY)
     )
@@ -45,86 +43,87 @@ def with_position(rows: DataFrame, name: str, order_by: Sequence[ColumnOrName])
 
 def with_running_sums(
     rows: DataFrame,
+    values: Mapping[str, ColumnOrName],
     order_by: Sequence[ColumnOrName],
-    partition_by: Sequence[str] = (),
-    **values: ColumnOrName,
+    per: KeyProfile | None = None,
 ) -> DataFrame:
-    """Add the total of each of ``values`` up to and including the row. Nulls add nothing."""
-    blocks = _cut_into_blocks(rows, partition_by, order_by)
-    earlier = _earlier_blocks(partition_by)
-    inherited = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
-    carries = (
-        blocks.groupBy(*partition_by, _BLOCK)
-        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .withColumn(_CARRY, F.when(F.count("*").over(earlier) > 0, inherited))
-    )
-    so_far = _within_block(partition_by, order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = blocks.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-    return (
-        _attach_carries(local, carries, partition_by)
-        .withColumns({name: or_zero(name) + or_zero(F.col(_CARRY)[name]) for name in values})
-        .drop(_BLOCK, _CARRY)
-    )
+    """Add the totals of ``values`` up to and including each row, overall or ``per`` key."""
+    key = per.key if per else []
+
+    def summed(part: DataFrame, *block: str) -> DataFrame:
+        window = Window.partitionBy(*key, *block).orderBy(*order_by)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumns({n: or_zero(F.sum(v).over(so_far)) for n, v in values.items()})
+
+    def summed_in_blocks(part: DataFrame) -> DataFrame:
+        blocks, earlier = _cut_into_blocks(part, key, order_by), _earlier_blocks(key)
+        inherited = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
+        carries = (
+            blocks.groupBy(*key, _BLOCK)
+            .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+            .withColumn(_CARRY, inherited)
+        )
+        return (
+            _attach_carries(summed(blocks, _BLOCK), carries, key)
+            .withColumns({name: F.col(name) + or_zero(F.col(_CARRY)[name]) for name in values})
+            .drop(_BLOCK, _CARRY)
+        )
+
+    return per.split(rows, summed, summed_in_blocks) if per else summed_in_blocks(rows)
 
 
 def with_next_row(
-    rows: DataFrame,
-    name: str,
-    columns: Sequence[str],
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    position: str | None = None,
+    rows: DataFrame, columns: Sequence[str], order_by: Sequence[str], per: KeyProfile
 ) -> DataFrame:
-    """Add a struct with ``columns`` of the following row, which is null on the last row.
+    """Add each row's ``position`` within its key, ascending, and ``columns`` of the ``next`` row.
 
-    The order is ascending. If ``position`` names a column, the rows are numbered in it as well.
+    ``next`` is a struct, and null on a key's last row.
     """
-    blocks = _cut_into_blocks(rows, partition_by, order_by)
     wanted = F.struct(*columns)
-    following = F.lead("head").over(Window.partitionBy(*partition_by).orderBy(_BLOCK))
-    carries = (
-        blocks.groupBy(*partition_by, _BLOCK)
-        .agg(F.min_by(wanted, F.struct(*order_by)).alias("head"), F.count("*").alias("size"))
-        .withColumn("following", following)
-        .withColumn("before", F.sum("size").over(_earlier_blocks(partition_by)))
-        .where(F.col("following").isNotNull() | F.col("before").isNotNull())
-        .withColumn(_CARRY, F.struct("following", "before"))
-    )
-    window = _within_block(partition_by, order_by)
-    local = {name: F.lead(wanted).over(window)}
-    whole = {name: F.coalesce(name, F.col(_CARRY)["following"])}
-    if position:
-        local[position] = F.row_number().over(window)
-        whole[position] = F.col(position) + or_zero(F.col(_CARRY)["before"])
-    return (
-        _attach_carries(blocks.withColumns(local), carries, partition_by)
-        .withColumns(whole)
-        .drop(_BLOCK, _CARRY)
-    )
+
+    def linked(part: DataFrame, *block: str) -> DataFrame:
+        window = Window.partitionBy(*per.key, *block).orderBy(*order_by)
+        position = F.row_number().over(window).cast("long")
+        return part.withColumns({"position": position, "next": F.lead(wanted).over(window)})
+
+    def linked_in_blocks(part: DataFrame) -> DataFrame:
+        blocks = _cut_into_blocks(part, per.key, order_by)
+        inherited = F.struct(
+            or_zero(F.sum("size").over(_earlier_blocks(per.key))).alias("before"),
+            F.lead("head").over(Window.partitionBy(*per.key).orderBy(_BLOCK)).alias("after"),
+        )
+        carries = (
+            blocks.groupBy(*per.key, _BLOCK)
+            .agg(F.count("*").alias("size"), F.min_by(wanted, F.struct(*order_by)).alias("head"))
+            .withColumn(_CARRY, inherited)
+        )
+        return (
+            _attach_carries(linked(blocks, _BLOCK), carries, per.key)
+            .withColumn("position", F.col("position") + F.col(_CARRY)["before"])
+            .withColumn("next", F.coalesce("next", F.col(_CARRY)["after"]))
+            .drop(_BLOCK, _CARRY)
+        )
+
+    return per.split(rows, linked, linked_in_blocks)
 
 
 def _cut_into_blocks(
-    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName]
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]
 ) -> DataFrame:
-    ranged = rows.repartitionByRange(*partition_by, *order_by)
+    ranged = rows.repartitionByRange(*key, *order_by)
     return checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
 
-def _within_block(partition_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*partition_by, _BLOCK).orderBy(*order_by)
-
-
-def _earlier_blocks(partition_by: Sequence[str]) -> WindowSpec:
-    by_block = Window.partitionBy(*partition_by).orderBy(_BLOCK)
-    return by_block.rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_blocks(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _attach_carries(rows: DataFrame, carries: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Give each row what its part of the window partition inherits from other blocks.
+def _attach_carries(rows: DataFrame, carries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each row what its key inherits from other blocks.
 
-    Only the first and the last window partition of a block can reach into another, so there are
-    at most two carries per block, however many rows there are. That makes the broadcast safe.
+    The carries number at most the shuffle partitions plus the hot keys, so they are broadcast.
+    Joining on a struct lets null keys match.
     """
-    part = F.struct(*partition_by, _BLOCK).alias("_part")
-    crossing = carries.where(F.col(_CARRY).isNotNull()).select(part, _CARRY)
-    return rows.select("*", part).join(F.broadcast(crossing), "_part", "left").drop("_part")
+    part = F.struct(*key, _BLOCK).alias("_part")
+    lookup = F.broadcast(carries.select(part, _CARRY))
+    return rows.select("*", part).join(lookup, "_part").drop("_part")

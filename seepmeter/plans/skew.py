@@ -1,63 +1,107 @@
-"""Row-level joins on a key that may hold a large share of the rows."""
+"""Row-level work on a key that may hold a large share of the rows.
+
+The rows are split in two. Ordinary keys take the plain plan, and only the hot ones take a plan
+that never brings a key's rows together. Without hot keys there is just the plain plan.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seepmeter.plans.staging import checkpoint
 
-HOT_SHARE = 0.01
-BROADCAST_BYTES = 64 * 2**20
+# A key is hot if it would fill a shuffle partition on its own, within these limits.
+FEWEST_HOT_ROWS = 20_000
+HIGHEST_ORDINARY_SHARE = 0.01
+LOWEST_HOT_SHARE = 0.0001
+PROBED_SHARE = 0.01
+BROADCAST_BYTES = 32 * 2**20
+
+Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes that include those of all keys with more than ``HOT_SHARE`` of the rows.
+class KeyProfile:
+    """The hot values of a key, found by one pass over the key columns of ``rows``.
 
-    One pass over the key columns finds them without a shuffle. There are never more than
-    ``1 / HOT_SHARE``, whatever the size of the table; some may belong to ordinary keys.
+    The pass counts a random probe. That only decides which of two equivalent plans a key takes,
+    never what the result is. There are at most ``1 / LOWEST_HOT_SHARE`` hot keys at any scale.
     """
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    return sorted(hashes.freqItems(["hash"], HOT_SHARE).first()[0])
 
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        self.key = list(key)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = max(LOWEST_HOT_SHARE, min(HIGHEST_ORDINARY_SHARE, 1 / partitions))
+        probe = rows.select(*key).sample(PROBED_SHARE, seed=0)
+        counts = probe.groupBy(F.xxhash64(*key).alias("hash")).count()
+        limit = F.greatest(
+            counts.agg(F.sum("count")).scalar() * share, F.lit(FEWEST_HOT_ROWS * PROBED_SHARE)
+        )
+        self._hot = sorted(row.hash for row in counts.where(F.col("count") > limit).collect())
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones. Never null."""
+        return F.xxhash64(*self.key).isin(self._hot)
+
+    def split(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """The result of ``ordinary`` on the rows of ordinary keys and of ``hot`` on the rest."""
+        if not self._hot:
+            return ordinary(rows)
+        return ordinary(rows.where(~self.is_hot())).unionByName(hot(rows.where(self.is_hot())))
 
-def salted_join(
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop copies; if no key is hot, with a shuffle that later steps by the key can reuse."""
+        return rows.distinct() if self._hot else rows.repartition(*self.key).distinct()
+
+
+def skew_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)``, with the rows of hot keys spread over all tasks.
-
-    The lookup rows of a hot key are repeated once per shuffle partition, so ``lookup`` should
-    have few rows per key. Other keys are joined as usual. With the salt in the join key both
-    sides get a shuffle of their own, which lets adaptive execution split any milder skew; it
-    cannot do that for a join that reuses the partitioning of an aggregate.
+    """``rows.join(lookup, key, how)`` for a ``lookup`` with a bounded number of rows per key.
 
-    ``rows`` is read once up front to find the hot keys, so pass it before expensive steps.
+    The rows of hot keys stay where they are, and the few lookup rows for them are broadcast.
+    ``rows`` is read up front to find those keys, so join before any expensive step.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*key).isin(hot_key_hashes(rows, key))
-    # The input partition tells exact copies apart, and is the same when a task is run again.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    repeated = lookup.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    profile = KeyProfile(rows, key)
+    return profile.split(
+        rows,
+        ordinary=lambda part: part.join(lookup, profile.key, how),
+        hot=lambda part: part.join(F.broadcast(lookup.where(profile.is_hot())), profile.key, how),
     )
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def measured_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join a lookup that is derived from a large table but is usually small.
+class MeasuredLookup:
+    """A lookup that is derived from a large table or a stream, but is usually small.
 
-    Spark would estimate its size from that table and shuffle ``rows``. Here it is computed and
-    measured first, and then broadcast if it is within ``BROADCAST_BYTES`` or else salted.
+    Spark would estimate its size from its source, and shuffle whatever is joined to it. Here it
+    is computed once and measured, and it is broadcast only if within ``BROADCAST_BYTES``.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+
+    def __init__(self, lookup: DataFrame, key: Sequence[str]) -> None:
+        self.rows = checkpoint(lookup)
+        self.key = list(key)
+        size = self.rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.is_small = (size or 0) <= BROADCAST_BYTES
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, *key: str) -> MeasuredLookup:
+        """The distinct keys of the rows."""
+        return cls(rows.select(*key).distinct(), key)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows.join(lookup, key, how)``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        return skew_join(rows, self.rows, self.key, how)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the lookup."""
+        return self.join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the lookup."""
+        return self.join(rows, "left_anti")

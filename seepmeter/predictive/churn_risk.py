@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
-from seepmeter.functions.arithmetic import ratio
 from seepmeter.model import BillingModel
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import skew_join
 from seepmeter.predictive.learning import fit_classifier, publish, with_score
 
 RECENT_DAYS = 90
@@ -55,12 +54,12 @@ def examples_at(model: BillingModel, day: date, outcome_by: date) -> DataFrame:
     ).select(
         "subscription_id",
         "customer_id",
-        (F.datediff(F.lit(day), "start_date") / billing.DAYS_PER_YEAR).alias("age_years"),
+        F.round(F.datediff(F.lit(day), "start_date") / billing.DAYS_PER_YEAR, 1).alias("age_years"),
         billing.is_lost_by(outcome_by).alias("lost"),
     )
     customers = model.customers.select("customer_id", "segment", "acquisition_channel")
     return (
-        salted_join(live, customers, ["customer_id"], "left")
+        skew_join(live, customers, ["customer_id"], "left")
         .dropDuplicates(["subscription_id"])
         .join(_payment_history(model.payments, day), "subscription_id", "left")
         .join(_refused_renewals(model.renewals, day), "subscription_id", "left")
@@ -90,8 +89,8 @@ def _payment_history(payments: DataFrame, day: date) -> DataFrame:
         .groupBy("subscription_id")
         .agg(
             F.max_by("plan_id", F.struct("payment_date", "payment_id")).alias("plan_id"),
-            ratio(F.count_if("failed"), F.count("*")).alias("failure_share"),
-            ratio(F.count_if("discounted"), F.count("*")).alias("discount_share"),
+            F.round(F.count_if("failed") / F.count("*"), 1).alias("failure_share"),
+            F.round(F.count_if("discounted") / F.count("*"), 1).alias("discount_share"),
             F.log1p(F.count_if(recent & F.col("failed"))).alias("recent_failures"),
             F.log1p(F.count_if(recent & F.col("missed"))).alias("recent_misses"),
         )

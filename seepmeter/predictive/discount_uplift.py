@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.model import BillingModel
 from seepmeter.operators.discounts import first_payments
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import skew_join
 from seepmeter.plans.staging import checkpoint, run_together
 from seepmeter.predictive.learning import fit_classifier, fit_regressor, with_score
 from seepmeter.sources.parquet import replace_table
@@ -117,7 +117,7 @@ def _subjects(model: BillingModel, stay_days: int) -> DataFrame:
         "discount_pct", F.greatest("discount_pct", F.lit(0))
     )
     return (
-        salted_join(started, model.customers, ["customer_id"], "left")
+        skew_join(started, model.customers, ["customer_id"], "left")
         .dropDuplicates(["subscription_id"])
         .join(offers, "subscription_id")
         .join(model.plans, "plan_id", "left")

@@ -2,6 +2,9 @@
 
 Features are hashed, so there is no vocabulary to gather: free text, unseen labels and nulls all
 work. Text columns are categories, and numeric columns should be of the order of 1.
+
+Examples with equal features are merged into one weighted example before the fit. That changes
+nothing in the result, and with coarse features the iterations hardly grow with the history.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepmeter.functions.arithmetic import or_zero, ratio
-from seepmeter.plans.keyed import stack
+from seepmeter.plans.keyed import one_row, stack
 from seepmeter.plans.series import so_far
-from seepmeter.plans.staging import cached, run_together
+from seepmeter.plans.staging import checkpoint, run_together
 from seepmeter.sources.parquet import replace_table
 
 HASHED_FEATURES = 2**14
@@ -34,14 +37,16 @@ def fit_classifier(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float = 5.0
 ) -> PipelineModel:
     """A logistic regression for a label of 0 or 1. Examples without a label are ignored."""
-    return _fit(LogisticRegression(), examples, features, label, penalty, (0.0, 1.0))
+    merged = _merged(examples, features, label, neutral_labels=[0.0, 1.0])
+    return _fit(LogisticRegression(), merged, features, penalty)
 
 
 def fit_regressor(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float
 ) -> PipelineModel:
     """A ridge regression for a label of the order of 1."""
-    return _fit(LinearRegression(solver="l-bfgs"), examples, features, label, penalty, (-1.0, 1.0))
+    merged = _merged(examples, features, label, neutral_labels=[-1.0, 1.0])
+    return _fit(LinearRegression(solver="l-bfgs"), merged, features, penalty)
 
 
 def with_score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
@@ -97,31 +102,31 @@ def publish(
     return run_together(scores.sparkSession, [write_scores, write_model])[0]
 
 
-def _fit(
-    estimator: Estimator,
-    examples: DataFrame,
-    features: Sequence[str],
-    label: str,
-    penalty: float,
-    neutral_labels: tuple[float, float],
-) -> PipelineModel:
-    """Fit with a ``penalty`` on the summed loss, so that its pull fades as evidence grows.
+def _merged(
+    examples: DataFrame, features: Sequence[str], label: str, neutral_labels: list[float]
+) -> DataFrame:
+    """The ``count`` of each labelled example, and a featureless one per neutral label.
 
-    Two featureless examples with ``neutral_labels`` smooth the intercept. They keep the fit
-    defined when the history is empty or has only ever shown one outcome.
+    Those smooth the intercept, so a history that is empty or has only one outcome still fits.
     """
     labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
-    neutral = examples.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(neutral_labels))).alias("label")
-    )
+    neutral = one_row(examples.sparkSession).select(F.explode(F.lit(neutral_labels)).alias("label"))
+    return stack([labelled.dropna(subset="label"), neutral]).groupBy(*features, "label").count()
+
+
+def _fit(
+    estimator: Estimator, merged: DataFrame, features: Sequence[str], penalty: float
+) -> PipelineModel:
+    """Fit with a ``penalty`` on the summed loss, so that its pull fades as evidence grows."""
+    training = checkpoint(merged)
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    with cached(stack([labelled.dropna(subset="label"), neutral])) as training:
-        estimator.setParams(
-            regParam=penalty / training.count(),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        return Pipeline(stages=[hasher, estimator]).fit(training)
+    estimator.setParams(
+        weightCol="count",
+        regParam=penalty / training.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    )
+    return Pipeline(stages=[hasher, estimator]).fit(training)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
 from seepmeter.model import BillingModel
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import skew_join
 from seepmeter.predictive.learning import fit_classifier, publish, with_score
 
 FEATURES = ("reason", "retries", "amount", "plan_name", "billing_cycle", "segment")
@@ -40,7 +40,7 @@ def _failures(model: BillingModel, condition: Column) -> DataFrame:
     )
     segments = model.customers.select("customer_id", "segment")
     return (
-        salted_join(failed, segments, ["customer_id"], "left")
+        skew_join(failed, segments, ["customer_id"], "left")
         .distinct()
         .join(model.plans.select("plan_id", "plan_name", "billing_cycle"), "plan_id", "left")
     )

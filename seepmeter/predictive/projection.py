@@ -10,6 +10,7 @@ from seepmeter.functions.arithmetic import or_zero, ratio
 from seepmeter.model import BillingModel
 from seepmeter.plans.keyed import stack
 from seepmeter.plans.ordering import with_next_row
+from seepmeter.plans.skew import KeyProfile
 from seepmeter.plans.staging import checkpoint
 
 STEPS = 12
@@ -57,11 +58,9 @@ def plan_transitions(model: BillingModel) -> DataFrame:
         model.renewals.where(F.col("renewal_date").isNotNull())
         .join(plans, "plan_id", "left_semi")
         .select("subscription_id", "renewal_date", "renewal_id", "plan_id")
-        .distinct()
-    )
-    moves = with_next_row(
-        renewals, "next", ["plan_id"], ["renewal_date", "renewal_id"], ["subscription_id"]
     )
+    per = KeyProfile(renewals, ["subscription_id"])
+    moves = with_next_row(per.distinct(renewals), ["plan_id"], ["renewal_date", "renewal_id"], per)
     # Only a last renewal needs its subscription, so all others are counted before the join.
     counted = moves.groupBy(
         "plan_id",

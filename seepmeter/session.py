@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Hash rather than sort a join once its partitions are known to be small. Ids share long
+    # prefixes, which makes them slow to sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Checkpoints only live as long as the DataFrame that reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.

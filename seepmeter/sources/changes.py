@@ -1,103 +1,108 @@
-"""Tables kept current from a feed of whole-row upserts and deletes."""
+"""Feeds of whole-row upserts and deletes, and tables that they keep current.
+
+Of all versions of a row, the one with the latest ``event_time`` and then the highest ``event_id``
+wins, and any event beats the snapshot. The first of a row's columns is its id.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seepmeter.functions.dates import month_partition
 from seepmeter.plans.keyed import latest_per_key
-from seepmeter.plans.staging import cached
+from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import BOOLEAN, LONG, TEXT, UTC_TIME, schema_of
 from seepmeter.sources.files import read_note, write_note
 from seepmeter.sources.partitioned import PartitionedTable
 
 DELETE = "delete"
+VERSION = schema_of(last_event_time=UTC_TIME, last_event_id=LONG, is_current=BOOLEAN)
+
+
+def newest_first() -> list[Column]:
+    """The order in which the winning version of a row comes first."""
+    return [F.desc_nulls_last("last_event_time"), F.desc_nulls_last("last_event_id")]
+
+
+def first_versions(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of a snapshot as versions that no event wrote, with copies collapsed."""
+    return (
+        snapshot.select(*columns)
+        .distinct()
+        .withColumn("last_event_time", F.lit(None).cast(UTC_TIME))
+        .withColumn("last_event_id", F.lit(None).cast(LONG))
+        .withColumn("is_current", F.lit(True))
+    )
+
+
+def latest_versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The winning version of each row among the events. After a delete, none ``is_current``."""
+    versions = feed.select(
+        *columns,
+        F.col("event_time").alias("last_event_time"),
+        F.col("event_id").alias("last_event_id"),
+        (F.col("op") != DELETE).alias("is_current"),
+    )
+    return latest_per_key(versions, columns[:1], ["last_event_time", "last_event_id"])
 
 
 class CurrentTable:
     """A snapshot with a change feed merged in, stored by the month of ``dated_by``.
 
-    Of all versions of a row, the one with the latest ``event_time`` and then the highest
-    ``event_id`` wins, and any event beats the snapshot. A row that is deleted or moves to
-    another month leaves a tombstone: its id and version, with ``is_current`` false. Events may
-    therefore come in any order and any number of times, and a late one cannot undo a delete.
+    A row that is deleted or moves to another month leaves a tombstone: its id and version, with
+    ``is_current`` false and all values null. Events may therefore come in any order and any
+    number of times, and a late one cannot undo a delete.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, dated_by: str) -> None:
         self.spark = spark
-        self.key, *self.values = schema.names
-        self.dated_by = dated_by
+        self.columns = schema.names
+        self._month = month_partition(dated_by)
         self._seeded = f"{folder}/seeded.json"
-        self._table = PartitionedTable(
-            spark,
-            folder,
-            schema_of(
-                schema, last_event_time=UTC_TIME, last_event_id=LONG, is_current=BOOLEAN, month=TEXT
-            ),
-        )
+        self._table = PartitionedTable(spark, folder, schema_of(schema, VERSION, month=TEXT))
 
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows, each with the id of the event that wrote it, if any did."""
-        current = self._table.read(months).where("is_current")
-        return current.select(self.key, *self.values, "last_event_id")
+        return self._table.read().where("is_current").select(*self.columns, "last_event_id")
 
     def seed(self, snapshot: DataFrame) -> None:
-        """Store the snapshot, with copies collapsed. A table that is already seeded stays."""
-        if read_note(self.spark, self._seeded):
-            return
-        rows = snapshot.select(self.key, *self.values).distinct()
-        self._table.overwrite(
-            rows.withColumns(
-                {
-                    "last_event_time": F.lit(None).cast(UTC_TIME),
-                    "last_event_id": F.lit(None).cast(LONG),
-                    "is_current": F.lit(True),
-                    "month": month_partition(self.dated_by),
-                }
-            )
-        )
-        write_note(self.spark, self._seeded, True)
+        """Store the snapshot that the feed continues. A table that is already seeded stays."""
+        if not read_note(self.spark, self._seeded):
+            rows = first_versions(snapshot, self.columns)
+            self._table.overwrite(rows.withColumn("month", self._month))
+            write_note(self.spark, self._seeded, True)
 
     def merge(self, feed: DataFrame) -> list[str]:
-        """Apply the events and return the months that they touch.
-
-        Only those months are rewritten; of the others, only the id column is read. Tombstones
-        count as touched, so merging the same events again names the same months.
-        """
+        """Apply the events, and return the months that they touch. Only those are rewritten."""
+        if not read_note(self.spark, self._seeded):
+            raise RuntimeError("seed the table with a snapshot first")
         self._table.finish_rewrite()
-        with cached(self._latest_changes(feed)) as changes:
-            stored = self._table.read().join(changes, self.key, "left_semi")
-            months = self._table.partitions_of(stored.unionByName(changes))
-            self._table.rewrite(months, lambda rows: self._apply(rows, changes))
-        return months
+        key = self.columns[:1]
+        changes = checkpoint(latest_versions(feed, self.columns).withColumn("month", self._month))
+        changed = MeasuredLookup(changes.select(*key), key)
 
-    def _latest_changes(self, feed: DataFrame) -> DataFrame:
-        versions = feed.select(
-            self.key,
-            *self.values,
-            F.col("event_time").alias("last_event_time"),
-            F.col("event_id").alias("last_event_id"),
-            (F.col("op") != DELETE).alias("is_current"),
-        )
-        latest = latest_per_key(versions, [self.key], ["last_event_time", "last_event_id"])
-        return latest.withColumn("month", month_partition(self.dated_by))
+        def merged(stored: DataFrame) -> DataFrame:
+            contenders = changed.matching(stored).unionByName(changes)
+            return changed.others(stored).unionByName(self._settle(contenders))
+
+        months = self._table.partitions_of(changed.matching(self._table.read()).unionByName(changes))
+        self._table.rewrite(months, merged)
+        return months
 
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _settle(self, contenders: DataFrame) -> DataFrame:
         # An id has one change and at most one stored row per month, so its window is small.
-        newest_first = (F.desc("last_event_time"), F.desc("last_event_id"))
-        overall = Window.partitionBy(self.key).orderBy(*newest_first)
-        in_month = Window.partitionBy(self.key, "month").orderBy(*newest_first)
-        settled = (
-            stored.join(changes, self.key, "left_semi")
-            .unionByName(changes)
-            .withColumn("is_current", F.col("is_current") & (F.rank().over(overall) == 1))
+        key, *values = self.columns
+        overall = Window.partitionBy(key).orderBy(*newest_first())
+        in_month = Window.partitionBy(key, "month").orderBy(*newest_first())
+        return (
+            contenders.withColumn("is_current", F.col("is_current") & (F.rank().over(overall) == 1))
             .withColumn("_place", F.row_number().over(in_month))
             .where(F.col("_place") == 1)
             .drop("_place")
-            .withColumns({name: F.when(F.col("is_current"), F.col(name)) for name in self.values})
+            .withColumns({name: F.when(F.col("is_current"), F.col(name)) for name in values})
         )
-        return stored.join(changes, self.key, "left_anti").unionByName(settled)

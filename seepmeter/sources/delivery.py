@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seepmeter.plans.series import so_far
-from seepmeter.plans.skew import measured_join
+from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources.files import exists
@@ -70,7 +70,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     owner = rf".*/({'|'.join(STAR_TABLES)})[^/]*(?:/[^/]*)?\z"
     return (
-        measured_join(splits, offsets, ["file_name", "split"])
+        MeasuredLookup(offsets, ["file_name", "split"])
+        .join(splits)
         .withColumn("line_no", F.col("counter") + F.col("offset"))
         .withColumn("table_name", F.regexp_extract("file_name", owner, 1))
         .select(*LINE_COLUMNS)
@@ -92,8 +93,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .otherwise(_per_table(_record_verdict))
     )
     return (
-        measured_join(lines.select(*LINE_COLUMNS), sound_files, FILE, "left")
-        .withColumn("fields", _split_fields(F.col("raw_line")))
+        MeasuredLookup(sound_files, FILE)
+        .join(lines.select(*LINE_COLUMNS), "left")
+        # Unlike a plain column, a generator's output is not inlined into later filters, which
+        # would split the line again for every field that they look at.
+        .withColumn("fields", F.explode(F.array(_split_fields(F.col("raw_line")))))
         .select(*LINE_COLUMNS, verdict.alias("verdict"), "fields")
     )
 
@@ -101,7 +105,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def loaded_records(judged: DataFrame, table: str, *extra: str) -> DataFrame:
     """The good records of one table, typed, after the ``extra`` columns of their lines."""
     values = (
-        F.get("fields", index).try_cast(field.dataType).alias(field.name)
+        _field(index).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(STAR_TABLES[table])
     )
     good = judged.where((F.col("table_name") == table) & (F.col("verdict") == LOADED))
@@ -125,28 +129,31 @@ def _per_table(expression: Callable[[T.StructType], Column]) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, null where empty; null as a whole if quoting is broken."""
+    """The unquoted fields of a line, or null if its quoting is broken."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_RECORD), F.transform(quoted, unquote)
     )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+
+
+def _field(index: int) -> Column:
+    return F.nullif(F.get("fields", index), F.lit(""))
 
 
 def _record_verdict(schema: T.StructType) -> Column:
     misfits = (
-        _misfit(F.get("fields", index), field.dataType)
+        _misfit(_field(index), field.dataType)
         for index, field in enumerate(schema)
         if not isinstance(field.dataType, T.StringType)
     )
     return (
         F.when(~F.array_size("fields").eqNullSafe(len(schema)), BAD_SHAPE)
-        .when(F.get("fields", 0).isNull(), MISSING_KEY)
+        .when(_field(0).isNull(), MISSING_KEY)
         .when(reduce(or_, misfits), BAD_VALUE)
         .otherwise(LOADED)
     )

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.schemas import TABLES
+from seepmeter.sources.files import exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,6 +24,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of a table as a stream, in the order in which they arrive."""
+    if not exists(spark, table_path(folder, name)):
+        raise FileNotFoundError(table_path(folder, name))
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seepmeter.plans.skew import salted_join
+from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.sources.files import exists, read_note, write_note
 
 
@@ -61,14 +61,10 @@ class PartitionedTable:
             write_note(self.spark, self._unpublished, [str(value) for value in partitions])
             self.finish_rewrite()
 
-    def replace_keys(self, partitions: Sequence, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, partitions: Sequence, keys: MeasuredLookup, rows: DataFrame) -> None:
         """In the partitions, put ``rows`` in the place of all rows that match one of ``keys``."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            kept = salted_join(stored, keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.select(*stored.columns))
-
-        self.rewrite(partitions, change)
+        new_rows = rows.select(*self.schema.names)
+        self.rewrite(partitions, lambda stored: keys.others(stored).unionByName(new_rows))
 
     def finish_rewrite(self) -> None:
         """Copy the staged partitions into the table, unless that has been done."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.schemas import LONG, schema_of
 from seepmeter.sources.partitioned import PartitionedTable
 
@@ -71,8 +72,13 @@ class LandingTable(PartitionedTable):
     def land(self, batch: DataFrame, batch_id: int) -> list:
         """Append the rows that are not there yet, and return the partitions of the batch."""
         partitions = self.partitions_of(batch)
-        if partitions:
-            fresh = batch.dropDuplicates([self.key])
-            fresh = fresh.join(self.read(partitions), self.key, "left_anti")
-            self.append(fresh.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+        if not partitions:
+            return partitions
+        fresh = batch.select(*self.schema.names[1:]).distinct()
+        landed = self.read(partitions).select(self.key)
+        if not landed.isEmpty():
+            # Narrowing the landed ids to those of the batch means that they are only scanned.
+            ids = MeasuredLookup.of_keys(batch, self.key)
+            fresh = fresh.join(ids.matching(landed), self.key, "left_anti")
+        self.append(fresh.withColumn("batch_id", F.lit(batch_id)))
         return partitions

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero, sum_if
 from seepmeter.functions.dates import month_partition
-from seepmeter.plans.staging import cached
+from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import BOOLEAN, DATE, LONG, MONEY_SUM, TEXT, UTC_TIME, schema_of
 from seepmeter.sources.changes import DELETE
 from seepmeter.sources.partitioned import PartitionedTable
@@ -84,9 +85,9 @@ class FailureMonitor(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as updated:
-            months = self._windows.partitions_of(updated)
-            self._windows.replace_keys(months, updated.select("window_start"), updated)
+        updated = checkpoint(batch)
+        windows = MeasuredLookup.of_keys(updated, "window_start")
+        self._windows.replace_keys(self._windows.partitions_of(updated), windows, updated)
 
     def read(self) -> DataFrame:
         return self._windows.read().drop("month")

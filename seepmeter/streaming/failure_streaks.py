@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepmeter.operators.dunning import failure_streaks, settled_payments
+from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.schemas import BOOLEAN, DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, schema_of
 from seepmeter.sources.files import read_note, write_note
 from seepmeter.sources.partitioned import PartitionedTable
@@ -56,7 +57,7 @@ class FailureStreaks(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         buckets = self._payments.land(batch, batch_id)
-        touched = batch.select("subscription_id").distinct()
+        touched = MeasuredLookup.of_keys(batch, "subscription_id")
         streaks = failure_streaks(self._payments.read(buckets), only=touched)
         self._streaks.replace_keys(buckets, touched, streaks.withColumn("bucket", self._bucket))
 

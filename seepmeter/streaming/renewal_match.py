@@ -13,8 +13,8 @@ from seepmeter.operators.dunning import (
     unpaid_renewals,
 )
 from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import measured_join
-from seepmeter.plans.staging import cached, run_together
+from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.staging import run_together
 from seepmeter.schemas import BOOLEAN, LONG, PAYMENTS, RENEWALS, TEXT, schema_of, subset
 from seepmeter.sources.partitioned import PartitionedTable
 from seepmeter.streaming.base import LandingTable, StreamJob
@@ -46,21 +46,20 @@ class RenewalMatch(StreamJob):
         return both.withColumn("month", month_partition(F.coalesce("renewal_date", "payment_date")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            run_together(
-                self.spark,
-                [
-                    lambda: self._renewals.land(batch.dropna(subset="renewal_id"), batch_id),
-                    lambda: self._attempts.land(batch.dropna(subset="payment_id"), batch_id),
-                ],
-            )
-            renewal_months, payment_months = _months_in_reach(batch)
-            touched = batch.select("subscription_id").distinct()
-            renewals, attempts = (
-                measured_join(rows, touched, ["subscription_id"], "left_semi")
-                for rows in (self._renewals.read(renewal_months), self._attempts.read(payment_months))
-            )
-            self._unpaid.replace_keys(renewal_months, touched, unpaid_renewals(renewals, attempts))
+        *_, (renewal_months, payment_months), touched = run_together(
+            self.spark,
+            [
+                lambda: self._renewals.land(batch.dropna(subset="renewal_id"), batch_id),
+                lambda: self._attempts.land(batch.dropna(subset="payment_id"), batch_id),
+                lambda: _months_in_reach(batch),
+                lambda: MeasuredLookup.of_keys(batch, "subscription_id"),
+            ],
+        )
+        unpaid = unpaid_renewals(
+            touched.matching(self._renewals.read(renewal_months)),
+            touched.matching(self._attempts.read(payment_months)),
+        )
+        self._unpaid.replace_keys(renewal_months, touched, unpaid)
 
     def read(self) -> DataFrame:
         return self._unpaid.read().drop("month")

@@ -83,7 +83,7 @@ def test_a_partition_lost_while_publishing_is_restored(spark, tmp_path):
     assert sorted(rows_of(table.read())) == [(0, 0), (2, 0), (10, 1), (30, 1)]
 
 
-@pytest.mark.parametrize("write", range(1, 7))
+@pytest.mark.parametrize("write", range(1, 5))
 def test_the_report_resumes_after_a_stop_before_any_write(spark, small, tmp_path, write):
     def run() -> FailureReport:
         report = FailureReport(spark, str(tmp_path))

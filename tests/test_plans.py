@@ -48,50 +48,57 @@ def test_positions_equal_row_numbers(skewed):
     assert largest_task(numbered) < ROWS / 4
 
 
-@pytest.mark.parametrize("partition_by", [[], ["key"]])
-def test_running_sums_equal_window_sums(skewed, partition_by):
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_running_sums_equal_window_sums(skewed, key):
     order = [F.desc("rank"), "id"]
-    window = Window.partitionBy(*partition_by).orderBy(*order)
+    window = Window.partitionBy(*key).orderBy(*order)
     expected = skewed.select("*", F.coalesce(F.sum("value").over(window), F.lit(0)))
-    summed = with_running_sums(skewed, order, partition_by, total="value")
+    per = skew.KeyProfile(skewed, key) if key else None
+    summed = with_running_sums(skewed, {"total": "value"}, order, per)
     assert_same_rows(summed.collect(), expected.collect())
 
 
-@pytest.mark.parametrize("partition_by", [[], ["key"]])
-def test_next_rows_equal_lead(skewed, partition_by):
-    window = Window.partitionBy(*partition_by).orderBy("rank", "id")
+def test_next_rows_equal_lead(skewed):
+    window = Window.partitionBy("key").orderBy("rank", "id")
     expected = skewed.select(
         "id", F.lead("id").over(window), F.lead("value").over(window), F.row_number().over(window)
     )
-    linked = with_next_row(skewed, "next", ["id", "value"], ["rank", "id"], partition_by, "n")
-    assert_same_rows(linked.select("id", "next.*", "n").collect(), expected.collect())
+    per = skew.KeyProfile(skewed, ["key"])
+    linked = with_next_row(skewed, ["id", "value"], ["rank", "id"], per)
+    assert_same_rows(linked.select("id", "next.*", "position").collect(), expected.collect())
+    assert largest_task(linked.where("position > 0")) < ROWS / 2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_the_plain_join(skewed, lookup, how):
-    salted = skew.salted_join(skewed, lookup, ["key"], how)
-    assert_same_rows(salted.collect(), skewed.join(lookup, "key", how).collect())
+def test_skew_join_equals_the_plain_join(skewed, lookup, how):
+    joined = skew.skew_join(skewed, lookup, ["key"], how)
+    assert_same_rows(joined.collect(), skewed.join(lookup, "key", how).collect())
 
 
-def test_salted_join_spreads_a_hot_key_even_if_its_rows_are_exact_copies(skewed, lookup):
+def test_skew_join_spreads_a_hot_key_even_if_its_rows_are_exact_copies(skewed, lookup):
     copies = skewed.select("key")
     assert largest_task(copies.join(lookup, "key", "left")) >= ROWS / 2
-    assert largest_task(skew.salted_join(copies, lookup, ["key"], "left")) < ROWS / 3
+    assert largest_task(skew.skew_join(copies, lookup, ["key"], "left")) < ROWS / 10
 
 
-def test_salted_join_refuses_joins_that_would_repeat_rows(skewed, lookup):
+def test_skew_join_is_the_plain_join_without_hot_keys(spark, lookup):
+    plan = physical_plan(skew.skew_join(spark.range(ROWS).toDF("key"), lookup, ["key"]))
+    assert "Union" not in plan and "Broadcast" not in plan
+
+
+def test_skew_join_refuses_joins_that_would_repeat_rows(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
-        skew.salted_join(skewed, lookup, ["key"], "full")
+        skew.skew_join(skewed, lookup, ["key"], "full")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(skew.BROADCAST_BYTES, True), (100, False)])
-def test_measured_join_broadcasts_only_within_its_limit(
-    skewed, lookup, monkeypatch, limit, is_broadcast
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(100_000, True), (100, False)])
+def test_a_measured_lookup_is_broadcast_only_within_the_limit(
+    spark, lookup, monkeypatch, limit, is_broadcast
 ):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
-    joined = skew.measured_join(skewed, lookup, ["key"])
+    joined = skew.MeasuredLookup(lookup, ["key"]).join(spark.range(ROWS).toDF("key"))
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-    assert_same_rows(joined.collect(), skewed.join(lookup, "key").collect())
+    assert_same_rows(joined.collect(), lookup.collect())
 
 
 def test_latest_per_key_counts_null_as_earliest(spark):

@@ -103,3 +103,8 @@ def test_the_monitor_forgets_old_ids_without_changing_its_result(spark, sample_d
     assert_same_rows(job.read().collect(), expected)
     remembered = sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
     assert remembered < len(events) / 10
+
+
+def test_a_mistyped_folder_is_an_error_rather_than_a_silent_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "payment_feed")
