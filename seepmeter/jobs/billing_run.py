@@ -79,7 +79,9 @@ def run_billing(
     return _totals(subscriptions, payments)
 
 
-def _downgrades(opened: DataFrame, changes: DataFrame, plans: DataFrame, horizon: date) -> DataFrame:
+def _downgrades(
+    opened: DataFrame, changes: DataFrame, plans: DataFrame, horizon: date
+) -> DataFrame:
     """Each contract's latest dated change to a plan below the one that was signed."""
     # One request per target plan is all that can matter, which bounds the rows per contract.
     requests = latest_change(

@@ -35,10 +35,10 @@ def load_delivery(lines: DataFrame, output_dir: str, **assumptions) -> Load:
     """
     spark = lines.sparkSession
     tables = f"{output_dir}/tables"
-    with cached(delivery.judge_lines(lines)) as judged:
-        verdicts = replace_table(delivery.count_verdicts(judged), f"{output_dir}/verdicts")
-        outputs = {f"{output_dir}/quarantine": delivery.rejected_lines(judged)}
-        outputs |= {table_path(tables, n): delivery.loaded_records(judged, n) for n in STAR_TABLES}
+    with cached(delivery.check_lines(lines)) as checked:
+        verdicts = replace_table(delivery.count_verdicts(checked), f"{output_dir}/verdicts")
+        outputs = {f"{output_dir}/quarantine": delivery.rejected_lines(checked)}
+        outputs |= {table_path(tables, n): delivery.loaded_records(checked, n) for n in STAR_TABLES}
         quarantine, *_ = run_together(
             spark, (partial(replace_table, rows, path) for path, rows in outputs.items())
         )
@@ -49,7 +49,7 @@ def load_delivery(lines: DataFrame, output_dir: str, **assumptions) -> Load:
 
 def scan_table(lines: DataFrame, table: str) -> tuple[DataFrame, int]:
     """The good records of one table with their ``file_name``, and how many were rejected."""
-    judged = delivery.judge_lines(lines.where(F.col("table_name") == table))
-    rejected = delivery.rejected_lines(judged).count()
+    checked = delivery.check_lines(lines.where(F.col("table_name") == table), [table])
+    rejected = delivery.rejected_lines(checked).count()
     log.log(logging.WARNING if rejected else logging.INFO, "%s: %d rejected", table, rejected)
-    return delivery.loaded_records(judged, table, "file_name"), rejected
+    return delivery.loaded_records(checked, table, "file_name"), rejected

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
-from seepmeter.functions.arithmetic import or_zero, sum_if
+from seepmeter.functions.arithmetic import or_zero
 from seepmeter.model import BillingModel
-from seepmeter.operators.schedules import billing_schedule, cycle_of, cycle_start
+from seepmeter.operators.schedules import cycle_of, cycle_start
 from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import KeyProfile, skew_join
+from seepmeter.plans.skew import KeyProfile
 
 
 def billing_gap_audit(model: BillingModel) -> DataFrame:
@@ -25,39 +25,30 @@ def billing_gap_audit(model: BillingModel) -> DataFrame:
             "subscription_id",
             "start_date",
             "billing_cycle",
-            F.least("end_date", F.lit(model.as_of)).alias("end_date"),
+            cycle_of(F.least("end_date", F.lit(model.as_of))).alias("last_due"),
         )
         .distinct()
     )
-    due = billing_schedule(terms, model.as_of).select(
-        "subscription_id", F.col("billing_date").alias("cycle_start"), F.lit(True).alias("due")
-    )
-    payments = model.payments.where(F.col("payment_date").isNotNull()).select(
-        "payment_id",
-        "subscription_id",
-        "payment_date",
-        "net_amount",
-        billing.is_success().alias("collected"),
-    )
     billed = (
-        skew_join(payments, terms, ["subscription_id"])
-        .withColumn("cycle_start", cycle_start(cycle_of("payment_date")))
-        .select("payment_id", "subscription_id", "cycle_start", "collected", "net_amount")
-        .distinct()
+        terms.join(_collections(model.payments), "subscription_id", "left")
+        .groupBy(*terms.columns, cycle_of("payment_date").alias("billed"))
+        .agg(F.sum("successes").alias("successes"), F.sum("net").alias("net"))
     )
-    is_due, successes = F.count("due") > 0, F.count_if("collected")
+    is_billed = F.col("cycle").eqNullSafe(F.col("billed"))
+    is_due = F.col("cycle").between(0, F.col("last_due"))
     finding = (
-        F.when(is_due & (F.count("payment_id") == 0), "unbilled")
-        .when(is_due & (successes > 1), "double_billed")
-        .when(~is_due & (successes > 0), "not_due")
+        F.when(is_due & ~is_billed, "unbilled")
+        .when(is_due & (F.col("successes") > 1), "double_billed")
+        .when(~is_due & (F.col("successes") > 0), "not_due")
     )
     return (
-        stack([due, billed])
-        .groupBy("subscription_id", "cycle_start")
-        .agg(
+        _with_skipped_cycles(billed)
+        .select(
+            "subscription_id",
+            cycle_start(F.col("cycle")).alias("cycle_start"),
             finding.alias("finding"),
-            successes.alias("success_count"),
-            or_zero(sum_if(F.col("collected"), "net_amount")).alias("net_collected"),
+            or_zero(F.when(is_billed, F.col("successes"))).alias("success_count"),
+            or_zero(F.when(is_billed, F.col("net"))).alias("net_collected"),
         )
         .where(F.col("finding").isNotNull())
     )
@@ -100,6 +91,48 @@ def charge_price_audit(model: BillingModel) -> DataFrame:
     )
 
 
+def _collections(payments: DataFrame) -> DataFrame:
+    """The ``successes`` and ``net`` amount of each dated payment, once.
+
+    A hot subscription's are added up per day, so that the calendar bounds its rows.
+    """
+    dated = payments.where(F.col("payment_date").isNotNull()).select(
+        "payment_id",
+        "subscription_id",
+        "payment_date",
+        billing.is_success().cast("long").alias("successes"),
+        F.when(billing.is_success(), F.col("net_amount")).alias("net"),
+    )
+
+    def singly(rows: DataFrame) -> DataFrame:
+        return rows.repartition("subscription_id").distinct().drop("payment_id")
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        days = rows.distinct().groupBy("subscription_id", "payment_date")
+        return days.agg(F.sum("successes").alias("successes"), F.sum("net").alias("net"))
+
+    return KeyProfile(dated, ["subscription_id"]).split(dated, ordinary=singly, hot=per_day)
+
+
+def _with_skipped_cycles(billed: DataFrame) -> DataFrame:
+    """Repeat each row for its own ``cycle`` and for the due ones in the gap before it.
+
+    A subscription's last row also stands for the gap after it. The full schedule is as large as
+    the payments, and this way it is never built.
+    """
+    by_cycle = Window.partitionBy("subscription_id").orderBy("billed")
+    is_last = F.lead("billed").over(by_cycle).isNull()
+    first, last = F.col("gap_first"), F.col("gap_last")
+    own = F.array("billed")
+    cycles = F.when(first <= last, F.array_union(own, F.sequence(first, last))).otherwise(own)
+    return billed.withColumns(
+        {
+            "gap_first": F.greatest(F.lag("billed").over(by_cycle) + 1, F.lit(0)),
+            "gap_last": F.least(F.when(~is_last, F.col("billed") - 1), "last_due"),
+        }
+    ).withColumn("cycle", F.explode(cycles))
+
+
 def _plan_periods(model: BillingModel) -> DataFrame:
     """The plans of each known subscription from ``since`` to just before ``until``.
 

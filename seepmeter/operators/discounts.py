@@ -55,7 +55,9 @@ def discount_cap_savings(model: BillingModel, caps: Sequence[int] = CAP_PERCENTA
     """The revenue per plan name that capping discounts at each percentage would have kept."""
     # A payment within every cap only shows that its plan occurs. Blanking it lets all such
     # payments of a plan collapse into one row before the shuffle that removes copies.
-    details = F.struct("payment_id", "customer_id", "gross_amount", "discount_pct", "discount_amount")
+    details = F.struct(
+        "payment_id", "customer_id", "gross_amount", "discount_pct", "discount_amount"
+    )
     above_any_cap = F.col("discount_pct") > Decimal(min(caps)) / 100
     payments = (
         model.payments.where(billing.is_success())

@@ -121,7 +121,8 @@ def failed_payment_reasons(model: BillingModel) -> DataFrame:
 
 def churn_monthly(model: BillingModel) -> DataFrame:
     """Cancellations per month next to new subscriptions. Months without churn have no row."""
-    months = F.array(month_start("start_date"), F.when(billing.is_churned(), month_start("end_date")))
+    churn_month = F.when(billing.is_churned(), month_start("end_date"))
+    months = F.array(month_start("start_date"), churn_month)
     is_start = F.col("event") == 0
     return (
         model.subscriptions.select("mrr", F.posexplode(months).alias("event", "month"))

@@ -203,9 +203,8 @@ def _subscribed_spans(subscriptions: DataFrame, horizon: Column) -> DataFrame:
         .groupBy("customer_id", month_number("start_date").alias("since"))
         .agg(F.max(until).alias("until"))
     )
-    earlier = (
-        Window.partitionBy("customer_id").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_start = Window.partitionBy("customer_id").orderBy("since")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return longest.withColumn("since", F.greatest("since", F.max("until").over(earlier))).where(
         F.col("since") < F.col("until")
     )

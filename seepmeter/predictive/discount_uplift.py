@@ -24,7 +24,7 @@ from seepmeter.sources.parquet import replace_table
 STAY_DAYS = 180
 FEATURES = ("segment", "region", "acquisition_channel", "plan_name", "billing_cycle", "quarter")
 # Bounding the propensity keeps a single improbable subscription from dominating an estimate.
-LOWEST_PROPENSITY = 0.02
+PROPENSITY_RANGE = (0.02, 0.98)
 # Effects are small next to the noise in one outcome, so differences need many examples to show.
 EFFECT_PENALTY = 2000.0
 NORMAL_95 = 1.96
@@ -48,7 +48,8 @@ def discount_uplift_model(
     fits = (partial(fit_classifier, rows, FEATURES, label) for rows, label in nuisances.values())
     for name, classifier in zip(nuisances, run_together(model.spark, fits)):
         subjects = with_score(subjects, classifier, name)
-    bounded = F.least(F.greatest("propensity", F.lit(LOWEST_PROPENSITY)), 1 - F.lit(LOWEST_PROPENSITY))
+    lowest, highest = map(F.lit, PROPENSITY_RANGE)
+    bounded = F.least(F.greatest("propensity", lowest), highest)
     subjects = subjects.withColumn("propensity", bounded).withColumn("effect", _unbiased_effect())
 
     regressor = fit_regressor(subjects, FEATURES, "effect", EFFECT_PENALTY)

@@ -43,7 +43,8 @@ def revenue_forecast(
     plan = Window.partitionBy("plan_id")
     year_before = F.lag("daily", billing.MONTHS_PER_YEAR).over(plan.orderBy("offset"))
     past = F.when(offset.between(-TREND_MONTHS, -1), F.col("daily") - F.col("base"))
-    trend = F.regr_intercept(past, offset).over(plan) + F.regr_slope(past, offset).over(plan) * offset
+    slope = F.regr_slope(past, offset).over(plan)
+    trend = F.regr_intercept(past, offset).over(plan) + slope * offset
     return (
         model.plans.withColumn("offset", each_number(F.lit(earliest), F.lit(months - 1)))
         .withColumn("month", F.add_months(origin, offset))

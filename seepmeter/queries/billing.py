@@ -29,7 +29,11 @@ PROMOTION_WEIGHTS = {
 
 @query
 def billing_run(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bill the new contracts, write the four facts, and return each subscription's totals."""
     tables = ParquetFolder(spark, data_dir)
@@ -44,7 +48,9 @@ def billing_run(
 
 
 @query
-def customer_tenure(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def customer_tenure(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Each customer's age in days."""
     customers = read_table(spark, data_dir, "dim_customers").select("customer_id", "signup_date")
     return intake.customer_tenure(customers, as_of)

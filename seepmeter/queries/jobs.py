@@ -64,7 +64,8 @@ def star_schema_export(
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the six tables and 13 reports, without exporting them."""
     model = BillingModel.from_parquet(spark, data_dir)
-    return profiles.dataset_manifest(model, {report.view: report.build(model) for report in REPORTS})
+    reports = {report.view: report.build(model) for report in REPORTS}
+    return profiles.dataset_manifest(model, reports)
 
 
 @query

@@ -29,7 +29,7 @@ split AS (
            regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^,"]*),)+') AS well_quoted
     FROM csv_lines LEFT JOIN sound_files USING (table_name, file_name)
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN coalesce(trim(raw_line, ' '), '') = '' THEN 'blank'
                 WHEN line_no = 1 THEN 'header'
@@ -47,4 +47,4 @@ judged AS (
                 ELSE 'loaded' END AS verdict
     FROM split
 )
-SELECT table_name, file_name, verdict, count(*) AS line_count FROM judged GROUP BY 1, 2, 3
+SELECT table_name, file_name, verdict, count(*) AS line_count FROM checked GROUP BY 1, 2, 3

@@ -86,11 +86,13 @@ class CurrentTable:
         changes = checkpoint(latest_versions(feed, self.columns).withColumn("month", self._month))
         changed = MeasuredLookup(changes.select(*key), key)
 
+        def contenders(stored: DataFrame) -> DataFrame:
+            return changed.matching(stored).unionByName(changes)
+
         def merged(stored: DataFrame) -> DataFrame:
-            contenders = changed.matching(stored).unionByName(changes)
-            return changed.others(stored).unionByName(self._settle(contenders))
+            return changed.others(stored).unionByName(self._settle(contenders(stored)))
 
-        months = self._table.partitions_of(changed.matching(self._table.read()).unionByName(changes))
+        months = self._table.partitions_of(contenders(self._table.read()))
         self._table.rewrite(months, merged)
         return months
 

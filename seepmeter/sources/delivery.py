@@ -2,14 +2,14 @@
 
 A delivery is a DataFrame of ``table_name``, ``file_name``, ``line_no`` and ``raw_line``, in which
 a record never spans lines. Spark's CSV reader would accept stray quotes, round surplus decimal
-places and not say where a record came from, so lines are judged with patterns instead.
+places and not say where a record came from, so lines are checked with patterns instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +78,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``verdict``, and its ``fields`` where the quoting allows a split."""
-    expected_header = _per_table(lambda schema: F.lit(",".join(schema.names)))
+def check_lines(lines: DataFrame, tables: Sequence[str] = tuple(STAR_TABLES)) -> DataFrame:
+    """Add each line's ``verdict``, and its ``fields`` where the quoting allows a split.
+
+    A file is sound if it belongs to one of the ``tables`` and line 1 is exactly its header.
+    """
+
+    def per_table(expression: Callable[[T.StructType], Column]) -> Column:
+        table = F.col("table_name")
+        return F.coalesce(*(F.when(table == n, expression(STAR_TABLES[n])) for n in tables))
+
+    expected_header = per_table(lambda schema: F.lit(",".join(schema.names)))
+    expected_fields = per_table(lambda schema: F.lit(len(schema)))
     sound_files = (
         lines.where((F.col("line_no") == 1) & (F.col("raw_line") == expected_header))
         .select(*FILE, F.lit(True).alias("_sound_file"))
@@ -90,7 +99,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.trim("raw_line") == "", F.lit(True)), BLANK)
         .when(F.col("line_no") == 1, HEADER)
         .when(F.col("_sound_file").isNull(), BAD_FILE)
-        .otherwise(_per_table(_record_verdict))
+        .when(~F.array_size("fields").eqNullSafe(expected_fields), BAD_SHAPE)
+        .when(F.get("fields", 0) == "", MISSING_KEY)
+        .when(per_table(_is_well_typed), LOADED)
+        .otherwise(BAD_VALUE)
     )
     return (
         MeasuredLookup(sound_files, FILE)
@@ -102,30 +114,24 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_records(judged: DataFrame, table: str, *extra: str) -> DataFrame:
+def loaded_records(checked: DataFrame, table: str, *extra: str) -> DataFrame:
     """The good records of one table, typed, after the ``extra`` columns of their lines."""
     values = (
-        _field(index).try_cast(field.dataType).alias(field.name)
+        F.nullif(F.get("fields", index), F.lit("")).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(STAR_TABLES[table])
     )
-    good = judged.where((F.col("table_name") == table) & (F.col("verdict") == LOADED))
+    good = checked.where((F.col("table_name") == table) & (F.col("verdict") == LOADED))
     return good.select(*extra, *values)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that held a record which could not be loaded, with the reason."""
-    return judged.where(F.col("verdict").isin(*REJECTIONS)).select(*LINE_COLUMNS, "verdict")
+    return checked.where(F.col("verdict").isin(*REJECTIONS)).select(*LINE_COLUMNS, "verdict")
 
 
-def count_verdicts(judged: DataFrame) -> DataFrame:
+def count_verdicts(checked: DataFrame) -> DataFrame:
     """Account for every line: how many of each file got which verdict."""
-    return judged.groupBy(*FILE, "verdict").agg(F.count("*").alias("line_count"))
-
-
-def _per_table(expression: Callable[[T.StructType], Column]) -> Column:
-    """``expression`` for the schema of the line's table; null for other tables."""
-    table = F.col("table_name")
-    return F.coalesce(*(F.when(table == n, expression(s)) for n, s in STAR_TABLES.items()))
+    return checked.groupBy(*FILE, "verdict").agg(F.count("*").alias("line_count"))
 
 
 def _split_fields(line: Column) -> Column:
@@ -141,30 +147,29 @@ def _split_fields(line: Column) -> Column:
     )
 
 
-def _field(index: int) -> Column:
-    return F.nullif(F.get("fields", index), F.lit(""))
+def _is_well_typed(schema: T.StructType) -> Column:
+    """Every field of the line is a plain spelling of a value of its type.
 
-
-def _record_verdict(schema: T.StructType) -> Column:
-    misfits = (
-        _misfit(_field(index), field.dataType)
+    One pattern checks the whole line. A check per field would make the generated code too long
+    for the JVM to compile. Only the range of dates and integers is left to a cast.
+    """
+    spelled = F.col("raw_line").rlike(rf"\A{','.join(map(_spelling, schema))}\z")
+    in_range = (
+        (F.get("fields", index) == "") | F.get("fields", index).try_cast(field.dataType).isNotNull()
         for index, field in enumerate(schema)
-        if not isinstance(field.dataType, T.StringType)
-    )
-    return (
-        F.when(~F.array_size("fields").eqNullSafe(len(schema)), BAD_SHAPE)
-        .when(_field(0).isNull(), MISSING_KEY)
-        .when(reduce(or_, misfits), BAD_VALUE)
-        .otherwise(LOADED)
+        if isinstance(field.dataType, T.DateType | T.IntegerType)
     )
-
-
-def _misfit(text: Column, kind: T.DataType) -> Column:
-    """The text is not a plain spelling of a value of that type. The cast checks the range."""
-    if isinstance(kind, T.DateType):
-        spelling = r"(?!0000)\d{4}-\d{2}-\d{2}"
-    elif isinstance(kind, T.DecimalType):
-        spelling = rf"-?\d+(?:\.\d{{1,{kind.scale}}})?"
-    else:
-        spelling = r"-?\d+"
-    return text.isNotNull() & ~(text.rlike(rf"\A{spelling}\z") & text.try_cast(kind).isNotNull())
+    return reduce(and_, in_range, spelled)
+
+
+def _spelling(field: T.StructField) -> str:
+    match field.dataType:
+        case T.DateType():
+            value = r"(?!0000)\d{4}-\d{2}-\d{2}"
+        case T.IntegerType():
+            value = r"-?\d++"
+        case T.DecimalType(precision=precision, scale=scale):
+            value = rf"-?0*\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
+        case _:
+            return _FIELD
+    return rf'(?>{value}|"(?:{value})?"|)'

@@ -51,14 +51,17 @@ class SegmentLeakage(StreamJob):
         fresh = self._payments.read(months).where(F.col("batch_id") == batch_id)
         sums = _sums()
         gains = sum_by_customer_attributes(fresh, self._segments, sums, by=["month"])
+        gains = gains.withColumn("last_batch_id", F.lit(batch_id))
 
         def add_gains(totals: DataFrame) -> DataFrame:
             done = totals.where(F.col("last_batch_id") == batch_id)
-            due = gains.join(done, "month", "left_anti").withColumn("last_batch_id", F.lit(batch_id))
             return (
-                stack([totals, due])
+                stack([totals, gains.join(done, "month", "left_anti")])
                 .groupBy("segment", "month")
-                .agg(*(F.sum(n).alias(n) for n in sums), F.max("last_batch_id").alias("last_batch_id"))
+                .agg(
+                    *(F.sum(name).alias(name) for name in sums),
+                    F.max("last_batch_id").alias("last_batch_id"),
+                )
             )
 
         self._totals.rewrite(months, add_gains)

@@ -1,6 +1,6 @@
 """Made-up tables that are as awkward as the schemas allow.
 
-Any column but the ids may be null, rows repeat, references dangle, dates and amounts tie, labels
+Any column but the ids may be null, rows repeat, keys dangle, dates and amounts tie, labels
 are misspelt, and one customer and one subscription each hold a third of the facts. All corrupted
 text in here is invented for the tests.
 """

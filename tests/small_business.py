@@ -19,7 +19,8 @@ CUSTOMERS = records(
     ("C5", "2024-04-05", "South", "Shop"),
 )
 SUBSCRIPTIONS = records(
-    "subscription_id customer_id plan_id billing_cycle start_date status end_date cancel_reason mrr",
+    "subscription_id customer_id plan_id billing_cycle start_date status end_date"
+    " cancel_reason mrr",
     ("S1", "C1", "BUSH_M", "Monthly", "2024-01-31", "Churned", "2024-02-01", "Payment Failure", 49),
     ("S2", "C2", "BUSH_M", "Monthly", "2024-01-15", "Active", None, None, 49),
     ("S3", "C3", "SEED_M", "Monthly", "2024-02-10", "Expired", "2024-05-10", None, 19),

@@ -71,8 +71,9 @@ def test_the_latest_downgrade_goes_by_its_uncapped_date_and_applies_once(spark,
 def test_the_downgraded_table_keeps_its_other_columns(spark, awkward_dir, tmp_path):
     QUERIES["apply_downgrades"](spark, awkward_dir, output_dir=str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "updated_subscriptions.parquet"))
-    before = duck(awkward_dir).sql("SELECT DISTINCT * EXCLUDE (plan_id, mrr) FROM fact_subscriptions")
-    assert_same_rows(stored.drop("plan_id", "mrr", "applied_change_id").collect(), before.fetchall())
+    before = "SELECT DISTINCT * EXCLUDE (plan_id, mrr) FROM fact_subscriptions"
+    after = stored.drop("plan_id", "mrr", "applied_change_id")
+    assert_same_rows(after.collect(), duck(awkward_dir).sql(before).fetchall())
 
 
 def test_ids_outgrow_their_width_instead_of_being_cut(spark, like_a_cluster):
@@ -97,7 +98,8 @@ def test_offers_are_spread_evenly_over_the_candidates(spark, sample_dir):
     for row in possible:
         candidates[row.plan_id].add(row.candidate_plan_id)
     picked = QUERIES["pick_downgrade_offer"](spark, sample_dir).collect()
-    assert sorted(r.subscription_id for r in picked) == sorted({r.subscription_id for r in possible})
+    eligible = {row.subscription_id for row in possible}
+    assert sorted(row.subscription_id for row in picked) == sorted(eligible)
     for row in picked:
         assert row.candidate_count == len(candidates[row.plan_id])
         offers[row.plan_id][row.offer_plan_id] += 1

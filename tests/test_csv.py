@@ -40,6 +40,7 @@ VERDICTS = {
     "R5,S1,C1,2024-01-01,P,1.0,1": "bad_value",
     "R5,S1,C1,2024-01-01,P,2147483648,1": "bad_value",
     "R5,S1,C1,2024-01-01,P,1,1.005": "bad_value",
+    "R5,S1,C1,2024-01-01,P,1,10000000000000000": "bad_value",
     "R5,S1,C1,2024-01-01,P,1,1 ": "bad_value",
     "R5,S1,C1,2024-01-01,P,1,1\n": "bad_value",
     "R5,S1,C1,2024-01-01,P,1,٣": "bad_value",
@@ -92,7 +93,8 @@ def test_swapped_columns_are_an_error_rather_than_misread(spark, tmp_path):
 def test_columns_can_be_read_by_name_among_others(spark, tmp_path):
     path = tmp_path / "customers.csv"
     path.write_bytes(
-        b"age,segment,customer_id,signup_date,region,acquisition_channel\r\n9,Shop,C1,2024-01-02,,Ad\r\n"
+        b"age,segment,customer_id,signup_date,region,acquisition_channel\r\n"
+        b"9,Shop,C1,2024-01-02,,Ad\r\n"
     )
     rows = read_csv_columns(spark, str(path), CUSTOMERS)
     assert rows_of(rows) == [("C1", "2024-01-02", None, "Shop", "Ad")]
@@ -106,8 +108,8 @@ def test_a_blank_file_is_an_empty_table(spark, tmp_path):
 
 
 def test_every_line_gets_the_first_verdict_that_applies(spark):
-    judged = delivery.judge_lines(renewal_file(spark, *VERDICTS))
-    assert dict(rows_of(judged.where("line_no > 1"), "raw_line", "verdict")) == VERDICTS
+    checked = delivery.check_lines(renewal_file(spark, *VERDICTS))
+    assert dict(rows_of(checked.where("line_no > 1"), "raw_line", "verdict")) == VERDICTS
 
 
 def test_a_scan_types_the_good_records_and_counts_the_rest(spark):
@@ -183,7 +185,7 @@ def test_the_bundle_index_describes_the_last_export(spark, request, tmp_path, fo
         assert row.row_count == len(written) == len(expected.fetchall())
 
 
-def test_exported_reports_keep_their_order_across_files(spark, like_a_cluster, awkward_dir, tmp_path):
+def test_reports_keep_their_order_across_files(spark, like_a_cluster, awkward_dir, tmp_path):
     exports.export_reports(BillingModel.from_parquet(spark, awkward_dir), str(tmp_path))
     months = [record[0] for record in parse_dataset(tmp_path / "v_failed_payments.csv")[1]]
     assert months == sorted(months)

@@ -104,7 +104,8 @@ def test_payment_recovery_is_accurate_without_seeing_the_answers(sample, sample_
     assert known.recovery_probability.mean() == pytest.approx(known.recovered.mean(), abs=0.1)
 
     hidden = changed(sample.payments, F.col("payment_date") >= first_day, recovered=None)
-    blind = payment_recovery_model(with_tables(sample, fact_payments=hidden), first_day, str(tmp_path))
+    unanswered = with_tables(sample, fact_payments=hidden)
+    blind = payment_recovery_model(unanswered, first_day, str(tmp_path))
     assert_same_rows(
         blind.drop("recovered").collect(), zip(scores.payment_id, scores.recovery_probability)
     )
@@ -209,7 +210,10 @@ def test_the_weibull_fit_maximises_the_censored_likelihood(spark):
         row = {"subscription_id": f"S{number}", "customer_id": "C1", "start_date": start, "mrr": 50}
         subscriptions.append(row | (ending if life <= age else {"status": "Active"}))
         observed.append((min(age, life) / 30, life <= age))
-    too_few = [row | {"subscription_id": f"T{n}", "customer_id": "C2"} for n, row in enumerate(subscriptions[:9])]
+    too_few = [
+        row | {"subscription_id": f"T{number}", "customer_id": "C2"}
+        for number, row in enumerate(subscriptions[:9])
+    ]
     model = model_of(
         spark,
         fact_subscriptions=subscriptions + subscriptions[:500] + too_few,

@@ -38,7 +38,9 @@ def test_the_snapshot_date_and_the_margin_are_assumptions(small):
 
 
 def test_the_churn_rate_includes_expiry(small):
-    assert rows_of(reports.kpi_summary(small)) == [(2642.95, 257, 3084, 2, 40, 50, 532.5, 244.05, 60)]
+    assert rows_of(reports.kpi_summary(small)) == [
+        (2642.95, 257, 3084, 2, 40, 50, 532.5, 244.05, 60)
+    ]
 
 
 def test_an_unknown_plan_drops_out_of_the_plan_report_only(small):

@@ -77,7 +77,9 @@ def test_late_payments_extend_close_and_split_a_streak(spark, tmp_path):
 
 
 def test_a_late_payment_in_the_next_month_settles_a_renewal(spark, tmp_path):
-    renewal = records("renewal_id subscription_id renewal_date renewed", ("R1", "S1", "2024-01-30", 1))
+    renewal = records(
+        "renewal_id subscription_id renewal_date renewed", ("R1", "S1", "2024-01-30", 1)
+    )
     folder = write_tables(tmp_path, {"fact_renewals": renewal})
 
     def after(*payments):
