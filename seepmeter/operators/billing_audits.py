@@ -70,7 +70,7 @@ def charge_price_audit(model: BillingModel) -> DataFrame:
     in_force = (F.isnull("since") | (day >= F.col("since"))) & (
         F.isnull("until") | (day < F.col("until"))
     )
-    periods = _plan_periods(model)
+    periods = _plan_periods(model).join(prices, "plan_in_force")
 
     def with_plan(rows: DataFrame) -> DataFrame:
         return rows.join(periods, "subscription_id").where(in_force)
@@ -83,7 +83,6 @@ def charge_price_audit(model: BillingModel) -> DataFrame:
     return (
         KeyProfile(payments, ["subscription_id"])
         .split(payments, ordinary=with_plan, hot=with_plan_of_the_day)
-        .join(prices, "plan_in_force")
         .where(F.col("gross_amount") != F.col("expected_amount"))
         .select("payment_id", "subscription_id", "plan_in_force", "gross_amount", "expected_amount")
         .distinct()
