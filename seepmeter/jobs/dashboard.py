@@ -15,7 +15,7 @@ from seepmeter.operators import dashboard
 from seepmeter.operators.integrity import require_unique_keys
 from seepmeter.operators.reports import REPORTS
 from seepmeter.plans.staging import run_together
-from seepmeter.sources.parquet import replace_table
+from seepmeter.sources.tables import replace_table
 
 SLICERS = (
     "region",

@@ -13,7 +13,7 @@ from seepmeter.model import BillingModel
 from seepmeter.plans.staging import cached, run_together
 from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources import delivery
-from seepmeter.sources.parquet import replace_table, table_path
+from seepmeter.sources.tables import replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def load_delivery(lines: DataFrame, output_dir: str, **assumptions) -> Load:
         quarantine, *_ = run_together(
             spark, (partial(replace_table, rows, path) for path, rows in outputs.items())
         )
-    model = BillingModel.from_parquet(spark, tables, **assumptions)
+    model = BillingModel.from_folder(spark, tables, **assumptions)
     model.register_tables()
     return Load(model, quarantine, verdicts)
 

@@ -16,7 +16,7 @@ from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.schemas import PAYMENTS, UTC_TIME
 from seepmeter.sources.changes import CurrentTable, first_versions, latest_versions, newest_first
 from seepmeter.sources.files import read_note, write_note
-from seepmeter.sources.parquet import replace_table
+from seepmeter.sources.tables import replace_table
 
 _REPORTED = ("payment_id", "payment_date", "net_amount", "status", "recovered")
 

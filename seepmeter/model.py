@@ -10,8 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.schemas import STAR_TABLES
-from seepmeter.sources.csv import read_csv_columns
-from seepmeter.sources.parquet import ParquetFolder
+from seepmeter.sources.tables import TableFolder
 
 DEFAULT_AS_OF = date(2024, 12, 31)
 DEFAULT_GROSS_MARGIN = Decimal("0.80")
@@ -30,22 +29,9 @@ class BillingModel:
     gross_margin: Decimal = DEFAULT_GROSS_MARGIN
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, **assumptions) -> BillingModel:
-        """The model stored as ``<folder>/<table>.parquet``."""
-        return cls(ParquetFolder(spark, folder), **assumptions)
-
-    @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, **assumptions) -> BillingModel:
-        """The model stored as ``<folder>/<table>.csv``, for files that can be trusted.
-
-        Columns are found by their header and a malformed value is an error. Deliveries that
-        need checking line by line go through :func:`seepmeter.jobs.load.load_delivery`.
-        """
-        tables = {
-            name: read_csv_columns(spark, f"{folder}/{name}.csv", schema)
-            for name, schema in STAR_TABLES.items()
-        }
-        return cls(tables, **assumptions)
+    def from_folder(cls, spark: SparkSession, folder: str, **assumptions) -> BillingModel:
+        """The model stored as ``<folder>/<table>.parquet`` or ``<folder>/<table>.csv``."""
+        return cls(TableFolder(spark, folder), **assumptions)
 
     def register_tables(self) -> None:
         """Make the six tables available to ``spark.sql`` under their names."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero, ratio, sum_if
 from seepmeter.model import BillingModel
+from seepmeter.plans.keyed import stack
 from seepmeter.plans.ordering import with_position, with_running_sums
-from seepmeter.plans.series import each_number
-from seepmeter.plans.skew import KeyProfile, MeasuredLookup, skew_join
+from seepmeter.plans.skew import KeyProfile, MeasuredLookup
 
 LOOKBACK_DAYS = 90
 GRACE_DAYS = 7
@@ -98,16 +98,15 @@ def settled_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(settled: DataFrame, only: MeasuredLookup | None = None) -> DataFrame:
+def failure_streaks(settled: DataFrame) -> DataFrame:
     """Runs of consecutive unrecovered failures among distinct :func:`settled_payments`.
 
     A streak ``is_open`` if no payment follows it. Counting the paid payments from the newest
     backwards gives all misses of a run the same number, which is 0 for an open run. Only the
-    payments of subscriptions with enough misses are sorted; ``only`` narrows those further.
+    payments of subscriptions with enough misses are sorted.
     """
-    misses = settled.where("is_miss")
-    counted = (only.matching(misses) if only else misses).groupBy("subscription_id").count()
-    at_risk = counted.where(F.col("count") >= SHORTEST_STREAK)
+    misses = settled.where("is_miss").groupBy("subscription_id").count()
+    at_risk = misses.where(F.col("count") >= SHORTEST_STREAK)
     payments = MeasuredLookup.of_keys(at_risk, "subscription_id").matching(settled)
     numbered = with_running_sums(
         payments,
@@ -150,29 +149,35 @@ def unpaid_renewals(
 ) -> DataFrame:
     """The renewals with no paid attempt from their date through ``grace_days`` days later.
 
-    Takes distinct :func:`granted_renewals` and :func:`payment_attempts`. Attempts are added up
-    per day, and time is cut into spans as long as the grace period. A day can serve renewals in
-    two spans at most, so the range join becomes an equi-join with a few partners per renewal.
+    Takes distinct :func:`granted_renewals` and :func:`payment_attempts`. The two are not joined,
+    which would pair them up, but laid on one timeline per subscription that a window slides over.
     """
+    timeline = stack(
+        [
+            granted.withColumn("day", F.unix_date("renewal_date")),
+            attempts.select(
+                "subscription_id",
+                F.unix_date("payment_date").alias("day"),
+                F.lit(1).alias("attempts"),
+                F.col("is_paid").cast("int").alias("paid"),
+            ),
+        ]
+    )
+    counters = ("attempts", "paid")
 
-    def span(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (grace_days + 1))
+    def over_grace_period(rows: DataFrame) -> DataFrame:
+        ahead = Window.partitionBy("subscription_id").orderBy("day").rangeBetween(0, grace_days)
+        return rows.withColumns({name: or_zero(F.sum(name).over(ahead)) for name in counters})
+
+    def day_by_day(rows: DataFrame) -> DataFrame:
+        """Slide over a hot subscription's days instead of its rows. Hot keys and days are few."""
+        days = rows.groupBy("subscription_id", "day").agg(*(F.sum(n).alias(n) for n in counters))
+        totals = F.broadcast(over_grace_period(days))
+        return rows.drop(*counters).join(totals, ["subscription_id", "day"])
 
-    paid_on = F.col("payment_date")
-    days = (
-        attempts.groupBy("subscription_id", "payment_date")
-        .agg(F.count("*").alias("attempts"), F.bool_or("is_paid").alias("is_paid"))
-        .withColumn("span", each_number(span(F.date_sub(paid_on, grace_days)), span(paid_on)))
-    )
-    renewals = granted.withColumn("span", span(F.col("renewal_date")))
-    in_time = F.datediff(paid_on, "renewal_date").between(0, grace_days)
     return (
-        skew_join(renewals, days, ["subscription_id", "span"], "left")
-        .groupBy(*renewals.columns)
-        .agg(
-            or_zero(sum_if(in_time, "attempts")).alias("attempts"),
-            F.count_if(in_time & F.col("is_paid")).alias("paid_days"),
-        )
-        .where(F.col("paid_days") == 0)
-        .drop("span", "paid_days")
+        KeyProfile(timeline, ["subscription_id"])
+        .split(timeline, ordinary=over_grace_period, hot=day_by_day)
+        .where(F.col("renewal_id").isNotNull() & (F.col("paid") == 0))
+        .select(*granted.columns, "attempts")
     )

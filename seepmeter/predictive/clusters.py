@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero, ratio, sum_if
 from seepmeter.plans.staging import cached, run_together
-from seepmeter.sources.parquet import replace_table
+from seepmeter.sources.tables import replace_table
 
 CLUSTERS = 5
 TRAITS = ("log_revenue", "failure_share", "discount_share")

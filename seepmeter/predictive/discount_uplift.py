@@ -19,7 +19,7 @@ from seepmeter.operators.discounts import first_payments
 from seepmeter.plans.skew import skew_join
 from seepmeter.plans.staging import checkpoint, run_together
 from seepmeter.predictive.learning import fit_classifier, fit_regressor, with_score
-from seepmeter.sources.parquet import replace_table
+from seepmeter.sources.tables import replace_table
 
 STAY_DAYS = 180
 FEATURES = ("segment", "region", "acquisition_channel", "plan_name", "billing_cycle", "quarter")

@@ -23,7 +23,7 @@ from seepmeter.functions.arithmetic import or_zero, ratio
 from seepmeter.plans.keyed import one_row, stack
 from seepmeter.plans.series import so_far
 from seepmeter.plans.staging import checkpoint, run_together
-from seepmeter.sources.parquet import replace_table
+from seepmeter.sources.tables import replace_table
 
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 50

@@ -18,13 +18,13 @@ from seepmeter.operators import (
 )
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
-from seepmeter.sources.parquet import replace_table, table_path
+from seepmeter.sources.tables import replace_table, table_path
 
 
 @query
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each subscription and payment status occurs, stray spellings included."""
-    return profiles.status_mix(BillingModel.from_parquet(spark, data_dir))
+    return profiles.status_mix(BillingModel.from_folder(spark, data_dir))
 
 
 @query
@@ -32,88 +32,88 @@ def model_integrity_audit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write the fact rows with bad keys, statuses or arithmetic, and count them per check."""
-    violations = integrity.find_violations(BillingModel.from_parquet(spark, data_dir))
+    violations = integrity.find_violations(BillingModel.from_folder(spark, data_dir))
     return integrity.count_violations(_store(violations, output_dir, "violations"))
 
 
 @query
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each headline total its breakdown report drops."""
-    return integrity.report_reconciliation(BillingModel.from_parquet(spark, data_dir))
+    return integrity.report_reconciliation(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def billing_gap_audit(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """The cycles that were never billed, billed twice or billed when not due."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return billing_audits.billing_gap_audit(model)
 
 
 @query
 def charge_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments charged at another price than that of the plan in force on their date."""
-    return billing_audits.charge_price_audit(BillingModel.from_parquet(spark, data_dir))
+    return billing_audits.charge_price_audit(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def dunning_worklist(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """The active subscriptions with unrecovered failed payments, ranked for collection."""
-    return dunning.dunning_worklist(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    return dunning.dunning_worklist(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
 @query
 def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often failed payments are recovered, per reason and number of retries."""
-    return dunning.retry_recovery(BillingModel.from_parquet(spark, data_dir).payments)
+    return dunning.retry_recovery(BillingModel.from_folder(spark, data_dir).payments)
 
 
 @query
 def failures_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stated reason, the churn that followed an unrecovered failed payment."""
-    return dunning.failures_before_churn(BillingModel.from_parquet(spark, data_dir))
+    return dunning.failures_before_churn(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def discount_retention_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether subscriptions that began with a discount outlast their undiscounted cohort."""
-    return discounts.discount_retention_lift(BillingModel.from_parquet(spark, data_dir))
+    return discounts.discount_retention_lift(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def discount_cap_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue per plan that capping discounts at 15% or at 30% would have kept."""
-    return discounts.discount_cap_savings(BillingModel.from_parquet(spark, data_dir))
+    return discounts.discount_cap_savings(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in MRR, explained by new business, downgrades, churn and expiry."""
-    return retention.mrr_bridge(BillingModel.from_parquet(spark, data_dir))
+    return retention.mrr_bridge(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def monthly_churn_rate(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """Per segment, each month's cancellations over the subscriptions live at its start."""
-    return retention.monthly_churn_rate(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    return retention.monthly_churn_rate(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
 @query
 def cohort_retention_triangle(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """The share of each signup cohort that still subscribes, month by month."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return retention.cohort_retention_triangle(model)
 
 
 @query
 def survival_curve(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """The survival of subscriptions by age and segment, allowing for those still running."""
-    return retention.survival_curve(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    return retention.survival_curve(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
 @query
 def plan_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write each subscription's plan and MRR over time."""
-    versions = history.plan_history(BillingModel.from_parquet(spark, data_dir))
+    versions = history.plan_history(BillingModel.from_folder(spark, data_dir))
     return _store(versions, output_dir, "plan_history")
 
 
@@ -122,14 +122,14 @@ def customer_leakage_ledger(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write the revenue and the five losses of every customer."""
-    ledger = accounts.customer_leakage_ledger(BillingModel.from_parquet(spark, data_dir))
+    ledger = accounts.customer_leakage_ledger(BillingModel.from_folder(spark, data_dir))
     return _store(ledger, output_dir, "customer_ledger")
 
 
 @query
 def leakage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest customers who account for 80% of all leakage."""
-    return accounts.leakage_concentration(BillingModel.from_parquet(spark, data_dir))
+    return accounts.leakage_concentration(BillingModel.from_folder(spark, data_dir))
 
 
 @query
@@ -137,20 +137,20 @@ def approx_paying_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per region and month, and estimate distinct payers for longer periods too."""
-    sketches = estimates.paying_customer_sketches(BillingModel.from_parquet(spark, data_dir))
+    sketches = estimates.paying_customer_sketches(BillingModel.from_folder(spark, data_dir))
     return estimates.paying_customers(_store(sketches, output_dir, "payer_sketches"))
 
 
 @query
 def approx_customer_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of revenue per customer in each segment."""
-    return estimates.customer_value_quantiles(BillingModel.from_parquet(spark, data_dir))
+    return estimates.customer_value_quantiles(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def approx_failure_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few accounts that cause a large share of all failed payments."""
-    return estimates.failure_heavy_hitters(BillingModel.from_parquet(spark, data_dir).payments)
+    return estimates.failure_heavy_hitters(BillingModel.from_folder(spark, data_dir).payments)
 
 
 def _store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

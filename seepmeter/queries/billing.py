@@ -12,7 +12,7 @@ from seepmeter.model import DEFAULT_AS_OF, BillingModel
 from seepmeter.operators import assignment, downgrades, intake, invoices, schedules
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
-from seepmeter.sources.parquet import ParquetFolder, read_table, replace_table, table_path
+from seepmeter.sources.tables import TableFolder, read_table, replace_table, table_path
 
 SEED = 42
 # The discount of each promotion tier, and the share of charges that get it.
@@ -36,7 +36,7 @@ def billing_run(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bill the new contracts, write the four facts, and return each subscription's totals."""
-    tables = ParquetFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir)
     return run_billing(
         tables["subscription_intake"],
         tables["plan_changes"],
@@ -59,7 +59,7 @@ def customer_tenure(
 @query
 def price_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MRR, invoice amount and cycle length of each new contract."""
-    tables = ParquetFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir)
     return intake.price_subscriptions(tables["subscription_intake"], tables["dim_plans"]).select(
         "subscription_id", "plan_id", "billing_cycle", "mrr", "charge_amount", "cycle_days"
     )
@@ -77,14 +77,14 @@ def resolve_lifecycle(
 @query
 def downgrade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower plans that each active subscription could move to, and what that would cost."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return downgrades.downgrade_candidates(model.subscriptions, model.plans)
 
 
 @query
 def pick_downgrade_offer(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """One lower plan to offer each active subscription, picked uniformly and repeatably."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     candidates = downgrades.downgrade_candidates(model.subscriptions, model.plans)
     return downgrades.pick_downgrade_offer(candidates, seed)
 
@@ -94,7 +94,7 @@ def price_downgrades(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The requested plan changes that are downgrades, with the MRR before and after."""
-    tables = ParquetFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir)
     return downgrades.price_downgrades(tables["plan_changes"], tables["dim_plans"], as_of).select(
         "change_id",
         "subscription_id",
@@ -112,7 +112,7 @@ def apply_downgrades(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write the subscription table with each subscription's latest downgrade applied."""
-    tables = ParquetFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir)
     priced = downgrades.price_downgrades(tables["plan_changes"], tables["dim_plans"], date.max)
     updated = downgrades.apply_downgrades(tables["fact_subscriptions"].distinct(), priced)
     folder = output_dir or new_folder(spark, "downgraded")
@@ -126,7 +126,7 @@ def billing_schedule(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The dates on which each subscription is due to be charged, and the amount."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     terms = model.subscriptions.select(
         "subscription_id", "plan_id", "billing_cycle", "start_date", "end_date"
     ).distinct()
@@ -139,7 +139,7 @@ def renewal_schedule(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The renewal opportunities of each new contract with a known plan."""
-    tables = ParquetFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir)
     priced = intake.price_subscriptions(tables["subscription_intake"], tables["dim_plans"])
     opened = intake.resolve_lifecycle(priced.where(F.col("mrr").isNotNull()), as_of)
     return schedules.renewal_schedule(opened, as_of).select(
@@ -152,7 +152,7 @@ def flag_lapsed_renewals(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The renewals, with the last ones of lost subscriptions counted as not renewed."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     renewals = model.renewals.select("renewal_id", "subscription_id", "renewal_date", "renewed")
     flagged = schedules.flag_lapsed_renewals(renewals, model.subscriptions, as_of)
     return flagged.select("renewal_id", "subscription_id", "lapsed", "renewed")

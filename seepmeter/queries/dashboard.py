@@ -27,14 +27,14 @@ def dashboard_refresh(
     **assumptions,
 ) -> DataFrame:
     """Write the measures, cards and page datasets of the dashboard, and return the cards."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return refresh_dashboard(model, regions, output_dir or new_folder(spark, "dashboard"))
 
 
 @query
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected revenue per month."""
-    return dashboard.revenue_trend(BillingModel.from_parquet(spark, data_dir).payments)
+    return dashboard.revenue_trend(BillingModel.from_folder(spark, data_dir).payments)
 
 
 @query
@@ -42,53 +42,53 @@ def expired_arr_matrix(
     spark: SparkSession, data_dir: str, *, regions: Sequence[str] = REGIONS
 ) -> DataFrame:
     """ARR missed through expiry, with segments as rows and regions as columns."""
-    expired = reports.expired_subscriptions(BillingModel.from_parquet(spark, data_dir))
+    expired = reports.expired_subscriptions(BillingModel.from_folder(spark, data_dir))
     return dashboard.expired_arr_matrix(expired, regions)
 
 
 @query
 def discount_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and effective discount per discount band."""
-    return dashboard.discount_band_summary(BillingModel.from_parquet(spark, data_dir).payments)
+    return dashboard.discount_band_summary(BillingModel.from_folder(spark, data_dir).payments)
 
 
 @query
 def leakage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leakage category's share of the total, ranked."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return dashboard.leakage_share(reports.leakage_root_cause(model))
 
 
 @query
 def leakage_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the waterfall in which the five categories build up total leakage."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return dashboard.leakage_waterfall(reports.leakage_root_cause(model))
 
 
 @query
 def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent reasons for which payments fail."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return dashboard.top_failure_reasons(reports.failed_payment_reasons(model))
 
 
 @query
 def top_churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent reasons for cancelling."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return dashboard.top_churn_reasons(reports.churn_reasons(model))
 
 
 @query
 def involuntary_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn caused by payment failure, next to churn that customers chose."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return dashboard.involuntary_churn(reports.churn_reasons(model))
 
 
 @query
 def segment_risk(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """The segments ranked by high lifetime value and by weak retention."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return dashboard.segment_risk(measures_by(model, ["retention_rate", "clv"], ["segment"]))

@@ -14,7 +14,7 @@ from seepmeter.operators.reports import REPORTS
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
 from seepmeter.sources.delivery import read_delivery
-from seepmeter.sources.parquet import read_table
+from seepmeter.sources.tables import read_table
 
 
 @query
@@ -47,7 +47,7 @@ def report_bundle_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **assumptions
 ) -> DataFrame:
     """Publish the 13 reports as CSV datasets, and return the index of the bundle."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return exports.report_bundle_export(model, output_dir or new_folder(spark, "reports"))
 
 
@@ -56,14 +56,14 @@ def star_schema_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the six tables as CSV, and return the control totals of what reads back."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return exports.star_schema_export(model, output_dir or new_folder(spark, "star"))
 
 
 @query
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the six tables and 13 reports, without exporting them."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     reports = {report.view: report.build(model) for report in REPORTS}
     return profiles.dataset_manifest(model, reports)
 

@@ -24,14 +24,14 @@ def adhoc_measure_request(
     **assumptions,
 ) -> DataFrame:
     """Any measures under any slices and filters; by default, all of them by segment and cycle."""
-    return measures_by(BillingModel.from_parquet(spark, data_dir, **assumptions), names, by, where)
+    return measures_by(BillingModel.from_folder(spark, data_dir, **assumptions), names, by, where)
 
 
 @query
 def revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, MRR, ARR, active subscribers and discounts by segment and region."""
     names = ["total_revenue", "mrr", "arr", "active_subscribers", "total_discounts"]
-    return measures_by(BillingModel.from_parquet(spark, data_dir), names, ["segment", "region"])
+    return measures_by(BillingModel.from_folder(spark, data_dir), names, ["segment", "region"])
 
 
 @query
@@ -45,7 +45,7 @@ def failed_payment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "unrecovered_revenue",
         "recovery_rate",
     ]
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return measures_by(model, names, ["acquisition_channel", "plan_name"])
 
 
@@ -60,7 +60,7 @@ def churn_expiry_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "missed_renewal_mrr",
         "missed_renewal_arr",
     ]
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return measures_by(model, names, ["acquisition_channel", "billing_cycle"])
 
 
@@ -68,21 +68,21 @@ def churn_expiry_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def downgrade_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downgrades and the revenue that they cost, by segment and the plan that was left."""
     names = ["downgrade_count", "downgrade_mrr", "downgrade_annual_loss"]
-    return measures_by(BillingModel.from_parquet(spark, data_dir), names, ["segment", "plan_name"])
+    return measures_by(BillingModel.from_folder(spark, data_dir), names, ["segment", "plan_name"])
 
 
 @query
 def discount_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue and effective discount by region and month of payment."""
     names = ["gross_revenue", "total_discounts", "effective_discount"]
-    return measures_by(BillingModel.from_parquet(spark, data_dir), names, ["region", "month"])
+    return measures_by(BillingModel.from_folder(spark, data_dir), names, ["region", "month"])
 
 
 @query
 def retention_measures(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """Retention, renewal, revenue per user, lifetime and lifetime value by region and plan."""
     names = ["retention_rate", "renewal_rate", "arpu", "avg_lifetime_months", "clv"]
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return measures_by(model, names, ["region", "plan_name"])
 
 
@@ -90,7 +90,7 @@ def retention_measures(spark: SparkSession, data_dir: str, **assumptions) -> Dat
 def leakage_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five losses, their total and its share of revenue, by segment and plan name."""
     names = [*LOSSES, "total_leakage", "total_revenue", "leakage_share_of_revenue"]
-    return measures_by(BillingModel.from_parquet(spark, data_dir), names, ["segment", "plan_name"])
+    return measures_by(BillingModel.from_folder(spark, data_dir), names, ["segment", "plan_name"])
 
 
 @query
@@ -111,7 +111,7 @@ def filtered_measures(
         "total_leakage",
     ]
     where = {"region": list(regions), "tier_rank": lambda tier: tier >= lowest_tier}
-    return measures_by(BillingModel.from_parquet(spark, data_dir), names, ["segment"], where)
+    return measures_by(BillingModel.from_folder(spark, data_dir), names, ["segment"], where)
 
 
 @query
@@ -125,5 +125,5 @@ def measure_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         "renewal_rate",
         "total_leakage",
     ]
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     return measures_with_subtotals(model, names, ["region", "segment", "plan_name"])

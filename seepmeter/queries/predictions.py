@@ -30,7 +30,7 @@ def churn_risk_model(
     **assumptions,
 ) -> DataFrame:
     """The chance that each subscription live at the cutoff churns or expires, and the truth."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return churn_risk.churn_risk_model(model, cutoff, output_dir or new_folder(spark, "churn-risk"))
 
 
@@ -43,7 +43,7 @@ def payment_recovery_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The chance that each recent failed payment is recovered, learned from earlier ones."""
-    model = BillingModel.from_parquet(spark, data_dir)
+    model = BillingModel.from_folder(spark, data_dir)
     folder = output_dir or new_folder(spark, "payment-recovery")
     return payment_recovery.payment_recovery_model(model, scored_from, folder)
 
@@ -53,7 +53,7 @@ def discount_uplift_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **assumptions
 ) -> DataFrame:
     """How much a first discount changes each subscription's chance of lasting half a year."""
-    model = BillingModel.from_parquet(spark, data_dir, **assumptions)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
     return discount_uplift.discount_uplift_model(model, output_dir or new_folder(spark, "uplift"))
 
 
@@ -62,7 +62,7 @@ def customer_value_clusters(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Five groups of customers by revenue, payment failures and use of discounts."""
-    payments = BillingModel.from_parquet(spark, data_dir).payments
+    payments = BillingModel.from_folder(spark, data_dir).payments
     return clusters.customer_value_clusters(payments, output_dir or new_folder(spark, "clusters"))
 
 
@@ -71,16 +71,16 @@ def revenue_forecast(
     spark: SparkSession, data_dir: str, *, first_month: date = date(2024, 10, 1)
 ) -> DataFrame:
     """A quarter's revenue per plan, forecast from the months before, next to what came in."""
-    return forecast.revenue_forecast(BillingModel.from_parquet(spark, data_dir), first_month)
+    return forecast.revenue_forecast(BillingModel.from_folder(spark, data_dir), first_month)
 
 
 @query
 def lifetime_curve_fit(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """A Weibull lifetime per segment, and a lifetime value that allows for those still running."""
-    return lifetimes.lifetime_curve_fit(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    return lifetimes.lifetime_curve_fit(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
 @query
 def plan_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's monthly subscribers and their MRR, projected twelve cycles ahead."""
-    return projection.plan_state_projection(BillingModel.from_parquet(spark, data_dir))
+    return projection.plan_state_projection(BillingModel.from_folder(spark, data_dir))

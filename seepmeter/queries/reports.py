@@ -19,79 +19,79 @@ FAILURES_NEXT_TO_CHURN = """
 @query
 def kpi_summary(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """The executive summary: nine headline figures in one row."""
-    return reports.kpi_summary(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    return reports.kpi_summary(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
 @query
 def revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money collected, recurring revenue, active subscribers and discounts given."""
-    return reports.revenue_overview(BillingModel.from_parquet(spark, data_dir))
+    return reports.revenue_overview(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def failed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of payment failures, and of the revenue recovered or still lost."""
-    return reports.failed_payments(BillingModel.from_parquet(spark, data_dir))
+    return reports.failed_payments(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def failed_payment_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed payments and their value per plan and billing cycle."""
-    return reports.failed_payment_by_plan(BillingModel.from_parquet(spark, data_dir))
+    return reports.failed_payment_by_plan(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def failed_payment_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, value and share of each reason for which payments fail."""
-    return reports.failed_payment_reasons(BillingModel.from_parquet(spark, data_dir))
+    return reports.failed_payment_reasons(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and the MRR that they took per month, next to new subscriptions."""
-    return reports.churn_monthly(BillingModel.from_parquet(spark, data_dir))
+    return reports.churn_monthly(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, lost revenue and share of each reason for cancelling."""
-    return reports.churn_reasons(BillingModel.from_parquet(spark, data_dir))
+    return reports.churn_reasons(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def expired_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring revenue missed through expiry, per customer segment and region."""
-    return reports.expired_subscriptions(BillingModel.from_parquet(spark, data_dir))
+    return reports.expired_subscriptions(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def downgrade_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downgrades from plan to plan, with the recurring revenue lost."""
-    return reports.downgrade_analysis(BillingModel.from_parquet(spark, data_dir))
+    return reports.downgrade_analysis(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue given away as discounts, per plan name and discount band."""
-    return reports.discount_leakage(BillingModel.from_parquet(spark, data_dir))
+    return reports.discount_leakage(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def retention_metrics(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
     """Retention, renewal rate, revenue per user, lifetime and lifetime value."""
-    return reports.retention_metrics(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    return reports.retention_metrics(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
 @query
 def leakage_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where revenue is lost: the five categories and their amounts."""
-    return reports.leakage_root_cause(BillingModel.from_parquet(spark, data_dir))
+    return reports.leakage_root_cause(BillingModel.from_folder(spark, data_dir))
 
 
 @query
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each signup cohort is still active, and the MRR that it retains."""
-    return reports.cohort_retention(BillingModel.from_parquet(spark, data_dir))
+    return reports.cohort_retention(BillingModel.from_folder(spark, data_dir))
 
 
 @query
@@ -99,5 +99,5 @@ def report_views_query(
     spark: SparkSession, data_dir: str, *, sql: str = FAILURES_NEXT_TO_CHURN, **assumptions
 ) -> DataFrame:
     """SQL over the tables and the report views; by default, payment failures next to churn."""
-    reports.register_reports(BillingModel.from_parquet(spark, data_dir, **assumptions))
+    reports.register_reports(BillingModel.from_folder(spark, data_dir, **assumptions))
     return spark.sql(sql)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
-from seepmeter.sources.parquet import read_table, stream_table
+from seepmeter.sources.tables import read_table, stream_table
 from seepmeter.streaming.failure_monitor import FailureMonitor
 from seepmeter.streaming.failure_streaks import FailureStreaks
 from seepmeter.streaming.payment_ingest import PaymentIngest
@@ -54,7 +54,7 @@ def stream_leakage_by_segment(
 ) -> DataFrame:
     """Keep totals of revenue and payment losses per segment and month as payments come in."""
     customers = read_table(spark, data_dir, "dim_customers")
-    job = SegmentLeakage(customers, output_dir or new_folder(spark, "segment-leakage"))
+    job = SegmentLeakage(spark, output_dir or new_folder(spark, "segment-leakage"), customers)
     return job.catch_up(stream_table(spark, data_dir, "fact_payments"))
 
 

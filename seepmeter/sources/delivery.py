@@ -20,7 +20,7 @@ from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources.files import exists
-from seepmeter.sources.parquet import read_table, table_path
+from seepmeter.sources.tables import read_table, table_path
 
 # A line gets the first of these verdicts that applies.
 BLANK = "blank"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.sources.files import exists, read_note, write_note
 
+_PLAIN_NAME = re.compile(r"[\w+-]+")
+
 
 class PartitionedTable:
     """A table in ``<folder>/data`` with one writer, partitioned by its last column.
@@ -54,11 +57,14 @@ class PartitionedTable:
         Overwriting a partition is not atomic, so the new rows are staged first. A run that stops
         while staging has changed nothing, and one that stops later is completed by the next.
         """
+        names = [str(value) for value in partitions]
+        if not all(map(_PLAIN_NAME.fullmatch, names)):
+            raise ValueError(f"partitions must have plain names, not {names}")
         self.finish_rewrite()
         if partitions:
             rows = self._balanced(change(self.read(partitions)))
             self._writer(rows, "static").parquet(self._staged, mode="overwrite")
-            write_note(self.spark, self._unpublished, [str(value) for value in partitions])
+            write_note(self.spark, self._unpublished, names)
             self.finish_rewrite()
 
     def replace_keys(self, partitions: Sequence, keys: MeasuredLookup, rows: DataFrame) -> None:
@@ -66,6 +72,23 @@ class PartitionedTable:
         new_rows = rows.select(*self.schema.names)
         self.rewrite(partitions, lambda stored: keys.others(stored).unionByName(new_rows))
 
+    def recompute(
+        self,
+        partitions: Sequence,
+        keys: MeasuredLookup,
+        derive: Callable[..., DataFrame],
+        *sources: DataFrame,
+    ) -> None:
+        """Update partitions that hold ``derive(*sources)``, after the sources changed for ``keys``.
+
+        A few keys are picked out of the sources as they are scanned. Picking out many would take
+        a shuffle of its own, so then the partitions are derived whole.
+        """
+        if keys.is_small:
+            self.replace_keys(partitions, keys, derive(*map(keys.matching, sources)))
+        else:
+            self.rewrite(partitions, lambda _: derive(*sources))
+
     def finish_rewrite(self) -> None:
         """Copy the staged partitions into the table, unless that has been done."""
         partitions = read_note(self.spark, self._unpublished)

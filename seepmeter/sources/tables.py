@@ -1,4 +1,4 @@
-"""Folders of Parquet tables, each a file or a folder named ``<table>.parquet``."""
+"""Folders of tables, each a file or a folder named ``<table>.parquet`` or ``<table>.csv``."""
 
 from __future__ import annotations
 
@@ -7,23 +7,30 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.schemas import TABLES
+from seepmeter.sources.csv import read_csv_columns
 from seepmeter.sources.files import exists
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where the folder keeps the table of that name."""
+    """Where the folder keeps the Parquet table of that name."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table under its declared schema, which spares Spark a look at the files' footers."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """A table under its declared schema, from Parquet if it is there and otherwise from CSV.
+
+    CSV is trusted here: columns are found by their header, and a malformed value is an error.
+    """
+    parquet, csv = table_path(folder, name), f"{folder}/{name}.csv"
+    if not exists(spark, parquet) and exists(spark, csv):
+        return read_csv_columns(spark, csv, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(parquet)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of a table as a stream, in the order in which they arrive."""
+    """The Parquet files of a table as a stream, in the order in which they arrive."""
     if not exists(spark, table_path(folder, name)):
         raise FileNotFoundError(table_path(folder, name))
     reader = spark.readStream.schema(TABLES[name])
@@ -39,11 +46,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class ParquetFolder(Mapping[str, DataFrame]):
+class TableFolder(Mapping[str, DataFrame]):
     """The tables of a folder by name.
 
     A table's files are listed when it is first asked for and not again, so everything computed
-    from one ``ParquetFolder`` sees the same input, and tables that no job reads need not exist.
+    from one ``TableFolder`` sees the same input, and tables that no job reads need not exist.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

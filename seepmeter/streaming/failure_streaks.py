@@ -56,10 +56,12 @@ class FailureStreaks(StreamJob):
         return settled_payments(payments).withColumn("bucket", self._bucket)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def streaks(payments: DataFrame) -> DataFrame:
+            return failure_streaks(payments).withColumn("bucket", self._bucket)
+
         buckets = self._payments.land(batch, batch_id)
         touched = MeasuredLookup.of_keys(batch, "subscription_id")
-        streaks = failure_streaks(self._payments.read(buckets), only=touched)
-        self._streaks.replace_keys(buckets, touched, streaks.withColumn("bucket", self._bucket))
+        self._streaks.recompute(buckets, touched, streaks, self._payments.read(buckets))
 
     def read(self) -> DataFrame:
         return self._streaks.read().drop("bucket")

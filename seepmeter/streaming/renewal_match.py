@@ -55,11 +55,8 @@ class RenewalMatch(StreamJob):
                 lambda: MeasuredLookup.of_keys(batch, "subscription_id"),
             ],
         )
-        unpaid = unpaid_renewals(
-            touched.matching(self._renewals.read(renewal_months)),
-            touched.matching(self._attempts.read(payment_months)),
-        )
-        self._unpaid.replace_keys(renewal_months, touched, unpaid)
+        sources = self._renewals.read(renewal_months), self._attempts.read(payment_months)
+        self._unpaid.recompute(renewal_months, touched, unpaid_renewals, *sources)
 
     def read(self) -> DataFrame:
         return self._unpaid.read().drop("month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
@@ -36,11 +36,11 @@ class SegmentLeakage(StreamJob):
         month=TEXT,
     )
 
-    def __init__(self, customers: DataFrame, folder: str) -> None:
-        super().__init__(customers.sparkSession, folder)
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
+        super().__init__(spark, folder)
         self._segments = customers.select("customer_id", "segment")
-        self._payments = LandingTable(self.spark, f"{folder}/payments", self._PAYMENTS)
-        self._totals = PartitionedTable(self.spark, f"{folder}/totals", self._TOTALS)
+        self._payments = LandingTable(spark, f"{folder}/payments", self._PAYMENTS)
+        self._totals = PartitionedTable(spark, f"{folder}/totals", self._TOTALS)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         dated = payments.withColumn("month", month_partition("payment_date"))

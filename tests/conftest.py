@@ -75,4 +75,4 @@ def small_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def small(spark, small_dir) -> BillingModel:
-    return BillingModel.from_parquet(spark, small_dir)
+    return BillingModel.from_folder(spark, small_dir)

@@ -186,7 +186,7 @@ def test_the_bundle_index_describes_the_last_export(spark, request, tmp_path, fo
 
 
 def test_reports_keep_their_order_across_files(spark, like_a_cluster, awkward_dir, tmp_path):
-    exports.export_reports(BillingModel.from_parquet(spark, awkward_dir), str(tmp_path))
+    exports.export_reports(BillingModel.from_folder(spark, awkward_dir), str(tmp_path))
     months = [record[0] for record in parse_dataset(tmp_path / "v_failed_payments.csv")[1]]
     assert months == sorted(months)
 
@@ -208,7 +208,7 @@ def test_control_totals_equal_those_of_the_source_rows(spark, awkward_dir):
 
 def test_an_exported_model_loads_again(spark, small, tmp_path):
     exports.star_schema_export(small, str(tmp_path))
-    loaded = BillingModel.from_csv(spark, str(tmp_path))
+    loaded = BillingModel.from_folder(spark, str(tmp_path))
     for name in STAR_TABLES:
         assert_same_rows(loaded.tables[name].collect(), small.tables[name].collect())
 

@@ -19,7 +19,7 @@ ALL = list(MEASURES)
 
 @pytest.fixture(scope="module")
 def awkward(spark, awkward_dir):
-    return BillingModel.from_parquet(spark, awkward_dir)
+    return BillingModel.from_folder(spark, awkward_dir)
 
 
 def test_all_34_measures_by_hand(small):

@@ -29,7 +29,7 @@ CUTOFF = date(2024, 6, 30)
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
-    return BillingModel.from_parquet(spark, sample_dir)
+    return BillingModel.from_folder(spark, sample_dir)
 
 
 def with_tables(model: BillingModel, **tables) -> BillingModel:
@@ -174,7 +174,7 @@ def test_clusters_do_not_depend_on_the_partitioning(sample, configure, tmp_path)
 
 def test_the_forecast_is_close_and_blind_to_the_quarter_it_predicts(spark, data_root):
     folder, quarter = str(data_root / "sf0.1"), date(2024, 10, 1)
-    model = BillingModel.from_parquet(spark, folder)
+    model = BillingModel.from_folder(spark, folder)
     forecast = rows_of(revenue_forecast(model, quarter))
     actual = duck(folder).sql(
         """

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from seepmeter.queries import QUERIES, plain_sql
-from seepmeter.sources.parquet import stream_table
+from seepmeter.sources.tables import stream_table
 from seepmeter.streaming.failure_monitor import FailureMonitor
 from seepmeter.streaming.failure_streaks import FailureStreaks
 from seepmeter.streaming.renewal_match import RenewalMatch
