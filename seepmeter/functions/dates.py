@@ -30,9 +30,14 @@ def month_number(day: ColumnOrName) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
+def month_number_start(number: ColumnOrName) -> Column:
+    """The first day of the month with that :func:`month_number`."""
+    return F.add_months(F.date_from_unix_date(F.lit(0)), as_column(number))
+
+
 def month_number_label(number: ColumnOrName) -> Column:
     """The ``yyyy-MM`` label of a :func:`month_number`."""
-    return month_label(F.add_months(F.date_from_unix_date(F.lit(0)), as_column(number)))
+    return month_label(month_number_start(number))
 
 
 def calendar_months(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -13,49 +13,8 @@ from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import ratio
 from seepmeter.functions.dates import month_number, month_number_label
 from seepmeter.model import BillingModel
-from seepmeter.plans.keyed import named, stack, sum_by_customer_attributes
-from seepmeter.plans.series import so_far, sum_per_period
-
-
-def mrr_bridge(model: BillingModel) -> DataFrame:
-    """Explain each month's change in MRR by new business, downgrades, churn and expiry."""
-    mrr = F.col("mrr")
-    subscriptions = (
-        model.subscriptions.select(
-            "subscription_id", "status", "start_date", "end_date", "current_monthly_value", "mrr"
-        )
-        .distinct()
-        .select(
-            _movements(
-                {"month": month_number("start_date"), "new_mrr": F.col("current_monthly_value")},
-                {
-                    "month": month_number(billing.lost_on()),
-                    "churned_mrr": F.when(billing.is_churned(), mrr),
-                    "expired_mrr": F.when(billing.is_expired(), mrr),
-                },
-            )
-        )
-    )
-    downgrades = (
-        model.downgrades.select("downgrade_id", "downgrade_date", "mrr_lost")
-        .distinct()
-        .select(month_number("downgrade_date").alias("month"), "mrr_lost")
-        .withColumnRenamed("mrr_lost", "downgrade_mrr")
-    )
-    change = F.col("new_mrr") - F.col("downgrade_mrr") - F.col("churned_mrr") - F.col("expired_mrr")
-    return (
-        sum_per_period(stack([subscriptions, downgrades]), "month")
-        .withColumn("closing_mrr", F.sum(change).over(so_far("month")))
-        .select(
-            month_number_label("month").alias("month"),
-            (F.col("closing_mrr") - change).alias("opening_mrr"),
-            "new_mrr",
-            "downgrade_mrr",
-            "churned_mrr",
-            "expired_mrr",
-            "closing_mrr",
-        )
-    )
+from seepmeter.plans.keyed import stack, sum_by_customer_attributes
+from seepmeter.plans.series import each_of, so_far, sum_per_period
 
 
 def monthly_churn_rate(model: BillingModel) -> DataFrame:
@@ -84,7 +43,7 @@ def monthly_churn_rate(model: BillingModel) -> DataFrame:
     )
     movements = grouped.select(
         "segment",
-        _movements(
+        each_of(
             {"month": F.col("first_month"), "change": F.col("subs")},
             {"month": F.col("last_month") + 1, "change": -F.col("subs")},
             {
@@ -124,7 +83,7 @@ def cohort_retention_triangle(model: BillingModel) -> DataFrame:
         .join(cohorts, "customer_id")
         .select(
             "cohort",
-            _movements(
+            each_of(
                 {"month": F.greatest("since", "cohort"), "change": F.lit(1)},
                 {"month": F.greatest("until", "cohort"), "change": F.lit(-1)},
             ),
@@ -180,7 +139,7 @@ def survival_curve(model: BillingModel) -> DataFrame:
     period = F.floor(F.col("days") / billing.DAYS_PER_MONTH).cast("int")
     movements = observed_lifetimes(model).select(
         "segment",
-        _movements(
+        each_of(
             {"period": F.lit(0), "entered": F.col("subscriptions")},
             {"period": period, "stopped": F.col("subscriptions"), "lost": F.col("lost")},
         ),
@@ -208,9 +167,3 @@ def _subscribed_spans(subscriptions: DataFrame, horizon: Column) -> DataFrame:
     return longest.withColumn("since", F.greatest("since", F.max("until").over(earlier))).where(
         F.col("since") < F.col("until")
     )
-
-
-def _movements(*rows: dict[str, Column]) -> Column:
-    """Expand a row into several. A column that one of them does not name is null in it."""
-    blank = {name: F.lit(None) for row in rows for name in row}
-    return F.inline(F.array(*(F.struct(*named({**blank, **row})) for row in rows)))

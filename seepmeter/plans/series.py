@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seepmeter.functions.arithmetic import or_zero
+from seepmeter.plans.keyed import named
 
 
 def each_number(first: Column, last: Column) -> Column:
@@ -18,6 +19,12 @@ def each_number(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def each_of(*rows: Mapping[str, Column]) -> Column:
+    """Expand a row into the given ones. A column that one of them does not name is null in it."""
+    blank = {name: F.lit(None) for row in rows for name in row}
+    return F.inline(F.array(*(F.struct(*named({**blank, **row})) for row in rows)))
+
+
 def so_far(period: str, by: Sequence[str] = ()) -> WindowSpec:
     """The periods of a series up to and including the current one."""
     return Window.partitionBy(*by).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)

@@ -15,6 +15,7 @@ from seepmeter.operators import (
     integrity,
     profiles,
     retention,
+    revenue,
 )
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
@@ -73,6 +74,18 @@ def failures_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return dunning.failures_before_churn(BillingModel.from_folder(spark, data_dir))
 
 
+@query
+def receivables_aging(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
+    """Unrecovered failed payments by customer segment and by how long they have been open."""
+    return dunning.receivables_aging(BillingModel.from_folder(spark, data_dir, **assumptions))
+
+
+@query
+def failure_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which far more payments failed than in the four weeks before."""
+    return dunning.failure_spike_days(BillingModel.from_folder(spark, data_dir).payments)
+
+
 @query
 def discount_retention_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether subscriptions that began with a discount outlast their undiscounted cohort."""
@@ -88,7 +101,19 @@ def discount_cap_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in MRR, explained by new business, downgrades, churn and expiry."""
-    return retention.mrr_bridge(BillingModel.from_folder(spark, data_dir))
+    return revenue.mrr_bridge(BillingModel.from_folder(spark, data_dir))
+
+
+@query
+def revenue_retention(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
+    """Per segment, how much of the MRR of a year ago has survived losses and downgrades."""
+    return revenue.revenue_retention(BillingModel.from_folder(spark, data_dir, **assumptions))
+
+
+@query
+def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected money spread over the days that it pays for, and what is deferred, per month."""
+    return revenue.revenue_recognition(BillingModel.from_folder(spark, data_dir).payments)
 
 
 @query

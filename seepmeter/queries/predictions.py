@@ -57,6 +57,15 @@ def discount_uplift_model(
     return discount_uplift.discount_uplift_model(model, output_dir or new_folder(spark, "uplift"))
 
 
+@query
+def promotion_effects(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **assumptions
+) -> DataFrame:
+    """Whether each discount band demonstrably helps retention, allowing for who gets it."""
+    scores = discount_uplift_model(spark, data_dir, output_dir=output_dir, **assumptions)
+    return discount_uplift.promotion_effects(scores)
+
+
 @query
 def customer_value_clusters(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None

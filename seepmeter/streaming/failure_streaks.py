@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seepmeter.operators.dunning import failure_streaks, settled_payments
+from seepmeter.operators.arrears import failure_streaks, settled_payments
 from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.schemas import BOOLEAN, DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, schema_of
 from seepmeter.sources.files import read_note, write_note

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepmeter.functions.dates import month_partition
-from seepmeter.operators.dunning import (
+from seepmeter.operators.arrears import (
     GRACE_DAYS,
     granted_renewals,
     payment_attempts,
