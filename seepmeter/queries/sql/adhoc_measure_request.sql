@@ -34,10 +34,12 @@ SELECT segment,
            / nullif(count(DISTINCT subscription_id) FILTER (fact = 'subscription'), 0)
            AS retention_rate,
        count(*) FILTER (renewed = 1) / nullif(count(renewal_id), 0) AS renewal_rate,
-       avg(price) FILTER (status = 'Active') AS arpu,
+       sum(price) FILTER (status = 'Active')::DOUBLE
+           / count(price) FILTER (status = 'Active') AS arpu,
        avg(date_diff('month', start_date, coalesce(end_date, DATE '2024-12-31')))
            AS avg_lifetime_months,
-       arpu * 0.80 * avg_lifetime_months AS clv,
+       sum(0.80 * price) FILTER (status = 'Active')::DOUBLE
+           / count(price) FILTER (status = 'Active') * avg_lifetime_months AS clv,
        churned_mrr AS churn_loss,
        unrecovered_revenue AS failed_payment_loss,
        missed_renewal_mrr AS expired_loss,

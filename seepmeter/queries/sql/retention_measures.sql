@@ -8,9 +8,11 @@ SELECT region,
            / nullif(count(DISTINCT subscription_id) FILTER (fact = 'subscription'), 0)
            AS retention_rate,
        count(*) FILTER (renewed = 1) / nullif(count(renewal_id), 0) AS renewal_rate,
-       avg(mrr) FILTER (status = 'Active') AS arpu,
+       sum(mrr) FILTER (status = 'Active')::DOUBLE
+           / count(mrr) FILTER (status = 'Active') AS arpu,
        avg(date_diff('month', start_date, coalesce(end_date, DATE '2024-12-31')))
            AS avg_lifetime_months,
-       arpu * 0.80 * avg_lifetime_months AS clv
+       sum(0.80 * mrr) FILTER (status = 'Active')::DOUBLE
+           / count(mrr) FILTER (status = 'Active') * avg_lifetime_months AS clv
 FROM facts LEFT JOIN dim_customers USING (customer_id) LEFT JOIN dim_plans USING (plan_id)
 GROUP BY 1, 2

@@ -12,5 +12,7 @@ periods AS (
     FROM (SELECT *, unnest(generate_series(0, days // 30)) AS n FROM observed WHERE days >= 0)
     GROUP BY 1, 2
 )
-SELECT *, product(1 - lost / at_risk) OVER (PARTITION BY segment ORDER BY period) AS survival
+SELECT *,
+       list_product(list(1 - lost / at_risk) OVER (PARTITION BY segment ORDER BY period))
+           AS survival
 FROM periods
