@@ -13,7 +13,7 @@ from seepmeter.measures.evaluate import EVERYTHING
 from seepmeter.model import BillingModel
 from seepmeter.operators import dashboard
 from seepmeter.operators.integrity import require_unique_keys
-from seepmeter.operators.reports import REPORTS
+from seepmeter.operators.reports import REPORTS, condensed_for_reports
 from seepmeter.plans.staging import run_together
 from seepmeter.sources.tables import replace_table
 
@@ -65,6 +65,7 @@ def refresh_dashboard(model: BillingModel, regions: Sequence[str], output_dir: s
     ``regions`` are the columns of the expiry matrix.
     """
     require_unique_keys(model)
+    condensed = condensed_for_reports(model)
 
     def write_all(datasets: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         def write(name: str) -> tuple[str, DataFrame]:
@@ -75,9 +76,9 @@ def refresh_dashboard(model: BillingModel, regions: Sequence[str], output_dir: s
     stored = write_all(
         {
             "measures": lambda: measures_by_each(model, list(MEASURES), SLICERS),
-            **{report.name: partial(report.build, model) for report in REPORTS},
-            "revenue_trend": lambda: dashboard.revenue_trend(model.payments),
-            "discount_band_summary": lambda: dashboard.discount_band_summary(model.payments),
+            **{report.name: partial(report.build, condensed) for report in REPORTS},
+            "revenue_trend": lambda: dashboard.revenue_trend(condensed.payments),
+            "discount_band_summary": lambda: dashboard.discount_band_summary(condensed.payments),
         }
     )
     measures, root_cause = stored["measures"], stored["leakage_root_cause"]

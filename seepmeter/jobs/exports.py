@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from seepmeter.model import BillingModel
 from seepmeter.operators.profiles import control_totals, counted
-from seepmeter.operators.reports import REPORTS, Report
+from seepmeter.operators.reports import REPORTS, Report, condensed_for_reports
 from seepmeter.plans.keyed import stack
 from seepmeter.plans.staging import run_together
 from seepmeter.schemas import STAR_TABLES
@@ -17,9 +17,10 @@ from seepmeter.sources.csv import read_header, write_csv
 
 def export_reports(model: BillingModel, folder: str) -> dict[str, DataFrame]:
     """Write each report as ``<folder>/<view>.csv``, and return them as they read back."""
+    condensed = condensed_for_reports(model)
 
     def export(report: Report) -> tuple[str, DataFrame]:
-        return report.view, write_csv(report.build(model), f"{folder}/{report.view}.csv")
+        return report.view, write_csv(report.build(condensed), f"{folder}/{report.view}.csv")
 
     return dict(run_together(model.spark, (partial(export, report) for report in REPORTS)))
 

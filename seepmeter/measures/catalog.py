@@ -18,6 +18,7 @@ from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import add_known, ratio, sum_if
 from seepmeter.functions.dates import calendar_months
 from seepmeter.model import BillingModel
+from seepmeter.plans.condensing import count_rows
 
 SUBSCRIPTIONS = "fact_subscriptions"
 PAYMENTS = "fact_payments"
@@ -60,7 +61,7 @@ def _sum(fact: str, column: str, where: Condition = _every_row) -> Tally:
 
 
 def _rows(fact: str, where: Condition = _every_row) -> Tally:
-    return Tally(fact, lambda _: F.count_if(where()), is_count=True)
+    return Tally(fact, lambda _: count_rows(where()), is_count=True)
 
 
 def _ids(fact: str, where: Condition = _every_row) -> Tally:

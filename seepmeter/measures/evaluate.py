@@ -26,6 +26,7 @@ from seepmeter.measures.attributes import (
 )
 from seepmeter.measures.catalog import MEASURES, TALLIES
 from seepmeter.model import BillingModel
+from seepmeter.plans.condensing import countable
 from seepmeter.plans.keyed import named, one_row, stack
 
 Filters = Mapping[str, object]
@@ -114,7 +115,7 @@ def tallies_by(
             grain["_customer_id"] = F.col("customer_id")
         if plans.used:
             grain["_plan_id"] = F.col(FACTS[fact].plan_column)
-        rows = own.passing(model.tables[fact]).withColumns(grain)
+        rows = own.passing(countable(model.tables[fact])).withColumns(grain)
         if plans.filters:
             rows = plans.join(rows, model.plans, "plan_id", "left_semi")
         wanted = [name for name in tallies if TALLIES[name].fact == fact]

@@ -6,8 +6,9 @@ Sums skip nulls and are null without values, unless a report says otherwise. Per
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import add_known, or_zero, percent, rounded_ratio, sum_if
 from seepmeter.functions.dates import month_label, month_start
-from seepmeter.measures.catalog import LOSS_TALLIES, LOSSES
+from seepmeter.measures.catalog import LOSS_TALLIES, LOSSES, PAYMENTS, RENEWALS
 from seepmeter.measures.evaluate import tallies_by
 from seepmeter.model import BillingModel
+from seepmeter.plans.condensing import condense, count_rows, countable
 from seepmeter.plans.keyed import named, sum_by_customer_attributes
 
 # The label under which each kind of leakage is reported, in reporting order.
@@ -71,36 +73,34 @@ def revenue_overview(model: BillingModel) -> DataFrame:
 
 def failed_payments(model: BillingModel) -> DataFrame:
     """Payment failures per month, and how much of their value came back. Empty sums are 0."""
-    return failures_per_month(model.payments).orderBy("month")
-
-
-def failures_per_month(payments: DataFrame) -> DataFrame:
-    """The rows of :func:`failed_payments` for any payments, in no particular order."""
-    failed = F.count_if(billing.is_failed())
+    failed = count_rows(billing.is_failed())
     return (
-        payments.groupBy(month_start("payment_date").alias("month"))
+        countable(model.payments)
+        .groupBy(month_start("payment_date").alias("month"))
         .agg(
-            F.count("*").alias("total_attempts"),
+            count_rows().alias("total_attempts"),
             failed.alias("failed_count"),
-            F.count_if(billing.is_success()).alias("success_count"),
-            percent(failed, F.count("*")).alias("failure_rate_pct"),
+            count_rows(billing.is_success()).alias("success_count"),
+            percent(failed, count_rows()).alias("failure_rate_pct"),
             or_zero(sum_if(billing.is_failed(), "net_amount")).alias("failed_revenue"),
             or_zero(sum_if(billing.is_recovered(), "net_amount")).alias("recovered_revenue"),
             or_zero(sum_if(billing.is_unrecovered(), "net_amount")).alias("unrecovered_revenue"),
         )
         .withColumn("month", month_label("month"))
+        .orderBy("month")
     )
 
 
 def failed_payment_by_plan(model: BillingModel) -> DataFrame:
     """Failed payments per plan name and the plan's cycle. Unknown plans are left out."""
     return (
-        model.payments.where(billing.is_failed())
+        countable(model.payments)
+        .where(billing.is_failed())
         .drop("billing_cycle")
         .join(model.plans, "plan_id")
         .groupBy("plan_name", "billing_cycle")
         .agg(
-            F.count("*").alias("failed_count"),
+            count_rows().alias("failed_count"),
             F.sum("net_amount").alias("failed_revenue"),
             or_zero(sum_if(billing.is_unrecovered(), "net_amount")).alias("unrecovered_revenue"),
         )
@@ -110,10 +110,10 @@ def failed_payment_by_plan(model: BillingModel) -> DataFrame:
 
 def failed_payment_reasons(model: BillingModel) -> DataFrame:
     """Why payments fail. The revenue at risk includes what was recovered later."""
-    failed = model.payments.where(billing.is_failed())
+    failed = countable(model.payments).where(billing.is_failed())
     return (
         failed.groupBy("failure_reason")
-        .agg(F.count("*").alias("occurrences"), F.sum("net_amount").alias("revenue_at_risk"))
+        .agg(count_rows().alias("occurrences"), F.sum("net_amount").alias("revenue_at_risk"))
         .transform(_with_percent_of, failed, "occurrences", "pct_of_failures")
         .orderBy(F.desc("occurrences"), F.asc_nulls_last("failure_reason"))
     )
@@ -197,10 +197,11 @@ def discount_leakage(model: BillingModel) -> DataFrame:
 def discounts_per_band(payments: DataFrame, *by: str) -> DataFrame:
     """Collected payments per ``by`` and band. The effective discount is a ratio of sums."""
     return (
-        payments.where(billing.is_success())
+        countable(payments)
+        .where(billing.is_success())
         .groupBy(*by, billing.discount_band().alias("discount_band"))
         .agg(
-            F.count("*").alias("payments"),
+            count_rows().alias("payments"),
             F.sum("gross_amount").alias("gross_revenue"),
             F.sum("discount_amount").alias("discount_given"),
             F.sum("net_amount").alias("net_revenue"),
@@ -262,7 +263,7 @@ def _with_percent_of(groups: DataFrame, rows: DataFrame, count: str, name: str)
     Reasons can be free text, so a window over all groups could be too much for one task.
     """
     return (
-        groups.withColumn("_all", rows.agg(F.count("*")).scalar())
+        groups.withColumn("_all", countable(rows).agg(count_rows()).scalar())
         .withColumn(name, percent(count, "_all"))
         .drop("_all")
     )
@@ -314,6 +315,22 @@ REPORTS = (
 )
 
 
+def condensed_for_reports(model: BillingModel) -> BillingModel:
+    """The model with payments and renewals added up to the grain that the reports need.
+
+    Building many reports on this reads the two large facts once rather than once per report.
+    It has lost their ids and customers, so it is no use for the measures or the analyses.
+    """
+    month = month_start("payment_date").alias("payment_date")
+    payments = condense(
+        model.payments,
+        by=[month, "plan_id", "status", "recovered", "failure_reason", "discount_pct"],
+        sums=["gross_amount", "discount_amount", "net_amount"],
+    )
+    condensed = {PAYMENTS: payments, RENEWALS: condense(model.renewals, by=["renewed"])}
+    return replace(model, tables=ChainMap(condensed, model.tables))
+
+
 def register_reports(model: BillingModel) -> None:
     """Define the six tables and the 13 reports as temporary views, replacing older ones."""
     model.register_tables()

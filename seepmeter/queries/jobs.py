@@ -10,7 +10,7 @@ from seepmeter.jobs.payment_updates import FailureReport, merge_payment_feed
 from seepmeter.jobs.warehouse import rebuild_warehouse
 from seepmeter.model import BillingModel
 from seepmeter.operators import profiles
-from seepmeter.operators.reports import REPORTS
+from seepmeter.operators.reports import REPORTS, condensed_for_reports
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
 from seepmeter.sources.delivery import read_delivery
@@ -64,7 +64,8 @@ def star_schema_export(
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the six tables and 13 reports, without exporting them."""
     model = BillingModel.from_folder(spark, data_dir)
-    reports = {report.view: report.build(model) for report in REPORTS}
+    condensed = condensed_for_reports(model)
+    reports = {report.view: report.build(condensed) for report in REPORTS}
     return profiles.dataset_manifest(model, reports)
 
 

@@ -66,9 +66,19 @@ class CurrentTable:
         self._seeded = f"{folder}/seeded.json"
         self._table = PartitionedTable(spark, folder, schema_of(schema, VERSION, month=TEXT))
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the id of the event that wrote it, if any did."""
-        return self._table.read().where("is_current").select(*self.columns, "last_event_id")
+    def read(self, unmerged: DataFrame | None = None) -> DataFrame:
+        """The current rows, each with the id of the event that wrote it, if any did.
+
+        ``unmerged`` events are applied on the fly, and leave the stored table as it is.
+        """
+        rows = self._table.read()
+        if unmerged is not None:
+            rows = _Changes(unmerged, self.columns, self._month).applied_to(rows)
+        return rows.where("is_current").select(*self.columns, "last_event_id")
+
+    def size(self) -> int:
+        """The bytes that the table takes up."""
+        return self._table.size()
 
     def seed(self, snapshot: DataFrame) -> None:
         """Store the snapshot that the feed continues. A table that is already seeded stays."""
@@ -82,29 +92,35 @@ class CurrentTable:
         if not read_note(self.spark, self._seeded):
             raise RuntimeError("seed the table with a snapshot first")
         self._table.finish_rewrite()
-        key = self.columns[:1]
-        changes = checkpoint(latest_versions(feed, self.columns).withColumn("month", self._month))
-        changed = MeasuredLookup(changes.select(*key), key)
+        changes = _Changes(feed, self.columns, self._month)
+        months = self._table.partitions_of(changes.contenders(self._table.read()))
+        self._table.rewrite(months, changes.applied_to)
+        return months
 
-        def contenders(stored: DataFrame) -> DataFrame:
-            return changed.matching(stored).unionByName(changes)
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return changed.others(stored).unionByName(self._settle(contenders(stored)))
+class _Changes:
+    """The winning versions among some events, ready to be set against stored rows."""
 
-        months = self._table.partitions_of(contenders(self._table.read()))
-        self._table.rewrite(months, merged)
-        return months
+    def __init__(self, feed: DataFrame, columns: Sequence[str], month: Column) -> None:
+        self.key, *self.values = columns
+        self.versions = checkpoint(latest_versions(feed, columns).withColumn("month", month))
+        self.ids = MeasuredLookup(self.versions.select(self.key), [self.key])
+
+    def contenders(self, stored: DataFrame) -> DataFrame:
+        """The new versions and the stored ones of the same ids."""
+        return self.ids.matching(stored).unionByName(self.versions)
 
-    def _settle(self, contenders: DataFrame) -> DataFrame:
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The stored rows after the changes, including tombstones."""
         # An id has one change and at most one stored row per month, so its window is small.
-        key, *values = self.columns
-        overall = Window.partitionBy(key).orderBy(*newest_first())
-        in_month = Window.partitionBy(key, "month").orderBy(*newest_first())
-        return (
-            contenders.withColumn("is_current", F.col("is_current") & (F.rank().over(overall) == 1))
+        overall = Window.partitionBy(self.key).orderBy(*newest_first())
+        in_month = Window.partitionBy(self.key, "month").orderBy(*newest_first())
+        settled = (
+            self.contenders(stored)
+            .withColumn("is_current", F.col("is_current") & (F.rank().over(overall) == 1))
             .withColumn("_place", F.row_number().over(in_month))
             .where(F.col("_place") == 1)
             .drop("_place")
-            .withColumns({name: F.when(F.col("is_current"), F.col(name)) for name in values})
+            .withColumns({name: F.when(F.col("is_current"), F.col(name)) for name in self.values})
         )
+        return self.ids.others(stored).unionByName(settled)

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in and below a folder; 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small value as JSON."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.sources.files import exists, read_note, write_note
+from seepmeter.plans.staging import checkpoint
+from seepmeter.sources.files import exists, read_note, size_of, write_note
+from seepmeter.sources.tables import read_stored
 
 _PLAIN_NAME = re.compile(r"[\w+-]+")
 
@@ -31,13 +33,15 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The whole table or the given partitions; no rows before the first write."""
-        if not exists(self.spark, self._data):
-            return self._no_rows()
-        rows = self._scan(self._data)
+        rows = read_stored(self.spark, self._data, self.schema)
         if partitions is None:
             return rows
         return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
+    def size(self) -> int:
+        """The bytes that the table takes up."""
+        return size_of(self.spark, self._data)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which the rows fall."""
         return sorted(row[0] for row in rows.select(self.partition_column).distinct().collect())
@@ -85,7 +89,8 @@ class PartitionedTable:
         a shuffle of its own, so then the partitions are derived whole.
         """
         if keys.is_small:
-            self.replace_keys(partitions, keys, derive(*map(keys.matching, sources)))
+            picked = (checkpoint(keys.matching(rows)) for rows in sources)
+            self.replace_keys(partitions, keys, derive(*picked))
         else:
             self.rewrite(partitions, lambda _: derive(*sources))
 
@@ -94,21 +99,16 @@ class PartitionedTable:
         partitions = read_note(self.spark, self._unpublished)
         if not partitions:
             return
-        self._writer(self._scan(self._staged), "dynamic").parquet(self._data, mode="overwrite")
+        staged = self.spark.read.schema(self.schema).parquet(self._staged)
+        self._writer(staged, "dynamic").parquet(self._data, mode="overwrite")
         for value in partitions:
             # A dynamic overwrite passes over the partitions that have lost all their rows.
             name = f"{self.partition_column}={value}"
             target = f"{self._data}/{name}"
             if not exists(self.spark, f"{self._staged}/{name}") and exists(self.spark, target):
-                self._no_rows().drop(self.partition_column).write.parquet(target, mode="overwrite")
+                staged.limit(0).drop(self.partition_column).write.parquet(target, mode="overwrite")
         write_note(self.spark, self._unpublished, [])
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into few files, and split large ones over many tasks."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seepmeter.schemas import TABLES
 from seepmeter.sources.csv import read_csv_columns
@@ -40,6 +42,13 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table that a job maintains, which has no rows until it is first written."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of the table at ``path``, and return the stored table."""
     rows.write.mode("overwrite").parquet(path)

@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seepmeter.schemas import SUBSCRIPTIONS
+from seepmeter.schemas import SUBSCRIPTION_FEED, SUBSCRIPTIONS
 from seepmeter.sources.changes import CurrentTable
+from seepmeter.sources.files import size_of
+from seepmeter.sources.tables import read_stored, replace_table
 from seepmeter.streaming.base import StreamJob
 
+BACKLOG_SHARE = 0.05
+
 
 class SubscriptionState(StreamJob):
-    """The snapshot with every batch of upserts and deletes merged in, in any order."""
+    """The snapshot with all upserts and deletes applied, in whatever order they come.
+
+    Subscriptions of any age change, so even a small batch touches every month of the table. A
+    batch is therefore appended to a backlog, which :meth:`read` applies at once, and the table
+    is rewritten only when the backlog has grown to ``backlog_share`` of its size. The bytes
+    written thus stay in proportion to the feed. A share of 0 merges every batch.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, backlog_share: float = BACKLOG_SHARE
+    ) -> None:
         super().__init__(spark, folder)
+        self.backlog_share = backlog_share
+        self._backlog = f"{folder}/backlog"
         self._table = CurrentTable(spark, f"{folder}/subscriptions", SUBSCRIPTIONS, "start_date")
 
     def seed(self, snapshot: DataFrame) -> None:
@@ -21,7 +35,14 @@ class SubscriptionState(StreamJob):
         self._table.seed(snapshot)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch)
+        batch.write.parquet(self._backlog, mode="append")
+        if size_of(self.spark, self._backlog) >= self.backlog_share * self._table.size():
+            self._table.merge(self._waiting())
+            replace_table(batch.limit(0), self._backlog)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        waiting = self._waiting()
+        return self._table.read(None if waiting.isEmpty() else waiting)
+
+    def _waiting(self) -> DataFrame:
+        return read_stored(self.spark, self._backlog, SUBSCRIPTION_FEED)

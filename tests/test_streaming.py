@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from seepmeter.queries import QUERIES, plain_sql
-from seepmeter.sources.tables import stream_table
+from seepmeter.sources.tables import read_table, stream_table
 from seepmeter.streaming.failure_monitor import FailureMonitor
 from seepmeter.streaming.failure_streaks import FailureStreaks
 from seepmeter.streaming.renewal_match import RenewalMatch
+from seepmeter.streaming.subscription_state import SubscriptionState
 from tests import awkward
 from tests.support import (
     add_file,
@@ -57,6 +58,28 @@ def test_a_stream_resumes_after_stops_in_and_after_a_batch(spark, tmp_path, name
     assert_matches_sql(run(), name, data)
 
 
+def test_subscription_changes_show_at_once_but_are_merged_in_bulk(spark, tmp_path):
+    tables = awkward.tables()
+    events = tables.pop("subscription_feed")
+    folder = write_tables(tmp_path / "data", tables)
+    job = SubscriptionState(spark, str(tmp_path / "out"), backlog_share=1)
+    job.seed(read_table(spark, folder, "fact_subscriptions"))
+
+    def stored_files_after(batch):
+        add_file(tmp_path / "data", "subscription_feed", batch)
+        job.catch_up(stream_table(spark, folder, "subscription_feed"))
+        expected = duck(folder).sql(plain_sql("stream_subscription_state"))
+        assert_same_rows(job.read().collect(), expected.fetchall())
+        return set((tmp_path / "out" / "subscriptions" / "data").rglob("*.parquet"))
+
+    seeded = stored_files_after(events[:40])
+    assert stored_files_after(events[40:80]) == seeded
+    job.backlog_share = 0
+    assert stored_files_after(events[80:]) != seeded
+    job.backlog_share = 1
+    stored_files_after(events[:40])
+
+
 def test_late_payments_extend_close_and_split_a_streak(spark, tmp_path):
     def after(*payments, buckets=4):
         add_file(tmp_path, "fact_payments", records(PAYMENT, *payments))
