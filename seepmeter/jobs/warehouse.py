@@ -10,6 +10,7 @@ from seepmeter.operators.profiles import dataset_manifest
 from seepmeter.operators.reports import register_reports
 from seepmeter.sources.csv import write_csv
 from seepmeter.sources.delivery import read_delivery
+from seepmeter.sources.files import require_outside
 
 
 def rebuild_warehouse(
@@ -21,6 +22,7 @@ def rebuild_warehouse(
     every table and report as CSV in ``export``, and their row counts in ``manifest.csv``. Every
     run replaces all of these, so nothing remains of an earlier or a stopped one.
     """
+    require_outside(spark, output_dir, input_dir)
     model = load_delivery(read_delivery(spark, input_dir), output_dir, **assumptions).model
     register_reports(model)
     export_tables(model, f"{output_dir}/export")

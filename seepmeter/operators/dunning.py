@@ -32,7 +32,7 @@ def dunning_worklist(model: BillingModel) -> DataFrame:
         )
     )
     active = model.subscriptions.where(billing.is_active()).select("subscription_id", "customer_id")
-    worklist = active.distinct().join(debts, "subscription_id")
+    worklist = active.dropDuplicates(["subscription_id"]).join(debts, "subscription_id")
     return with_position(worklist, "priority", [F.desc("open_amount"), "subscription_id"])
 
 
@@ -62,7 +62,7 @@ def failures_before_churn(model: BillingModel, lookback_days: int = LOOKBACK_DAY
     churned = (
         model.subscriptions.where(billing.is_churned() & F.col("end_date").isNotNull())
         .select("subscription_id", "cancel_reason", "end_date", "mrr")
-        .distinct()
+        .dropDuplicates(["subscription_id"])
     )
     # At most one row per subscription and day, however many payments failed.
     failure_days = (

@@ -114,7 +114,8 @@ def apply_downgrades(
     """Write the subscription table with each subscription's latest downgrade applied."""
     tables = TableFolder(spark, data_dir)
     priced = downgrades.price_downgrades(tables["plan_changes"], tables["dim_plans"], date.max)
-    updated = downgrades.apply_downgrades(tables["fact_subscriptions"].distinct(), priced)
+    subscriptions = tables["fact_subscriptions"].dropDuplicates(["subscription_id"])
+    updated = downgrades.apply_downgrades(subscriptions, priced)
     folder = output_dir or new_folder(spark, "downgraded")
     return replace_table(updated, table_path(folder, "updated_subscriptions")).select(
         "subscription_id", "plan_id", "mrr", "current_monthly_value", "applied_change_id"

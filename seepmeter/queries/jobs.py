@@ -14,6 +14,7 @@ from seepmeter.operators.reports import REPORTS, condensed_for_reports
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
 from seepmeter.sources.delivery import read_delivery
+from seepmeter.sources.files import require_outside
 from seepmeter.sources.tables import read_table
 
 
@@ -32,6 +33,7 @@ def csv_model_load(
 ) -> DataFrame:
     """Load the good records of a CSV delivery, and count its lines by file and verdict."""
     folder = output_dir or new_folder(spark, "load")
+    require_outside(spark, folder, data_dir)
     return load_delivery(read_delivery(spark, data_dir), folder).verdicts
 
 
@@ -56,8 +58,9 @@ def star_schema_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the six tables as CSV, and return the control totals of what reads back."""
-    model = BillingModel.from_folder(spark, data_dir)
-    return exports.star_schema_export(model, output_dir or new_folder(spark, "star"))
+    folder = output_dir or new_folder(spark, "star")
+    require_outside(spark, folder, data_dir)
+    return exports.star_schema_export(BillingModel.from_folder(spark, data_dir), folder)
 
 
 @query

@@ -18,7 +18,7 @@ from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import BOOLEAN, LONG, TEXT, UTC_TIME, schema_of
 from seepmeter.sources.files import read_note, write_note
-from seepmeter.sources.partitioned import PartitionedTable
+from seepmeter.sources.partitioned import PartitionedTable, partitions_of
 
 DELETE = "delete"
 VERSION = schema_of(last_event_time=UTC_TIME, last_event_id=LONG, is_current=BOOLEAN)
@@ -93,7 +93,7 @@ class CurrentTable:
             raise RuntimeError("seed the table with a snapshot first")
         self._table.finish_rewrite()
         changes = _Changes(feed, self.columns, self._month)
-        months = self._table.partitions_of(changes.contenders(self._table.read()))
+        months = partitions_of(changes.contenders(self._table.read()), self._table.schema)
         self._table.rewrite(months, changes.applied_to)
         return months
 

@@ -1,4 +1,4 @@
-"""Small bookkeeping files on whichever file system Spark reads the tables from."""
+"""Paths and small bookkeeping files on whichever file system Spark reads the tables from."""
 
 from __future__ import annotations
 
@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_outside(spark: SparkSession, output_dir: str, input_dir: str) -> None:
+    """Raise if a job could overwrite its input, or take its own output for input next time."""
+    located = (_locate(spark, folder) for folder in (output_dir, input_dir))
+    inner, outer = (f"{fs.makeQualified(path).toString().rstrip('/')}/" for fs, path in located)
+    if inner.startswith(outer):
+        raise ValueError(f"the output folder {output_dir} must lie outside {input_dir}")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in and below a folder; 0 if there is none."""
     file_system, location = _locate(spark, path)

@@ -1,11 +1,15 @@
-"""Plain partitioned Parquet tables that jobs update a few partitions at a time."""
+"""Plain partitioned Parquet tables that jobs update a few partitions at a time.
+
+A table is partitioned by the last column of its schema, which is never null and has few values,
+such as months or hash buckets.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,16 +21,33 @@ from seepmeter.sources.tables import read_stored
 _PLAIN_NAME = re.compile(r"[\w+-]+")
 
 
-class PartitionedTable:
-    """A table in ``<folder>/data`` with one writer, partitioned by its last column.
+def partitions_of(rows: DataFrame, schema: StructType) -> list:
+    """The partitions in which the rows fall."""
+    return sorted(row[0] for row in rows.select(schema.names[-1]).distinct().collect())
+
+
+def in_partitions(rows: DataFrame, schema: StructType, partitions: Sequence | None) -> DataFrame:
+    """The rows of the given partitions, or all of them for ``None``."""
+    return rows if partitions is None else rows.where(F.col(schema.names[-1]).isin(*partitions))
+
+
+def write_partitioned(rows: DataFrame, schema: StructType, path: str) -> None:
+    """Replace a table, gathering small partitions into few files and splitting large ones."""
+    typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    _overwrite(typed.hint("rebalance", schema.names[-1]), path, "static")
+
 
-    That column is never null and has few values, such as months or hash buckets.
-    """
+def _overwrite(rows: DataFrame, path: str, partition_mode: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", partition_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=rows.columns[-1])
+
+
+class PartitionedTable:
+    """A table in ``<folder>/data`` with one writer, which may be stopped at any moment."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
         self.schema = schema
-        self.partition_column = schema.names[-1]
         self._data = f"{folder}/data"
         self._staged = f"{folder}/staged"
         self._unpublished = f"{folder}/unpublished.json"
@@ -34,26 +55,16 @@ class PartitionedTable:
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The whole table or the given partitions; no rows before the first write."""
         rows = read_stored(self.spark, self._data, self.schema)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
+        return in_partitions(rows, self.schema, partitions)
 
     def size(self) -> int:
         """The bytes that the table takes up."""
         return size_of(self.spark, self._data)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions in which the rows fall."""
-        return sorted(row[0] for row in rows.select(self.partition_column).distinct().collect())
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         write_note(self.spark, self._unpublished, [])
-        self._writer(self._balanced(rows), "static").parquet(self._data, mode="overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        self._writer(self._balanced(rows), "static").parquet(self._data, mode="append")
+        write_partitioned(rows, self.schema, self._data)
 
     def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions by ``change`` of their rows, and leave all others untouched.
@@ -66,8 +77,7 @@ class PartitionedTable:
             raise ValueError(f"partitions must have plain names, not {names}")
         self.finish_rewrite()
         if partitions:
-            rows = self._balanced(change(self.read(partitions)))
-            self._writer(rows, "static").parquet(self._staged, mode="overwrite")
+            write_partitioned(change(self.read(partitions)), self.schema, self._staged)
             write_note(self.spark, self._unpublished, names)
             self.finish_rewrite()
 
@@ -100,20 +110,12 @@ class PartitionedTable:
         if not partitions:
             return
         staged = self.spark.read.schema(self.schema).parquet(self._staged)
-        self._writer(staged, "dynamic").parquet(self._data, mode="overwrite")
+        _overwrite(staged, self._data, "dynamic")
+        column = self.schema.names[-1]
         for value in partitions:
             # A dynamic overwrite passes over the partitions that have lost all their rows.
-            name = f"{self.partition_column}={value}"
+            name = f"{column}={value}"
             target = f"{self._data}/{name}"
             if not exists(self.spark, f"{self._staged}/{name}") and exists(self.spark, target):
-                staged.limit(0).drop(self.partition_column).write.parquet(target, mode="overwrite")
+                staged.limit(0).drop(column).write.parquet(target, mode="overwrite")
         write_note(self.spark, self._unpublished, [])
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into few files, and split large ones over many tasks."""
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return typed.hint("rebalance", self.partition_column)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.partitionBy(self.partition_column)
-        return writer.option("partitionOverwriteMode", overwrite_mode)

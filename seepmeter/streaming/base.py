@@ -5,13 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.schemas import LONG, schema_of
-from seepmeter.sources.partitioned import PartitionedTable
 
 
 class StreamJob(ABC):
@@ -55,30 +49,3 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()
         return self.read()
-
-
-class LandingTable(PartitionedTable):
-    """The rows of a stream, each stored once with the ``batch_id`` that first brought it.
-
-    A copy may arrive any time later, which rules out a watermark, and a state store without one
-    would hold every id for ever. But copies fall into the same partition, so a batch need only
-    be checked against the ids of the partitions that it touches. The id is the first column.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        super().__init__(spark, folder, schema_of(schema_of(batch_id=LONG), schema))
-        self.key = schema.names[0]
-
-    def land(self, batch: DataFrame, batch_id: int) -> list:
-        """Append the rows that are not there yet, and return the partitions of the batch."""
-        partitions = self.partitions_of(batch)
-        if not partitions:
-            return partitions
-        fresh = batch.select(*self.schema.names[1:]).distinct()
-        landed = self.read(partitions).select(self.key)
-        if not landed.isEmpty():
-            # Narrowing the landed ids to those of the batch means that they are only scanned.
-            ids = MeasuredLookup.of_keys(batch, self.key)
-            fresh = fresh.join(ids.matching(landed), self.key, "left_anti")
-        self.append(fresh.withColumn("batch_id", F.lit(batch_id)))
-        return partitions

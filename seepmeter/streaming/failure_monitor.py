@@ -14,7 +14,7 @@ from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import BOOLEAN, DATE, LONG, MONEY_SUM, TEXT, UTC_TIME, schema_of
 from seepmeter.sources.changes import DELETE
-from seepmeter.sources.partitioned import PartitionedTable
+from seepmeter.sources.partitioned import PartitionedTable, partitions_of
 from seepmeter.streaming.base import StreamJob
 from seepmeter.streaming.payment_ingest import LATE_AFTER_SECONDS, arrival_delay
 
@@ -87,7 +87,7 @@ class FailureMonitor(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         updated = checkpoint(batch)
         windows = MeasuredLookup.of_keys(updated, "window_start")
-        self._windows.replace_keys(self._windows.partitions_of(updated), windows, updated)
+        self._windows.replace_keys(partitions_of(updated, self._WINDOWS), windows, updated)
 
     def read(self) -> DataFrame:
         return self._windows.read().drop("month")

@@ -10,7 +10,8 @@ from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.schemas import BOOLEAN, DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, schema_of
 from seepmeter.sources.files import read_note, write_note
 from seepmeter.sources.partitioned import PartitionedTable
-from seepmeter.streaming.base import LandingTable, StreamJob
+from seepmeter.streaming.base import StreamJob
+from seepmeter.streaming.landing import LandingTable
 
 BUCKETS = 16
 

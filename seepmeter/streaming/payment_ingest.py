@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepmeter.schemas import BOOLEAN, DATE, LONG, PAYMENT_FEED, schema_of
-from seepmeter.streaming.base import LandingTable, StreamJob
+from seepmeter.streaming.base import StreamJob
+from seepmeter.streaming.landing import LandingTable
 
 LATE_AFTER_SECONDS = 2 * 60 * 60
 

@@ -17,7 +17,8 @@ from seepmeter.plans.skew import MeasuredLookup
 from seepmeter.plans.staging import run_together
 from seepmeter.schemas import BOOLEAN, LONG, PAYMENTS, RENEWALS, TEXT, schema_of, subset
 from seepmeter.sources.partitioned import PartitionedTable
-from seepmeter.streaming.base import LandingTable, StreamJob
+from seepmeter.streaming.base import StreamJob
+from seepmeter.streaming.landing import LandingTable
 
 _RENEWAL = subset(RENEWALS, "renewal_id", "subscription_id", "renewal_date", "mrr")
 _ATTEMPT = subset(PAYMENTS, "payment_id", "subscription_id", "payment_date")

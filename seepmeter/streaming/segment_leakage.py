@@ -11,7 +11,8 @@ from seepmeter.functions.dates import UNDATED, month_partition
 from seepmeter.plans.keyed import stack, sum_by_customer_attributes
 from seepmeter.schemas import LONG, MONEY_SUM, PAYMENTS, TEXT, schema_of, subset
 from seepmeter.sources.partitioned import PartitionedTable
-from seepmeter.streaming.base import LandingTable, StreamJob
+from seepmeter.streaming.base import StreamJob
+from seepmeter.streaming.landing import LandingTable
 
 
 class SegmentLeakage(StreamJob):

@@ -220,3 +220,11 @@ def test_the_manifest_counts_tables_and_reports(spark, awkward_dir):
         for report in REPORTS
     ]
     assert_same_rows(QUERIES["dataset_manifest"](spark, awkward_dir).collect(), tables + reports)
+
+
+@pytest.mark.parametrize("name", ["warehouse_rebuild", "csv_model_load", "star_schema_export"])
+@pytest.mark.parametrize("output", ["raw", "raw/out", "other/../raw/"])
+def test_jobs_refuse_to_write_among_their_own_csv_input(spark, tmp_path, name, output):
+    raw = write_delivery(tmp_path / "raw", small_business.TABLES)
+    with pytest.raises(ValueError, match="must lie outside"):
+        QUERIES[name](spark, raw, output_dir=f"{tmp_path}/{output}")

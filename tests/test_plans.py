@@ -11,6 +11,7 @@ from seepmeter.plans.keyed import latest_per_key
 from seepmeter.plans.ordering import with_next_row, with_position, with_running_sums
 from seepmeter.plans.series import each_number, sum_per_period
 from seepmeter.plans.staging import CHECKPOINT_SETTING, run_together, shared_folder
+from seepmeter.sources.tables import replace_table
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -48,6 +49,14 @@ def test_positions_equal_row_numbers(skewed):
     assert largest_task(numbered) < ROWS / 4
 
 
+def test_positions_are_read_from_the_shared_folder_and_never_drawn_again(spark, skewed, tmp_path):
+    source = replace_table(skewed, str(tmp_path))
+    numbered = with_position(source, "n", ["id"])
+    replace_table(skewed.limit(0), str(tmp_path))
+    spark.catalog.clearCache()
+    assert numbered.where("n = id + 1").count() == ROWS
+
+
 @pytest.mark.parametrize("key", [[], ["key"]])
 def test_running_sums_equal_window_sums(skewed, key):
     order = [F.desc("rank"), "id"]
