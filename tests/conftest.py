@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from seepmeter import BillingModel, build_session
-from seepmeter.plans import skew
 from tests import awkward, small_business
-from tests.support import write_tables
+from tests.support import plan_like_a_cluster, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,12 +39,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def like_a_cluster(configure, monkeypatch) -> None:
-    """Plan as for large tables: shuffle the joins, keep partitions apart, split off hot keys."""
-    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "FEWEST_HOT_ROWS", 12)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    plan_like_a_cluster(configure, monkeypatch)
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from seepmeter.model import BillingModel
+from seepmeter.plans import skew
 from seepmeter.queries import plain_sql
 from seepmeter.schemas import STAR_TABLES, TABLES
 
@@ -101,6 +102,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in selected.collect()]
 
 
+def plan_like_a_cluster(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Plan as for large tables: shuffle the joins, keep partitions apart, split off hot keys."""
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "FEWEST_HOT_ROWS", 12)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -1,30 +1,43 @@
-"""Every query against its plain SQL, on realistic, awkward and empty tables."""
+"""Every query against its plain SQL, on realistic, awkward and empty tables.
+
+The awkward tables are planned as on a cluster, and in a time zone other than UTC.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from seepmeter.queries import QUERIES, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_like_a_cluster
 
 STATED = [name for name in QUERIES if plain_sql(name)]
 UNSTATED = [name for name in QUERIES if not plain_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcomes of the selected comparisons. Tiny queries mostly wait, so they run together."""
+    folder = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def compare(session, name: str) -> None:
+        assert_matches_sql(QUERIES[name](session, folder), name, folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_in_many_partitions_and_another_time_zone(
-    spark, like_a_cluster, configure, awkward_dir, name
-):
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    outcomes = {}
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(4) as pool:
+        for name in selected:
+            session = spark.newSession()
+            if request.param == "awkward_dir":
+                plan_like_a_cluster(session.conf.set, monkeypatch)
+                session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+            outcomes[name] = pool.submit(compare, session, name)
+    return outcomes
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
