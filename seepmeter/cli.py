@@ -8,13 +8,18 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from operator import methodcaller
 
-from seepmeter.measures import MEASURES, MeasureError
+from pyspark.errors import AnalysisException
+
+from seepmeter.measures import MEASURES
+from seepmeter.model import DEFAULT_AS_OF, DEFAULT_GROSS_MARGIN
 from seepmeter.queries import QUERIES
 from seepmeter.session import build_session
 from seepmeter.sources.csv import write_csv
 
-_ASSUMPTIONS = ("as_of", "gross_margin")
+_ASSUMPTIONS = {"as_of": DEFAULT_AS_OF, "gross_margin": DEFAULT_GROSS_MARGIN}
+_PARSERS = {date: date.fromisoformat, int: int, Decimal: Decimal, tuple: methodcaller("split", ",")}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,12 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _print_catalog()
         return
-    name, options = _request(args)
-    for option in options.keys() - _accepted_options(name):
-        parser.error(f"{name} does not take --{option.replace('_', '-')}")
     try:
-        result = QUERIES[name](build_session(args.master), args.data, **options)
-    except MeasureError as error:
+        name, options = _request(args)
+        # Without the wrapper money stays decimal, and prints with its cents.
+        result = inspect.unwrap(QUERIES[name])(build_session(args.master), args.data, **options)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.error(str(error))
     if args.csv:
         write_csv(result, f"{args.csv}/{name}.csv")
@@ -53,6 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a query or job")
     run.add_argument("query", choices=sorted(QUERIES), metavar="QUERY")
     run.add_argument("--output-dir", metavar="DIR", help="where a job keeps its tables")
+    run.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="another parameter of the query, such as a cutoff; separate lists by commas",
+    )
 
     measure = commands.add_parser("measure", parents=[common], help="evaluate measures")
     measure.add_argument("names", nargs="+", metavar="MEASURE")
@@ -82,14 +94,17 @@ def _request(args: argparse.Namespace) -> tuple[str, dict]:
         for attribute, value in args.where:
             where[attribute].append(value)
         return "adhoc_measure_request", dict(options, names=args.names, by=args.by, where=where)
+    parameters = inspect.signature(QUERIES[args.query]).parameters
+    defaults = {n: p.default for n, p in parameters.items() if p.kind is p.KEYWORD_ONLY}
+    if "assumptions" in parameters:
+        defaults |= _ASSUMPTIONS
+    for name, text in args.set:
+        options[name] = _PARSERS.get(type(defaults.get(name)), str)(text)
+    if unknown := sorted(options.keys() - defaults.keys()):
+        raise ValueError(f"{args.query} does not take {', '.join(unknown)}")
     return args.query, options
 
 
-def _accepted_options(name: str) -> set[str]:
-    parameters = set(inspect.signature(QUERIES[name]).parameters)
-    return parameters | set(_ASSUMPTIONS) if "assumptions" in parameters else parameters
-
-
 def _print_catalog() -> None:
     print("Queries:")
     for name in sorted(QUERIES):

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from seepmeter.functions.arithmetic import or_zero
 from seepmeter.model import BillingModel
+from seepmeter.operators.reports import REPORTS
 from seepmeter.plans.keyed import stack
 from seepmeter.schemas import STAR_TABLES
 
@@ -40,9 +41,9 @@ def counted(rows: DataFrame, **labels: object) -> DataFrame:
 
 
 def dataset_manifest(model: BillingModel, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count of each of the six tables and of each of the named reports."""
-    tables = (counted(model.tables[name], dataset=name, kind="table") for name in STAR_TABLES)
-    views = (counted(rows, dataset=name, kind="report") for name, rows in reports.items())
+    """The row count of each table, and the title and row count of each report by its view."""
+    tables = (counted(model.tables[n], dataset=n, title="Base table") for n in STAR_TABLES)
+    views = (counted(reports[r.view], dataset=r.view, title=r.title) for r in REPORTS)
     return stack([*tables, *views])
 
 

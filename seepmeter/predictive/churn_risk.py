@@ -12,6 +12,8 @@ from seepmeter.model import BillingModel
 from seepmeter.plans.skew import skew_join
 from seepmeter.predictive.learning import fit_classifier, publish, with_score
 
+# Six months, as from the end of June to the end of the year.
+HORIZON = timedelta(days=184)
 RECENT_DAYS = 90
 FEATURES = (
     "segment",
@@ -28,18 +30,22 @@ FEATURES = (
 )
 
 
-def churn_risk_model(model: BillingModel, cutoff: date, output_dir: str) -> DataFrame:
-    """Score the subscriptions live at ``cutoff`` for their chance of loss by ``model.as_of``.
+def churn_risk_model(
+    model: BillingModel, cutoff: date, output_dir: str, horizon: timedelta = HORIZON
+) -> DataFrame:
+    """Score the subscriptions live at ``cutoff`` for their chance of loss within ``horizon``.
 
     The classifier learns from the period of the same length that ends at the cutoff, so nothing
-    later reaches it. ``lost`` is what really happened. The classifier, the scores and their
-    quality are written to ``output_dir``.
+    later reaches it. ``lost`` is what really happened, or null if the horizon runs past
+    ``model.as_of``. The classifier, the scores and their quality are written to ``output_dir``.
     """
-    if cutoff >= model.as_of:
-        raise ValueError("the cutoff must lie before the date of the snapshot")
-    earlier = cutoff - (model.as_of - cutoff)
-    classifier = fit_classifier(examples_at(model, earlier, cutoff), FEATURES, "lost")
-    scores = with_score(examples_at(model, cutoff, model.as_of), classifier, "loss_probability")
+    if cutoff > model.as_of:
+        raise ValueError("the cutoff must not lie after the date of the snapshot")
+    classifier = fit_classifier(examples_at(model, cutoff - horizon, cutoff), FEATURES, "lost")
+    live = examples_at(model, cutoff, cutoff + horizon)
+    if cutoff + horizon > model.as_of:
+        live = live.withColumn("lost", F.lit(None).cast("boolean"))
+    scores = with_score(live, classifier, "loss_probability")
     scores = scores.select("subscription_id", "loss_probability", "lost")
     return publish(classifier, scores, "loss_probability", "lost", output_dir)
 

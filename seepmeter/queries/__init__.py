@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of Parquet tables: ``query(spark, data_dir)``.
+"""Ready-made queries over a folder of tables: ``query(spark, data_dir)``.
 
 They wire the tables to the operators and jobs, and hand money over as doubles. Those that write
 take an ``output_dir``, and otherwise use a new folder below ``spark.checkpoint.dir``.

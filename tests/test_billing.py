@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from seepmeter.jobs.billing_run import run_billing
@@ -19,6 +20,11 @@ from tests.support import assert_same_rows, duck, frame, records, rows_of
 CHANGE = "change_id subscription_id change_date old_plan_id new_plan_id"
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def rows_per_subscription(rows) -> dict:
     return dict(rows.groupBy("subscription_id").count().collect())
 
@@ -81,9 +87,9 @@ def test_ids_outgrow_their_width_instead_of_being_cut(spark, like_a_cluster):
     assert dict(rows_of(numbered, "id", "label")) == {n: f"N%{120 - n:02}" for n in range(120)}
 
 
-def test_promotion_tiers_are_in_proportion_overall_and_in_every_month(spark, sample_dir):
-    tiers = dict(QUERIES["assign_promotion_tiers"](spark, sample_dir).collect())
-    months = duck(sample_dir).sql(
+def test_promotion_tiers_are_in_proportion_overall_and_in_every_month(spark, folder):
+    tiers = dict(QUERIES["assign_promotion_tiers"](spark, folder).collect())
+    months = duck(folder).sql(
         "SELECT list(DISTINCT attempt_id) FROM charge_attempts GROUP BY last_day(charge_date)"
     )
     months = [attempts for (attempts,) in months.fetchall()]
@@ -92,12 +98,12 @@ def test_promotion_tiers_are_in_proportion_overall_and_in_every_month(spark, sam
         assert_in_proportion(Counter(tiers[attempt] for attempt in attempts), PROMOTION_WEIGHTS)
 
 
-def test_offers_are_spread_evenly_over_the_candidates(spark, sample_dir):
+def test_offers_are_spread_evenly_over_the_candidates(spark, folder):
     candidates, offers = defaultdict(set), defaultdict(Counter)
-    possible = QUERIES["downgrade_candidates"](spark, sample_dir).collect()
+    possible = QUERIES["downgrade_candidates"](spark, folder).collect()
     for row in possible:
         candidates[row.plan_id].add(row.candidate_plan_id)
-    picked = QUERIES["pick_downgrade_offer"](spark, sample_dir).collect()
+    picked = QUERIES["pick_downgrade_offer"](spark, folder).collect()
     eligible = {row.subscription_id for row in possible}
     assert sorted(row.subscription_id for row in picked) == sorted(eligible)
     for row in picked:

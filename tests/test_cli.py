@@ -20,23 +20,30 @@ def test_run_passes_the_assumptions_on_and_writes_csv(spark, small_dir, tmp_path
     assert rows_of(read_csv(spark, str(tmp_path / "kpi_summary.csv")), "clv") == [(176.05,)]
 
 
+def test_run_sets_other_parameters(small_dir, capsys):
+    main(["run", "expired_arr_matrix", "--set", "regions", "East,West", "--data", small_dir])
+    assert "|Studio|NULL|228.00|NULL|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_measure_slices_and_filters(small_dir, capsys):
     filters = ["--where", "tier_rank", "2", "--where", "tier_rank", "3"]
     main(["measure", "mrr", "--by", "region", *filters, "--data", small_dir])
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "|East|49.0|" in printed
+    assert "|East|49.00|" in printed
     assert "West" not in printed
 
 
 def test_sql_reads_the_report_views(small_dir, capsys):
     main(["sql", "SELECT max(monthly_loss) FROM v_leakage_root_cause", "--data", small_dir])
-    assert "68.0" in capsys.readouterr().out
+    assert "68.00" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
-        (["run", "revenue_trend", "--as-of", "2024-01-01"], "does not take --as-of"),
+        (["run", "revenue_trend", "--as-of", "2024-01-01"], "does not take as_of"),
+        (["run", "revenue_forecast", "--set", "first_month", "soon"], "soon"),
+        (["sql", "SELECT * FROM v_profit"], "v_profit"),
         (["measure", "mrr", "--by", "status"], "ambiguous"),
     ],
 )

@@ -214,9 +214,9 @@ def test_an_exported_model_loads_again(spark, small, tmp_path):
 
 
 def test_the_manifest_counts_tables_and_reports(spark, awkward_dir):
-    tables = [(name, "table", len(awkward.tables()[name])) for name in STAR_TABLES]
+    tables = [(name, "Base table", len(awkward.tables()[name])) for name in STAR_TABLES]
     reports = [
-        (report.view, "report", len(duck(awkward_dir).sql(plain_sql(report.name)).fetchall()))
+        (report.view, report.title, len(duck(awkward_dir).sql(plain_sql(report.name)).fetchall()))
         for report in REPORTS
     ]
     assert_same_rows(QUERIES["dataset_manifest"](spark, awkward_dir).collect(), tables + reports)

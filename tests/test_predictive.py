@@ -1,5 +1,6 @@
 """The fitted models: accuracy on held-out data, known answers, and no sight of the future."""
 
+import calendar
 import math
 import random
 from dataclasses import replace
@@ -25,6 +26,22 @@ from tests.small_business import PLANS
 from tests.support import assert_same_rows, duck, model_of, records, rows_of
 
 CUTOFF = date(2024, 6, 30)
+LIVE_AT_CUTOFF = """
+    SELECT DISTINCT subscription_id, (ended <= DATE '2024-12-31') IS TRUE
+    FROM (SELECT *, if(status IN ('Churned', 'Expired'), end_date, NULL) AS ended
+          FROM fact_subscriptions)
+    WHERE start_date <= DATE '2024-06-30' AND (ended <= DATE '2024-06-30') IS NOT TRUE
+"""
+LATER_FAILURES = """
+    SELECT DISTINCT payment_id FROM fact_payments
+    WHERE status = 'Failed' AND payment_date >= DATE '2024-07-01'
+"""
+TRAITS = """
+    SELECT customer_id, coalesce(sum(net_amount) FILTER (status = 'Success'), 0),
+           avg(if(status = 'Failed', 1, 0)), avg(if(discount_pct > 0, 1, 0))
+    FROM (SELECT DISTINCT * FROM fact_payments)
+    GROUP BY 1
+"""
 
 
 @pytest.fixture(scope="module")
@@ -48,17 +65,38 @@ def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
     return (np.sign(margins).mean() + 1) / 2
 
 
+@pytest.mark.parametrize(
+    ("name", "columns", "expected", "score", "highest"),
+    [
+        ("churn_risk_model", "subscription_id lost", LIVE_AT_CUTOFF, "loss_probability", 1),
+        ("payment_recovery_model", "payment_id", LATER_FAILURES, "recovery_probability", 1),
+        (
+            "customer_value_clusters",
+            "customer_id revenue failure_share discount_share",
+            TRAITS,
+            "cluster",
+            4,
+        ),
+    ],
+    ids=["churn", "recovery", "clusters"],
+)
+def test_every_awkward_row_is_scored_once(
+    spark, like_a_cluster, awkward_dir, name, columns, expected, score, highest
+):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_same_rows(rows_of(result, *columns.split()), duck(awkward_dir).sql(expected).fetchall())
+    assert all(0 <= value <= highest for (value,) in rows_of(result, score))
+
+
+def test_scores_for_today_have_no_outcome_yet(small, tmp_path):
+    scores = churn_risk.churn_risk_model(small, small.as_of, str(tmp_path))
+    assert dict(rows_of(scores, "subscription_id", "lost")) == {"S2": None, "S4": None}
+
+
 def test_churn_risk_ranks_and_is_calibrated_on_later_outcomes(spark, sample, sample_dir, tmp_path):
     scores = churn_risk.churn_risk_model(sample, CUTOFF, str(tmp_path)).toPandas()
-    live = duck(sample_dir).sql(
-        """
-        SELECT DISTINCT subscription_id, (ended <= DATE '2024-12-31') IS TRUE
-        FROM (SELECT *, if(status IN ('Churned', 'Expired'), end_date, NULL) AS ended
-              FROM fact_subscriptions)
-        WHERE start_date <= DATE '2024-06-30' AND (ended <= DATE '2024-06-30') IS NOT TRUE
-        """
-    )
-    assert_same_rows(zip(scores.subscription_id, scores.lost), live.fetchall())
+    live = duck(sample_dir).sql(LIVE_AT_CUTOFF).fetchall()
+    assert_same_rows(zip(scores.subscription_id, scores.lost), live)
     auc = roc_auc(scores.loss_probability, scores.lost)
     assert auc >= 0.62
     assert scores.loss_probability.mean() == pytest.approx(scores.lost.mean(), abs=0.06)
@@ -93,11 +131,7 @@ def test_churn_risk_ignores_all_that_was_unknown_at_the_cutoff(sample, tmp_path)
 def test_payment_recovery_is_accurate_without_seeing_the_answers(sample, sample_dir, tmp_path):
     first_day = CUTOFF + timedelta(days=1)
     scores = payment_recovery_model(sample, first_day, str(tmp_path)).toPandas()
-    failed = duck(sample_dir).sql(
-        "SELECT DISTINCT payment_id FROM fact_payments"
-        " WHERE status = 'Failed' AND payment_date >= DATE '2024-07-01'"
-    )
-    assert_same_rows(zip(scores.payment_id), failed.fetchall())
+    assert_same_rows(zip(scores.payment_id), duck(sample_dir).sql(LATER_FAILURES).fetchall())
     assert scores.recovery_probability.between(0, 1).all()
     known = scores.dropna()
     assert roc_auc(known.recovery_probability, known.recovered) >= 0.65
@@ -143,15 +177,7 @@ def test_uplift_finds_planted_effects_that_the_raw_comparison_gets_wrong(spark,
 def test_clusters_are_tight(spark, data_root, tmp_path, scale):
     folder = str(data_root / scale)
     customers = QUERIES["customer_value_clusters"](spark, folder, output_dir=str(tmp_path))
-    traits = duck(folder).sql(
-        """
-        SELECT customer_id, coalesce(sum(net_amount) FILTER (status = 'Success'), 0),
-               avg(if(status = 'Failed', 1, 0)), avg(if(discount_pct > 0, 1, 0))
-        FROM (SELECT DISTINCT * FROM fact_payments)
-        GROUP BY 1
-        """
-    )
-    assert_same_rows(customers.drop("cluster").collect(), traits.fetchall())
+    assert_same_rows(customers.drop("cluster").collect(), duck(folder).sql(TRAITS).fetchall())
 
     table = customers.toPandas()
     points = table[["failure_share", "discount_share"]].assign(r=np.log1p(table.revenue.clip(0)))
@@ -191,6 +217,27 @@ def test_the_forecast_is_close_and_blind_to_the_quarter_it_predicts(spark, data_
     assert_same_rows(revenue_forecast(past, quarter).collect(), [(*r[:3], 0) for r in forecast])
 
 
+def test_the_forecast_continues_a_trend_and_repeats_an_annual_peak(spark):
+    days = {month: calendar.monthrange(2024, month)[1] for month in range(1, 10)}
+    payments = records(
+        "payment_id plan_id payment_date status net_amount",
+        *((f"P{m}", "BUSH_M", date(2024, m, 9), "Success", m * days[m]) for m in days),
+        ("peak", "FOREST_A", "2023-11-20", "Success", 6000),
+        ("failed", "BUSH_M", "2024-09-09", "Failed", 999),
+        ("undated", "BUSH_M", None, "Success", 999),
+        ("unpriced", "BUSH_M", "2024-09-09", "Success", None),
+        ("unplanned", "GONE", "2024-09-09", "Success", 999),
+    )
+    model = model_of(spark, dim_plans=PLANS, fact_payments=payments * 2)
+    forecast = revenue_forecast(model, date(2024, 10, 1)).where("forecast_revenue > 0")
+    assert sorted(rows_of(forecast.drop("actual_revenue"))) == [
+        ("Bush", "2024-10", 10 * 31),
+        ("Bush", "2024-11", 11 * 30),
+        ("Bush", "2024-12", 12 * 31),
+        ("Forest", "2024-11", 6000),
+    ]
+
+
 def test_a_collapsing_plan_is_never_forecast_below_zero(spark):
     payments = records(
         "payment_id plan_id payment_date status net_amount",
