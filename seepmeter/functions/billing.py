@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seepmeter.functions.arithmetic import ColumnOrName, as_column
-from seepmeter.schemas import MONEY
 
 ACTIVE, CHURNED, EXPIRED = "Active", "Churned", "Expired"
 SUCCESS, FAILED = "Success", "Failed"
@@ -107,13 +106,13 @@ def cycle_days() -> Column:
 def cycle_charge(monthly_price: ColumnOrName) -> Column:
     """The amount of one invoice: a year's worth if the ``billing_cycle`` is annual."""
     price = as_column(monthly_price)
-    return F.when(F.col("billing_cycle") == ANNUAL, annualised(price)).otherwise(price).cast(MONEY)
+    return F.when(F.col("billing_cycle") == ANNUAL, annualised(price)).otherwise(price)
 
 
 def discount_on(gross: ColumnOrName, fraction: ColumnOrName) -> Column:
     """The discount to the cent, with halves away from zero. A null fraction is no discount."""
     fraction = F.coalesce(fraction, F.lit(Decimal(0)))
-    return F.round(as_column(gross) * fraction, 2).cast(MONEY)
+    return F.round(as_column(gross) * fraction, 2)
 
 
 def discount_band(fraction: ColumnOrName = "discount_pct") -> Column:

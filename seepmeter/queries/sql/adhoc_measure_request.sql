@@ -8,7 +8,7 @@ SELECT segment,
        dim_plans.billing_cycle,
        sum(net_amount) FILTER (status = 'Success')::DOUBLE AS total_revenue,
        sum(price) FILTER (status = 'Active')::DOUBLE AS mrr,
-       sum(12 * price) FILTER (status = 'Active')::DOUBLE AS arr,
+       (12 * sum(price) FILTER (status = 'Active'))::DOUBLE AS arr,
        count(DISTINCT subscription_id) FILTER (fact = 'subscription' AND status = 'Active')
            AS active_subscribers,
        sum(discount_amount) FILTER (status = 'Success')::DOUBLE AS total_discounts,
@@ -24,10 +24,10 @@ SELECT segment,
            / nullif(count(*) FILTER (fact = 'subscription'), 0) AS churn_rate,
        count(*) FILTER (fact = 'subscription' AND status = 'Expired') AS expired_subscriptions,
        sum(price) FILTER (status = 'Expired')::DOUBLE AS missed_renewal_mrr,
-       sum(12 * price) FILTER (status = 'Expired')::DOUBLE AS missed_renewal_arr,
+       (12 * sum(price) FILTER (status = 'Expired'))::DOUBLE AS missed_renewal_arr,
        count(downgrade_id) AS downgrade_count,
        sum(mrr_lost)::DOUBLE AS downgrade_mrr,
-       sum(12 * mrr_lost)::DOUBLE AS downgrade_annual_loss,
+       (12 * sum(mrr_lost))::DOUBLE AS downgrade_annual_loss,
        sum(gross_amount) FILTER (status = 'Success')::DOUBLE AS gross_revenue,
        total_discounts / nullif(gross_revenue, 0) AS effective_discount,
        active_subscribers
@@ -38,7 +38,7 @@ SELECT segment,
            / count(price) FILTER (status = 'Active') AS arpu,
        avg(date_diff('month', start_date, coalesce(end_date, DATE '2024-12-31')))
            AS avg_lifetime_months,
-       sum(0.80 * price) FILTER (status = 'Active')::DOUBLE
+       (0.80 * sum(price) FILTER (status = 'Active'))::DOUBLE
            / count(price) FILTER (status = 'Active') * avg_lifetime_months AS clv,
        churned_mrr AS churn_loss,
        unrecovered_revenue AS failed_payment_loss,

@@ -23,7 +23,7 @@ SELECT CASE grouping(region, segment) WHEN 1 THEN 'region' WHEN 2 THEN 'segment'
                 WHEN status = 'Success' THEN discount_amount
                 WHEN status = 'Failed' AND recovered = 0 THEN net_amount END)::DOUBLE
            AS total_leakage,
-       sum(0.80 * mrr) FILTER (status = 'Active')::DOUBLE
+       (0.80 * sum(mrr) FILTER (status = 'Active'))::DOUBLE
            / count(mrr) FILTER (status = 'Active')
            * avg(date_diff('month', start_date, coalesce(end_date, DATE '2024-12-31'))) AS clv
 FROM facts LEFT JOIN dim_customers USING (customer_id)

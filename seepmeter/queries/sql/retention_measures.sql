@@ -12,7 +12,7 @@ SELECT region,
            / count(mrr) FILTER (status = 'Active') AS arpu,
        avg(date_diff('month', start_date, coalesce(end_date, DATE '2024-12-31')))
            AS avg_lifetime_months,
-       sum(0.80 * mrr) FILTER (status = 'Active')::DOUBLE
+       (0.80 * sum(mrr) FILTER (status = 'Active'))::DOUBLE
            / count(mrr) FILTER (status = 'Active') * avg_lifetime_months AS clv
 FROM facts LEFT JOIN dim_customers USING (customer_id) LEFT JOIN dim_plans USING (plan_id)
 GROUP BY 1, 2

@@ -2,7 +2,7 @@ WITH segments AS (
     SELECT segment,
            count(DISTINCT subscription_id) FILTER (status = 'Active')
                / count(DISTINCT subscription_id) AS retention_rate,
-           sum(0.80 * mrr) FILTER (status = 'Active')::DOUBLE
+           (0.80 * sum(mrr) FILTER (status = 'Active'))::DOUBLE
                / count(mrr) FILTER (status = 'Active')
                * avg(date_diff('month', start_date, coalesce(end_date, DATE '2024-12-31'))) AS clv
     FROM fact_subscriptions LEFT JOIN dim_customers USING (customer_id)

@@ -59,6 +59,8 @@ class FailureMonitor(StreamJob):
             & ~F.col("recovered").eqNullSafe(1)
             & (arrival_delay() <= LATE_AFTER_SECONDS)
         )
+        # A watermark starts at the epoch, and would take a zeroed arrival time for a late one.
+        arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
         attempts, failures = F.count("*"), F.count_if(billing.is_failed())
         return (
             feed.where(counts)
@@ -67,7 +69,7 @@ class FailureMonitor(StreamJob):
                 "event_time",
                 "status",
                 "net_amount",
-                F.col("received_at").cast("timestamp").alias("arrival"),
+                arrival.alias("arrival"),
                 (F.spark_partition_id() % _SALTS).alias("salt"),
             )
             .withWatermark("arrival", self.memory)

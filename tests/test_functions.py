@@ -12,6 +12,7 @@ from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import add_known, percent, ratio, rounded_ratio
 from seepmeter.functions.dates import calendar_months, month_number, month_number_label
 from seepmeter.functions.hashing import weighted_choice
+from seepmeter.schemas import MONEY
 from tests.support import rows_of
 
 amounts = st.one_of(st.integers(-40, 40), st.integers(-(10**14), 10**14)).map(
@@ -81,6 +82,11 @@ def test_discounts_round_half_cents_away_from_zero(spark):
     assert evaluate(spark, *discounts) == (0.63, -0.63)
 
 
+def test_a_discount_may_exceed_the_largest_amount(spark):
+    gross = F.lit("9000000000000000").cast(MONEY)
+    assert evaluate(spark, billing.discount_on(gross, F.lit(Decimal("1.5")))) == (1.35e16,)
+
+
 def test_calendar_months_count_boundaries_and_ignore_days(spark):
     first, last, next_first = (F.lit(date(2024, m, d)) for m, d in ((1, 1), (1, 31), (2, 1)))
     spans = [(last, next_first), (first, last), (next_first, last)]

@@ -133,3 +133,10 @@ def test_the_monitor_forgets_old_ids_without_changing_its_result(spark, sample_d
 def test_a_mistyped_folder_is_an_error_rather_than_a_silent_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "payment_feed")
+
+
+def test_the_monitor_counts_an_event_with_zeroed_times(spark, tmp_path):
+    event = {"event_id": 1, "op": "upsert", "status": "Failed"}
+    zeroed = dict.fromkeys(["event_time", "received_at"], "1970-01-01")
+    folder = write_tables(tmp_path, {"payment_feed": [event | zeroed]})
+    assert rows_of(QUERIES["stream_failure_monitor"](spark, folder), "attempts") == [(1,)] * 4
