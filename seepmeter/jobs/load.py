@@ -35,10 +35,12 @@ def load_delivery(lines: DataFrame, output_dir: str, **assumptions) -> Load:
     """
     spark = lines.sparkSession
     tables = f"{output_dir}/tables"
-    with cached(delivery.check_lines(lines)) as checked:
+    # Checking a line is costly and splitting it is not, so only the verdicts are kept.
+    with cached(delivery.check_lines(lines).drop("fields")) as checked:
+        split = delivery.with_fields(checked)
         verdicts = replace_table(delivery.count_verdicts(checked), f"{output_dir}/verdicts")
         outputs = {f"{output_dir}/quarantine": delivery.rejected_lines(checked)}
-        outputs |= {table_path(tables, n): delivery.loaded_records(checked, n) for n in STAR_TABLES}
+        outputs |= {table_path(tables, n): delivery.loaded_records(split, n) for n in STAR_TABLES}
         quarantine, *_ = run_together(
             spark, (partial(replace_table, rows, path) for path, rows in outputs.items())
         )

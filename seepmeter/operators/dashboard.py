@@ -92,7 +92,10 @@ def involuntary_churn(churn_reasons: DataFrame) -> DataFrame:
 
 
 def segment_risk(by_segment: DataFrame) -> DataFrame:
-    """Rank segments by high lifetime value and by weak retention, given those two measures."""
+    """Rank segments by high lifetime value and by weak retention, given those two measures.
+
+    The ranking sees one row per segment label, not the subscriptions behind it.
+    """
     by_value = Window.orderBy(F.round("clv", _TIE_PLACES).desc())
     return by_segment.select(
         "segment",

@@ -9,7 +9,8 @@ WITH intake AS (
 daily AS (
     SELECT date_trunc('month', payment_date + n::INTEGER) AS m,
            if(n = 0, cents, 0) AS came_in,
-           (round(cents * (n + 1) / days) - round(cents * n / days))::HUGEINT AS used_up
+           sign(cents) * ((2 * abs(cents) * (n + 1) + days) // (2 * days)
+                          - (2 * abs(cents) * n + days) // (2 * days)) AS used_up
     FROM (SELECT *, unnest(range(days)) AS n FROM intake)
 ),
 calendar AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM daily)

@@ -104,14 +104,25 @@ def check_lines(lines: DataFrame, tables: Sequence[str] = tuple(STAR_TABLES)) ->
         .when(per_table(_is_well_typed), LOADED)
         .otherwise(BAD_VALUE)
     )
-    return (
-        MeasuredLookup(sound_files, FILE)
-        .join(lines.select(*LINE_COLUMNS), "left")
-        # Unlike a plain column, a generator's output is not inlined into later filters, which
-        # would split the line again for every field that they look at.
-        .withColumn("fields", F.explode(F.array(_split_fields(F.col("raw_line")))))
-        .select(*LINE_COLUMNS, verdict.alias("verdict"), "fields")
+    placed = MeasuredLookup(sound_files, FILE).join(lines.select(*LINE_COLUMNS), "left")
+    return with_fields(placed).select(*LINE_COLUMNS, verdict.alias("verdict"), "fields")
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the unquoted ``fields`` of each line, or null if its quoting is broken."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    line = F.col("raw_line")
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_RECORD), F.transform(quoted, unquote)
     )
+    # Unlike a plain column, a generator's output is not inlined into later filters, which would
+    # split the line again for every field that they look at.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
 def loaded_records(checked: DataFrame, table: str, *extra: str) -> DataFrame:
@@ -134,19 +145,6 @@ def count_verdicts(checked: DataFrame) -> DataFrame:
     return checked.groupBy(*FILE, "verdict").agg(F.count("*").alias("line_count"))
 
 
-def _split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted, unquote)
-    )
-
-
 def _is_well_typed(schema: T.StructType) -> Column:
     """Every field of the line is a plain spelling of a value of its type.
 
