@@ -8,6 +8,7 @@ from seepmeter.jobs.exports import export_reports, export_tables
 from seepmeter.jobs.load import load_delivery
 from seepmeter.operators.profiles import dataset_manifest
 from seepmeter.operators.reports import register_reports
+from seepmeter.plans.staging import run_together
 from seepmeter.sources.csv import write_csv
 from seepmeter.sources.delivery import read_delivery
 from seepmeter.sources.files import require_outside
@@ -24,8 +25,13 @@ def rebuild_warehouse(
     """
     require_outside(spark, output_dir, input_dir)
     model = load_delivery(read_delivery(spark, input_dir), output_dir, **assumptions).model
-    register_reports(model)
-    export_tables(model, f"{output_dir}/export")
-    reports = export_reports(model, f"{output_dir}/export")
+    reports, *_ = run_together(
+        spark,
+        [
+            lambda: export_reports(model, f"{output_dir}/export"),
+            lambda: export_tables(model, f"{output_dir}/export"),
+            lambda: register_reports(model),
+        ],
+    )
     write_csv(dataset_manifest(model, reports).repartition(1), f"{output_dir}/manifest.csv")
     return reports
