@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
 
@@ -45,6 +46,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder as Parquet, and read them from there.
+
+    Unlike a checkpoint, the table is compact, its readers prune columns, and Spark knows its size.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action when it ends, not at some later time."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lost blocks are recomputed from their lineage."""

@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders directly in ``folder``, if it exists."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def require_outside(spark: SparkSession, output_dir: str, input_dir: str) -> None:
     """Raise if a job could overwrite its input, or take its own output for input next time."""
     located = (_locate(spark, folder) for folder in (output_dir, input_dir))
