@@ -1,8 +1,9 @@
 """A document quality classifier: ordinal regression of graded ratings on hashed text.
 
-A text's features are the hashes of its words, and a profile of its style: how often each kind of
-character follows each other kind, and how much it repeats itself. Spark picks the word hashes that
-go with the grades, the model is fitted to a bounded sample, and every document is scored in place.
+A text's features are its terms, which are the hashes of its words and of their stems, and a profile
+of its style: how often each kind of character follows each other kind, and how much it repeats
+itself. Spark picks the terms that go with the grades, the model is fitted to a bounded sample, and
+every document is scored in place.
 """
 
 from __future__ import annotations
@@ -17,15 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seepmeter.functions.arithmetic import or_zero, sum_if
 from seepmeter.llm.batches import per_text, unpack_lists
 from seepmeter.llm.ordinal import fit_cumulative_link
 from seepmeter.llm.spreading import bounded_sample
 from seepmeter.plans.staging import stage
 
-TRAINING_ROWS = 20_000
-MAX_WORDS = 512
+TRAINING_ROWS = 10_000
+MAX_TERMS = 512
 RIDGE = 0.05
 
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A term has full strength if it occurs at least twice, and at least once in this many words.
+WORDS_PER_OCCURRENCE = 100
+
 # Kinds of characters. All others, that is lower case and whatever is not ASCII, are one more kind.
 CHARACTER_KINDS = (
     string.ascii_uppercase,
@@ -42,15 +48,27 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# Style features are shares. This brings their spread up to that of a word's 0 or 1.
+# Style features are shares. This brings their spread up to that of a term's strength.
 _STYLE_SCALE = 8
-_FEATURES = pa.struct({"words": pa.list_(pa.int64()), "style": pa.list_(pa.float64())})
+_FEATURES = pa.struct(
+    {
+        "terms": pa.list_(pa.int64()),
+        "strengths": pa.list_(pa.float32()),
+        "style": pa.list_(pa.float64()),
+    }
+)
 
 
-def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the text's distinct words, and its style profile."""
+def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's distinct terms in rising order, their strengths up to 1, and its style profile."""
     words = text.lower().translate(_WITHOUT_PUNCTUATION).split()
     hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    # The first eight bytes of a word fit one integer, so a stem serves as its own hash.
+    heads = np.array(words, "S8").view("<i8")
+    stems = (heads[heads >> 8 * (size - 1) != 0] << 8 * (8 - size) for size in STEM_BYTES)
+    terms, counts = np.unique(np.concatenate((hashes, *stems)), return_counts=True)
+    strengths = np.minimum(counts / max(len(words) / WORDS_PER_OCCURRENCE, 2), 1)
+
     word_pairs = np.sort((hashes[:-1] << 31) ^ hashes[1:])
     repeats = [
         np.count_nonzero(values[1:] == values[:-1]) / max(len(words), 1)
@@ -59,8 +77,7 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
     kind_pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=_KINDS**2)
     style = np.concatenate((np.sqrt(kind_pairs / max(len(text), 1)), repeats))
-    hashes.sort()
-    return hashes[np.diff(hashes, prepend=-1) != 0], _STYLE_SCALE * style
+    return terms, strengths.astype(np.float32), _STYLE_SCALE * style
 
 
 @dataclass(frozen=True)
@@ -69,8 +86,8 @@ class QualityModel:
 
     grades: tuple[float, ...] = ()
     thresholds: tuple[float, ...] = ()
-    word_hashes: tuple[int, ...] = ()
-    word_weights: tuple[float, ...] = ()
+    terms: tuple[int, ...] = ()
+    term_weights: tuple[float, ...] = ()
     style_weights: tuple[float, ...] = (0.0,) * (_KINDS**2 + 2)
 
 
@@ -78,10 +95,10 @@ def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     training_rows: int = TRAINING_ROWS,
-    max_words: int = MAX_WORDS,
+    max_terms: int = MAX_TERMS,
     ridge: float = RIDGE,
 ) -> QualityModel:
-    """Fit the model to at most ``training_rows`` rated documents and ``max_words`` word hashes.
+    """Fit the model to at most ``training_rows`` rated documents and ``max_terms`` terms.
 
     ``ratings`` has doc_id and a numeric ``grade`` on a short scale, where higher is better. Null
     ids, null grades and blank texts teach nothing. A repeated doc_id counts once, with its lowest
@@ -99,16 +116,18 @@ def fit_quality_model(
     sizes = dict(sorted(sample.groupBy("grade").count().collect()))
     if len(sizes) < 2:
         return QualityModel(tuple(sizes))
-    words = _telling_words(sample, sizes, max_words)
-    known = F.array_intersect("words", F.lit(words)).alias("words")
-    table = sample.select("doc_id", "grade", known, "style").toArrow().sort_by("doc_id")
-    hashes, counts = unpack_lists(table["words"].combine_chunks())
-    present = np.zeros((len(table), len(words)))
-    present[np.repeat(np.arange(len(table)), counts), np.searchsorted(words, hashes)] = 1
-    style = unpack_lists(table["style"].combine_chunks())[0].reshape(len(table), -1)
+    terms = _telling_terms(sample, sizes, max_terms)
+    known = F.filter(F.arrays_zip("terms", "strengths"), lambda t: t["terms"].isin(terms.tolist()))
+    narrowed = sample.withColumns({"terms": known["terms"], "strengths": known["strengths"]})
+    table = narrowed.toArrow().sort_by("doc_id")
+    (found, counts), (strengths, _), (style, _) = (
+        unpack_lists(table[name].combine_chunks()) for name in _FEATURES.names
+    )
+    features = np.hstack((np.zeros((len(table), len(terms))), style.reshape(len(table), -1)))
+    features[np.repeat(np.arange(len(table)), counts), np.searchsorted(terms, found)] = strengths
     levels = np.searchsorted(list(sizes), table["grade"].to_numpy())
-    weights, thresholds = fit_cumulative_link(np.hstack((present, style)), levels, ridge)
-    fitted = thresholds, words, weights[: len(words)], weights[len(words) :]
+    weights, thresholds = fit_cumulative_link(features, levels, ridge)
+    fitted = thresholds, terms, weights[: len(terms)], weights[len(terms) :]
     return QualityModel(tuple(sizes), *(tuple(values.tolist()) for values in fitted))
 
 
@@ -122,15 +141,16 @@ def score_quality(
     selects every other text. Every row is kept, repeated ones too. The three columns replace any
     of the same names, and all others pass through.
     """
-    known = np.array(model.word_hashes, np.int64)
-    word_weights, style_weights = np.array(model.word_weights), np.array(model.style_weights)
+    known = np.array(model.terms, np.int64)
+    term_weights, style_weights = np.array(model.term_weights), np.array(model.style_weights)
 
     def latent_quality(text: bytes) -> float | None:
         if not text or text.isspace():
             return None
-        words, style = text_features(text)
-        present = np.searchsorted(words, known, side="right") - np.searchsorted(words, known)
-        return present @ word_weights + style @ style_weights
+        terms, strengths, style = text_features(text)
+        at = np.searchsorted(terms, known)
+        present = np.searchsorted(terms, known, side="right") > at
+        return strengths[at[present]] @ term_weights[present] + style @ style_weights
 
     latent = per_text(latent_quality, pa.float64())
     certain = F.when(latent.isNotNull(), 1.0)
@@ -148,19 +168,20 @@ def score_quality(
     )
 
 
-def _telling_words(sample: DataFrame, sizes: dict[float, int], limit: int) -> np.ndarray:
-    """The sorted hashes of the words whose presence depends most on the grade, by chi-squared.
+def _telling_terms(sample: DataFrame, sizes: dict[float, int], limit: int) -> np.ndarray:
+    """In rising order, the terms whose strength differs most between the grades, by chi-squared.
 
-    A word must beat what the luckiest of so many words would reach by chance. Without that, a
-    long text would add up the accidental weights of thousands of ordinary words.
+    A term must beat what the luckiest of so many would reach by chance. Without that, a text
+    would add up the accidental weights of hundreds of ordinary words.
     """
-    words = sample.select("grade", F.explode("words").alias("word"))
-    squares = sum(F.count_if(F.col("grade") == grade) ** 2 / n for grade, n in sizes.items())
-    total = sum(sizes.values())
-    share = F.count("*") / total
-    chi_squared = F.try_divide(squares - total * share**2, share * (1 - share))
-    scored = words.groupBy("word").agg(chi_squared.alias("chi_squared"))
-    tried = sample.select(F.sum(F.size("words"))).first()[0]
+    terms = sample.select("grade", F.inline(F.arrays_zip("terms", "strengths")))
+    strength, total = F.col("strengths").cast("double"), sum(sizes.values())
+    mean = F.sum(strength) / total
+    by_grade = (or_zero(sum_if(F.col("grade") == g, strength)) ** 2 / n for g, n in sizes.items())
+    variance = F.greatest(F.sum(strength**2) / total - mean**2, F.lit(1e-9))
+    chi_squared = F.round((sum(by_grade) - total * mean**2) / variance, 6)
+    scored = terms.groupBy("terms").agg(chi_squared.alias("chi_squared"))
+    tried = sample.select(F.sum(F.size("terms"))).first()[0]
     telling = scored.where(F.col("chi_squared") > 2 * math.log(tried + 1))
-    best = telling.orderBy(F.desc("chi_squared"), "word").limit(limit).collect()
-    return np.sort(np.array([row.word for row in best], np.int64))
+    best = telling.orderBy(F.desc("chi_squared"), "terms").limit(limit).collect()
+    return np.sort(np.array([term for term, _ in best], np.int64))
