@@ -15,11 +15,15 @@ from seepmeter.measures.catalog import DOWNGRADES, PAYMENTS, RENEWALS, SUBSCRIPT
 
 @dataclass(frozen=True)
 class Attribute:
-    """Rows are grouped by ``bucket`` of a column, and ``label`` then names each group."""
+    """Rows are grouped by ``bucket`` of a column, and ``label`` then names each group.
+
+    It ``is_period`` if it is a day or a month, of which a customer has about one row each.
+    """
 
     column: str
     bucket: Callable[[str], Column] = F.col
     label: Callable[[Column], Column] = lambda bucket: bucket
+    is_period: bool = False
 
     def grouping(self) -> Column:
         """The value that rows are grouped by."""
@@ -44,7 +48,11 @@ def _plain(*columns: str) -> dict[str, Attribute]:
 
 
 def _month(column: str) -> Attribute:
-    return Attribute(column, month_start, month_label)
+    return Attribute(column, month_start, month_label, is_period=True)
+
+
+def _day_and_month(column: str) -> dict[str, Attribute]:
+    return {column: Attribute(column, is_period=True), "month": _month(column)}
 
 
 CUSTOMER_ATTRIBUTES = {
@@ -67,20 +75,16 @@ FACTS = {
         "payment_id",
         "plan_id",
         {
-            **_plain("payment_date", "failure_reason", "retry_count"),
-            "month": _month("payment_date"),
+            **_day_and_month("payment_date"),
+            **_plain("failure_reason", "retry_count"),
             "discount_band": Attribute("discount_pct", discount_band),
         },
     ),
     # A downgrade is charged to the plan that was left.
     DOWNGRADES: Fact(
-        "downgrade_id",
-        "old_plan_id",
-        {**_plain("downgrade_date", "new_plan_id"), "month": _month("downgrade_date")},
-    ),
-    RENEWALS: Fact(
-        "renewal_id", "plan_id", {**_plain("renewal_date"), "month": _month("renewal_date")}
+        "downgrade_id", "old_plan_id", {**_day_and_month("downgrade_date"), **_plain("new_plan_id")}
     ),
+    RENEWALS: Fact("renewal_id", "plan_id", _day_and_month("renewal_date")),
 }
 
 # The measures select on these columns themselves: revenue "of failed payments" has no meaning.

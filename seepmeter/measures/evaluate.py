@@ -4,6 +4,9 @@ Facts are never joined to one another, which would multiply their sums. Each fac
 needs is scanned once and reduced to its tallies per customer and plan. The results are stacked,
 given their attributes, and added up per slice. Reducing before the customer join shrinks a
 reseller with a third of all payments to one row per plan.
+
+Per customer and month there is next to nothing to reduce. Under such a slice the rows go straight
+to the customer join, with the resellers split off, which saves a shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from seepmeter.measures.catalog import MEASURES, TALLIES
 from seepmeter.model import BillingModel
 from seepmeter.plans.condensing import countable
 from seepmeter.plans.keyed import named, one_row, stack
+from seepmeter.plans.skew import skew_join
 
 Filters = Mapping[str, object]
 
@@ -107,6 +111,8 @@ def tallies_by(
     attributes = _resolve_attributes(facts, by, where)
     customers = _Selection(CUSTOMER_ATTRIBUTES, by, where)
     plans = _Selection(PLAN_ATTRIBUTES, by, where)
+    how = "inner" if customers.filters else "left"
+    by_period = any(attributes[name].is_period for name in by if name not in CUSTOMER_ATTRIBUTES)
 
     def reduced(fact: str) -> DataFrame:
         own = _Selection(FACTS[fact].attributes, by, where)
@@ -118,12 +124,16 @@ def tallies_by(
         rows = own.passing(countable(model.tables[fact])).withColumns(grain)
         if plans.filters:
             rows = plans.join(rows, model.plans, "plan_id", "left_semi")
+        if customers.used and by_period:
+            lookup = customers.lookup(model.customers, "customer_id")
+            rows = skew_join(rows.drop("customer_id"), lookup, ["_customer_id"], how)
+            del grain["_customer_id"]
+            grain |= customers.slices
         wanted = [name for name in tallies if TALLIES[name].fact == fact]
         return _reduce(model, rows, fact, list(grain), wanted)
 
     partial = stack(map(reduced, facts))
-    if customers.used:
-        how = "inner" if customers.filters else "left"
+    if customers.used and not by_period:
         partial = customers.join(partial, model.customers, "customer_id", how)
     if plans.slices:
         partial = plans.join(partial, model.plans, "plan_id", "left")
@@ -145,10 +155,12 @@ class _Selection:
     def passing(self, table: DataFrame) -> DataFrame:
         return table.where(reduce(and_, self.filters)) if self.filters else table
 
+    def lookup(self, table: DataFrame, key: str) -> DataFrame:
+        """The slices by ``_<key>``, which leaves the key's own name free to be a slice."""
+        return self.passing(table).select(F.col(key).alias(f"_{key}"), *named(self.slices))
+
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-        """Join on ``_<key>``, which leaves the key's own name free to be a slice."""
-        lookup = self.passing(table).select(F.col(key).alias(f"_{key}"), *named(self.slices))
-        return rows.join(lookup, f"_{key}", how)
+        return rows.join(self.lookup(table, key), f"_{key}", how)
 
 
 def _reduce(

@@ -10,7 +10,7 @@ from seepmeter.functions.arithmetic import or_zero
 from seepmeter.model import BillingModel
 from seepmeter.operators.schedules import cycle_of, cycle_start
 from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import KeyProfile
+from seepmeter.plans.skew import KeyProfile, MeasuredLookup
 
 
 def billing_gap_audit(model: BillingModel) -> DataFrame:
@@ -76,9 +76,9 @@ def charge_price_audit(model: BillingModel) -> DataFrame:
         return rows.join(periods, "subscription_id").where(in_force)
 
     def with_plan_of_the_day(rows: DataFrame) -> DataFrame:
-        """Search a hot subscription's periods once per day. Hot keys and days are both few."""
+        """Search a hot subscription's periods once per day rather than once per payment."""
         days = rows.select("subscription_id", "payment_date").distinct()
-        return rows.join(F.broadcast(with_plan(days)), days.columns)
+        return MeasuredLookup(with_plan(days), days.columns).join(rows)
 
     return (
         KeyProfile(payments, ["subscription_id"])

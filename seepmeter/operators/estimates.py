@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.dates import month_label, month_start
 from seepmeter.model import BillingModel
+from seepmeter.plans.skew import skew_join
 
 # 2^15 registers: at most 32 KB per sketch, for a standard error of 0.6%.
 SKETCH_PRECISION = 15
@@ -21,14 +22,13 @@ HEAVY_SHARE = Decimal("0.005")
 
 def paying_customer_sketches(model: BillingModel) -> DataFrame:
     """Per region and month, the collected ``payments`` and a HyperLogLog sketch of who paid."""
+    collected = model.payments.where(billing.is_success() & F.col("payment_date").isNotNull())
+    regions = model.customers.select("customer_id", "region")
     return (
-        model.payments.where(billing.is_success() & F.col("payment_date").isNotNull())
-        .groupBy("customer_id", month_start("payment_date").alias("month"))
-        .count()
-        .join(model.customers.select("customer_id", "region"), "customer_id", "left")
-        .groupBy("region", "month")
+        skew_join(collected, regions, ["customer_id"], "left")
+        .groupBy("region", month_start("payment_date").alias("month"))
         .agg(
-            F.sum("count").alias("payments"),
+            F.count("*").alias("payments"),
             F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("customers"),
         )
     )

@@ -102,6 +102,7 @@ def report_reconciliation(model: BillingModel) -> DataFrame:
     A difference is what the breakdown drops: rows with an unknown plan or customer, or churn
     without a date. On clean data there is none.
     """
+    model = reports.condensed_for_reports(model)
     headline = {name: tally for checks in IDENTITIES.values() for name, _, tally in checks}
     sides = [_totals_as_rows(tallies_by(model, headline.values()), headline, "headline")]
     for report, checks in IDENTITIES.items():

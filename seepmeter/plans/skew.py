@@ -19,6 +19,7 @@ HIGHEST_ORDINARY_SHARE = 0.01
 LOWEST_HOT_SHARE = 0.0001
 PROBED_SHARE = 0.01
 BROADCAST_BYTES = 32 * 2**20
+SALTS = 256
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -61,17 +62,23 @@ def skew_join(
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for a ``lookup`` with a bounded number of rows per key.
 
-    The rows of hot keys stay where they are, and the few lookup rows for them are broadcast.
-    ``rows`` is read up front to find those keys, so join before any expensive step.
+    The rows of hot keys stay where they are, and the lookup rows for them are broadcast. If those
+    measure more than ``BROADCAST_BYTES``, the hot keys are salted instead. ``rows`` is read up
+    front to find those keys, so join before any expensive step.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows")
     profile = KeyProfile(rows, key)
-    return profile.split(
-        rows,
-        ordinary=lambda part: part.join(lookup, profile.key, how),
-        hot=lambda part: part.join(F.broadcast(lookup.where(profile.is_hot())), profile.key, how),
-    )
+
+    def join_hot(part: DataFrame) -> DataFrame:
+        hot = MeasuredLookup(lookup.where(profile.is_hot()), key)
+        if hot.is_small:
+            return hot.join(part, how)
+        copies = hot.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = part.withColumn("_salt", F.spark_partition_id() % SALTS)
+        return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+    return profile.split(rows, lambda part: part.join(lookup, profile.key, how), join_hot)
 
 
 class MeasuredLookup:
@@ -84,24 +91,12 @@ class MeasuredLookup:
     def __init__(self, lookup: DataFrame, key: Sequence[str]) -> None:
         self.rows = checkpoint(lookup)
         self.key = list(key)
-        size = self.rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self.is_small = (size or 0) <= BROADCAST_BYTES
-
-    @classmethod
-    def of_keys(cls, rows: DataFrame, *key: str) -> MeasuredLookup:
-        """The distinct keys of the rows."""
-        return cls(rows.select(*key).distinct(), key)
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        self.count, measured = self.rows.select(F.count("*"), size).first()
+        self.is_small = (measured or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, key, how)``."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
         return skew_join(rows, self.rows, self.key, how)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the lookup."""
-        return self.join(rows, "left_semi")
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in the lookup."""
-        return self.join(rows, "left_anti")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -118,6 +119,52 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def steps_before_a_shuffle(plan: str, source: str) -> list[list[str]]:
+    """Per operator that matches ``source``, those that its rows pass until they are shuffled."""
+    return [
+        list(takewhile(lambda step: not step.startswith("Exchange"), steps))
+        for steps in steps_after(plan, source)
+    ]
+
+
+def steps_after(plan: str, source: str) -> Iterator[list[str]]:
+    """Per operator that matches ``source``, those that its rows pass: each is indented less."""
+    operators = re.findall(r"^([ :+-]*)(.+)$", plan, re.MULTILINE)
+    for position, (indent, text) in enumerate(operators):
+        if re.search(source, text):
+            depth, steps = len(indent), []
+            for outer, step in reversed(operators[:position]):
+                if len(outer) < depth:
+                    depth = len(outer)
+                    steps.append(step)
+            yield steps
+
+
+@contextmanager
+def counting_calls(owner: object, name: str, note: Callable = id) -> Iterator[list]:
+    """List a ``note`` on the first argument of each call of ``owner``'s function in the block."""
+    original, notes = getattr(owner, name), []
+
+    def noting(first, *args, **kwargs):
+        notes.append(note(first))
+        return original(first, *args, **kwargs)
+
+    with patch.object(owner, name, noting):
+        yield notes
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that the block checkpoints or writes as Parquet, once it has ended."""
+    plans = []
+    with (
+        counting_calls(type(spark.range(0)), "checkpoint", physical_plan) as checkpointed,
+        counting_calls(DataFrameWriter, "parquet", lambda to: physical_plan(to._df)) as written,
+    ):
+        yield plans
+    plans += checkpointed + written
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

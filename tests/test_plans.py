@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seepmeter.plans import skew
+from seepmeter.plans import membership, skew
 from seepmeter.plans.keyed import latest_per_key
 from seepmeter.plans.ordering import with_next_row, with_position, with_running_sums
 from seepmeter.plans.series import each_number, sum_per_period
@@ -110,6 +110,27 @@ def test_a_measured_lookup_is_broadcast_only_within_the_limit(
     assert_same_rows(joined.collect(), lookup.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_are_salted_if_their_lookup_rows_are_too_large(skewed, lookup, monkeypatch, how):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    joined = skew.skew_join(skewed, lookup, ["key"], how)
+    assert "_salt" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined.collect(), skewed.join(lookup, "key", how).collect())
+
+
+@pytest.mark.parametrize("most_words", [1, 2**21])
+@pytest.mark.parametrize("may_be_hot", [False, True])
+def test_a_large_key_set_is_exact_however_full_its_filter_is(
+    spark, monkeypatch, most_words, may_be_hot
+):
+    monkeypatch.setattr(membership, "MOST_WORDS", most_words)
+    rows = spark.range(3001).select(F.nullif("id", F.lit(3000)).alias("id"))
+    keys = membership.KeySet(spark.range(0, 4000, 3), "id", may_be_hot)
+    assert not keys.is_small
+    assert_same_rows(keys.matching(rows).collect(), zip(range(0, 3000, 3)))
+    assert_same_rows(keys.others(rows).collect(), zip([None, *(n for n in range(3000) if n % 3)]))
+
+
 def test_latest_per_key_counts_null_as_earliest(spark):
     rows = spark.sql(
         "VALUES (1, NULL, 9, 'a'), (1, 5, 1, 'b'), (1, 5, 2, NULL), (2, NULL, 1, 'c')"

@@ -2,11 +2,15 @@
 
 import re
 from inspect import signature
+from itertools import takewhile
 
 import pytest
 
+from seepmeter import BillingModel
+from seepmeter.operators.arrears import granted_renewals, payment_attempts, unpaid_renewals
+from seepmeter.plans import skew
 from seepmeter.queries import QUERIES
-from tests.support import physical_plan
+from tests.support import physical_plan, steps_after
 
 READ_ONLY = [
     name for name, query in QUERIES.items() if "output_dir" not in signature(query).parameters
@@ -40,11 +44,29 @@ def test_filters_and_columns_reach_the_scan(spark, configure, small_dir):
 
 @pytest.mark.parametrize("name", ["billing_gap_audit", "charge_price_audit"])
 def test_without_hot_keys_the_payments_are_shuffled_once(spark, like_a_cluster, small_dir, name):
-    """Walk up from the scan of the payments, through the operators that are indented less."""
-    operators = re.findall(r"^([ :+-]*)(.+)$", plan_of(spark, small_dir, name), re.MULTILINE)
-    scan = next(n for n, (_, text) in enumerate(operators) if "parquet [payment_id" in text)
-    depth, shuffles = len(operators[scan][0]), 0
-    for indent, text in reversed(operators[:scan]):
-        if len(indent) < depth:
-            depth, shuffles = len(indent), shuffles + text.startswith("Exchange")
-    assert shuffles == 1
+    (steps,) = steps_after(plan_of(spark, small_dir, name), r"parquet \[payment_id")
+    assert sum(step.startswith("Exchange") for step in steps) == 1
+
+
+@pytest.mark.parametrize("name", ["discount_measures", "approx_paying_customers"])
+def test_month_slices_shuffle_payments_once_and_the_reseller_not_at_all(
+    spark, like_a_cluster, monkeypatch, sample_dir, name
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    with recorded_plans(spark) as plans:
+        plans.append(plan_of(spark, sample_dir, name))
+    shuffles = []
+    for steps in steps_after("\n".join(plans), r"FileScan parquet \[\S*payment_date"):
+        before_the_join = takewhile(lambda step: "Join" not in step, steps)
+        shuffles.append(sum(step.startswith("Exchange") for step in before_the_join))
+    assert sorted(shuffles) == [0, 1]
+
+
+def test_the_days_of_hot_subscriptions_are_not_broadcast_above_the_limit(
+    spark, like_a_cluster, awkward_dir
+):
+    model = BillingModel.from_folder(spark, awkward_dir)
+    unpaid = unpaid_renewals(granted_renewals(model.renewals), payment_attempts(model.payments))
+    for plan in physical_plan(unpaid), plan_of(spark, awkward_dir, "charge_price_audit"):
+        assert "SortMergeJoin" in plan and "Union" in plan
+        assert "Broadcast" not in plan
