@@ -11,20 +11,29 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero, percent, sum_if
 from seepmeter.functions.dates import month_label, month_start
-from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.schemas import PAYMENTS, UTC_TIME
-from seepmeter.sources.changes import CurrentTable, first_versions, latest_versions, newest_first
+from seepmeter.plans.keyed import latest_per_key, stack
+from seepmeter.plans.membership import KeySet
+from seepmeter.schemas import INT, PAYMENTS, UTC_TIME, schema_of, subset
+from seepmeter.sources.changes import (
+    VERSION,
+    CurrentTable,
+    first_versions,
+    latest_versions,
+    newest_first,
+)
 from seepmeter.sources.files import read_note, write_note
 from seepmeter.sources.tables import replace_table
 
+JOURNALS_PER_FOLD = 8
+
 _REPORTED = ("payment_id", "payment_date", "net_amount", "status", "recovered")
+_JOURNAL = schema_of(subset(PAYMENTS, *_REPORTED), VERSION, sign=INT)
 
 
 def merge_payment_feed(snapshot: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Merge the feed into the payment table in ``folder``, and return that table.
 
-    The first run stores the snapshot there. Later runs only rewrite the months that they touch.
+    The first run stores the snapshot there. Later runs only rewrite the months that they change.
     """
     table = CurrentTable(snapshot.sparkSession, folder, PAYMENTS, "payment_date")
     table.seed(snapshot)
@@ -38,6 +47,8 @@ class FailureReport:
     Step 0 is the snapshot, and every batch is one more step. A step stores its ``journal``, which
     enters the new version of each changed payment and reverses the one before, and the ``report``
     with that journal added. No payment is ever rewritten, so a step writes as much as its batch.
+    Nor are the stored versions shuffled: they are scanned past a filter of the batch's ids. Every
+    ``JOURNALS_PER_FOLD`` steps, those entered since the snapshot are folded into one table.
 
     A step counts once its batch is recorded as ``applied``. Until then it has changed nothing
     that is read, and a stopped run simply does it again.
@@ -63,22 +74,35 @@ class FailureReport:
         if not self.applied:
             raise RuntimeError("seed the report with a snapshot first")
         if batch not in self.applied:
-            self._post(batch, self._entries(latest_versions(events, _REPORTED)))
+            self._post(batch, self._entries(events))
 
     def apply_weekly(self, feed: DataFrame) -> None:
         """Apply the feed in one batch per week of arrival, Monday to Sunday.
 
-        A batch's name includes its size, so a week that has grown since the last run is redone.
+        A batch's name includes a digest of its distinct event ids. So the same events are applied
+        once, in whatever order and however often they come, and any others make a new batch.
         """
-        monday = F.trunc(F.col("received_at").cast("date"), "week")
-        for week, events in sorted(feed.groupBy(monday).count().collect()):
-            self.apply(f"week of {week}, {events} events", _received_in_week(feed, week))
-
-    def _entries(self, changes: DataFrame) -> DataFrame:
+        monday = F.trunc(F.col("received_at").cast("date"), "week").alias("monday")
+        digest = F.sum(F.xxhash64("event_id").cast("decimal(38,0)"))
+        weeks = feed.select(monday, "event_id").distinct().groupBy("monday")
+        for week, events, total in sorted(weeks.agg(F.count("*"), digest).collect()):
+            name = f"week of {week}, {events} events, digest {int(total) % 2**64:016x}"
+            self.apply(name, _received_in_week(feed, week))
+
+    def _entered(self, through: int) -> list[DataFrame]:
+        """The versions of the snapshot, and then those that later steps have entered."""
+        last_fold = through - through % JOURNALS_PER_FOLD
+        paths = [self._path(0, "journal")]
+        paths += [self._path(last_fold, "folded")] if last_fold else []
+        paths += [self._path(step, "journal") for step in range(last_fold + 1, through + 1)]
+        reader = self.spark.read.schema(_JOURNAL)
+        return [reader.parquet(path).where(F.col("sign") == 1) for path in paths]
+
+    def _entries(self, events: DataFrame) -> DataFrame:
         """The changes that beat their payment's current version, and the reversals of those."""
-        journals = (self._path(step, "journal") for step in range(len(self.applied)))
-        entered = self.spark.read.parquet(*journals).where(F.col("sign") == 1)
-        earlier = MeasuredLookup(changes.select("payment_id"), ["payment_id"]).matching(entered)
+        changes = latest_versions(events, _REPORTED)
+        entered = stack(self._entered(len(self.applied) - 1))
+        earlier = KeySet(events, "payment_id").matching(entered)
         # One version per step at most. On a tie, the change is a redelivery and loses.
         versions = Window.partitionBy("payment_id").orderBy(*newest_first(), "sign")
         is_beaten = F.first("sign").over(versions) == 1
@@ -91,7 +115,12 @@ class FailureReport:
 
     def _post(self, batch: str, entries: DataFrame) -> None:
         step = len(self.applied)
-        difference = _monthly_difference(replace_table(entries, self._path(step, "journal")))
+        journal = replace_table(entries, self._path(step, "journal"))
+        if step and step % JOURNALS_PER_FOLD == 0:
+            changed = stack([*self._entered(step - 1)[1:], journal.where(F.col("sign") == 1)])
+            latest = latest_per_key(changed, ["payment_id"], ["last_event_time", "last_event_id"])
+            replace_table(latest, self._path(step, "folded"))
+        difference = _monthly_difference(journal)
         report = (
             stack([self.read(), difference] if step else [difference])
             .groupBy("month")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero
 from seepmeter.plans.keyed import stack
+from seepmeter.plans.membership import KeySet
 from seepmeter.plans.ordering import with_running_sums
 from seepmeter.plans.skew import KeyProfile, MeasuredLookup
 
@@ -34,25 +35,38 @@ def failure_streaks(settled: DataFrame) -> DataFrame:
     A streak ``is_open`` if no payment follows it. Counting the paid payments from the newest
     backwards gives all misses of a run the same number, which is 0 for an open run. Only the
     payments of subscriptions with enough misses are sorted.
+
+    A miss may stand for all those up to it, by carrying them as ``streak_so_far``: a struct of
+    first_payment_id, first_date, misses and amount_at_risk.
     """
-    misses = settled.where("is_miss").groupBy("subscription_id").count()
-    at_risk = misses.where(F.col("count") >= SHORTEST_STREAK)
-    payments = MeasuredLookup.of_keys(at_risk, "subscription_id").matching(settled)
+    piece = F.struct(
+        F.col("payment_id").alias("first_payment_id"),
+        F.col("payment_date").alias("first_date"),
+        F.lit(1).cast("long").alias("misses"),
+        F.col("missed_amount").alias("amount_at_risk"),
+    )
+    if "streak_so_far" in settled.columns:
+        piece = F.coalesce("streak_so_far", piece)
+    misses = F.sum(piece["misses"]).alias("misses")
+    missing = settled.where("is_miss").groupBy("subscription_id").agg(misses)
+    at_risk = missing.where(F.col("misses") >= SHORTEST_STREAK)
+    payments = KeySet(at_risk, "subscription_id", may_be_hot=True).matching(settled)
     numbered = with_running_sums(
         payments,
         {"paid_since": (~F.col("is_miss")).cast("long")},
         order_by=[F.desc("payment_date"), F.desc("payment_id")],
         per=KeyProfile(payments, ["subscription_id"]),
     )
+    start = F.min(F.struct(piece["first_date"].alias("on"), piece["first_payment_id"].alias("id")))
     return (
         numbered.where("is_miss")
         .groupBy("subscription_id", "paid_since")
         .agg(
-            F.min(F.struct("payment_date", "payment_id"))["payment_id"].alias("first_payment_id"),
-            F.min("payment_date").alias("first_date"),
+            start["id"].alias("first_payment_id"),
+            start["on"].alias("first_date"),
             F.max("payment_date").alias("last_date"),
-            F.count("*").alias("misses"),
-            or_zero(F.sum("missed_amount")).alias("amount_at_risk"),
+            misses,
+            or_zero(F.sum(piece["amount_at_risk"])).alias("amount_at_risk"),
         )
         .where(F.col("misses") >= SHORTEST_STREAK)
         .withColumn("is_open", F.col("paid_since") == 0)
@@ -100,10 +114,10 @@ def unpaid_renewals(
         return rows.withColumns({name: or_zero(F.sum(name).over(ahead)) for name in counters})
 
     def day_by_day(rows: DataFrame) -> DataFrame:
-        """Slide over a hot subscription's days instead of its rows. Hot keys and days are few."""
+        """Slide over a hot subscription's days instead of its rows."""
         days = rows.groupBy("subscription_id", "day").agg(*(F.sum(n).alias(n) for n in counters))
-        totals = F.broadcast(over_grace_period(days))
-        return rows.drop(*counters).join(totals, ["subscription_id", "day"])
+        totals = MeasuredLookup(over_grace_period(days), ["subscription_id", "day"])
+        return totals.join(rows.drop(*counters))
 
     return (
         KeyProfile(timeline, ["subscription_id"])

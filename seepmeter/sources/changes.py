@@ -8,21 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seepmeter.functions.dates import month_partition
 from seepmeter.plans.keyed import latest_per_key
-from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.membership import KeySet
 from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import BOOLEAN, LONG, TEXT, UTC_TIME, schema_of
-from seepmeter.sources.files import read_note, write_note
 from seepmeter.sources.partitioned import PartitionedTable, partitions_of
 
 DELETE = "delete"
 VERSION = schema_of(last_event_time=UTC_TIME, last_event_id=LONG, is_current=BOOLEAN)
 
+_SNAPSHOT_BATCH = 0
+
 
 def newest_first() -> list[Column]:
     """The order in which the winning version of a row comes first."""
@@ -54,16 +55,17 @@ def latest_versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 class CurrentTable:
     """A snapshot with a change feed merged in, stored by the month of ``dated_by``.
 
-    A row that is deleted or moves to another month leaves a tombstone: its id and version, with
-    ``is_current`` false and all values null. Events may therefore come in any order and any
-    number of times, and a late one cannot undo a delete.
+    A deleted row leaves a tombstone: its id and version, with ``is_current`` false. Events may
+    therefore come in any order and any number of times, and a late one cannot undo a delete.
+
+    Only the changes are shuffled. The stored ids and versions are scanned to see which changes
+    are news, and the months that those fall in are copied once, past a filter.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, dated_by: str) -> None:
         self.spark = spark
         self.columns = schema.names
         self._month = month_partition(dated_by)
-        self._seeded = f"{folder}/seeded.json"
         self._table = PartitionedTable(spark, folder, schema_of(schema, VERSION, month=TEXT))
 
     def read(self, unmerged: DataFrame | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ class CurrentTable:
         """
         rows = self._table.read()
         if unmerged is not None:
-            rows = _Changes(unmerged, self.columns, self._month).applied_to(rows)
+            rows = self._updated(rows, self._updates(unmerged))
         return rows.where("is_current").select(*self.columns, "last_event_id")
 
     def size(self) -> int:
@@ -82,45 +84,34 @@ class CurrentTable:
 
     def seed(self, snapshot: DataFrame) -> None:
         """Store the snapshot that the feed continues. A table that is already seeded stays."""
-        if not read_note(self.spark, self._seeded):
-            rows = first_versions(snapshot, self.columns)
-            self._table.overwrite(rows.withColumn("month", self._month))
-            write_note(self.spark, self._seeded, True)
+        if not self._table.has_batch(_SNAPSHOT_BATCH):
+            months = partitions_of(snapshot.withColumn("month", self._month), self._table.schema)
+            rows = first_versions(snapshot, self.columns).withColumn("month", self._month)
+            self._table.append(months, rows, _SNAPSHOT_BATCH)
 
     def merge(self, feed: DataFrame) -> list[str]:
-        """Apply the events, and return the months that they touch. Only those are rewritten."""
-        if not read_note(self.spark, self._seeded):
+        """Apply the events, and return the months that they change. Only those are rewritten."""
+        if not self._table.has_batch(_SNAPSHOT_BATCH):
             raise RuntimeError("seed the table with a snapshot first")
-        self._table.finish_rewrite()
-        changes = _Changes(feed, self.columns, self._month)
-        months = partitions_of(changes.contenders(self._table.read()), self._table.schema)
-        self._table.rewrite(months, changes.applied_to)
+        updates = self._updates(feed)
+        both = updates.select(F.explode(F.array("month", "was_in")).alias("month")).dropna()
+        months = partitions_of(both, self._table.schema)
+        self._table.rewrite(months, lambda stored: self._updated(stored, updates))
         return months
 
-
-class _Changes:
-    """The winning versions among some events, ready to be set against stored rows."""
-
-    def __init__(self, feed: DataFrame, columns: Sequence[str], month: Column) -> None:
-        self.key, *self.values = columns
-        self.versions = checkpoint(latest_versions(feed, columns).withColumn("month", month))
-        self.ids = MeasuredLookup(self.versions.select(self.key), [self.key])
-
-    def contenders(self, stored: DataFrame) -> DataFrame:
-        """The new versions and the stored ones of the same ids."""
-        return self.ids.matching(stored).unionByName(self.versions)
-
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """The stored rows after the changes, including tombstones."""
-        # An id has one change and at most one stored row per month, so its window is small.
-        overall = Window.partitionBy(self.key).orderBy(*newest_first())
-        in_month = Window.partitionBy(self.key, "month").orderBy(*newest_first())
-        settled = (
-            self.contenders(stored)
-            .withColumn("is_current", F.col("is_current") & (F.rank().over(overall) == 1))
-            .withColumn("_place", F.row_number().over(in_month))
-            .where(F.col("_place") == 1)
-            .drop("_place")
-            .withColumns({name: F.when(F.col("is_current"), F.col(name)) for name in self.values})
+    def _updates(self, feed: DataFrame) -> DataFrame:
+        """The versions that are newer than their id's stored one, with the month of that one."""
+        key = self.columns[0]
+        version = F.struct("last_event_time", "last_event_id")
+        stored = self._table.read().select(key, version, "month").toDF(key, "was", "was_in")
+        return checkpoint(
+            latest_versions(feed, self.columns)
+            .join(KeySet(feed, key).matching(stored), key, "left")
+            .where(F.isnull("was") | (version > F.col("was")))
+            .withColumn("month", self._month)
+            .drop("was")
         )
-        return self.ids.others(stored).unionByName(settled)
+
+    def _updated(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        unchanged = KeySet(updates, self.columns[0]).others(stored)
+        return unchanged.unionByName(self._table.gathered(updates.drop("was_in")))

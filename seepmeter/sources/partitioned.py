@@ -1,95 +1,101 @@
-"""Plain partitioned Parquet tables that jobs update a few partitions at a time.
+"""Partitioned Parquet tables that jobs update a few partitions at a time, all or nothing.
 
 A table is partitioned by the last column of its schema, which is never null and has few values,
-such as months or hash buckets.
+such as months. A partition's rows lie in numbered slots, ``data/<column>=<value>/slot=<n>``, and a
+manifest names the slots that are live. An update writes its rows once, into free slots, and then
+replaces the manifest. Free slots are reused, so old files do not pile up.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.membership import KeySet
 from seepmeter.plans.staging import checkpoint
-from seepmeter.sources.files import exists, read_note, size_of, write_note
-from seepmeter.sources.tables import read_stored
-
-_PLAIN_NAME = re.compile(r"[\w+-]+")
-
-
-def partitions_of(rows: DataFrame, schema: StructType) -> list:
-    """The partitions in which the rows fall."""
-    return sorted(row[0] for row in rows.select(schema.names[-1]).distinct().collect())
+from seepmeter.schemas import INT, schema_of
+from seepmeter.sources.files import names_in, read_note, size_of, write_note
+from seepmeter.sources.tables import no_rows
 
+SLOTS_BEFORE_FOLDING = 4
 
-def in_partitions(rows: DataFrame, schema: StructType, partitions: Sequence | None) -> DataFrame:
-    """The rows of the given partitions, or all of them for ``None``."""
-    return rows if partitions is None else rows.where(F.col(schema.names[-1]).isin(*partitions))
-
+_PLAIN_NAME = re.compile(r"[\w+-]+")
 
-def write_partitioned(rows: DataFrame, schema: StructType, path: str) -> None:
-    """Replace a table, gathering small partitions into few files and splitting large ones."""
-    typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-    _overwrite(typed.hint("rebalance", schema.names[-1]), path, "static")
+Step = Callable[[DataFrame], DataFrame]
+# Per partition, the number and the bytes of some of its slots, oldest first.
+Slots = Mapping[str, Sequence[Sequence[int]]]
 
 
-def _overwrite(rows: DataFrame, path: str, partition_mode: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", partition_mode)
-    writer.parquet(path, mode="overwrite", partitionBy=rows.columns[-1])
+def partitions_of(rows: DataFrame, schema: StructType) -> list[str]:
+    """The names of the partitions in which the rows fall."""
+    names = rows.select(schema.names[-1]).distinct().select(F.col(schema.names[-1]).cast("string"))
+    return sorted(row[0] for row in names.collect())
 
 
 class PartitionedTable:
-    """A table in ``<folder>/data`` with one writer, which may be stopped at any moment."""
+    """A table in ``folder`` with one writer, which may be stopped at any moment.
+
+    An update may name the stream batch that it stands for. That is recorded in the same step, and
+    an update for a batch that is already in does nothing. What :meth:`read` returns stays
+    readable through the next update.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
         self.schema = schema
-        self._data = f"{folder}/data"
-        self._staged = f"{folder}/staged"
-        self._unpublished = f"{folder}/unpublished.json"
+        self._folder = folder
+        self._column = schema.names[-1]
+
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have rows."""
+        return sorted(self._manifest()["slots"])
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The whole table or the given partitions; no rows before the first write."""
-        rows = read_stored(self.spark, self._data, self.schema)
-        return in_partitions(rows, self.schema, partitions)
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The whole table or the given partitions, whose files alone are then listed."""
+        return self._read(self._live(partitions))
 
     def size(self) -> int:
-        """The bytes that the table takes up."""
-        return size_of(self.spark, self._data)
+        """The bytes that the live rows take up."""
+        return sum(size for slots in self._live().values() for _, size in slots)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        write_note(self.spark, self._unpublished, [])
-        write_partitioned(rows, self.schema, self._data)
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether an update for this batch or a later one has been made."""
+        return batch_id is not None and batch_id <= self._manifest()["batch_id"]
 
-    def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions by ``change`` of their rows, and leave all others untouched.
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that small partitions make few files and large ones are split."""
+        return rows.hint("rebalance", self._column)
 
-        Overwriting a partition is not atomic, so the new rows are staged first. A run that stops
-        while staging has changed nothing, and one that stops later is completed by the next.
+    def rewrite(self, partitions: Sequence[str], change: Step, batch_id: int | None = None) -> None:
+        """Replace the partitions by ``change`` of their rows, and leave all others untouched."""
+        self._replace(self._live(partitions), change, batch_id)
+
+    def append(
+        self,
+        partitions: Sequence[str],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        fold: Step = lambda rows: rows,
+    ) -> None:
+        """Add rows that fall in the given partitions.
+
+        A partition's newest slots are written anew along with them once they outweigh the slot
+        before. Slots thus double in size from new to old, so they stay few and a row is seldom
+        moved. What is written together passes through ``fold``, which may drop outdated rows.
         """
-        names = [str(value) for value in partitions]
-        if not all(map(_PLAIN_NAME.fullmatch, names)):
-            raise ValueError(f"partitions must have plain names, not {names}")
-        self.finish_rewrite()
-        if partitions:
-            write_partitioned(change(self.read(partitions)), self.schema, self._staged)
-            write_note(self.spark, self._unpublished, names)
-            self.finish_rewrite()
-
-    def replace_keys(self, partitions: Sequence, keys: MeasuredLookup, rows: DataFrame) -> None:
-        """In the partitions, put ``rows`` in the place of all rows that match one of ``keys``."""
+        small = {name: _due_for_folding(slots) for name, slots in self._live(partitions).items()}
         new_rows = rows.select(*self.schema.names)
-        self.rewrite(partitions, lambda stored: keys.others(stored).unionByName(new_rows))
+        self._replace(small, lambda old: self.gathered(fold(old.unionByName(new_rows))), batch_id)
 
     def recompute(
         self,
-        partitions: Sequence,
-        keys: MeasuredLookup,
+        partitions: Sequence[str],
+        keys: KeySet,
         derive: Callable[..., DataFrame],
         *sources: DataFrame,
     ) -> None:
@@ -98,24 +104,83 @@ class PartitionedTable:
         A few keys are picked out of the sources as they are scanned. Picking out many would take
         a shuffle of its own, so then the partitions are derived whole.
         """
-        if keys.is_small:
-            picked = (checkpoint(keys.matching(rows)) for rows in sources)
-            self.replace_keys(partitions, keys, derive(*picked))
-        else:
-            self.rewrite(partitions, lambda _: derive(*sources))
-
-    def finish_rewrite(self) -> None:
-        """Copy the staged partitions into the table, unless that has been done."""
-        partitions = read_note(self.spark, self._unpublished)
-        if not partitions:
+
+        def change(stored: DataFrame) -> DataFrame:
+            if not keys.is_small:
+                return self.gathered(derive(*sources))
+            derived = derive(*(checkpoint(keys.matching(rows)) for rows in sources))
+            return self.gathered(keys.others(stored).unionByName(derived.select(*stored.columns)))
+
+        self.rewrite(partitions, change)
+
+    def _replace(self, outgoing: Slots, change: Step, batch_id: int | None) -> None:
+        """Put one new slot per partition in the place of its ``outgoing`` ones."""
+        if not all(map(_PLAIN_NAME.fullmatch, outgoing)):
+            raise ValueError(f"partitions must have plain names, not {list(outgoing)}")
+        if self.has_batch(batch_id) or (not outgoing and batch_id is None):
             return
-        staged = self.spark.read.schema(self.schema).parquet(self._staged)
-        _overwrite(staged, self._data, "dynamic")
-        column = self.schema.names[-1]
-        for value in partitions:
-            # A dynamic overwrite passes over the partitions that have lost all their rows.
-            name = f"{column}={value}"
-            target = f"{self._data}/{name}"
-            if not exists(self.spark, f"{self._staged}/{name}") and exists(self.spark, target):
-                staged.limit(0).drop(column).write.parquet(target, mode="overwrite")
-        write_note(self.spark, self._unpublished, [])
+        manifest = self._manifest()
+        live = {name: manifest["slots"].pop(name, []) for name in outgoing}
+        free = {name: next(n for n in count() if n not in dict(live[name])) for name in outgoing}
+        incoming = self._write(change(self._read(outgoing)), free) if outgoing else {}
+        for name, slots in live.items():
+            staying = [slot for slot in slots if slot not in outgoing[name]]
+            if remaining := [*staying, *incoming.get(name, [])]:
+                manifest["slots"][name] = remaining
+        manifest["version"] += 1
+        if batch_id is not None:
+            manifest["batch_id"] = batch_id
+        write_note(self.spark, self._manifest_path(manifest["version"]), manifest)
+
+    def _write(self, rows: DataFrame, targets: Mapping[str, int]) -> Slots:
+        """Write each partition into its target slot, and return those that got any rows."""
+        paths = {name: self._slot_path(name, number) for name, number in targets.items()}
+        stale = {name: names_in(self.spark, path) for name, path in paths.items()}
+        slot_of = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
+        slot = F.coalesce(
+            slot_of[F.col(self._column).cast("string")],
+            F.raise_error("a row falls outside the partitions that are being written"),
+        )
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        writer = rows.select(*typed, slot.alias("slot")).write.partitionBy(self._column, "slot")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+        # The files of every write have new names.
+        return {
+            name: [[targets[name], size_of(self.spark, path)]]
+            for name, path in paths.items()
+            if names_in(self.spark, path) != stale[name]
+        }
+
+    def _read(self, slots: Slots) -> DataFrame:
+        paths = [self._slot_path(name, number) for name in slots for number, _ in slots[name]]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(schema_of(self.schema, slot=INT))
+        return reader.option("basePath", self._data).parquet(*paths).drop("slot")
+
+    def _live(self, partitions: Sequence[str] | None = None) -> Slots:
+        slots = self._manifest()["slots"]
+        return slots if partitions is None else {name: slots.get(name, []) for name in partitions}
+
+    def _manifest(self) -> dict:
+        """The newer of two files that are written in turn, so that one is always whole."""
+        unwritten = {"version": 0, "batch_id": -1, "slots": {}}
+        both = (read_note(self.spark, self._manifest_path(n), unwritten) for n in range(2))
+        return max(both, key=lambda manifest: manifest["version"])
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._folder}/manifest-{version % 2}.json"
+
+    def _slot_path(self, partition: str, number: int) -> str:
+        return f"{self._data}/{self._column}={partition}/slot={number}"
+
+    @property
+    def _data(self) -> str:
+        return f"{self._folder}/data"
+
+
+def _due_for_folding(slots: Sequence[Sequence[int]]) -> Sequence[Sequence[int]]:
+    """The slots from the oldest one that is no larger than all the later ones together."""
+    sizes = [size for _, size in slots]
+    outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+    return slots[next(outweighed, len(slots)) :] if len(slots) >= SLOTS_BEFORE_FOLDING else []

@@ -46,7 +46,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A Parquet table that a job maintains, which has no rows until it is first written."""
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser removes from any plan."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -15,8 +15,6 @@ class StreamJob(ABC):
     :meth:`write_batch` must leave the same tables however much of it had been written.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -38,8 +36,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            .writeStream.foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero, sum_if
 from seepmeter.functions.dates import month_partition
-from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.keyed import stack
 from seepmeter.plans.staging import checkpoint
-from seepmeter.schemas import BOOLEAN, DATE, LONG, MONEY_SUM, TEXT, UTC_TIME, schema_of
+from seepmeter.schemas import BOOLEAN, DATE, LONG, MONEY, MONEY_SUM, TEXT, UTC_TIME, schema_of
 from seepmeter.sources.changes import DELETE
 from seepmeter.sources.partitioned import PartitionedTable, partitions_of
 from seepmeter.streaming.base import StreamJob
+from seepmeter.streaming.landing import LandingTable
 from seepmeter.streaming.payment_ingest import LATE_AFTER_SECONDS, arrival_delay
 
 WINDOW = "24 hours"
 SLIDE = "6 hours"
 ALERT_ATTEMPTS = 20
 ALERT_SHARE = Decimal("0.15")
-MEMORY = "60 days"
-_SALTS = 64
 
 
 class FailureMonitor(StreamJob):
@@ -31,13 +30,12 @@ class FailureMonitor(StreamJob):
 
     Only first results that arrived on time count: no deletes, recoveries or late events.
 
-    Event ids are remembered until the feed's arrival times have moved on by ``memory``, and
-    anything that first arrived before that is taken for a redelivery. The watermark is on the
-    arrival time because that is the order of the feed, and because a wrong clock at the source
-    cannot push it ahead. Windows never close; there are only four a day.
+    There is no watermark, so files may be delivered in any order and at any age. A batch is
+    checked against the ids already counted on its own days, and what is new is added to the stored
+    windows. Windows never close; there are only four a day.
     """
 
-    output_mode = "update"
+    _EVENTS = schema_of(event_id=LONG, event_time=UTC_TIME, status=TEXT, net_amount=MONEY, day=DATE)
     _WINDOWS = schema_of(
         window_start=UTC_TIME,
         attempts=LONG,
@@ -47,9 +45,9 @@ class FailureMonitor(StreamJob):
         month=TEXT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, memory: str = MEMORY) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.memory = memory
+        self._events = LandingTable(spark, f"{folder}/events", self._EVENTS)
         self._windows = PartitionedTable(spark, f"{folder}/windows", self._WINDOWS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -59,37 +57,32 @@ class FailureMonitor(StreamJob):
             & ~F.col("recovered").eqNullSafe(1)
             & (arrival_delay() <= LATE_AFTER_SECONDS)
         )
-        # A watermark starts at the epoch, and would take a zeroed arrival time for a late one.
-        arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-        attempts, failures = F.count("*"), F.count_if(billing.is_failed())
-        return (
-            feed.where(counts)
-            .select(
-                "event_id",
-                "event_time",
-                "status",
-                "net_amount",
-                arrival.alias("arrival"),
-                (F.spark_partition_id() % _SALTS).alias("salt"),
-            )
-            .withWatermark("arrival", self.memory)
-            # A stream drops copies only after the shuffle, so a flood of them is thinned out first.
-            .dropDuplicates(["event_id", "arrival", "salt"])
-            .dropDuplicates(["event_id", "arrival"])
-            .groupBy(F.window("event_time", WINDOW, SLIDE).start.alias("window_start"))
+        dated = feed.where(counts).withColumn("day", F.col("event_time").cast(DATE))
+        return dated.select(*self._EVENTS.names)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self._events.brought_by(batch_id, self._events.land(batch, batch_id))
+        gains = checkpoint(
+            fresh.groupBy(F.window("event_time", WINDOW, SLIDE).start.alias("window_start"))
             .agg(
-                attempts.alias("attempts"),
-                failures.alias("failed_count"),
+                F.count("*").alias("attempts"),
+                F.count_if(billing.is_failed()).alias("failed_count"),
                 or_zero(sum_if(billing.is_failed(), "net_amount")).alias("failed_revenue"),
-                ((attempts >= ALERT_ATTEMPTS) & (failures > attempts * ALERT_SHARE)).alias("alert"),
             )
             .withColumn("month", month_partition(F.col("window_start").cast(DATE)))
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updated = checkpoint(batch)
-        windows = MeasuredLookup.of_keys(updated, "window_start")
-        self._windows.replace_keys(partitions_of(updated, self._WINDOWS), windows, updated)
+        def add_gains(windows: DataFrame) -> DataFrame:
+            attempts, failures = F.col("attempts"), F.col("failed_count")
+            alert = (attempts >= ALERT_ATTEMPTS) & (failures > attempts * ALERT_SHARE)
+            return (
+                stack([windows, gains])
+                .groupBy("window_start", "month")
+                .agg(*(F.sum(n).alias(n) for n in ("attempts", "failed_count", "failed_revenue")))
+                .withColumn("alert", alert)
+            )
+
+        self._windows.rewrite(partitions_of(gains, self._WINDOWS), add_gains, batch_id)
 
     def read(self) -> DataFrame:
         return self._windows.read().drop("month")

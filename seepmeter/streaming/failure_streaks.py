@@ -5,64 +5,95 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seepmeter.functions.dates import month_partition
 from seepmeter.operators.arrears import failure_streaks, settled_payments
-from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.schemas import BOOLEAN, DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, schema_of
-from seepmeter.sources.files import read_note, write_note
-from seepmeter.sources.partitioned import PartitionedTable
+from seepmeter.plans.keyed import latest_per_key, stack
+from seepmeter.plans.membership import KeySet
+from seepmeter.plans.staging import checkpoint
+from seepmeter.schemas import BOOLEAN, DATE, LONG, MONEY, MONEY_SUM, TEXT, schema_of
+from seepmeter.sources.partitioned import PartitionedTable, partitions_of
 from seepmeter.streaming.base import StreamJob
 from seepmeter.streaming.landing import LandingTable
 
-BUCKETS = 16
+_OPEN, _ALL = "open", "all"
+_ORDER = ("payment_date", "payment_id")
+_PAYMENT = schema_of(
+    payment_id=TEXT, subscription_id=TEXT, payment_date=DATE, is_miss=BOOLEAN, missed_amount=MONEY
+)
+_STREAKS = schema_of(
+    subscription_id=TEXT,
+    first_payment_id=TEXT,
+    first_date=DATE,
+    last_date=DATE,
+    misses=LONG,
+    amount_at_risk=MONEY_SUM,
+    is_open=BOOLEAN,
+    ended=TEXT,
+)
 
 
 class FailureStreaks(StreamJob):
     """The streaks of all subscriptions, kept current as payments arrive in any order.
 
-    A late payment can extend, split or close any streak of its subscription, so a batch works
-    out the streaks of its subscriptions anew from their stored payments, and withdraws the old
-    ones. Both tables are hashed into ``buckets`` by subscription, and a batch leaves the other
-    buckets alone. Choose the number for the size of the history: the first run fixes it.
+    Payments are landed by month, so copies are looked for only there. A subscription whose new
+    payments all follow its latest one carries on from that payment and its open streak. Only if a
+    payment comes out of order, and so may extend, split or close any streak, are the streaks of
+    its subscription worked out anew from the landed payments.
     """
 
-    _PAYMENTS = schema_of(
-        payment_id=TEXT,
-        subscription_id=TEXT,
-        payment_date=DATE,
-        is_miss=BOOLEAN,
-        missed_amount=MONEY,
-        bucket=INT,
-    )
-    _STREAKS = schema_of(
-        subscription_id=TEXT,
-        first_payment_id=TEXT,
-        first_date=DATE,
-        last_date=DATE,
-        misses=LONG,
-        amount_at_risk=MONEY_SUM,
-        is_open=BOOLEAN,
-        bucket=INT,
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        layout = f"{folder}/buckets.json"
-        if read_note(spark, layout) is None:
-            write_note(spark, layout, buckets)
-        self._bucket = F.pmod(F.xxhash64("subscription_id"), read_note(spark, layout)).cast(INT)
-        self._payments = LandingTable(spark, f"{folder}/payments", self._PAYMENTS)
-        self._streaks = PartitionedTable(spark, f"{folder}/streaks", self._STREAKS)
+        self._payments = LandingTable(spark, f"{folder}/payments", schema_of(_PAYMENT, month=TEXT))
+        self._latest = PartitionedTable(spark, f"{folder}/latest", schema_of(_PAYMENT, part=TEXT))
+        self._streaks = PartitionedTable(spark, f"{folder}/streaks", _STREAKS)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return settled_payments(payments).withColumn("bucket", self._bucket)
+        return settled_payments(payments).withColumn("month", month_partition("payment_date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def streaks(payments: DataFrame) -> DataFrame:
-            return failure_streaks(payments).withColumn("bucket", self._bucket)
-
-        buckets = self._payments.land(batch, batch_id)
-        touched = MeasuredLookup.of_keys(batch, "subscription_id")
-        self._streaks.recompute(buckets, touched, streaks, self._payments.read(buckets))
+        months = self._payments.land(batch, batch_id)
+        fresh = self._payments.brought_by(batch_id, months).select(*_PAYMENT.names)
+        # The streaks need the latest payments as they were before the batch, so those come last.
+        if not self._streaks.has_batch(batch_id):
+            self._update_streaks(fresh, batch_id)
+        self._latest.append([_ALL], fresh.withColumn("part", F.lit(_ALL)), batch_id, _latest_only)
 
     def read(self) -> DataFrame:
-        return self._streaks.read().drop("bucket")
+        return self._streaks.read().drop("ended")
+
+    def _update_streaks(self, fresh: DataFrame, batch_id: int) -> None:
+        if not self._latest.partitions():
+            self._store(failure_streaks(fresh), self._streaks.read([]), batch_id)
+            return
+        touched = KeySet(fresh, "subscription_id", may_be_hot=True)
+        latest = checkpoint(_latest_only(touched.matching(self._latest.read().drop("part"))))
+        earliest = fresh.groupBy("subscription_id").agg(F.min(F.struct(*_ORDER)).alias("earliest"))
+        overtaken = latest.join(earliest, "subscription_id").where(
+            F.col("earliest") < F.struct(*_ORDER)
+        )
+        late = KeySet(overtaken, "subscription_id", may_be_hot=True)
+
+        withdrawn = touched.matching(self._streaks.read([_OPEN]))
+        so_far = F.struct("first_payment_id", "first_date", "misses", "amount_at_risk")
+        running = withdrawn.select("subscription_id", so_far.alias("streak_so_far"))
+        payments = late.others(stack([latest.join(running, "subscription_id", "left"), fresh]))
+        if not late.is_empty:
+            history = late.matching(self._payments.read().select(*_PAYMENT.names))
+            payments = stack([payments, history])
+            withdrawn = stack([withdrawn, late.matching(self._streaks.read())])
+        self._store(failure_streaks(checkpoint(payments)), checkpoint(withdrawn), batch_id)
+
+    def _store(self, streaks: DataFrame, withdrawn: DataFrame, batch_id: int) -> None:
+        """Swap the streaks in one step. Closed ones lie by month, where they are seldom touched."""
+        ended = F.when(F.col("is_open"), _OPEN).otherwise(month_partition("last_date"))
+        streaks = checkpoint(streaks.withColumn("ended", ended))
+
+        def swap(stored: DataFrame) -> DataFrame:
+            staying = KeySet(withdrawn, "first_payment_id").others(stored)
+            return self._streaks.gathered(stack([staying, streaks]))
+
+        self._streaks.rewrite(partitions_of(stack([streaks, withdrawn]), _STREAKS), swap, batch_id)
+
+
+def _latest_only(payments: DataFrame) -> DataFrame:
+    return latest_per_key(payments, ["subscription_id"], _ORDER)

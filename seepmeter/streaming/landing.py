@@ -6,43 +6,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.schemas import LONG, schema_of
-from seepmeter.sources.partitioned import in_partitions, partitions_of, write_partitioned
-from seepmeter.sources.tables import read_stored
+from seepmeter.plans.membership import KeySet
+from seepmeter.schemas import LONG
+from seepmeter.sources.partitioned import PartitionedTable, partitions_of
 
 
 class LandingTable:
-    """The rows of a stream, each stored once under the ``batch_id`` that first brought it.
+    """The rows of a stream, each stored once with the ``batch_id`` that first brought it.
 
-    The first column of the schema is the id, and the last one partitions the table further.
-    Copies fall into the same partition, so a batch is checked only against the ids in those that
-    it touches. A batch replaces its own folder, along with anything a stopped attempt left there.
+    The first column of the schema is the id, and the last one partitions the table. Copies fall
+    into the same partition, so a batch is checked only against the ids in those that it touches.
+    The small files of recent batches are merged as the stream goes on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        self.spark = spark
-        self.folder = folder
         self.schema = schema
+        *values, partition = schema.fields
+        stored = StructType([*values, StructField("batch_id", LONG), partition])
+        self._table = PartitionedTable(spark, folder, stored)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table or the given partitions; no rows before the first batch."""
-        rows = read_stored(self.spark, self.folder, schema_of(self.schema, batch_id=LONG))
-        return in_partitions(rows, self.schema, partitions)
+        return self._table.read(partitions)
 
-    def land(self, batch: DataFrame, batch_id: int) -> list:
+    def brought_by(self, batch_id: int, partitions: Sequence[str]) -> DataFrame:
+        """The rows that were new in a batch with those partitions."""
+        return self.read(partitions).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def land(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Store the rows that no earlier batch brought, and return the batch's partitions."""
         partitions = partitions_of(batch, self.schema)
-        if not partitions:
-            return partitions
-        key = self.schema.names[0]
-        fresh = batch.select(*self.schema.names).distinct()
-        landed = self.read(partitions).where(F.col("batch_id") < batch_id).select(key)
-        if not landed.isEmpty():
-            # Narrowing the landed ids to those of the batch means that they are only scanned.
-            seen = MeasuredLookup.of_keys(batch, key).matching(landed)
-            fresh = fresh.join(seen, key, "left_anti")
-        write_partitioned(fresh, self.schema, f"{self.folder}/batch_id={batch_id}")
+        if partitions and not self._table.has_batch(batch_id):
+            key = self.schema.names[0]
+            fresh = batch.select(*self.schema.names).distinct()
+            if set(partitions) & set(self._table.partitions()):
+                # Narrowing the landed ids to those of the batch means that they are only scanned.
+                seen = KeySet(batch, key).matching(self.read(partitions).select(key))
+                fresh = fresh.join(seen, key, "left_anti")
+            self._table.append(partitions, fresh.withColumn("batch_id", F.lit(batch_id)), batch_id)
         return partitions

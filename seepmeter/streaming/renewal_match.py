@@ -13,7 +13,7 @@ from seepmeter.operators.arrears import (
     unpaid_renewals,
 )
 from seepmeter.plans.keyed import stack
-from seepmeter.plans.skew import MeasuredLookup
+from seepmeter.plans.membership import KeySet
 from seepmeter.plans.staging import run_together
 from seepmeter.schemas import BOOLEAN, LONG, PAYMENTS, RENEWALS, TEXT, schema_of, subset
 from seepmeter.sources.partitioned import PartitionedTable
@@ -53,7 +53,7 @@ class RenewalMatch(StreamJob):
                 lambda: self._renewals.land(batch.dropna(subset="renewal_id"), batch_id),
                 lambda: self._attempts.land(batch.dropna(subset="payment_id"), batch_id),
                 lambda: _months_in_reach(batch),
-                lambda: MeasuredLookup.of_keys(batch, "subscription_id"),
+                lambda: KeySet(batch, "subscription_id"),
             ],
         )
         sources = self._renewals.read(renewal_months), self._attempts.read(payment_months)

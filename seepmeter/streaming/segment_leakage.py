@@ -18,8 +18,8 @@ from seepmeter.streaming.landing import LandingTable
 class SegmentLeakage(StreamJob):
     """Totals per segment and month, in which every payment counts once.
 
-    A batch adds only the payments that it is the first to bring. Each total remembers the last
-    batch in it, so a batch that is handed over again is not added again.
+    A batch adds only the payments that it is the first to bring. The totals remember the last
+    batch in them, so a batch that is handed over again is not added again.
     """
 
     _PAYMENTS = schema_of(
@@ -33,7 +33,6 @@ class SegmentLeakage(StreamJob):
         total_revenue=MONEY_SUM,
         discount_loss=MONEY_SUM,
         failed_payment_loss=MONEY_SUM,
-        last_batch_id=LONG,
         month=TEXT,
     )
 
@@ -49,23 +48,15 @@ class SegmentLeakage(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self._payments.land(batch, batch_id)
-        fresh = self._payments.read(months).where(F.col("batch_id") == batch_id)
+        fresh = self._payments.brought_by(batch_id, months)
         sums = _sums()
         gains = sum_by_customer_attributes(fresh, self._segments, sums, by=["month"])
-        gains = gains.withColumn("last_batch_id", F.lit(batch_id))
 
         def add_gains(totals: DataFrame) -> DataFrame:
-            done = totals.where(F.col("last_batch_id") == batch_id)
-            return (
-                stack([totals, gains.join(done, "month", "left_anti")])
-                .groupBy("segment", "month")
-                .agg(
-                    *(F.sum(name).alias(name) for name in sums),
-                    F.max("last_batch_id").alias("last_batch_id"),
-                )
-            )
+            both = stack([totals, gains]).groupBy("segment", "month")
+            return both.agg(*(F.sum(name).alias(name) for name in sums))
 
-        self._totals.rewrite(months, add_gains)
+        self._totals.rewrite(months, add_gains, batch_id)
 
     def read(self) -> DataFrame:
         month = F.nullif(F.col("month"), F.lit(UNDATED)).alias("month")

@@ -6,11 +6,22 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from seepmeter.jobs import payment_updates
 from seepmeter.jobs.payment_updates import FailureReport, merge_payment_feed
 from seepmeter.schemas import LONG, PAYMENTS, schema_of
+from seepmeter.sources import partitioned
 from seepmeter.sources.changes import CurrentTable
 from seepmeter.sources.partitioned import PartitionedTable
-from tests.support import frame, records, rows_of, stopped_at
+from seepmeter.sources.tables import read_table
+from tests.support import (
+    counting_calls,
+    frame,
+    recorded_plans,
+    records,
+    rows_of,
+    steps_before_a_shuffle,
+    stopped_at,
+)
 
 EVENT = "event_id event_time op payment_id payment_date status net_amount recovered"
 # P1 is recovered, P8 is the only payment of July and moves, and P7, of June, is deleted.
@@ -47,9 +58,35 @@ def test_a_merge_leaves_the_files_of_other_months_alone(spark, payments, tmp_pat
     before = files_in(tmp_path / "data")
     touched = payments.merge(feed(spark, EVENTS))
     assert touched == ["2024-01", "2024-06", "2024-07", "2024-08", "undated"]
-    kept = {file.parent.name for file in before & files_in(tmp_path / "data")}
-    assert kept == {"month=2024-02", "month=2024-03"}
-    assert payments.merge(feed(spark, EVENTS)) == touched
+    written = {file.parents[1].name for file in files_in(tmp_path) - before}
+    assert written == {"month=2024-01", "month=2024-08", "month=undated"}
+    assert before <= files_in(tmp_path)
+
+
+def test_a_merge_writes_once_and_a_replay_not_at_all(spark, payments, tmp_path):
+    with counting_calls(DataFrameWriter, "parquet") as writes:
+        payments.merge(feed(spark, EVENTS))
+        merged = files_in(tmp_path)
+        assert payments.merge(feed(spark, EVENTS)) == []
+    assert len(writes) == 1
+    assert files_in(tmp_path) == merged
+
+
+def test_a_large_batch_does_not_shuffle_the_stored_payments(
+    spark, like_a_cluster, sample_dir, tmp_path
+):
+    snapshot, events = (read_table(spark, sample_dir, n) for n in ("fact_payments", "payment_feed"))
+    table = CurrentTable(spark, str(tmp_path / "table"), PAYMENTS, "payment_date")
+    report = FailureReport(spark, str(tmp_path / "report"))
+    table.seed(snapshot)
+    report.seed(snapshot)
+    with recorded_plans(spark) as plans:
+        table.merge(events)
+        report.apply("everything", events)
+    stored_scan = "FileScan.*last_event_id"
+    ways = [way for plan in plans for way in steps_before_a_shuffle(plan, stored_scan)]
+    assert len(ways) >= 3
+    assert all(any("_bits" in step for step in way) for way in ways)
 
 
 def test_a_late_event_does_not_undo_a_delete_but_a_newer_one_restores(spark, payments):
@@ -72,15 +109,44 @@ def test_a_second_merge_builds_on_the_stored_table(spark, small, tmp_path):
     assert versions == {"P1": 1, "P8": 2} | dict.fromkeys(["P2", "P3", "P4", "P5", "P6"])
 
 
-def test_a_partition_lost_while_publishing_is_restored(spark, tmp_path):
+@pytest.fixture
+def halves(spark, tmp_path) -> PartitionedTable:
     table = PartitionedTable(spark, str(tmp_path), schema_of(id=LONG, part=LONG))
-    table.overwrite(spark.range(4).withColumn("part", F.col("id") % 2))
-    with stopped_at(DataFrameWriter, "parquet", call=2):
-        table.rewrite([1], lambda rows: rows.withColumn("id", F.col("id") * 10))
-    for file in files_in(tmp_path / "data" / "part=1"):
-        file.unlink()
-    table.finish_rewrite()
-    assert sorted(rows_of(table.read())) == [(0, 0), (2, 0), (10, 1), (30, 1)]
+    table.append(["0", "1"], spark.range(4).withColumn("part", F.col("id") % 2))
+    return table
+
+
+def times_ten(rows):
+    return rows.withColumn("id", F.col("id") * 10)
+
+
+def test_an_update_counts_only_once_its_manifest_is_whole(halves, tmp_path):
+    with stopped_at(partitioned, "write_note"):
+        halves.rewrite(["1"], times_ten, batch_id=7)
+    (tmp_path / "manifest-0.json").write_text('{"version": 2, "slo')
+    assert sorted(rows_of(halves.read())) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    for _ in range(2):
+        halves.rewrite(["1"], times_ten, batch_id=7)
+    assert sorted(rows_of(halves.read())) == [(0, 0), (2, 0), (10, 1), (30, 1)]
+
+
+def test_an_emptied_partition_does_not_fall_back_on_an_old_slot(halves):
+    halves.rewrite(["1"], times_ten)
+    halves.rewrite(["0", "1"], lambda rows: rows.where("part = 0"))
+    assert halves.partitions() == ["0"]
+    assert sorted(rows_of(halves.read())) == [(0, 0), (2, 0)]
+
+
+def test_a_row_outside_the_named_partitions_is_an_error(halves):
+    with pytest.raises(Exception, match="outside the partitions"):
+        halves.rewrite(["1"], lambda rows: rows.withColumn("part", F.col("id")))
+
+
+def test_many_appends_leave_few_files(spark, halves, tmp_path):
+    for number in range(4, 24):
+        halves.append(["0"], spark.range(number, number + 1).withColumn("part", F.lit(0)))
+    assert sorted(rows_of(halves.read(), "id")) == [(number,) for number in range(24)]
+    assert len(files_in(tmp_path)) <= 6
 
 
 @pytest.mark.parametrize("write", range(1, 5))
@@ -105,3 +171,36 @@ def test_an_applied_week_is_skipped_unless_it_has_grown(spark, small, tmp_path):
     assert files_in(tmp_path) == before
     report.apply_weekly(feed(spark, EVENTS))
     assert rows_of(report.read()) == REPORT
+
+
+def test_two_feeds_of_one_week_and_one_size_both_apply(spark, small, tmp_path):
+    def new_payments(day, *ids):
+        events = ((n, day, "upsert", f"N{n}", "2025-01-06", "Success", 1, 0) for n in ids)
+        return feed(spark, records(EVENT, *events))
+
+    def january_after(events):
+        report = FailureReport(spark, str(tmp_path))
+        report.seed(small.payments)
+        report.apply_weekly(events)
+        return report.read().where("month = '2025-01'").first().total_attempts
+
+    assert january_after(new_payments("2025-01-06", 1, 2)) == 2
+    assert january_after(new_payments("2025-01-07", 3, 4)) == 4
+    before = files_in(tmp_path)
+    assert january_after(new_payments("2025-01-06", 2, 1, 1)) == 4
+    assert files_in(tmp_path) == before
+
+
+def test_folded_journals_still_reverse_the_right_version(spark, small, monkeypatch, tmp_path):
+    monkeypatch.setattr(payment_updates, "JOURNALS_PER_FOLD", 2)
+    draft, stale = records(
+        EVENT,
+        (8, "2025-01-01", "upsert", "P8", "2024-09-01", "Failed", 500, 0),
+        (9, "2025-01-01", "upsert", "P7", "2024-06-01", "Failed", 700, 0),
+    )
+    report = FailureReport(spark, str(tmp_path))
+    report.seed(small.payments)
+    for number, events in enumerate([[draft], EVENTS[2:], [*EVENTS[:2], stale]]):
+        report.apply(f"batch {number}", feed(spark, events))
+    assert (tmp_path / "step-2" / "folded").is_dir()
+    assert rows_of(report.read()) == REPORT

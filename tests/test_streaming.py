@@ -81,9 +81,9 @@ def test_subscription_changes_show_at_once_but_are_merged_in_bulk(spark, tmp_pat
 
 
 def test_late_payments_extend_close_and_split_a_streak(spark, tmp_path):
-    def after(*payments, buckets=4):
+    def after(*payments):
         add_file(tmp_path, "fact_payments", records(PAYMENT, *payments))
-        job = FailureStreaks(spark, str(tmp_path / "out"), buckets)
+        job = FailureStreaks(spark, str(tmp_path / "out"))
         streaks = job.catch_up(stream_table(spark, str(tmp_path), "fact_payments"))
         return rows_of(streaks, "first_payment_id", "misses", "amount_at_risk", "is_open")
 
@@ -94,7 +94,7 @@ def test_late_payments_extend_close_and_split_a_streak(spark, tmp_path):
         return (f"P{month}", "S1", f"2024-0{month}-01", "Success", 0, 10)
 
     assert after(miss(3), miss(5)) == [("M3", 2, 20, True)]
-    assert after(miss(1), buckets=7) == [("M1", 3, 30, True)]
+    assert after(miss(1)) == [("M1", 3, 30, True)]
     assert after(paid(6)) == [("M1", 3, 30, False)]
     assert after(paid(2), paid(4)) == []
 
@@ -115,19 +115,49 @@ def test_a_late_payment_in_the_next_month_settles_a_renewal(spark, tmp_path):
     assert after(("P3", "S1", "2024-02-06", "Failed", 1, 10)) == []
 
 
-def test_the_monitor_forgets_old_ids_without_changing_its_result(spark, sample_dir, tmp_path):
-    feed = duck(sample_dir).sql("FROM payment_feed ORDER BY received_at")
+def test_payments_in_order_carry_on_a_streak_without_the_earlier_months(spark, tmp_path):
+    def after(month, *outcomes):
+        """Only the month's own payments are left to read, so reading others would fail."""
+        for landed in (tmp_path / "out" / "payments").rglob("*.parquet"):
+            landed.write_bytes(b"made unreadable for this test")
+        payments = (
+            (f"P{month}-{n}", f"S{n}", f"2024-0{month}-01", status, 0, 10)
+            for n, status in enumerate(outcomes)
+        )
+        add_file(tmp_path, "fact_payments", records(PAYMENT, *payments))
+        job = FailureStreaks(spark, str(tmp_path / "out"))
+        streaks = job.catch_up(stream_table(spark, str(tmp_path), "fact_payments"))
+        return sorted(rows_of(streaks, "first_payment_id", "misses", "amount_at_risk", "is_open"))
+
+    assert after(1, "Failed", "Success") == []
+    assert after(2, "Failed", "Failed") == [("P1-0", 2, 20, True)]
+    assert after(3, "Failed", "Failed") == [("P1-0", 3, 30, True), ("P2-1", 2, 20, True)]
+    assert after(4, "Success") == [("P1-0", 3, 30, False), ("P2-1", 2, 20, True)]
+
+
+def test_the_monitor_takes_files_newest_first_and_with_copies(spark, sample_dir, tmp_path):
+    feed = duck(sample_dir).sql("FROM payment_feed ORDER BY received_at DESC")
     events = [dict(zip(feed.columns, row)) for row in feed.fetchall()]
     for start in range(0, len(events), 500):
         add_file(tmp_path, "payment_feed", events[start : start + 500] + events[:50])
-    job = FailureMonitor(spark, str(tmp_path / "out"), memory="1 hour")
-    query = job.start(stream_table(spark, str(tmp_path), "payment_feed", files_per_batch=1))
-    query.awaitTermination()
-
+    job = FailureMonitor(spark, str(tmp_path / "out"))
+    windows = job.catch_up(stream_table(spark, str(tmp_path), "payment_feed", files_per_batch=1))
     expected = duck(sample_dir).sql(plain_sql("stream_failure_monitor")).fetchall()
-    assert_same_rows(job.read().collect(), expected)
-    remembered = sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert remembered < len(events) / 10
+    assert_same_rows(windows.collect(), expected)
+
+
+@pytest.mark.parametrize("newest", ["2025-04-01", "2099-01-01"])
+def test_a_backfill_raises_its_alerts_after_much_newer_events(spark, tmp_path, newest):
+    def windows_after(day, ids):
+        events = ((number, "upsert", "Failed", day, day) for number in ids)
+        columns = "event_id op status event_time received_at"
+        add_file(tmp_path, "payment_feed", records(columns, *events))
+        job = FailureMonitor(spark, str(tmp_path / "out"))
+        windows = job.catch_up(stream_table(spark, str(tmp_path), "payment_feed"))
+        return sorted(rows_of(windows, "attempts", "alert"))
+
+    assert windows_after(newest, [0]) == [(1, False)] * 4
+    assert windows_after("2025-01-06", range(1, 31)) == [(1, False)] * 4 + [(30, True)] * 4
 
 
 def test_a_mistyped_folder_is_an_error_rather_than_a_silent_stream(spark, tmp_path):
