@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
@@ -86,14 +86,17 @@ def failures_before_churn(model: BillingModel, lookback_days: int = LOOKBACK_DAY
 
 
 def receivables_aging(model: BillingModel) -> DataFrame:
-    """Unrecovered failed payments per segment and age. Old debt is seldom collected."""
+    """Unrecovered failed payments per segment and age. Old debt is seldom collected.
+
+    A payment after ``as_of`` is not owed yet. One without a date has no age band.
+    """
     age = F.datediff(F.lit(model.as_of), "payment_date")
     age_band = F.coalesce(
         *(F.when(age <= limit, f"up to {limit} days") for limit in AGE_LIMITS),
         F.when(age.isNotNull(), f"over {AGE_LIMITS[-1]} days"),
     )
     debts = (
-        model.payments.where(billing.is_unrecovered())
+        model.payments.where(billing.is_unrecovered() & (age.isNull() | (age >= 0)))
         .select("payment_id", "customer_id", "net_amount", age_band.alias("age_band"))
         .distinct()
     )
@@ -108,22 +111,32 @@ def receivables_aging(model: BillingModel) -> DataFrame:
 def failure_spike_days(payments: DataFrame, deviations: float = SPIKE_DEVIATIONS) -> DataFrame:
     """The days on which far more payments failed than in the weeks before, as in an outage.
 
-    ``z_score`` counts the binomial standard deviations by which a day exceeds that baseline.
+    ``z_score`` is the signed root of the likelihood-ratio statistic for the day and those weeks
+    having different failure rates, and reads like a number of standard deviations. It allows for
+    chance in the baseline too: after weeks without a failure, an outage is a spike, but a single
+    failure is not. A day with no payments in the weeks before it is never one.
     """
     earlier = Window.orderBy(F.unix_date("payment_date")).rangeBetween(-BASELINE_DAYS, -1)
-    baseline = F.col("baseline_rate")
-    expected = F.col("attempts") * baseline
+    failed, attempts = F.col("failed_count"), F.col("attempts")
+    failed_before, attempts_before = F.sum(failed).over(earlier), F.sum(attempts).over(earlier)
+    gain = (
+        _log_likelihood(failed, attempts)
+        + _log_likelihood(failed_before, attempts_before)
+        - _log_likelihood(failed + failed_before, attempts + attempts_before)
+    )
+    direction = F.signum(failed / attempts - F.col("baseline_rate"))
     return (
         payments.where(F.col("payment_date").isNotNull())
         .select("payment_id", "payment_date", billing.is_failed().alias("failed"))
         .distinct()
         .groupBy("payment_date")
         .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failed_count"))
-        .withColumn(
-            "baseline_rate", F.sum("failed_count").over(earlier) / F.sum("attempts").over(earlier)
-        )
-        .withColumn(
-            "z_score", ratio(F.col("failed_count") - expected, F.sqrt(expected * (1 - baseline)))
-        )
+        .withColumn("baseline_rate", failed_before / attempts_before)
+        .withColumn("z_score", F.round(direction * F.sqrt(2 * F.abs(gain)), 6))
         .where(F.col("z_score") >= deviations)
     )
+
+
+def _log_likelihood(failed: Column, attempts: Column) -> Column:
+    """Of so many failures at their own rate, where 0 log 0 is 0."""
+    return sum(or_zero(n * F.log(n / attempts)) for n in (failed, attempts - failed))

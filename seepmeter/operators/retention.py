@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
-from seepmeter.functions.arithmetic import ratio
+from seepmeter.functions.arithmetic import or_zero, ratio
 from seepmeter.functions.dates import month_number, month_number_label
 from seepmeter.model import BillingModel
 from seepmeter.plans.keyed import stack, sum_by_customer_attributes
@@ -167,3 +167,61 @@ def _subscribed_spans(subscriptions: DataFrame, horizon: Column) -> DataFrame:
     return longest.withColumn("since", F.greatest("since", F.max("until").over(earlier))).where(
         F.col("since") < F.col("until")
     )
+
+
+def customer_winback(model: BillingModel) -> DataFrame:
+    """Each time a customer was left without any subscription, and whether they came back.
+
+    ``left_on`` is the last day covered. The status and reason are those of the highest id among
+    the subscriptions that ended then. ``returned_on`` is the next start, with the ``days_away``
+    and the MRR that began that day; all three are null if there is none up to ``as_of``.
+
+    Starts and ends are added up per customer and day before they are put in order, so the
+    calendar bounds the rows of even the largest reseller.
+    """
+    is_lost = billing.is_lost_by(model.as_of)
+    after_end = F.date_add(F.when(is_lost, F.greatest("end_date", "start_date")), 1)
+    days = (
+        model.subscriptions.where(F.col("start_date") <= F.lit(model.as_of))
+        .drop("plan_id", "billing_cycle", "auto_renew")
+        .distinct()
+        .select(
+            "customer_id",
+            each_of(
+                {
+                    "day": F.col("start_date"),
+                    "step": F.lit(1),
+                    "won": F.col("current_monthly_value"),
+                },
+                {
+                    "day": after_end,
+                    "step": F.lit(-1),
+                    "lost": F.col("mrr"),
+                    "ending": F.struct("subscription_id", "status", "cancel_reason"),
+                },
+            ),
+        )
+        .where(F.col("day").isNotNull())
+        .groupBy("customer_id", "day")
+        .agg(
+            *(or_zero(F.sum(name)).alias(name) for name in ("step", "won", "lost")),
+            F.max("ending").alias("ending"),
+        )
+    )
+    # With no subscription left, the next thing to happen can only be a start.
+    comeback = F.lead(F.struct("day", "won")).over(Window.partitionBy("customer_id").orderBy("day"))
+    live = F.sum("step").over(so_far("day", ["customer_id"]))
+    return (
+        days.withColumns({"live": live, "comeback": comeback, "left_on": F.date_sub("day", 1)})
+        .where(F.col("live") == 0)
+        .select(
+            "customer_id",
+            "left_on",
+            "ending.status",
+            "ending.cancel_reason",
+            F.col("lost").alias("mrr_lost"),
+            F.col("comeback.day").alias("returned_on"),
+            F.datediff("comeback.day", "left_on").alias("days_away"),
+            F.col("comeback.won").alias("mrr_regained"),
+        )
+    )

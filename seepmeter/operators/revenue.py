@@ -61,6 +61,7 @@ def revenue_retention(model: BillingModel, days: int = billing.DAYS_PER_YEAR) ->
 
     Unlike a count of subscriptions, this weighs them by price and also sees downgrades. A
     subscription's MRR on an earlier day is its present one plus what it has downgraded since.
+    Losses and downgrades after ``as_of`` have not happened yet.
     """
     then = model.as_of - timedelta(days=days)
     live = (
@@ -69,33 +70,41 @@ def revenue_retention(model: BillingModel, days: int = billing.DAYS_PER_YEAR) ->
         .select("subscription_id", "customer_id", "mrr", "lost")
         .dropDuplicates(["subscription_id"])
     )
+    is_later = F.col("downgrade_date") > F.lit(model.as_of)
     downgraded = (
         model.downgrades.where(F.col("downgrade_date") > F.lit(then))
-        .select("downgrade_id", "subscription_id", "mrr_lost")
+        .select("downgrade_id", "subscription_id", "downgrade_date", "mrr_lost")
         .distinct()
         .groupBy("subscription_id")
-        .agg(F.sum("mrr_lost").alias("downgraded"))
+        .agg(
+            sum_if(~is_later, "mrr_lost").alias("downgraded"),
+            sum_if(is_later, "mrr_lost").alias("downgraded_later"),
+        )
     )
+    closing = or_zero("mrr") + or_zero("downgraded_later")
     parts = sum_by_customer_attributes(
         live.join(downgraded, "subscription_id", "left"),
         model.customers.select("customer_id", "segment"),
         {
-            "opening_mrr": F.sum(or_zero("mrr") + or_zero("downgraded")),
+            "opening_mrr": F.sum(closing + or_zero("downgraded")),
             "downgrade_mrr": or_zero(F.sum("downgraded")),
-            "lost_mrr": or_zero(sum_if(F.col("lost"), "mrr")),
-            "retained_mrr": or_zero(sum_if(~F.col("lost"), "mrr")),
+            "lost_mrr": or_zero(sum_if(F.col("lost"), closing)),
+            "retained_mrr": or_zero(sum_if(~F.col("lost"), closing)),
         },
     )
     return parts.withColumn("revenue_retention", ratio("retained_mrr", "opening_mrr"))
 
 
-def revenue_recognition(payments: DataFrame) -> DataFrame:
+def revenue_recognition(model: BillingModel) -> DataFrame:
     """Per month, the money ``collected``, the revenue ``earned``, and the balance ``deferred``.
 
     A payment is earned evenly over the days of the cycle that it pays for, so the months run on
     until the last annual payment is used up. Payments are added up per day and cycle before they
     are spread. The running amount is what is rounded, which makes the months add up to the cent.
+
+    The cycle is that of the plan billed. A payment's own label counts only if its plan is unknown.
     """
+    plan_cycles = model.plans.select("plan_id", F.col("billing_cycle").alias("plan_cycle"))
     cycle, first_month = F.col("cycle_days"), month_number("payment_date")
     last_month = month_number(F.date_add("payment_date", cycle - 1))
 
@@ -105,7 +114,9 @@ def revenue_recognition(payments: DataFrame) -> DataFrame:
 
     month = F.col("month")
     movements = (
-        payments.where(billing.is_success() & F.col("payment_date").isNotNull())
+        model.payments.where(billing.is_success() & F.col("payment_date").isNotNull())
+        .join(plan_cycles, "plan_id", "left")
+        .withColumn("billing_cycle", F.coalesce("plan_cycle", "billing_cycle"))
         .withColumn("cycle_days", billing.cycle_days())
         .select("payment_id", "payment_date", "net_amount", "cycle_days")
         .distinct()

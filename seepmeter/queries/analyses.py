@@ -113,7 +113,7 @@ def revenue_retention(spark: SparkSession, data_dir: str, **assumptions) -> Data
 @query
 def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected money spread over the days that it pays for, and what is deferred, per month."""
-    return revenue.revenue_recognition(BillingModel.from_folder(spark, data_dir).payments)
+    return revenue.revenue_recognition(BillingModel.from_folder(spark, data_dir))
 
 
 @query
@@ -135,6 +135,12 @@ def survival_curve(spark: SparkSession, data_dir: str, **assumptions) -> DataFra
     return retention.survival_curve(BillingModel.from_folder(spark, data_dir, **assumptions))
 
 
+@query
+def customer_winback(spark: SparkSession, data_dir: str, **assumptions) -> DataFrame:
+    """When customers left altogether, and whether, when and with how much MRR they came back."""
+    return retention.customer_winback(BillingModel.from_folder(spark, data_dir, **assumptions))
+
+
 @query
 def plan_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write each subscription's plan and MRR over time."""

@@ -6,5 +6,5 @@ SELECT segment,
        count(*) AS open_count,
        coalesce(sum(net_amount), 0)::DOUBLE AS open_amount
 FROM (SELECT DISTINCT * FROM fact_payments) LEFT JOIN dim_customers USING (customer_id)
-WHERE status = 'Failed' AND recovered = 0
+WHERE status = 'Failed' AND recovered = 0 AND coalesce(payment_date <= DATE '2024-12-31', true)
 GROUP BY 1, 2

@@ -1,8 +1,8 @@
 WITH intake AS (
     SELECT payment_date,
-           if(billing_cycle = 'Monthly', 30, 365) AS days,
+           if(coalesce(plan.billing_cycle, paid.billing_cycle) = 'Monthly', 30, 365) AS days,
            (100 * coalesce(sum(net_amount), 0))::HUGEINT AS cents
-    FROM (SELECT DISTINCT * FROM fact_payments)
+    FROM (SELECT DISTINCT * FROM fact_payments) AS paid LEFT JOIN dim_plans AS plan USING (plan_id)
     WHERE status = 'Success' AND payment_date IS NOT NULL
     GROUP BY 1, 2
 ),

@@ -1,10 +1,13 @@
 WITH live AS (
     SELECT segment,
-           coalesce(mrr, 0) AS present,
+           coalesce(mrr, 0) + (SELECT coalesce(sum(mrr_lost), 0)
+                               FROM (SELECT DISTINCT * FROM fact_downgrades) AS d
+                               WHERE d.subscription_id = s.subscription_id
+                                 AND downgrade_date > DATE '2024-12-31') AS present,
            (SELECT coalesce(sum(mrr_lost), 0)
             FROM (SELECT DISTINCT * FROM fact_downgrades) AS d
             WHERE d.subscription_id = s.subscription_id
-              AND downgrade_date > DATE '2024-12-31' - 365) AS downgraded,
+              AND DATE '2024-12-31' - downgrade_date BETWEEN 0 AND 364) AS downgraded,
            CASE WHEN status IN ('Churned', 'Expired') THEN end_date END AS ended
     FROM (SELECT DISTINCT * FROM fact_subscriptions) AS s
     LEFT JOIN dim_customers USING (customer_id)

@@ -1,5 +1,7 @@
 """The analyses of revenue, retention and collection against figures worked out by hand."""
 
+import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -16,11 +18,30 @@ def test_an_annual_payment_is_earned_over_a_year_to_the_cent(spark):
         "payment_id billing_cycle payment_date status net_amount",
         ("P1", "Annual", "2024-01-22", "Success", 1000),
     )
-    months = rows_of(revenue.revenue_recognition(frame(spark, "fact_payments", payment * 2)))
+    months = rows_of(revenue.revenue_recognition(model_of(spark, fact_payments=payment * 2)))
     assert months[:2] == [("2024-01", 1000, 27.4, 972.6), ("2024-02", 0, 79.45, 893.15)]
     assert months[-1] == ("2025-01", 0, 54.79, 0)
 
 
+def test_a_payment_is_earned_over_the_cycle_of_its_plan_whatever_its_label(spark):
+    payments = records(
+        "payment_id plan_id billing_cycle payment_date status net_amount",
+        ("P1", "SEED_M", None, "2024-01-22", "Success", 30),
+        ("P2", "SEED_M", "monthly ", "2024-01-22", "Success", 60),
+        ("P3", "GONE", "Monthly", "2024-01-22", "Success", 90),
+    )
+    months = revenue.revenue_recognition(model_of(spark, dim_plans=PLANS, fact_payments=payments))
+    assert rows_of(months) == [("2024-01", 180, 60, 120), ("2024-02", 0, 120, 0)]
+
+
+def test_revenue_retention_knows_nothing_of_what_happens_later(small):
+    # On 13 February, S2 has yet to go from 99 to 49, and S3 has yet to expire.
+    assert_same_rows(
+        revenue.revenue_retention(replace(small, as_of=date(2024, 2, 13)), days=1).collect(),
+        [("Shop", 99, 0, 0, 99, 1), ("Studio", 19, 0, 0, 19, 1)],
+    )
+
+
 def test_revenue_retention_sees_downgrades_as_well_as_losses(small):
     # S2 and S3 were live on 12 February; S2 then went from 99 to 49, and S3 expired.
     days = (small.as_of - date(2024, 2, 12)).days
@@ -133,3 +154,20 @@ def test_only_the_day_of_an_outage_is_a_spike(spark):
     ]
     spikes = dunning.failure_spike_days(frame(spark, "fact_payments", payments))
     assert rows_of(spikes, "payment_date", "failed_count") == [("2024-03-21", 30)]
+
+
+@pytest.mark.parametrize("failures", [1, 50])
+def test_after_clean_weeks_an_outage_is_a_spike_but_one_failure_is_not(spark, failures):
+    payments = [
+        {
+            "payment_id": f"P{day}-{number}",
+            "payment_date": date(2024, 3, 1) + timedelta(days=day),
+            "status": "Failed" if day == 30 and number < failures else "Success",
+        }
+        for day in range(31)
+        for number in range(50)
+    ]
+    spikes = rows_of(dunning.failure_spike_days(frame(spark, "fact_payments", payments)))
+    # One common rate would be 1 in 29, against which 50 failures and 1,400 successes stand.
+    z_score = pytest.approx(math.sqrt(2 * (50 * math.log(29) + 1400 * math.log(29 / 28))))
+    assert spikes == ([("2024-03-31", 50, 50, 0, z_score)] if failures == 50 else [])
