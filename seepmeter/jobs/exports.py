@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.model import BillingModel
 from seepmeter.operators.profiles import control_totals, counted
@@ -12,7 +12,7 @@ from seepmeter.operators.reports import REPORTS, Report, condensed_for_reports
 from seepmeter.plans.keyed import stack
 from seepmeter.plans.staging import run_together
 from seepmeter.schemas import STAR_TABLES
-from seepmeter.sources.csv import read_header, write_csv
+from seepmeter.sources.csv import empty_csv, read_header, write_csv
 
 
 def export_reports(model: BillingModel, folder: str) -> dict[str, DataFrame]:
@@ -29,17 +29,23 @@ def export_tables(model: BillingModel, folder: str) -> dict[str, DataFrame]:
     """Write each table as ``<folder>/<table>.csv``, and return them as they read back."""
 
     def export(name: str) -> tuple[str, DataFrame]:
-        rows = model.tables[name].select(*STAR_TABLES[name].names)
-        return name, write_csv(rows, f"{folder}/{name}.csv")
+        return name, write_csv(model.tables[name], f"{folder}/{name}.csv")
 
     return dict(run_together(model.spark, (partial(export, name) for name in STAR_TABLES)))
 
 
+def withdraw_index(spark: SparkSession, output_dir: str) -> None:
+    """Mark an earlier bundle in that folder as no longer valid."""
+    empty_csv(spark, f"{output_dir}/index.csv")
+
+
 def report_bundle_export(model: BillingModel, output_dir: str) -> DataFrame:
     """Publish the 13 reports, and return the index that is written with them.
 
-    The index describes the files as they read back, and is written last.
+    The index describes the files as they read back. It is emptied first and written last, so it
+    has rows only if the bundle is complete.
     """
+    withdraw_index(model.spark, output_dir)
     written = export_reports(model, output_dir)
 
     def describe(position: int, report: Report) -> DataFrame:
@@ -62,5 +68,6 @@ def star_schema_export(model: BillingModel, output_dir: str) -> DataFrame:
 
     The totals are written with the export, so that whoever imports it can check theirs.
     """
+    empty_csv(model.spark, f"{output_dir}/control_totals.csv")
     totals = control_totals(export_tables(model, output_dir))
     return write_csv(totals.repartition(1), f"{output_dir}/control_totals.csv")

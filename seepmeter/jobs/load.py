@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepmeter.model import BillingModel
-from seepmeter.plans.staging import cached, run_together
+from seepmeter.plans.keyed import stack
+from seepmeter.plans.staging import cached, run_together, stage
 from seepmeter.schemas import STAR_TABLES
-from seepmeter.sources import delivery
+from seepmeter.sources.delivery import FILE, Delivery
+from seepmeter.sources.line_checks import LOADED, REJECTIONS, LineChecker
 from seepmeter.sources.tables import replace_table, table_path
 
 log = logging.getLogger(__name__)
@@ -27,31 +30,54 @@ class Load:
     verdicts: DataFrame
 
 
-def load_delivery(lines: DataFrame, output_dir: str, **assumptions) -> Load:
+def load_delivery(
+    spark: SparkSession, delivery: Delivery, output_dir: str, by_name: bool = False, **assumptions
+) -> Load:
     """Replace the six ``tables`` with the good records, and make them available by name.
 
     Rejected lines go to ``quarantine`` with their file, number and verdict, and ``verdicts``
-    counts all lines. A table that the delivery does not mention ends up empty.
+    counts all lines. A table that the delivery does not mention ends up empty. ``by_name`` lets
+    each file order its columns as it likes and bring further ones, which the tables keep.
+
+    Each line is checked and typed once. The text of a good line is dropped there and then.
     """
-    spark = lines.sparkSession
-    tables = f"{output_dir}/tables"
-    # Checking a line is costly and splitting it is not, so only the verdicts are kept.
-    with cached(delivery.check_lines(lines).drop("fields")) as checked:
-        split = delivery.with_fields(checked)
-        verdicts = replace_table(delivery.count_verdicts(checked), f"{output_dir}/verdicts")
-        outputs = {f"{output_dir}/quarantine": delivery.rejected_lines(checked)}
-        outputs |= {table_path(tables, n): delivery.loaded_records(split, n) for n in STAR_TABLES}
-        quarantine, *_ = run_together(
-            spark, (partial(replace_table, rows, path) for path, rows in outputs.items())
+    checker = LineChecker(delivery, by_name=by_name)
+    with ExitStack() as held:
+
+        def store(name: str) -> tuple[DataFrame, DataFrame]:
+            checked = held.enter_context(cached(checker.check(name)))
+            path = table_path(f"{output_dir}/tables", name)
+            return replace_table(_loaded(checked).select("record.*"), path), checked.drop("record")
+
+        tables, accounts = zip(*run_together(spark, (partial(store, n) for n in STAR_TABLES)))
+        lines = stack([*accounts, checker.strays()])
+        others = checker.not_loaded(lines)
+        all_verdicts = stack([_loaded(lines), others]).groupBy(*FILE, "verdict")
+        counts = all_verdicts.agg(F.count("*").alias("line_count"))
+        quarantine, verdicts = run_together(
+            spark,
+            [
+                partial(replace_table, _rejected(others), f"{output_dir}/quarantine"),
+                partial(replace_table, counts, f"{output_dir}/verdicts"),
+            ],
         )
-    model = BillingModel.from_folder(spark, tables, **assumptions)
+    model = BillingModel(dict(zip(STAR_TABLES, tables)), **assumptions)
     model.register_tables()
     return Load(model, quarantine, verdicts)
 
 
-def scan_table(lines: DataFrame, table: str) -> tuple[DataFrame, int]:
+def scan_table(delivery: Delivery, table: str) -> tuple[DataFrame, int]:
     """The good records of one table with their ``file_name``, and how many were rejected."""
-    checked = delivery.check_lines(lines.where(F.col("table_name") == table), [table])
-    rejected = delivery.rejected_lines(checked).count()
+    checker = LineChecker(delivery, [table])
+    checked = stage(checker.check(table), table)
+    rejected = _rejected(checker.not_loaded(checked)).count()
     log.log(logging.WARNING if rejected else logging.INFO, "%s: %d rejected", table, rejected)
-    return delivery.loaded_records(checked, table, "file_name"), rejected
+    return _loaded(checked).select("file_name", "record.*"), rejected
+
+
+def _loaded(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("verdict") == LOADED)
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("verdict").isin(*REJECTIONS))

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.jobs.exports import export_reports, export_tables
 from seepmeter.jobs.load import load_delivery
+from seepmeter.model import BillingModel
 from seepmeter.operators.profiles import dataset_manifest
 from seepmeter.operators.reports import register_reports
 from seepmeter.plans.staging import run_together
-from seepmeter.sources.csv import write_csv
+from seepmeter.sources.csv import empty_csv, write_csv
 from seepmeter.sources.delivery import read_delivery
 from seepmeter.sources.files import require_outside
 
 
+@dataclass(frozen=True)
+class Rebuild:
+    """The stored model, and the exported reports as they read back, by view."""
+
+    model: BillingModel
+    reports: dict[str, DataFrame]
+
+
 def rebuild_warehouse(
-    spark: SparkSession, input_dir: str, output_dir: str, **assumptions
-) -> dict[str, DataFrame]:
-    """Rebuild everything from the delivery in ``input_dir``, and return the exported reports.
+    spark: SparkSession, input_dir: str, output_dir: str, by_name: bool = False, **assumptions
+) -> Rebuild:
+    """Rebuild everything from the delivery in ``input_dir``.
 
     ``output_dir`` gets the stored ``tables``, the ``quarantine`` and ``verdicts`` of the load,
     every table and report as CSV in ``export``, and their row counts in ``manifest.csv``. Every
-    run replaces all of these, so nothing remains of an earlier or a stopped one.
+    run replaces all of these, so nothing remains of an earlier or a stopped one. The manifest is
+    emptied first and written last, so it has rows only if the rest is complete.
+
+    Files must have exactly the declared columns, unless these are to be found ``by_name``.
     """
     require_outside(spark, output_dir, input_dir)
-    model = load_delivery(read_delivery(spark, input_dir), output_dir, **assumptions).model
+    delivery = read_delivery(spark, input_dir)
+    empty_csv(spark, f"{output_dir}/manifest.csv")
+    model = load_delivery(spark, delivery, output_dir, by_name, **assumptions).model
     reports, *_ = run_together(
         spark,
         [
@@ -34,4 +50,4 @@ def rebuild_warehouse(
         ],
     )
     write_csv(dataset_manifest(model, reports).repartition(1), f"{output_dir}/manifest.csv")
-    return reports
+    return Rebuild(model, reports)

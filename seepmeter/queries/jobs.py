@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seepmeter.jobs import exports
+from seepmeter.jobs.cleanup import clean_model
+from seepmeter.jobs.close import close_period
 from seepmeter.jobs.load import load_delivery, scan_table
 from seepmeter.jobs.payment_updates import FailureReport, merge_payment_feed
 from seepmeter.jobs.warehouse import rebuild_warehouse
@@ -13,9 +17,10 @@ from seepmeter.operators import profiles
 from seepmeter.operators.reports import REPORTS, condensed_for_reports
 from seepmeter.plans.staging import new_folder
 from seepmeter.queries.registry import query
+from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources.delivery import read_delivery
 from seepmeter.sources.files import require_outside
-from seepmeter.sources.tables import read_table
+from seepmeter.sources.tables import TableFolder, read_table
 
 
 @query
@@ -24,7 +29,42 @@ def warehouse_rebuild(
 ) -> DataFrame:
     """Load a CSV delivery, define the views and export everything; return the root causes."""
     folder = output_dir or new_folder(spark, "warehouse")
-    return rebuild_warehouse(spark, data_dir, folder, **assumptions)["v_leakage_root_cause"]
+    return rebuild_warehouse(spark, data_dir, folder, **assumptions).reports["v_leakage_root_cause"]
+
+
+@query
+def csv_rebuild_by_name(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **assumptions
+) -> DataFrame:
+    """Rebuild from CSV files with columns in any order or extra ones; return control totals."""
+    folder = output_dir or new_folder(spark, "warehouse")
+    tables = rebuild_warehouse(spark, data_dir, folder, by_name=True, **assumptions).model.tables
+    return profiles.control_totals({n: tables[n].select(*s.names) for n, s in STAR_TABLES.items()})
+
+
+@query
+def model_cleanup(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Drop copies, unify the spellings of labels and add unknown customers; list the labels."""
+    folder = output_dir or new_folder(spark, "cleanup")
+    require_outside(spark, f"{folder}/tables", data_dir)
+    return clean_model(BillingModel.from_folder(spark, data_dir), folder)
+
+
+@query
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2025, 2, 1),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply both feeds up to a cutoff, republish the reports, and bridge the headline figures."""
+    folder = output_dir or new_folder(spark, "close")
+    require_outside(spark, f"{folder}/tables", data_dir)
+    tables = TableFolder(spark, data_dir)
+    return close_period(BillingModel(tables), tables, cutoff, folder)
 
 
 @query
@@ -34,7 +74,7 @@ def csv_model_load(
     """Load the good records of a CSV delivery, and count its lines by file and verdict."""
     folder = output_dir or new_folder(spark, "load")
     require_outside(spark, folder, data_dir)
-    return load_delivery(read_delivery(spark, data_dir), folder).verdicts
+    return load_delivery(spark, read_delivery(spark, data_dir), folder).verdicts
 
 
 @query

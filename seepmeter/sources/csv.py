@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from seepmeter.schemas import TEXT
+from seepmeter.sources.files import exists
 
 # A file with line breaks inside values cannot be split, so it has to fit one task when it is read.
 RECORDS_PER_FILE = 1_000_000
@@ -52,3 +53,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").options(**_WRITE).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
+
+
+def empty_csv(spark: SparkSession, path: str) -> None:
+    """Replace the dataset at ``path``, if there is one, by one without a header or records."""
+    if exists(spark, path):
+        spark.range(0).write.csv(path, mode="overwrite")

@@ -1,173 +1,90 @@
-"""Deliveries of CSV files from outside, checked line by line.
+"""Deliveries of CSV files from outside, as lines. A record never spans lines.
 
-A delivery is a DataFrame of ``table_name``, ``file_name``, ``line_no`` and ``raw_line``, in which
-a record never spans lines. Spark's CSV reader would accept stray quotes, round surplus decimal
-places and not say where a record came from, so lines are checked with patterns instead.
+Large files are read in splits, and a split does not know how many lines precede it. So a line is
+placed by its ``split`` and a ``counter``, and only the few that need it get a line number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seepmeter.plans.series import so_far
 from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.plans.staging import checkpoint
 from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources.files import exists
 from seepmeter.sources.tables import read_table, table_path
 
-# A line gets the first of these verdicts that applies.
-BLANK = "blank"
-HEADER = "header"
-BAD_FILE = "bad_file"
-BAD_SHAPE = "bad_shape"
-MISSING_KEY = "missing_key"
-BAD_VALUE = "bad_value"
-LOADED = "loaded"
-REJECTIONS = (BAD_FILE, BAD_SHAPE, MISSING_KEY, BAD_VALUE)
-
 FILE = ("table_name", "file_name")
-LINE_COLUMNS = (*FILE, "line_no", "raw_line")
+PLACE = (*FILE, "split", "counter")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+@dataclass(frozen=True)
+class LineTable:
+    """A delivery that is a table of ``table_name``, ``file_name``, ``line_no`` and ``raw_line``."""
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the delivery in a folder: its ``csv_lines`` table, or else its CSV files."""
-    if exists(spark, table_path(folder, "csv_lines")):
-        return read_table(spark, folder, "csv_lines").select(*LINE_COLUMNS)
-    return read_lines(spark, folder)
+    rows: DataFrame
+
+    def lines(self, of_tables: Column) -> DataFrame:
+        """The ``PLACE`` and ``raw_line`` of all lines whose ``table_name`` meets the condition."""
+        counted = F.lit(0).alias("split"), F.col("line_no").alias("counter")
+        return self.rows.where(of_tables).select(*FILE, *counted, "raw_line")
+
+    def first_lines(self, of_tables: Column) -> DataFrame:
+        """Line 1 of each file that has one."""
+        return self.rows.where(of_tables & (F.col("line_no") == 1)).select(*FILE, "raw_line")
 
+    def numbered(self, some: DataFrame, among: DataFrame) -> DataFrame:
+        """Add ``line_no`` to some lines, given the places of all the lines of their files."""
+        return some.withColumn("line_no", F.col("counter"))
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all ``*.csv`` files in and below a folder.
+
+@dataclass(frozen=True)
+class FileFolder:
+    """A delivery of ``*.csv`` files, with the methods of :class:`LineTable`.
 
     A file belongs to the table that its name, or else its folder's, begins with:
-    ``fact_payments.csv``, ``fact_payments_07.csv`` or ``fact_payments/part-7.csv``. Large files
-    are read in splits, each of which numbers its own lines and is then moved up by an offset.
+    ``fact_payments.csv``, ``fact_payments_07.csv`` or ``fact_payments/part-7.csv``. Spark tests
+    that on the paths, so the files of other tables are not opened.
     """
-    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
-    splits = checkpoint(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
+
+    text: DataFrame
+
+    def lines(self, of_tables: Column) -> DataFrame:
+        path = F.col("_metadata.file_path")
+        owner = F.regexp_extract(path, rf".*/({'|'.join(STAR_TABLES)})[^/]*(?:/[^/]*)?\z", 1)
+        named = self.text.select(
+            owner.alias("table_name"),
+            path.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("raw_line"),
         )
-    )
-    offsets = (
-        splits.groupBy("file_name", "split")
-        .agg(F.count("*").alias("size"), F.max("counter").alias("last"))
-        .withColumn("offset", F.sum("size").over(so_far("split", ["file_name"])) - F.col("last"))
-    )
-    owner = rf".*/({'|'.join(STAR_TABLES)})[^/]*(?:/[^/]*)?\z"
-    return (
-        MeasuredLookup(offsets, ["file_name", "split"])
-        .join(splits)
-        .withColumn("line_no", F.col("counter") + F.col("offset"))
-        .withColumn("table_name", F.regexp_extract("file_name", owner, 1))
-        .select(*LINE_COLUMNS)
-    )
-
-
-def check_lines(lines: DataFrame, tables: Sequence[str] = tuple(STAR_TABLES)) -> DataFrame:
-    """Add each line's ``verdict``, and its ``fields`` where the quoting allows a split.
-
-    A file is sound if it belongs to one of the ``tables`` and line 1 is exactly its header.
-    """
+        return named.where(of_tables).withColumn("counter", F.monotonically_increasing_id())
+
+    def first_lines(self, of_tables: Column) -> DataFrame:
+        first_splits = self.lines(of_tables).where(F.col("split") == 0)
+        # Aggregating the text itself would make Spark sort every line of these splits.
+        firsts = first_splits.groupBy("file_name").agg(F.min("counter").alias("counter"))
+        headers = MeasuredLookup(firsts, ["file_name", "counter"]).join(first_splits)
+        return headers.select(*FILE, "raw_line")
+
+    def numbered(self, some: DataFrame, among: DataFrame) -> DataFrame:
+        offsets = (
+            among.groupBy("file_name", "split")
+            .agg(F.count("*").alias("size"), F.max("counter").alias("last"))
+            .withColumn("shift", F.sum("size").over(so_far("split", ["file_name"])) - F.col("last"))
+        )
+        shifted = MeasuredLookup(offsets, ["file_name", "split"]).join(some)
+        return shifted.select(*some.columns, (F.col("counter") + F.col("shift")).alias("line_no"))
 
-    def per_table(expression: Callable[[T.StructType], Column]) -> Column:
-        table = F.col("table_name")
-        return F.coalesce(*(F.when(table == n, expression(STAR_TABLES[n])) for n in tables))
-
-    expected_header = per_table(lambda schema: F.lit(",".join(schema.names)))
-    expected_fields = per_table(lambda schema: F.lit(len(schema)))
-    sound_files = (
-        lines.where((F.col("line_no") == 1) & (F.col("raw_line") == expected_header))
-        .select(*FILE, F.lit(True).alias("_sound_file"))
-        .distinct()
-    )
-    verdict = (
-        F.when(F.coalesce(F.trim("raw_line") == "", F.lit(True)), BLANK)
-        .when(F.col("line_no") == 1, HEADER)
-        .when(F.col("_sound_file").isNull(), BAD_FILE)
-        .when(~F.array_size("fields").eqNullSafe(expected_fields), BAD_SHAPE)
-        .when(F.get("fields", 0) == "", MISSING_KEY)
-        .when(per_table(_is_well_typed), LOADED)
-        .otherwise(BAD_VALUE)
-    )
-    placed = MeasuredLookup(sound_files, FILE).join(lines.select(*LINE_COLUMNS), "left")
-    return with_fields(placed).select(*LINE_COLUMNS, verdict.alias("verdict"), "fields")
-
-
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the unquoted ``fields`` of each line, or null if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    line = F.col("raw_line")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted, unquote)
-    )
-    # Unlike a plain column, a generator's output is not inlined into later filters, which would
-    # split the line again for every field that they look at.
-    return lines.withColumn("fields", F.explode(F.array(fields)))
-
-
-def loaded_records(checked: DataFrame, table: str, *extra: str) -> DataFrame:
-    """The good records of one table, typed, after the ``extra`` columns of their lines."""
-    values = (
-        F.nullif(F.get("fields", index), F.lit("")).try_cast(field.dataType).alias(field.name)
-        for index, field in enumerate(STAR_TABLES[table])
-    )
-    good = checked.where((F.col("table_name") == table) & (F.col("verdict") == LOADED))
-    return good.select(*extra, *values)
-
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines that held a record which could not be loaded, with the reason."""
-    return checked.where(F.col("verdict").isin(*REJECTIONS)).select(*LINE_COLUMNS, "verdict")
-
-
-def count_verdicts(checked: DataFrame) -> DataFrame:
-    """Account for every line: how many of each file got which verdict."""
-    return checked.groupBy(*FILE, "verdict").agg(F.count("*").alias("line_count"))
-
-
-def _is_well_typed(schema: T.StructType) -> Column:
-    """Every field of the line is a plain spelling of a value of its type.
-
-    One pattern checks the whole line. A check per field would make the generated code too long
-    for the JVM to compile. Only the range of dates and integers is left to a cast.
-    """
-    spelled = F.col("raw_line").rlike(rf"\A{','.join(map(_spelling, schema))}\z")
-    in_range = (
-        (F.get("fields", index) == "") | F.get("fields", index).try_cast(field.dataType).isNotNull()
-        for index, field in enumerate(schema)
-        if isinstance(field.dataType, T.DateType | T.IntegerType)
-    )
-    return reduce(and_, in_range, spelled)
-
-
-def _spelling(field: T.StructField) -> str:
-    match field.dataType:
-        case T.DateType():
-            value = r"(?!0000)\d{4}-\d{2}-\d{2}"
-        case T.IntegerType():
-            value = r"-?\d++"
-        case T.DecimalType(precision=precision, scale=scale):
-            value = rf"-?0*\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
-        case _:
-            return _FIELD
-    return rf'(?>{value}|"(?:{value})?"|)'
+
+Delivery = LineTable | FileFolder
+
+
+def read_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """The delivery in a folder: its ``csv_lines`` table, or else the CSV files in and below it."""
+    if exists(spark, table_path(folder, "csv_lines")):
+        return LineTable(read_table(spark, folder, "csv_lines"))
+    return FileFolder(spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seepmeter import BillingModel
@@ -15,10 +16,19 @@ from seepmeter.jobs.warehouse import rebuild_warehouse
 from seepmeter.operators.reports import REPORTS, kpi_summary
 from seepmeter.queries import QUERIES, plain_sql
 from seepmeter.schemas import CUSTOMERS, PLANS, RENEWALS, STAR_TABLES
-from seepmeter.sources import delivery
 from seepmeter.sources.csv import read_csv, read_csv_columns, write_csv
+from seepmeter.sources.delivery import LineTable, read_delivery
+from seepmeter.sources.line_checks import REJECTIONS, LineChecker
 from tests import awkward, small_business
-from tests.support import assert_same_rows, duck, frame, records, rows_of
+from tests.support import (
+    assert_same_rows,
+    counting_calls,
+    duck,
+    frame,
+    records,
+    rows_of,
+    stopped_at,
+)
 
 RENEWAL_HEADER = ",".join(RENEWALS.names)
 # Deliberately corrupted records, made up for these tests.
@@ -51,7 +61,8 @@ VERDICTS = {
 def renewal_file(spark, *lines):
     numbered = enumerate([RENEWAL_HEADER, *lines], 1)
     rows = (("fact_renewals", "r.csv", number, line) for number, line in numbered)
-    return frame(spark, "csv_lines", records("table_name file_name line_no raw_line", *rows))
+    lines = records("table_name file_name line_no raw_line", *rows)
+    return LineTable(frame(spark, "csv_lines", lines))
 
 
 def write_delivery(folder: Path, tables: dict) -> str:
@@ -107,9 +118,11 @@ def test_a_blank_file_is_an_empty_table(spark, tmp_path):
     assert read_csv_columns(spark, str(tmp_path / "plans.csv"), PLANS).collect() == []
 
 
-def test_every_line_gets_the_first_verdict_that_applies(spark):
-    checked = delivery.check_lines(renewal_file(spark, *VERDICTS))
-    assert dict(rows_of(checked.where("line_no > 1"), "raw_line", "verdict")) == VERDICTS
+@pytest.mark.parametrize("by_name", [False, True])
+def test_every_line_gets_the_first_verdict_that_applies(spark, by_name):
+    checked = LineChecker(renewal_file(spark, *VERDICTS), by_name=by_name).check("fact_renewals")
+    verdicts = checked.where("counter > 1").orderBy("counter").collect()
+    assert dict(zip(VERDICTS, (line.verdict for line in verdicts), strict=True)) == VERDICTS
 
 
 def test_a_scan_types_the_good_records_and_counts_the_rest(spark):
@@ -119,7 +132,7 @@ def test_a_scan_types_the_good_records_and_counts_the_rest(spark):
         ("R2", 'a "b", c\\', None, "2024-01-01", " ", 0, -7),
         ("R3", None, None, None, None, None, None),
     ]
-    assert rejected == sum(verdict in delivery.REJECTIONS for verdict in VERDICTS.values())
+    assert rejected == sum(verdict in REJECTIONS for verdict in VERDICTS.values())
 
 
 def test_a_very_long_quoted_field_loads_whole(spark):
@@ -135,20 +148,103 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     files = {"dim_plans_1.csv": 900, "fact_payments/part 1.csv": 300, "other.csv": 2}
     for name, size in files.items():
         (tmp_path / name).write_text("".join(f"{n}\r\n" for n in range(1, size + 1)), newline="")
-    lines = delivery.read_lines(spark, str(tmp_path))
+    delivery = read_delivery(spark, str(tmp_path))
+    unnumbered = delivery.lines(F.lit(True))
+    lines = delivery.numbered(unnumbered, among=unnumbered)
     assert lines.where("line_no <> raw_line").isEmpty()
     sizes = dict(lines.groupBy("table_name").count().collect())
     assert sizes == {"dim_plans": 900, "fact_payments": 300, "": 2}
 
 
+def test_files_are_loaded_without_a_copy_and_rejects_keep_their_numbers(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    lines = [RENEWAL_HEADER, *(f"R{n},S,C,2024-01-01,P,1,{n}" for n in range(2, 401))]
+    lines[1], lines[99], lines[249], lines[399] = "short", "", RENEWAL_HEADER, ",,,,,,"
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "fact_renewals.csv").write_text("\n".join(lines))
+    (tmp_path / "raw" / "notes.csv").write_text("title\nremark\n")
+    with counting_calls(type(spark.range(0)), "checkpoint", lambda rows: rows.columns) as copied:
+        delivery = read_delivery(spark, str(tmp_path / "raw"))
+        load = load_delivery(spark, delivery, str(tmp_path / "out"))
+    assert not any("raw_line" in columns for columns in copied)
+    assert sorted(rows_of(load.quarantine, "line_no", "verdict")) == [
+        (2, "bad_file"),
+        (2, "bad_shape"),
+        (250, "bad_value"),
+        (400, "missing_key"),
+    ]
+    counts = dict(load.verdicts.groupBy("verdict").sum("line_count").collect())
+    assert (counts["header"], counts["blank"], counts["loaded"]) == (2, 1, 395)
+    assert load.model.renewals.count() == 395
+
+
+def test_a_scan_opens_only_the_files_of_its_table(spark, tmp_path):
+    delivery = read_delivery(spark, write_delivery(tmp_path / "raw", small_business.TABLES))
+    (tmp_path / "raw" / "fact_renewals.csv").unlink()
+    rows, rejected = scan_table(delivery, "fact_payments")
+    assert (rows.count(), rejected) == (8, 0)
+
+
+def test_a_rebuild_by_name_matches_each_file_by_its_own_header(spark, tmp_path):
+    declared = ",".join(CUSTOMERS.names)
+    files = {
+        "a": f"{declared},age\nC1,2024-01-02,East,Shop,Ad,9\nC2,2024-01-02,East,Shop,Ad\n",
+        "b": 'Region,x.y,segment,"region",x.y,signup_date,acquisition_channel,customer_id\n'
+        'a,"b,c",Studio,West,d,,,C3\n'
+        "a,b,Studio,West,d,,,\n"
+        "a,b,Studio,West,d,soon,,C4\n",
+        "c": f"{declared},region\nC5,,,,,\n",
+        "d": f"{declared.replace('segment', 'segment ')}\nC6,,,,\n",
+    }
+    (tmp_path / "raw").mkdir()
+    for name, content in files.items():
+        (tmp_path / "raw" / f"dim_customers_{name}.csv").write_text(content)
+    output = tmp_path / "out"
+    totals = QUERIES["csv_rebuild_by_name"](spark, str(tmp_path / "raw"), output_dir=str(output))
+
+    assert totals.count() == sum(map(len, STAR_TABLES.values()))
+    assert rows_of(totals.where("table_name = 'dim_customers'").drop("table_name")) == [
+        ("customer_id", 2, 0, 4),
+        ("signup_date", 2, 1, 19724),
+        ("region", 2, 0, 8),
+        ("segment", 2, 0, 10),
+        ("acquisition_channel", 2, 1, 2),
+    ]
+    header, exported = parse_dataset(output / "export" / "dim_customers.csv")
+    assert header == [*CUSTOMERS.names, "Region_2", "age", "x.y", "x.y_2"]
+    assert [row[5:] for row in sorted(exported)] == [["", "9", "", ""], ["a", "", "b,c", "d"]]
+    rejected = spark.read.parquet(str(output / "quarantine")).groupBy("verdict").count()
+    assert dict(rejected.collect()) == dict(zip(REJECTIONS, (2, 1, 1, 1)))
+
+
+def test_reordered_and_further_columns_change_no_total(spark, small, tmp_path):
+    for name, rows in small_business.TABLES.items():
+        (tmp_path / "raw" / name).mkdir(parents=True)
+        with open(tmp_path / "raw" / name / "part.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, ["note", *reversed(STAR_TABLES[name].names)])
+            writer.writeheader()
+            writer.writerows(rows)
+    totals = QUERIES["csv_rebuild_by_name"](spark, str(tmp_path / "raw"))
+    expected = exports.star_schema_export(small, str(tmp_path / "star"))
+    assert_same_rows(totals.collect(), expected.collect())
+
+
+def test_a_stopped_export_leaves_no_stale_index(small, tmp_path):
+    exports.report_bundle_export(small, str(tmp_path))
+    with stopped_at(exports, "write_csv", call=5):
+        exports.report_bundle_export(small, str(tmp_path))
+    assert not any(part.read_text() for part in (tmp_path / "index.csv").glob("part-*"))
+
+
 def test_a_load_accounts_for_every_line(spark, awkward_dir, tmp_path):
-    lines = delivery.read_delivery(spark, awkward_dir)
-    load = load_delivery(lines, str(tmp_path))
+    delivery = read_delivery(spark, awkward_dir)
+    lines = delivery.rows.drop("line_id")
+    load = load_delivery(spark, delivery, str(tmp_path))
     counts = dict(load.verdicts.groupBy("verdict").sum("line_count").collect())
     assert len(counts) == 7
     assert sum(counts.values()) == lines.count()
     assert sum(spark.table(name).count() for name in STAR_TABLES) == counts["loaded"]
-    assert load.quarantine.count() == sum(counts[verdict] for verdict in delivery.REJECTIONS)
+    assert load.quarantine.count() == sum(counts[verdict] for verdict in REJECTIONS)
     assert load.quarantine.drop("verdict").exceptAll(lines).isEmpty()
 
 
@@ -156,7 +252,7 @@ def test_a_rebuild_from_files_leaves_nothing_of_the_run_before(spark, small, awk
     output = tmp_path / "out"
     rebuild_warehouse(spark, awkward_dir, str(output))
     raw = write_delivery(tmp_path / "raw", small_business.TABLES)
-    exported = rebuild_warehouse(spark, raw, str(output))
+    exported = rebuild_warehouse(spark, raw, str(output)).reports
 
     sizes = {name: len(rows) for name, rows in small_business.TABLES.items()}
     for report in REPORTS:
