@@ -4,6 +4,7 @@ The paragraphs of an article share a tag path, and that path holds long, punctua
 length and punctuation are added up per path, as totals and as ratios per block. These four features
 are smoothed over nearby paths, which lets a heading or a short list share in the article around it,
 and fused into one score. The blocks of the paths that score near the best are the main text.
+Paths through elements that call themselves menus, comments and the like do not compete.
 
 A page is judged on its own, so the job is one pass over the pages with no shuffle.
 """
@@ -24,6 +25,8 @@ THRESHOLD = 0.3
 PUNCTUATION = ".,;:!?。，、；：！？،؛؟।"
 # Containers that give structure to a text rather than lay out the page.
 TEXT_STRUCTURE = frozenset("section blockquote figure hgroup details ul ol dl tbody".split())
+# Containers that some sites put around everything.
+WRAPPERS = frozenset("div form section article table".split())
 # What remains of a feature when it is smoothed out of, or into, a layout container.
 OUTWARD_DECAY = 0.15
 INWARD_DECAY = 0.8
@@ -49,7 +52,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: bytes, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     paths, blocks = read_blocks(html.decode())
-    blocks = [block for block in blocks if not paths[block.path].furniture]
+    furniture = _in_furniture(paths, blocks)
+    blocks = [block for block in blocks if not furniture[block.path]]
     if not blocks:
         return ""
     scores = path_scores(paths, blocks)
@@ -79,6 +83,26 @@ def path_scores(paths: list[TagPath], blocks: list[Block]) -> np.ndarray:
     return unlinked * smoothed.prod(axis=1) ** (1 / features.shape[1])
 
 
+def _in_furniture(paths: list[TagPath], blocks: list[Block]) -> list[bool]:
+    """Whether each path leads through an element that is declared not to be the article.
+
+    A wrapper around the headline and most of the text is the page itself, whatever its name.
+    """
+    length, has_headline = [0] * len(paths), [path.tag == "h1" for path in paths]
+    for block in blocks:
+        length[block.path] += len(block.text) - block.linked_length
+    for number in range(len(paths) - 1, ROOT, -1):
+        length[paths[number].parent] += length[number]
+        has_headline[paths[number].parent] |= has_headline[number]
+    furniture = [False] * len(paths)
+    for number, path in enumerate(paths):
+        holds_most = 2 * length[number] > length[ROOT]
+        is_page = path.tag in WRAPPERS and has_headline[number] and holds_most
+        inherited = furniture[path.parent] and path.tag != "main"
+        furniture[number] = inherited or (path.furniture and not is_page)
+    return furniture
+
+
 def _smooth(paths: list[TagPath], features: np.ndarray) -> np.ndarray:
     """Raise each feature to the most that reaches the path from any other, decaying on the way."""
     lays_out = [

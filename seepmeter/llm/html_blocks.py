@@ -44,7 +44,10 @@ ROOT = 0
 
 
 class TagPath(NamedTuple):
-    """The last step of a path, with the number of the path that leads to it."""
+    """The last step of a path, with the number of the path that leads to it.
+
+    ``furniture`` is whether that element itself declares that it is no part of the article.
+    """
 
     parent: int
     tag: str
@@ -138,7 +141,6 @@ class _BlockReader(HTMLParser):
     def _step(self, tag: str, names: tuple[str, ...], furniture: bool) -> int:
         """The number of the path that goes one step further than the current one."""
         in_article = self._path.in_article or tag == "article"
-        furniture = furniture or (self._path.furniture and tag != "main")
         path = TagPath(self._stack[-1].path, tag, names, in_article, furniture)
         if path not in self._numbers:
             self._numbers[path] = len(self.paths)

@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 ONE, TWO, THREE = (prose(seed, 60) for seed in range(3))
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}</a></li>' for n in range(30))
+SOUP = "<p> </p> <li> <td> <tr> <a> </a> <svg> </div> <![ <! < & x".split()
 LAYOUTS = {
     "semantic elements": (
         f"<header><p>{THREE}</p></header><nav><ul>{LINKS}</ul></nav><article><h1>Title</h1>{BODY}"
@@ -29,7 +30,7 @@ LAYOUTS = {
         f"Title {ONE} {TWO} More x y End.",
     ),
     "a table for layout": (
-        f"<table><tr><td><ul>{LINKS}</ul><td class=x>{ONE}<br>{TWO}<tr><td class=y>Contact.</table>",
+        f"<table><tr><td><ul>{LINKS}</ul><td class=x>{ONE}<br>{TWO}<tr><td class=y>Help.</table>",
         f"{ONE} {TWO}",
     ),
     "comments longer than the article": (
@@ -44,9 +45,15 @@ LAYOUTS = {
         "<table><tr><td>1<td>2</table><blockquote>Quoted</blockquote></article>",
         f"{ONE} {TWO} Last word. 1 2 Quoted",
     ),
+    "a form and a misnamed wrapper around everything": (
+        f'<form><div class="page header-fixed"><div class="header"><h1>Site</h1></div>'
+        f'<div><h1>Title</h1>{BODY}</div><div class="sidebar">{THREE}</div></div></form>',
+        f"Title {ONE} {TWO}",
+    ),
     "sloppy markup": (
         '<title>Tab</title><script>var t="</p>";</script><style>p{}</style><!-- <p>x</p> -->'
-        "<![odd]><P><b>Fish &amp; ch<i>i</i>ps,<br>\n 2 &lt; 3&#33;<p>See <a href=x>this</a>.</div>",
+        "<![odd]><P><b>Fish &amp; ch<i>i</i>ps,<br>\n 2 &lt; 3&#33;"
+        "<p>See <a href=x>this</a>.</div>",
         "Fish & chips, 2 < 3! See this.",
     ),
     "only furniture": (f"<nav>{ONE}</nav><ul>{LINKS}</ul><footer>{TWO}</footer>", ""),
@@ -64,7 +71,7 @@ def test_the_article_is_told_from_the_rest(layout):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <svg> </div> <![ <! < & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_soup_of_tags_breaks_the_reader(pieces):
     text = main_text("".join(pieces).encode())
     assert text == " ".join(text.split())
