@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy.
 
 Each language is the suffix automaton of a sample of its labelled text. A document is cut into the
-longest phrases that occur in that sample. Naming a phrase costs log2 of the sample's length in bits,
-which makes samples of different lengths comparable, and the language that needs the fewest wins.
+longest phrases that occur in that sample. A phrase costs log2 of the sample's length in bits, which
+makes samples of different lengths comparable, and the language that needs the fewest bits wins.
 
 The automata are built in tasks and broadcast. Documents are then parsed where they lie.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from seepmeter.llm.batches import CHUNK_BYTES, per_text, spans, text_of
 from seepmeter.llm.cross_parsing import WINDOW_BYTES, Windows, suffix_automaton
-from seepmeter.llm.spreading import spread
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 400
@@ -88,7 +87,7 @@ def fit_language_model(
         return pa.array(built, pa.struct({"length": pa.int64(), "moves": pa.binary()}))
 
     build = F.arrow_udf(automaton, "length long, moves binary")
-    built = spread(samples, "lang").select("lang", build("passages")).collect()
+    built = samples.repartition(len(last_draws)).select("lang", build("passages")).collect()
     return LanguageModel(
         {
             lang: (length, np.frombuffer(moves, np.int32).reshape(-1, 3))
@@ -118,8 +117,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             normal = [normalise(text) for text in texts[span].to_pylist()]
             lettered = span.start + np.flatnonzero([bool(text) for text in normal])
             if len(lettered) and automata.value:
-                judged = _judge([text for text in normal if text], automata.value)
-                winners[lettered], scores[lettered] = judged
+                cheapest = _cheapest([text for text in normal if text], automata.value)
+                winners[lettered], scores[lettered] = cheapest
         columns = pa.array(names[winners], pa.string()), pa.array(scores)
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
@@ -138,7 +137,7 @@ def _passages(text: bytes) -> list[bytes]:
     return [normal[start : start + PASSAGE_BYTES] for start in range(0, len(normal), PASSAGE_BYTES)]
 
 
-def _judge(
+def _cheapest(
     texts: list[bytes], automata: Mapping[str, tuple[int, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The number of each text's cheapest language, and the score."""
