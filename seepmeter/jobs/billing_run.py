@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
 from seepmeter.functions.arithmetic import or_zero, sum_if
-from seepmeter.operators.assignment import assign_ids
+from seepmeter.operators.assignment import assign_ids, formatted_id
 from seepmeter.operators.downgrades import apply_downgrades, latest_change, price_downgrades
 from seepmeter.operators.intake import price_subscriptions, resolve_lifecycle
 from seepmeter.operators.invoices import classify_payments, price_invoices
 from seepmeter.operators.schedules import (
     billing_schedule,
     lapses_from,
+    last_cycle,
     renewal_schedule,
     with_charge_amount,
 )
 from seepmeter.plans.keyed import latest_per_key
+from seepmeter.plans.ordering import with_running_sums
 from seepmeter.plans.staging import checkpoint, run_together
 from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources.csv import write_csv
@@ -55,20 +57,20 @@ def run_billing(
         .withColumn("current_monthly_value", F.col("mrr"))
         .select(*STAR_TABLES["fact_subscriptions"].names)
     )
-    downgrades = _downgrades(opened, changes, plans, horizon)
-    subscriptions = checkpoint(apply_downgrades(opened, downgrades))
-    payments, renewals = run_together(
+    downgrades, numbered = run_together(
         intake.sparkSession,
         [
-            lambda: _payments(subscriptions, attempts, plans, horizon),
-            lambda: _renewals(subscriptions, horizon),
+            lambda: _downgrades(opened, changes, plans, horizon),
+            lambda: _with_id_offsets(opened, horizon),
         ],
     )
+    subscriptions = checkpoint(apply_downgrades(numbered, downgrades))
+    payments = checkpoint(_payments(subscriptions, attempts, plans, horizon))
     facts = {
         "fact_subscriptions": subscriptions,
         "fact_downgrades": downgrades,
         "fact_payments": payments,
-        "fact_renewals": renewals,
+        "fact_renewals": _renewals(subscriptions, horizon),
     }
     outputs = {name: rows.select(*STAR_TABLES[name].names) for name, rows in facts.items()}
     outputs["set_aside"] = set_aside
@@ -95,13 +97,28 @@ def _downgrades(
     return assign_ids(latest_change(priced), "downgrade_id", ["subscription_id"], *DOWNGRADE_IDS)
 
 
+def _with_id_offsets(contracts: DataFrame, horizon: date) -> DataFrame:
+    """Add how many invoices and renewals the contracts with lower ids have.
+
+    Ids run by subscription and date, so this numbers both facts without sorting either.
+    """
+    counts = {
+        "invoices_before": F.greatest(last_cycle(horizon) + 1, F.lit(0)),
+        "renewals_before": F.greatest(last_cycle(horizon), F.lit(0)),
+    }
+    totals = with_running_sums(contracts, counts, ["subscription_id"])
+    return totals.withColumns({name: F.col(name) - own for name, own in counts.items()})
+
+
 def _payments(
     subscriptions: DataFrame, attempts: DataFrame, plans: DataFrame, horizon: date
 ) -> DataFrame:
     """One payment per invoice, with the result of the day's last attempt if there was one."""
     charge = ["subscription_id", "charge_date"]
     results = latest_per_key(attempts.drop("gross_amount"), charge, ["attempt_id"])
+    number = F.col("invoices_before") + F.col("cycle_no") + 1
     invoices = billing_schedule(with_charge_amount(subscriptions, plans), horizon).select(
+        formatted_id(number, *PAYMENT_IDS).alias("payment_id"),
         "subscription_id",
         "customer_id",
         "plan_id",
@@ -109,22 +126,20 @@ def _payments(
         F.col("billing_date").alias("charge_date"),
         F.col("charge_amount").alias("gross_amount"),
     )
-    payments = (
+    return (
         invoices.join(results, charge, "left")
         .fillna({"discount_pct": 0})
         .transform(price_invoices)
         .transform(classify_payments)
         .withColumnRenamed("charge_date", "payment_date")
     )
-    return assign_ids(payments, "payment_id", ["subscription_id", "payment_date"], *PAYMENT_IDS)
 
 
 def _renewals(subscriptions: DataFrame, horizon: date) -> DataFrame:
     renewed = F.when(F.col("renewal_date") >= lapses_from(horizon), 0).otherwise(1)
-    renewals = renewal_schedule(subscriptions, horizon).select(
-        "subscription_id", "customer_id", "renewal_date", "plan_id", renewed.alias("renewed"), "mrr"
-    )
-    return assign_ids(renewals, "renewal_id", ["subscription_id", "renewal_date"], *RENEWAL_IDS)
+    renewal_id = formatted_id(F.col("renewals_before") + F.col("renewal_no"), *RENEWAL_IDS)
+    renewals = renewal_schedule(subscriptions, horizon)
+    return renewals.withColumns({"renewal_id": renewal_id, "renewed": renewed})
 
 
 def _totals(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:

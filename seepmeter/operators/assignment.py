@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seepmeter.functions.arithmetic import ColumnOrName
@@ -15,12 +15,15 @@ from seepmeter.plans.ordering import with_position
 def assign_ids(
     rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], prefix: str, width: int
 ) -> DataFrame:
-    """Add a dense ``sequence_no`` and the id made from it, padded to ``width`` but never cut."""
-    digits = F.col("sequence_no").cast("string")
-    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
-    return with_position(rows, "sequence_no", order_by).withColumn(
-        name, F.concat(F.lit(prefix), padded)
-    )
+    """Add a dense ``sequence_no`` and the id made from it."""
+    numbered = with_position(rows, "sequence_no", order_by)
+    return numbered.withColumn(name, formatted_id(F.col("sequence_no"), prefix, width))
+
+
+def formatted_id(number: Column, prefix: str, width: int) -> Column:
+    """The prefix and the number, padded to ``width`` but never cut."""
+    digits = number.cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0"))
 
 
 def weighted_assign(

@@ -21,6 +21,11 @@ def cycle_of(day: Column | str) -> Column:
     return whole_periods("start_date", day, billing.cycle_days())
 
 
+def last_cycle(as_of: date) -> Column:
+    """The number of the last cycle that is billed; negative if there is none."""
+    return cycle_of(billing.end_or(as_of))
+
+
 def cycle_start(cycle_no: Column) -> Column:
     """The first day of the subscription's cycle with that number."""
     return F.date_add("start_date", cycle_no * billing.cycle_days())
@@ -39,7 +44,7 @@ def billing_schedule(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
     A subscription without an end is billed through ``as_of``.
     """
-    cycles = each_number(F.lit(0), cycle_of(billing.end_or(as_of)))
+    cycles = each_number(F.lit(0), last_cycle(as_of))
     return subscriptions.withColumn("cycle_no", cycles).withColumn(
         "billing_date", cycle_start(F.col("cycle_no"))
     )
