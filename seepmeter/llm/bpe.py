@@ -100,6 +100,8 @@ def encode(
         .agg(F.sort_array(F.collect_set(F.struct("position", "token_ids"))).alias("places"))
         .select(*_DOCUMENT, F.col("places.token_ids").alias("rare_ids"))
     )
+    with releasing_shuffles(docs.sparkSession):
+        rare = stage(rare, "rare-words")
     outlines = texts.mapInArrow(
         partial(_outline, frequent=frequent_words),
         StructType(texts.schema.fields[:-1]).add("outline", BinaryType()),
