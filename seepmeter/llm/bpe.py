@@ -13,14 +13,14 @@ Decoding joins the ids to the broadcast token-byte table, which keeps them in or
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
@@ -32,6 +32,7 @@ from seepmeter.llm.batches import (
     pack_lists,
     spans,
     text_of,
+    unpack_lists,
 )
 from seepmeter.llm.pretokens import split_words
 from seepmeter.llm.vocabulary import Vocabulary, word_encoder
@@ -77,6 +78,54 @@ def encode(
     Null and empty texts have no ids. Null and repeated doc_ids are encoded like any other, each
     row with its own text. No rows give no rows, and columns not named are ignored.
     """
+    parts, reassemble = _parts(docs, vocabulary, carry, keep_order, frequent_word_bytes)
+    encoded = parts.mapInArrow(reassemble, _encoded_schema(parts))
+    return encoded.select("row.*", "token_ids")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the bytes that each row's ``token_ids`` stand for.
+
+    It is null if the list is null or holds an id that is null or not in the vocabulary. Every row
+    is kept, a column of that name is replaced, and all others pass through.
+    """
+    token_bytes = _token_bytes(encoded.sparkSession, vocabulary)
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _join_bytes(lists, token_bytes.value)
+
+    return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")("token_ids"))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = (), keep_order: bool = False
+) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step, which takes half the Python workers.
+
+    It also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers.
+    """
+    parts, reassemble = _parts(docs, vocabulary, carry, keep_order, FREQUENT_WORD_BYTES)
+    token_bytes = _token_bytes(docs.sparkSession, vocabulary)
+
+    def there_and_back(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in reassemble(batches):
+            ids, lengths = unpack_lists(batch["token_ids"])
+            packed = pack_bytes(ids.astype("<u4").view(np.uint8), 4 * offsets_of(lengths))
+            decoded = _join_bytes(batch["token_ids"], token_bytes.value)
+            yield batch.append_column("packed_ids", packed).append_column("decoded", decoded)
+
+    schema = _encoded_schema(parts).add("packed_ids", BinaryType()).add("decoded", BinaryType())
+    return parts.mapInArrow(there_and_back, schema).select("row.*", *schema.names[1:])
+
+
+def _parts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    carry: Sequence[str],
+    keep_order: bool,
+    frequent_word_bytes: int,
+) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """Each row's outline beside the ids of its rare words, and the function that merges them."""
     lexicon = build_lexicon(docs, vocabulary)
     is_frequent = _is_frequent(lexicon, frequent_word_bytes)
     frequent = lexicon.where(is_frequent).toArrow().sort_by([("occurrences", "descending")])
@@ -109,33 +158,27 @@ def encode(
     numbered = outlines.withColumn("order", F.monotonically_increasing_id())
     parts = numbered.join(rare, _DOCUMENT, "left")
     parts = (parts.orderBy("order") if keep_order else parts).select("row", "outline", "rare_ids")
-    encoded = parts.mapInArrow(
-        partial(_reassemble, frequent_ids=frequent_ids),
-        StructType([texts.schema["row"]]).add("token_ids", ArrayType(IntegerType())),
-    )
-    return encoded.select("row.*", "token_ids")
+    return parts, partial(_reassemble, frequent_ids=frequent_ids)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``token_ids`` stand for.
+def _encoded_schema(parts: DataFrame) -> StructType:
+    return StructType([parts.schema["row"]]).add("token_ids", ArrayType(IntegerType()))
 
-    It is null if the list is null or holds an id that is null or not in the vocabulary. Every row
-    is kept, a column of that name is replaced, and all others pass through.
-    """
-    tokens = pa.table({"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)})
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(tokens)
-
-    def join_bytes(lists: pa.Array) -> pa.Array:
-        known_ids, pieces = (column.combine_chunks() for column in token_bytes.value.columns)
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        texts = []
-        for span in spans(lengths, ITEMS_AT_ONCE):
-            joined = pieces.take(pc.index_in(lists[span].flatten(), known_ids))
-            text = pc.binary_join(pack_lists(joined, lengths[span]), pa.scalar(b""))
-            texts.append(pc.if_else(lists[span].is_valid(), text, None))
-        return pa.concat_arrays(texts)
-
-    return encoded.withColumn("decoded", F.arrow_udf(join_bytes, "binary")("token_ids"))
+
+def _token_bytes(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    table = {"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)}
+    return spark.sparkContext.broadcast(pa.record_batch(table))
+
+
+def _join_bytes(lists: pa.Array, token_bytes: pa.RecordBatch) -> pa.Array:
+    """Hash-join all the ids to the token-byte table, and concatenate the bytes of each list."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    texts = []
+    for span in spans(lengths, ITEMS_AT_ONCE):
+        joined = token_bytes["bytes"].take(pc.index_in(lists[span].flatten(), token_bytes["id"]))
+        text = pc.binary_join(pack_lists(joined, lengths[span]), pa.scalar(b""))
+        texts.append(pc.if_else(lists[span].is_valid(), text, None))
+    return pa.concat_arrays(texts)
 
 
 def _is_frequent(lexicon: DataFrame, budget: int) -> Column:

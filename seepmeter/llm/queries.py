@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,20 +127,15 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of their decoding."""
     vocabulary = Vocabulary.load(TRAINING_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *digest_columns())
+    encoded = bpe.round_trip(read(spark, data_dir, "documents"), vocabulary)
+    return encoded.select("doc_id", *digest_columns())
 
 
 def digest_columns() -> list[Column]:
-    """Checksums of ``token_ids``, as little-endian 32-bit integers, and of ``decoded``."""
-
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
+    """The length and the checksums of a round trip."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 

@@ -59,6 +59,14 @@ def test_odd_rows_make_the_round_trip_however_many_words_are_broadcast(
     ]
 
 
+def test_the_round_trip_in_one_step_takes_odd_rows_too(spark, vocabulary):
+    encode = library_encoding(vocabulary).encode_ordinary
+    rows = bpe.round_trip(documents(spark, enumerate(ODD_TEXTS)), vocabulary).collect()
+    for text, row in zip(ODD_TEXTS, sorted(rows), strict=True):
+        ids = encode(text or "")
+        assert row[1:] == (ids, struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())
+
+
 def test_each_distinct_word_is_in_the_lexicon_once(spark, monkeypatch, vocabulary):
     monkeypatch.setattr(bpe, "WORDS_PER_TALLY", 10)
     texts = [prose(seed) for seed in range(30)]
@@ -103,7 +111,7 @@ def test_odd_rows_are_counted_for_each_tokenizer(spark):
 
 def test_deltas_add_up_once_each_whatever_stops_or_repeats(spark, tmp_path):
     def counts(*rows):
-        return spark.createDataFrame([(source, lang, "v1", 1, n) for source, lang, n in rows], COUNTS)
+        return spark.createDataFrame([(*group, "v1", 1, tokens) for *group, tokens in rows], COUNTS)
 
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.totals().collect() == []
