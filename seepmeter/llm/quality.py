@@ -134,11 +134,11 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
-    """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and ``selected``.
+    """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and ``kept``.
 
-    A document is selected if that probability is ``min_probability`` or more. A null or blank text
-    has null scores and is not selected. A model that saw no ratings gives null scores too, and
-    selects every other text. Every row is kept, repeated ones too. The three columns replace any
+    A document is kept if that probability is ``min_probability`` or more. A null or blank text
+    has null scores and is not kept. A model that saw no ratings gives null scores too, and
+    keeps every other text. Every row is returned, repeated ones too. The three columns replace any
     of the same names, and all others pass through.
     """
     known = np.array(model.terms, np.int64)
@@ -162,9 +162,9 @@ def score_quality(
         expected = sum(rise * reached for rise, reached in zip(rises, tails))
         enough = (reached for grade, reached in zip(model.grades, tails) if grade >= min_grade)
         tail = next(enough, 0 * certain)
-    selected = F.coalesce(tail >= min_probability, latent.isNotNull())
+    kept = F.coalesce(tail >= min_probability, latent.isNotNull())
     return docs.withColumns(
-        {"expected_grade": expected, "tail_probability": tail, "selected": selected}
+        {"expected_grade": expected, "tail_probability": tail, "kept": kept}
     )
 
 

@@ -7,6 +7,7 @@ toxic), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, h
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,10 +58,10 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, its chance of being clean, and whether it is selected."""
+    """Each document's expected grade, its chance of being clean, and whether it is kept."""
     docs = read(spark, data_dir, "documents")
     scored = quality.score_quality(docs, quality_model(spark, data_dir), min_grade=CLEAN)
-    return scored.select("doc_id", "expected_grade", "tail_probability", "selected")
+    return scored.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +79,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents resampled so that all sources weigh the same, in training order."""
+def balanced_mixture(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None
+) -> DataFrame:
+    """The documents in training order, with each source at its weight, or at 1 if it has none."""
     docs = read(spark, data_dir, "documents")
-    return mixing.mix_sources(docs, mixing.repetition_rates(docs))
+    return mixing.mix_sources(docs, mixing.repetition_rates(docs, weights))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +147,17 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence labels of each document, and where the restrictive phrases stand."""
     found = licences.scan_licences(read(spark, data_dir, "documents")).drop("matches")
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+QUERIES = (
+    page_texts,
+    quality_grades,
+    predicted_languages,
+    licence_findings,
+    simhash_groups,
+    embedding_groups,
+    nearest_neighbours,
+    balanced_mixture,
+    token_totals,
+    token_digests,
+)

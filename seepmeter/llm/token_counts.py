@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from seepmeter.llm.batches import Batches, chunks, offsets_of, text_of
 from seepmeter.llm.pretokens import split_words
 from seepmeter.llm.vocabulary import Vocabulary, word_encoder
+from seepmeter.schemas import LONG, TEXT, schema_of
 from seepmeter.sources.files import names_in, write_note
+from seepmeter.sources.tables import no_rows
 
 DIMENSIONS = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 
-_TOTALS = "source string, lang string, tokenizer string, n_docs long, n_bytes long, n_tokens long"
+_TOTALS = schema_of(**dict.fromkeys(DIMENSIONS, TEXT), **dict.fromkeys(MEASURES, LONG))
 
 
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
@@ -100,7 +102,7 @@ class TokenLedger:
         """
         versions = self._versions()
         if after_batch is None and not versions:
-            return self._spark.createDataFrame([], _TOTALS)
+            return no_rows(self._spark, _TOTALS)
         version = versions[next(reversed(versions)) if after_batch is None else after_batch]
         return self._spark.read.schema(_TOTALS).parquet(f"{self._folder}/totals/{version}")
 

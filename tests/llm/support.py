@@ -19,7 +19,7 @@ SYLLABLES = {
 }
 # Names that the operators use for their own columns.
 CLASHING = """row node shard slice slices identity root draw count order word words copies score
-    selected features grade cell content pivots decoded outline rate size sign findings""".split()
+    kept features grade cell content pivots decoded outline rate size sign findings""".split()
 
 
 def prose(seed: int, words: int = 80, lang: str = "aa") -> str:

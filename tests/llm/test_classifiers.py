@@ -39,7 +39,7 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_ro
     held_out = F.crc32("text") % 4 == 0
     model = fit_quality_model(docs, rated.where(~held_out))
     scored = score_quality(rated.where(held_out), model, queries.CLEAN).toPandas().groupby("grade")
-    junk, toxic, clean = scored.selected.mean()
+    junk, toxic, clean = scored.kept.mean()
     assert junk <= 0.02 and toxic <= 0.1 and clean >= 0.98
     assert scored.expected_grade.mean().tolist() == pytest.approx([0, 1, 2], abs=0.15)
 
@@ -56,9 +56,9 @@ def test_grades_keep_their_own_scale_and_odd_rows_get_defined_scores(spark):
     unseen = [*(graded(1000, grade) for grade in (1, 3, 4, 4)), *ODD_TEXTS]
     scored = score_quality(with_clashing_columns(documents(spark, enumerate(unseen))), model, 3)
     assert physical_plan(scored).count("EvalPython") == 1
-    scores = rows_of(scored, "expected_grade", "tail_probability", "selected")
+    scores = rows_of(scored, "expected_grade", "tail_probability", "kept")
     assert [grade for grade, *_ in scores[:4]] == pytest.approx([1, 3, 4, 4], abs=0.1)
-    assert [selected for *_, selected in scores[:4]] == [False, True, True, True]
+    assert [kept for *_, kept in scores[:4]] == [False, True, True, True]
     assert scores[4:7] == [(None, None, False)] * 3
     assert all(1 <= grade <= 4 and 0 <= tail <= 1 for grade, tail, _ in scores[7:])
 
@@ -70,7 +70,7 @@ def test_grades_keep_their_own_scale_and_odd_rows_get_defined_scores(spark):
 def test_with_fewer_than_two_grades_all_texts_score_alike(spark, ratings, expected):
     docs = documents(spark, [(0, "one"), (1, "two"), (2, None)])
     model = fit_quality_model(docs, spark.createDataFrame(ratings, RATINGS))
-    scores = rows_of(score_quality(docs, model, 2), "expected_grade", "tail_probability", "selected")
+    scores = rows_of(score_quality(docs, model, 2), "expected_grade", "tail_probability", "kept")
     assert scores == [expected, expected, (None, None, False)]
     assert score_quality(documents(spark, []), model, 2).collect() == []
 
@@ -103,7 +103,8 @@ def test_languages_of_held_out_documents_and_no_leak_from_their_labels(spark, sa
     assert all(0 <= score <= 1 for *_, score in found)
 
     relabelled = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
-    docs.withColumn("lang", relabelled).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    reordered = docs.withColumn("lang", relabelled).repartition(3)
+    reordered.write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(rows_of(queries.predicted_languages(spark, str(tmp_path)))) == found
 
 
@@ -116,7 +117,8 @@ def test_a_rare_language_holds_its_own_and_odd_texts_are_undetermined(spark):
 
     mostly_bb = prose(7, 600) + prose(8, 6000, "bb")
     texts = [*(prose(9999, 12, lang) for lang in SYLLABLES), mostly_bb, "言語判定の試験です", *ODD_TEXTS]
-    identified = identify_languages(with_clashing_columns(documents(spark, enumerate(texts))), model)
+    unseen = with_clashing_columns(documents(spark, enumerate(texts)))
+    identified = identify_languages(unseen, model)
     assert physical_plan(identified).count("EvalPython") == 1
     found = rows_of(identified, "lang_pred", "score")
     assert [lang for lang, score in found[:5] if score > 0.5] == ["aa", "bb", "cc", "bb"]

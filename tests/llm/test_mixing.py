@@ -50,7 +50,8 @@ def test_copies_follow_the_inverted_distribution_even_at_a_rate_of_a_thousand(do
         for copy_no in range(poisson_quantile(1000 / SIZES[source], draw))
     ]
     assert sorted((row.doc_id, row.copy_no) for row in mixed) == expected
-    assert Counter(row.source for row in mixed) == pytest.approx(dict.fromkeys(SIZES, 1000), abs=120)
+    sizes = Counter(row.source for row in mixed)
+    assert sizes == pytest.approx(dict.fromkeys(SIZES, 1000), abs=120)
 
 
 def test_the_order_is_global_and_depends_on_the_seed_only(docs, configure, like_a_cluster):

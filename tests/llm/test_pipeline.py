@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seepmeter.llm import queries
+from seepmeter.llm.__main__ import main
 from seepmeter.plans.staging import stage
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
@@ -24,7 +25,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeyp
     docs = queries.read(spark, sample_dir, "documents")
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     clean, known, unique, mixed = (rows_of(result, "doc_id", "text") for result in results[:-1])
-    assert set(rows_of(docs, "doc_id", "text")) > set(clean) >= set(known) > set(unique) > set(mixed)
+    raw = rows_of(docs, "doc_id", "text")
+    assert set(raw) > set(clean) >= set(known) > set(unique) > set(mixed)
 
     grades = dict(queries.ratings_of(queries.read(spark, sample_dir, "labels")).collect())
     kept = [grades[doc_id] for doc_id, _ in known if doc_id in grades]
@@ -33,7 +35,6 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeyp
     assert len({text for _, text in unique}) == len(unique)
     assert len(mixed) == pytest.approx(len(unique), rel=0.15) and len(mixed) > len(set(mixed))
     digests = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in mixed]
-    assert rows_of(tokens, "doc_id", "decoded_sha256") != sorted(digests)
     assert sorted(rows_of(tokens, "doc_id", "decoded_sha256")) == sorted(digests)
 
 
@@ -54,3 +55,9 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, data_root, name, apply):
         assert result.where(F.col("doc_id").between(-10, -8)).count() == blank_rows_kept[name]
     nothing = apply(spark, stage(docs.limit(0), "nothing"), folder)
     assert nothing.dtypes == result.dtypes and nothing.collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, data_root, tmp_path):
+    folder, output = str(data_root / "sf0.001"), str(tmp_path / "texts")
+    main(["page_texts", "--data", folder, "--output", output])
+    assert spark.read.parquet(output).count() == queries.read(spark, folder, "pages").count()

@@ -63,7 +63,8 @@ def test_a_forest_finds_what_brute_force_does_without_visiting_every_node(monkey
 
     visits, hamming = [], bk_trees.hamming
     monkeypatch.setattr(bk_trees, "hamming", lambda a, b: visits.append(len(a)) or hamming(a, b))
-    found = {(a, b) for a, b in zip(*bk_trees.search(nodes, edges, sizes, nodes, sizes, 4)) if a < b}
+    matches = bk_trees.search(nodes, edges, sizes, nodes, sizes, 4)
+    found = {(a, b) for a, b in zip(*matches) if a < b}
     trees = (nodes[1:300].tolist(), nodes[300:].tolist())
     assert found == {pair for tree in trees for pair in within(4, dict(zip(tree, tree)))}
     assert sum(visits) < 0.5 * (sizes**2).sum()
