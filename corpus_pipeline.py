@@ -25,7 +25,7 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     model = queries.quality_model(spark, sf_dir)
     scored = quality.score_quality(_packed(docs), model, min_grade=queries.CLEAN)
-    return scored.where("selected").select("row.*")
+    return scored.where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each copy of a document is a row of its own, and a null text has no ids.
     """
     vocabulary = Vocabulary.load(queries.TRAINING_TOKENIZER)
-    encoded = bpe.encode(docs, vocabulary, carry=("lang", "source"), keep_order=True)
-    return bpe.decode(encoded, vocabulary).select(*encoded.columns, *queries.digest_columns())
+    encoded = bpe.round_trip(docs, vocabulary, carry=("lang", "source"), keep_order=True)
+    return encoded.select("doc_id", "lang", "source", "token_ids", *queries.digest_columns())
 
 
 STAGES = [
