@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seepmeter.functions import billing
+from seepmeter.functions.arithmetic import ratio, sum_if
 from seepmeter.model import BillingModel
 from seepmeter.operators.discounts import first_payments
+from seepmeter.plans.series import each_of
 from seepmeter.plans.skew import skew_join
 from seepmeter.plans.staging import checkpoint, run_together
 from seepmeter.predictive.learning import fit_classifier, fit_regressor, with_score
@@ -23,8 +25,16 @@ from seepmeter.sources.tables import replace_table
 
 STAY_DAYS = 180
 FEATURES = ("segment", "region", "acquisition_channel", "plan_name", "billing_cycle", "quarter")
+# The discount bands, and the columns that hold the chance of each against no discount.
+BANDS = {
+    billing.LOW_DISCOUNT: "chance_of_low",
+    billing.MEDIUM_DISCOUNT: "chance_of_medium",
+    billing.HIGH_DISCOUNT: "chance_of_high",
+}
 # Bounding the propensity keeps a single improbable subscription from dominating an estimate.
 PROPENSITY_RANGE = (0.02, 0.98)
+# Shrinking who gets a band would lend weight to customers unlike its own, so it is done lightly.
+BAND_PENALTY = 1.0
 # Effects are small next to the noise in one outcome, so differences need many examples to show.
 EFFECT_PENALTY = 2000.0
 NORMAL_95 = 1.96
@@ -38,19 +48,10 @@ def discount_uplift_model(
     ``stayed`` is null for those too young to tell, which are scored but not learned from. The
     scores, the effect model and the :func:`promotion_effects` are written to ``output_dir``.
     """
-    subjects = checkpoint(_subjects(model, stay_days))
-    observed = subjects.where(F.col("stayed").isNotNull())
-    nuisances = {
-        "propensity": (observed, "discounted"),
-        "stay_with_discount": (observed.where("discounted"), "stayed"),
-        "stay_without_discount": (observed.where(~F.col("discounted")), "stayed"),
-    }
-    fits = (partial(fit_classifier, rows, FEATURES, label) for rows, label in nuisances.values())
-    for name, classifier in zip(nuisances, run_together(model.spark, fits)):
-        subjects = with_score(subjects, classifier, name)
-    lowest, highest = map(F.lit, PROPENSITY_RANGE)
-    bounded = F.least(F.greatest("propensity", lowest), highest)
-    subjects = subjects.withColumn("propensity", bounded).withColumn("effect", _unbiased_effect())
+    subjects = _with_nuisances(model, stay_days, stay_with_discount=F.col("discounted"))
+    odds = sum(_odds(band) for band in BANDS)
+    subjects = subjects.withColumn("propensity", bounded(odds / (1 + odds)))
+    subjects = checkpoint(subjects.withColumn("effect", unbiased_effect()))
 
     regressor = fit_regressor(subjects, FEATURES, "effect", EFFECT_PENALTY)
     regressor.write().overwrite().save(f"{output_dir}/model")
@@ -63,44 +64,85 @@ def discount_uplift_model(
         "stay_without_discount",
         "uplift",
     )
-    stored = replace_table(scores, f"{output_dir}/scores")
-    replace_table(promotion_effects(stored), f"{output_dir}/promotions")
-    return stored
+    replace_table(_band_effects(subjects), f"{output_dir}/promotions")
+    return replace_table(scores, f"{output_dir}/scores")
 
 
-def promotion_effects(scores: DataFrame) -> DataFrame:
+def promotion_effects(model: BillingModel, stay_days: int = STAY_DAYS) -> DataFrame:
     """Per discount band, the change in retention among those who got it, and a ``verdict``.
 
     The ``effect`` is how much more often they stayed than predicted without a discount, less the
-    same gap among undiscounted subscriptions weighted to resemble discounted ones. The verdict
-    is ``helps`` or ``hurts`` if the 95% interval excludes zero, and otherwise ``unproven``.
+    same gap among undiscounted subscriptions weighted to resemble that band's. The verdict is
+    ``helps`` or ``hurts`` if the 95% interval excludes zero, and otherwise ``unproven``.
     """
-    odds = F.col("propensity") / (1 - F.col("propensity"))
-    weight = F.when(F.col("discounted"), 1.0).otherwise(odds)
-    gap = F.col("stayed").cast("int") - F.col("stay_without_discount")
-    bands = (
-        scores.where(F.col("stayed").isNotNull())
-        .groupBy("discounted", "discount_band")
-        .agg(
-            F.count("*").alias("subscriptions"),
-            (F.sum(weight * gap) / F.sum(weight)).alias("gap"),
-            (F.sum((weight * gap) ** 2) / F.sum(weight) ** 2).alias("variance"),
-        )
-    )
+    return _band_effects(_with_nuisances(model, stay_days))
 
-    def undiscounted(column: str) -> Column:
-        return F.max(F.when(~F.col("discounted"), F.col(column))).over(Window.partitionBy())
 
+def verdict() -> Column:
+    """Whether an ``effect`` stands out from its ``standard_error``, and in which direction."""
     effect, margin = F.col("effect"), NORMAL_95 * F.col("standard_error")
+    return F.when(effect > margin, "helps").when(effect < -margin, "hurts").otherwise("unproven")
+
+
+def _with_nuisances(model: BillingModel, stay_days: int, **stayers: Column) -> DataFrame:
+    """The subjects with their chance of each band against no discount, and of staying.
+
+    Staying is learned from the undiscounted, and from each further group that is named.
+    """
+    subjects = checkpoint(_subjects(model, stay_days))
+    observed, undiscounted = subjects.where(F.col("stayed").isNotNull()), ~F.col("discounted")
+    fits = {}
+    for band, name in BANDS.items():
+        compared = observed.where(undiscounted | (F.col("discount_band") == band))
+        fits[name] = partial(fit_classifier, compared, FEATURES, "discounted", BAND_PENALTY)
+    for name, group in {"stay_without_discount": undiscounted, **stayers}.items():
+        fits[name] = partial(fit_classifier, observed.where(group), FEATURES, "stayed")
+    for name, classifier in zip(fits, run_together(model.spark, fits.values())):
+        subjects = with_score(subjects, classifier, name)
+    return subjects
+
+
+def bounded(chance: Column) -> Column:
+    """The chance of a discount, held within ``PROPENSITY_RANGE``."""
+    lowest, highest = map(F.lit, PROPENSITY_RANGE)
+    return F.least(F.greatest(chance, lowest), highest)
+
+
+def _odds(band: str) -> Column:
+    """How many subscriptions like this one get the band for each that gets no discount."""
+    chance = F.least(BANDS[band], F.lit(PROPENSITY_RANGE[1]))
+    return chance / (1 - chance)
+
+
+def _band_effects(subjects: DataFrame) -> DataFrame:
+    """Each band's own subscriptions, against all the undiscounted at that band's weights."""
+    got_it, weight = F.col("discounted"), F.col("weight")
+    comparisons = (
+        {
+            "band": F.lit(band),
+            "weight": F.when(~got_it, _odds(band)).when(F.col("discount_band") == band, 1.0),
+        }
+        for band in BANDS
+    )
+    gap = F.col("stayed").cast("int") - F.col("stay_without_discount")
+
+    def mean(group: Column) -> Column:
+        return ratio(sum_if(group, weight * gap), sum_if(group, weight))
+
+    def variance(group: Column) -> Column:
+        return ratio(sum_if(group, (weight * gap) ** 2), sum_if(group, weight) ** 2)
+
     return (
-        bands.withColumn("effect", F.col("gap") - undiscounted("gap"))
-        .withColumn("standard_error", F.sqrt(F.col("variance") + undiscounted("variance")))
-        .where("discounted")
-        .select("discount_band", "subscriptions", "effect", "standard_error")
-        .withColumn(
-            "verdict",
-            F.when(effect > margin, "helps").when(effect < -margin, "hurts").otherwise("unproven"),
+        subjects.where(F.col("stayed").isNotNull())
+        .select("discounted", "stayed", "stay_without_discount", each_of(*comparisons))
+        .groupBy(F.col("band").alias("discount_band"))
+        .agg(
+            F.count_if(got_it & weight.isNotNull()).alias("subscriptions"),
+            (mean(got_it) - mean(~got_it)).alias("effect"),
+            F.sqrt(variance(got_it) + variance(~got_it)).alias("standard_error"),
         )
+        .where(F.col("subscriptions") > 0)
+        .withColumn("verdict", verdict())
     )
 
 
@@ -132,7 +174,7 @@ def _subjects(model: BillingModel, stay_days: int) -> DataFrame:
     )
 
 
-def _unbiased_effect() -> Column:
+def unbiased_effect() -> Column:
     """The predicted effect, corrected by the inversely weighted error on what was observed."""
     stayed, propensity = F.col("stayed").cast("int"), F.col("propensity")
     treated, untreated = F.col("stay_with_discount"), F.col("stay_without_discount")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seepmeter.model import BillingModel
 from seepmeter.plans.staging import new_folder
 from seepmeter.predictive import (
+    campaign,
     churn_risk,
     clusters,
     discount_uplift,
@@ -18,6 +19,7 @@ from seepmeter.predictive import (
     projection,
 )
 from seepmeter.queries.registry import query
+from seepmeter.sources.tables import read_table, replace_table
 
 
 @query
@@ -62,8 +64,19 @@ def promotion_effects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **assumptions
 ) -> DataFrame:
     """Whether each discount band demonstrably helps retention, allowing for who gets it."""
-    scores = discount_uplift_model(spark, data_dir, output_dir=output_dir, **assumptions)
-    return discount_uplift.promotion_effects(scores)
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
+    folder = output_dir or new_folder(spark, "promotions")
+    return replace_table(discount_uplift.promotion_effects(model), f"{folder}/promotions")
+
+
+@query
+def campaign_uplift(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **assumptions
+) -> DataFrame:
+    """What a retention discount would do for each live subscription, going by the last campaign."""
+    model = BillingModel.from_folder(spark, data_dir, **assumptions)
+    offers = read_table(spark, data_dir, "discount_offers")
+    return campaign.campaign_uplift(model, offers, output_dir or new_folder(spark, "campaign"))
 
 
 @query

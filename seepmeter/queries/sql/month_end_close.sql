@@ -44,7 +44,8 @@ SELECT figure,
        coalesce(sum(amount) FILTER (side = 'opening'), 0)::DOUBLE AS opening,
        coalesce(sum(amount) FILTER (side = 'closing' AND sides = 1), 0)::DOUBLE AS added,
        coalesce(sum(amount) FILTER (side = 'opening' AND sides = 1), 0)::DOUBLE AS removed,
-       coalesce(sum(if(side = 'closing', amount, -amount)) FILTER (sides = 2), 0)::DOUBLE AS changed,
+       coalesce(sum(if(side = 'closing', amount, -amount)) FILTER (sides = 2), 0)::DOUBLE
+           AS changed,
        coalesce(sum(amount) FILTER (side = 'closing'), 0)::DOUBLE AS closing
 FROM unnest(['total_revenue', 'discount_loss', 'failed_payment_loss',
              'mrr', 'churn_loss', 'expired_loss']) AS figures(figure)

@@ -123,6 +123,9 @@ CHARGE_ATTEMPTS = schema_of(
     retry_count=INT,
     recovered=INT,
 )
+DISCOUNT_OFFERS = schema_of(
+    offer_id=LONG, subscription_id=TEXT, assignment=TEXT, discount_pct=FRACTION, stayed=INT
+)
 
 EVENT = schema_of(event_id=LONG, event_time=UTC_TIME, received_at=UTC_TIME, op=TEXT)
 PAYMENT_FEED = schema_of(EVENT, PAYMENTS)
@@ -143,6 +146,7 @@ TABLES = {
     "subscription_intake": INTAKE,
     "plan_changes": PLAN_CHANGES,
     "charge_attempts": CHARGE_ATTEMPTS,
+    "discount_offers": DISCOUNT_OFFERS,
     "payment_feed": PAYMENT_FEED,
     "subscription_feed": SUBSCRIPTION_FEED,
     "csv_lines": CSV_LINES,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seepmeter import BillingModel
 from seepmeter.predictive import churn_risk
 from seepmeter.predictive.clusters import customer_value_clusters
-from seepmeter.predictive.discount_uplift import discount_uplift_model
+from seepmeter.predictive.discount_uplift import discount_uplift_model, promotion_effects
 from seepmeter.predictive.forecast import revenue_forecast
 from seepmeter.predictive.learning import with_score
 from seepmeter.predictive.lifetimes import lifetime_curve_fit
@@ -32,6 +32,11 @@ LIVE_AT_CUTOFF = """
           FROM fact_subscriptions)
     WHERE start_date <= DATE '2024-06-30' AND (ended <= DATE '2024-06-30') IS NOT TRUE
 """
+EFFECT_BY_COIN = """
+    SELECT avg(stayed) FILTER (discount_pct > 0) - avg(stayed) FILTER (discount_pct <= 0)
+    FROM discount_offers
+    WHERE assignment = 'random'
+"""
 LATER_FAILURES = """
     SELECT DISTINCT payment_id FROM fact_payments
     WHERE status = 'Failed' AND payment_date >= DATE '2024-07-01'
@@ -173,6 +178,43 @@ def test_uplift_finds_planted_effects_that_the_raw_comparison_gets_wrong(spark,
     assert promotion.verdict == "helps"
 
 
+def test_each_promotion_is_compared_with_customers_like_its_own(spark):
+    """Retention goes with segment and region together, which the outcome model cannot learn."""
+    groups = [
+        # segment, region, discount, subscriptions, and how many of them stay
+        ("Shop", "East", 0, 1000, 800),
+        ("Shop", "West", 0, 1000, 300),
+        ("Studio", "East", 0, 1000, 300),
+        ("Studio", "West", 0, 1000, 800),
+        ("Shop", "East", 0.1, 500, 400),
+        ("Shop", "West", 0.5, 500, 300),
+    ]
+    rows = [
+        dict.fromkeys(["customer_id", "subscription_id", "payment_id"], f"{group}-{number}")
+        | dict.fromkeys(["start_date", "payment_date", "end_date"], "2024-01-01")
+        | {"segment": segment, "region": region, "discount_pct": discount}
+        | {"status": "Active" if number < staying else "Churned"}
+        for group, (segment, region, discount, size, staying) in enumerate(groups)
+        for number in range(size)
+    ]
+    model = model_of(spark, dim_customers=rows, fact_subscriptions=rows, fact_payments=rows)
+    assert sorted(rows_of(promotion_effects(model).drop("standard_error"))) == [
+        ("High (>30%)", 500, pytest.approx(0.6 - 0.3, abs=0.02), "helps"),
+        ("Low (<=15%)", 500, pytest.approx(0.8 - 0.8, abs=0.02), "unproven"),
+    ]
+
+
+def test_the_advice_from_a_campaign_holds_among_the_held_out_coin_flips(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    scores = QUERIES["campaign_uplift"](spark, folder, output_dir=str(tmp_path)).toPandas()
+    [(by_coin,)] = duck(folder).sql(EFFECT_BY_COIN).fetchall()
+    assert scores.subscription_id.is_unique
+    assert scores.uplift.mean() == pytest.approx(by_coin, abs=0.02)
+    others, advised = sorted(spark.read.parquet(str(tmp_path / "validation")).collect())
+    assert advised.verdict == "helps" != others.verdict
+    assert advised.effect > by_coin > others.effect + 2 * others.standard_error
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_clusters_are_tight(spark, data_root, tmp_path, scale):
     folder = str(data_root / scale)

@@ -10,7 +10,7 @@ from seepmeter import BillingModel
 from seepmeter.operators.arrears import granted_renewals, payment_attempts, unpaid_renewals
 from seepmeter.plans import skew
 from seepmeter.queries import QUERIES
-from tests.support import physical_plan, steps_after
+from tests.support import physical_plan, recorded_plans, steps_after
 
 READ_ONLY = [
     name for name, query in QUERIES.items() if "output_dir" not in signature(query).parameters
