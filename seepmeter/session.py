@@ -14,10 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A streaming batch runs dozens of plans. Their compiled code should outlast the batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Keeps the event ids that a stream remembers off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Checkpoints only live as long as the DataFrame that reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.

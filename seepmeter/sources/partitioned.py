@@ -41,7 +41,7 @@ class PartitionedTable:
     """A table in ``folder`` with one writer, which may be stopped at any moment.
 
     An update may name the stream batch that it stands for. That is recorded in the same step, and
-    an update for a batch that is already in does nothing. What :meth:`read` returns stays
+    repeating the update for that batch does nothing. What :meth:`read` returns stays
     readable through the next update.
     """
 
@@ -64,8 +64,11 @@ class PartitionedTable:
         return sum(size for slots in self._live().values() for _, size in slots)
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether an update for this batch or a later one has been made."""
-        return batch_id is not None and batch_id <= self._manifest()["batch_id"]
+        """Whether the last update stood for this batch. A stream never repeats an earlier one."""
+        last = self._manifest()["batch_id"]
+        if batch_id is not None and batch_id < last:
+            raise RuntimeError(f"{self._folder} is at batch {last}; was the checkpoint reset?")
+        return batch_id == last
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows arranged so that small partitions make few files and large ones are split."""

@@ -130,6 +130,12 @@ def test_an_update_counts_only_once_its_manifest_is_whole(halves, tmp_path):
     assert sorted(rows_of(halves.read())) == [(0, 0), (2, 0), (10, 1), (30, 1)]
 
 
+def test_a_stream_that_starts_over_is_an_error_rather_than_skipped(halves):
+    halves.rewrite([], times_ten, batch_id=7)
+    with pytest.raises(RuntimeError, match="checkpoint reset"):
+        halves.rewrite(["1"], times_ten, batch_id=0)
+
+
 def test_an_emptied_partition_does_not_fall_back_on_an_old_slot(halves):
     halves.rewrite(["1"], times_ten)
     halves.rewrite(["0", "1"], lambda rows: rows.where("part = 0"))
