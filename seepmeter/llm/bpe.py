@@ -39,6 +39,8 @@ from seepmeter.llm.vocabulary import Vocabulary, word_encoder
 from seepmeter.plans.staging import releasing_shuffles, stage
 
 FREQUENT_WORD_BYTES = 20 * 2**20
+# Sending a word to every executor costs more than shuffling fewer places than this.
+FEWEST_OCCURRENCES = 4
 WORDS_PER_TALLY = 2**20
 ITEMS_AT_ONCE = 2**20
 
@@ -185,12 +187,13 @@ def _is_frequent(lexicon: DataFrame, budget: int) -> Column:
     """A test for the most frequent words that, with their ids, measure at most ``budget`` bytes."""
     band = F.floor(4 * F.log2("occurrences"))
     size = F.length("word") + 4 * F.size("token_ids") + 8
-    bands = lexicon.groupBy(band).agg(F.sum(size)).collect()
+    worth_sending = F.col("occurrences") >= FEWEST_OCCURRENCES
+    bands = lexicon.where(worth_sending).groupBy(band).agg(F.sum(size)).collect()
     for number, band_bytes in sorted(bands, reverse=True):
         budget -= band_bytes
         if budget < 0:
             return band > number
-    return F.lit(True)
+    return worth_sending
 
 
 def _tally(batches: Batches) -> Iterator[pa.RecordBatch]:
