@@ -147,6 +147,8 @@ def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     distinct = stage(distinct, "distinct-fingerprints")
     groups = with_component_id(distinct, fingerprint_links(distinct, max_distance))
+    # With both sides stored, Spark can also split the groups that are large but not quite hot.
+    groups = stage(groups.drop("first_id"), "fingerprint-groups")
     return skew_join(prints, groups, ["node"]).withColumnRenamed("node", "fingerprint")
 
 
