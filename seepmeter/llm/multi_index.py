@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seepmeter.llm.batches import Batches, offsets_of, pack_lists, ranges, spans
-from seepmeter.llm.spreading import bounded_sample, spread
+from seepmeter.llm.spreading import bounded_sample, shuffle_partitions, spread
 from seepmeter.llm.vectors import directions_of, has_direction, matrix_of, norms_of
 from seepmeter.plans.staging import stage
 
@@ -130,7 +130,8 @@ def depth_for_recall(
 
     truth = _best(index.entries.mapInArrow(brute_force, _MATCHES), k)
     wanted = truth.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
-    found = spread(wanted, "query_id").mapInArrow(depths, "depth long").toArrow()["depth"]
+    dealt = wanted.repartition(min(len(ids), shuffle_partitions(wanted)))
+    found = dealt.mapInArrow(depths, "depth long").toArrow()["depth"]
     return int(np.quantile(found.to_numpy(), recall, method="higher")) if len(found) else 1
 
 
@@ -145,7 +146,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFra
 
     shard = F.arrow_udf(shard_of, "long")("cell", F.xxhash64("vec_id"))
     entries = index.entries.withColumns({"shard": shard, "is_query": F.lit(False)})
-    queries = spread(_one_per_id(_usable(queries), index.dimensions), "vec_id")
+    queries = _one_per_id(spread(_usable(queries), "vec_id"), index.dimensions)
     vector_type = queries.schema["embedding"].dataType.simpleString()
     probes = queries.mapInArrow(
         lambda batches: _route(batches, codebooks.value, cell_sizes.value, k, depth),

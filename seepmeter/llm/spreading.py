@@ -25,7 +25,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by the key for work that costs far more than the bytes of the rows suggest.
 
-    Spark would merge partitions that look small, and so leave most cores idle.
+    Spark would merge partitions that look small, and so leave most cores idle. It skips this step
+    for rows that it has just partitioned by the same key, so spread before grouping, not after.
     """
     return rows.repartition(shuffle_partitions(rows), *key)
 
