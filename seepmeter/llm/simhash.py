@@ -79,15 +79,22 @@ def drop_near_duplicates(
     It is the one with the smallest doc_id, where null counts as the largest. Of repeated rows one
     stays, and of all the null and blank texts one stays.
     """
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
-    groups = _with_groups(
-        docs.select("doc_id", identity, _fingerprint_column(shingle_words)), max_distance
+    # Two plain columns rather than a struct, so that the join and the last step share one shuffle.
+    key = ["id_text", "text_hash"]
+    identity = (
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_text"),
+        F.xxhash64("text").alias("text_hash"),
     )
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = leaders.groupBy("root").agg(F.min("identity").alias("identity")).select("identity")
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    kept = skew_join(rows, keepers, ["identity"], "left_semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
+    prints = docs.select("doc_id", *identity, _fingerprint_column(shingle_words))
+    keepers = (
+        _with_groups(prints, max_distance)
+        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("root")
+        .agg(F.min(F.struct(*key)).alias("keeper"))
+        .select("keeper.*")
+    )
+    rows = docs.select(*identity, F.struct("*").alias("row"))
+    return skew_join(rows, keepers, key).dropDuplicates(key).select("row.*")
 
 
 def shard_masks(max_distance: int, count: int) -> list[int]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seepmeter.llm import bk_trees, queries, simhash
 from seepmeter.llm.components import connected_components
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, steps_after
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -121,3 +121,9 @@ def test_a_third_of_all_rows_may_be_copies(spark, like_a_cluster):
 
 def test_no_documents_give_no_rows(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, like_a_cluster, data_root):
+    kept = simhash.drop_near_duplicates(queries.read(spark, f"{data_root}/sf0.001", "documents"))
+    (steps,) = steps_after(physical_plan(kept), r"FileScan parquet \[\S*lang")
+    assert sum(step.startswith("Exchange") for step in steps) == 1
