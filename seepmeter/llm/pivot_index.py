@@ -4,8 +4,12 @@ A vector is described by its nearest reference points, the pivots, in order. It
 inverted lists of the first few. Two vectors of one list are candidates if their descriptions share
 enough pivots, and candidates are verified by their exact cosine.
 
-The pivots are seeded random directions, so the chance of finding a pair depends on its angle only
-and not on the rest of the data. At a cosine of 0.93 it is above 99%, and it rises from there.
+The pivots are seeded random directions, so the chance of finding a pair does not depend on where
+the other vectors lie. From 32 dimensions up it is above 99% at a cosine of 0.93, and rises from
+there. More vectors get more pivots, and then lists for pairs or triples of pivots, so that lists
+stay short.
+
+The lists hold only descriptions. A vector is sent just to those in which it has a candidate.
 Equal vectors collapse first, long lists are cut into tiles of bounded size, and a tile reports
 one row per linked vector instead of its pairs.
 """
@@ -13,51 +17,93 @@ one row per linked vector instead of its pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seepmeter.llm.batches import pack_lists, ranges, spans
 from seepmeter.llm.components import local_roots, with_component_id
 from seepmeter.llm.spreading import spread, with_slices
 from seepmeter.llm.vectors import directions_of, has_direction, matrix_of, norms_of
 from seepmeter.plans.skew import skew_join
-from seepmeter.plans.staging import stage
+from seepmeter.plans.staging import releasing_shuffles, stage
 
 MIN_COSINE = 0.93
 
 FEWEST_PIVOTS = 256
 MOST_PIVOTS = 16_384
+MOST_PIVOTS_PER_LIST = 3
+# Each further pivot that a pair must share takes this many more to choose from, for equal recall.
+POSTED_PER_FURTHER_PIVOT = 3
 USUAL_LIST_SIZE = 64
 SLICE_SIZE = 512
 SCORES_AT_ONCE = 2**21
+COMMON_PIVOT_SHARE = 1 / 8
+
+_LIST = ["label", "length", "list"]
+_TILE = [*_LIST, "left", "right"]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A vector is in one list for every ``per_list`` of its first ``posted`` pivots."""
+
+    pivots: int
+    posted: int
+    per_list: int
+
+    def tiles_per_vector(self, vectors: int) -> float:
+        """About how often a description is shuffled when that many vectors share a label."""
+        postings = math.comb(self.posted, self.per_list)
+        list_size = vectors * postings / math.comb(self.pivots, self.per_list)
+        return postings * max(1, list_size / SLICE_SIZE)
+
+    def postings(self, described: DataFrame) -> DataFrame:
+        """A row per vector and ``list``, a number whose digits are its pivots, the highest last."""
+        posted = F.sort_array(F.slice("pivots", 1, self.posted), asc=False).cast("array<long>")
+        lists = (
+            sum(F.col("posted")[at] * self.pivots**digit for digit, at in enumerate(chosen))
+            for chosen in combinations(range(self.posted), self.per_list)
+        )
+        ordered = described.withColumn("posted", posted)
+        return ordered.withColumn("list", F.explode(F.array(*lists))).drop("posted")
 
 
 @dataclass(frozen=True)
 class Permutations:
     """How vectors are described and matched. For a lower cosine, post more and share fewer."""
 
-    described_by: int = 16
+    described_by: int = 32
     posted_under: int = 8
-    min_shared: int = 4
+    min_shared: int = 9
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 1 <= self.posted_under <= self.described_by <= FEWEST_PIVOTS:
             raise ValueError(f"need 1 <= posted_under <= described_by <= {FEWEST_PIVOTS}")
 
-    def pivots_for(self, vectors: int) -> int:
-        """Enough pivots to keep the lists short when that many vectors share a label."""
-        wanted = math.ceil(vectors * self.posted_under / USUAL_LIST_SIZE)
-        return min(max(wanted, FEWEST_PIVOTS), MOST_PIVOTS)
+    def layout_for(self, vectors: int) -> Layout:
+        """The lists that take the least shuffling when that many vectors share a label."""
+        layouts = []
+        for per_list in range(1, MOST_PIVOTS_PER_LIST + 1):
+            posted = self.posted_under + POSTED_PER_FURTHER_PIVOT * (per_list - 1)
+            wanted = (vectors * math.perm(posted, per_list) / USUAL_LIST_SIZE) ** (1 / per_list)
+            pivots = min(max(math.ceil(wanted), FEWEST_PIVOTS), MOST_PIVOTS)
+            if posted <= self.described_by:
+                layouts.append(Layout(pivots, posted, per_list))
+        return min(layouts, key=lambda layout: layout.tiles_per_vector(vectors))
 
     def describe(self, vectors: pa.Array, pivot_count: int) -> np.ndarray:
         """The numbers of each vector's nearest pivots, nearest first."""
         lengths = vectors.value_lengths().to_numpy()
-        described = np.empty((len(vectors), self.described_by), np.int32)
+        described = np.empty((len(vectors), self.described_by), np.int16)
         for length in np.unique(lengths):
             pivots = np.random.default_rng(self.seed).standard_normal((pivot_count, length))
             pivots /= norms_of(pivots)[:, None]
@@ -89,16 +135,21 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", "label", "embedding")
     comparable = F.col("label").isNotNull() & has_direction()
     largest_label = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    layout = permutations.layout_for(largest_label)
     distinct = (
         rows.where(comparable)
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("pivots", _pivots_column(permutations, permutations.pivots_for(largest_label)))
+        .withColumn("length", F.size("embedding"))
+        .withColumn("pivots", _pivots_column(permutations, layout.pivots))
+        # The node numbers are arbitrary, but fixed once they are written.
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    # The node numbers are arbitrary, but fixed once they are written.
-    distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "permutations")
+    with releasing_shuffles(vectors.sparkSession):
+        distinct = stage(distinct, "permutations")
+        found = _link_within_lists(distinct, layout, permutations.min_shared, min_cosine)
+        found = stage(found, "vector-links")
 
-    found = stage(_link_within_lists(distinct, min_cosine, permutations), "vector-links")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     links = found.where(F.col("node") != F.col("low")).select(F.col("node").alias("high"), "low")
     members = distinct.select("node", "first_id", "copies", _content_key().alias("content"))
@@ -118,15 +169,22 @@ def near_duplicate_vectors(
 def shared_pivot_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each row of ``left`` shares with each row of ``right``.
 
-    The pivots of the left rows are looked up in the inverted lists of the right ones.
+    The pivots of the left rows are looked up in the inverted lists of the right ones. Those that
+    many rows have, as among near copies, are counted by a matrix product instead.
     """
     order = np.argsort(right, axis=None)
     listed, owners = right.ravel()[order], order // right.shape[1]
     starts = np.searchsorted(listed, left.ravel())
     lengths = np.searchsorted(listed, left.ravel(), side="right") - starts
+    is_common = lengths > COMMON_PIVOT_SHARE * len(right)
+    lengths[is_common] = 0
     pairs = owners[ranges(starts, lengths)]
     pairs += np.repeat(np.arange(left.size) // left.shape[1] * len(right), lengths)
-    return np.bincount(pairs, minlength=len(left) * len(right)).reshape(len(left), len(right))
+    counts = np.bincount(pairs, minlength=len(left) * len(right)).reshape(len(left), len(right))
+
+    common = np.unique(left.ravel()[is_common])
+    in_left, in_right = ((rows[:, :, None] == common).any(axis=1) for rows in (left, right))
+    return counts + np.matmul(in_left, in_right.T, dtype=np.float32).astype(np.int64)
 
 
 def _content_key() -> Column:
@@ -139,54 +197,67 @@ def _pivots_column(permutations: Permutations, pivot_count: int) -> Column:
         described = permutations.describe(vectors, pivot_count)
         return pack_lists(described.ravel(), np.full(len(vectors), permutations.described_by))
 
-    return F.arrow_udf(nearest_pivots, "array<int>")("embedding")
+    return F.arrow_udf(nearest_pivots, "array<smallint>")("embedding")
 
 
 def _link_within_lists(
-    distinct: DataFrame, min_cosine: float, permutations: Permutations
+    distinct: DataFrame, layout: Layout, min_shared: int, min_cosine: float
 ) -> DataFrame:
     """Per tile and linked ``node``: the rows that it links to there, and a node that it reaches."""
-    pivot_list = ["label", "length", "pivot"]
-    postings = distinct.drop("first_id").select(
-        "*",
-        F.size("embedding").alias("length"),
-        F.explode(F.slice("pivots", 1, permutations.posted_under)).alias("pivot"),
-    )
+    postings = layout.postings(distinct.select("node", "label", "length", "pivots"))
     # A tile is a pair of slices of one list. A short list is one slice, and so one tile.
     tiles = (
-        with_slices(postings, pivot_list, "node", SLICE_SIZE)
+        with_slices(postings, _LIST, "node", SLICE_SIZE)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")})
         .drop("other", "slices")
     )
+    match = partial(_candidates, layout=layout, min_shared=min_shared)
+    matched = _per_tile(tiles, partial(_matched_rows, match=match), tiles.drop("pivots").schema)
+    vectors = distinct.select("node", "copies", "pivots", "embedding")
+    filled = stage(matched, "vector-candidates").join(vectors, "node")
+    verify = partial(_link_tile, match=match, min_cosine=min_cosine)
+    return _per_tile(filled, verify, "node long, partners long, low long")
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.sort_by("node").combine_chunks(), min_cosine, permutations)
 
-    tile_key = [*pivot_list, "left", "right"]
-    grouped = spread(tiles, *tile_key).groupBy(*tile_key)
-    return grouped.applyInArrow(link, "node long, partners long, low long")
+def _per_tile(
+    rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    grouped = spread(rows, *_TILE).groupBy(*_TILE)
+    return grouped.applyInArrow(lambda tile: compute(tile.sort_by("node").combine_chunks()), schema)
 
 
-def _link_tile(tile: pa.Table, min_cosine: float, permutations: Permutations) -> pa.Table:
-    nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
-    pivot, left_slice, right_slice = (tile[name][0].as_py() for name in ("pivot", "left", "right"))
+def _candidates(tile: pa.Table, layout: Layout, min_shared: int) -> tuple[np.ndarray, ...]:
+    """The left and the right rows that have a candidate, and which pairs of them are candidates."""
+    number, left_slice, right_slice = (tile[name][0].as_py() for name in ("list", "left", "right"))
+    slices = tile["slice"].to_numpy()
     left, right = np.flatnonzero(slices == left_slice), np.flatnonzero(slices == right_slice)
     pivots = tile["pivots"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
 
-    candidates = shared_pivot_counts(pivots[left], pivots[right]) >= permutations.min_shared
-    # A pair may meet in several lists. It counts only in the one with the lowest pivot.
-    posted = pivots[:, : permutations.posted_under]
-    lower = np.where(posted < pivot, posted, -1)
-    candidates &= shared_pivot_counts(lower[left], posted[right]) == 0
+    candidates = shared_pivot_counts(pivots[left], pivots[right]) >= min_shared
     if left_slice == right_slice:
         candidates = np.triu(candidates, 1)
-
+    if candidates.any():
+        # A pair may meet in several lists. It counts only in that of its lowest shared pivots.
+        posted = pivots[:, : layout.posted]
+        lower = np.where(posted <= number % layout.pivots, posted, -1)
+        candidates &= shared_pivot_counts(lower[left], posted[right]) == layout.per_list
     in_rows, in_columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, vectors = left[in_rows], right[in_columns], matrix_of(tile["embedding"])
+    return left[in_rows], right[in_columns], candidates[in_rows][:, in_columns]
+
+
+def _matched_rows(tile: pa.Table, match: Callable) -> pa.Table:
+    left, right, _ = match(tile)
+    return tile.drop_columns("pivots").take(np.union1d(left, right))
+
+
+def _link_tile(tile: pa.Table, match: Callable, min_cosine: float) -> pa.Table:
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    left, right, candidates = match(tile)
+    vectors = matrix_of(tile["embedding"])
     norms = norms_of(vectors)
     cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    rows, columns = np.nonzero(candidates[in_rows][:, in_columns] & (cosines >= min_cosine))
+    rows, columns = np.nonzero(candidates & (cosines >= min_cosine))
     left, right = left[rows], right[columns]
 
     partners = np.zeros(len(tile), np.int64)

@@ -1,11 +1,12 @@
 """Neighbour search and embedding groups against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seepmeter.llm import multi_index, pivot_index, queries
 from tests.llm.support import embeddings, smallest_reachable, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, recorded_plans, rows_of
 
 UNUSABLE = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
 
@@ -81,7 +82,46 @@ def test_a_search_without_candidates_finds_nothing(spark, rows):
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 
-def test_groups_and_link_counts_equal_brute_force_across_tiles(spark, like_a_cluster, monkeypatch):
+@pytest.mark.parametrize("rows", [0, 1, 60])
+def test_shared_pivots_are_counted_whether_they_are_common_or_rare(rows):
+    draw = np.random.default_rng(5)
+    described = np.argsort(draw.exponential(size=(100, 200)) * np.arange(1, 201))[:, :12]
+    left, right = described[:40], described[40 : 40 + rows]
+    expected = [[len(set(one) & set(other)) for other in right] for one in left]
+    assert pivot_index.shared_pivot_counts(left, right).tolist() == expected
+
+
+@pytest.mark.parametrize(("vectors", "per_list"), [(10**6, 1), (10**9, 2), (10**11, 3)])
+def test_lists_stay_short_and_near_pairs_still_meet_among_many_vectors(vectors, per_list):
+    permutations = pivot_index.Permutations()
+    layout = permutations.layout_for(vectors)
+    assert layout.per_list == per_list
+    assert layout.tiles_per_vector(vectors) == layout.tiles_per_vector(1)
+
+    along, across = np.linalg.qr(np.random.default_rng(6).normal(size=(1500, 64, 2)))[0].T
+    pairs = along.T, (0.93 * along + np.sqrt(1 - 0.93**2) * across).T
+    described = (permutations.describe(pa.array(list(side)), layout.pivots) for side in pairs)
+    meet = [
+        len(set(one[: layout.posted]) & set(other[: layout.posted])) >= per_list
+        and len(set(one) & set(other)) >= permutations.min_shared
+        for one, other in zip(*described)
+    ]
+    assert np.mean(meet) >= 0.99
+
+
+def test_candidates_are_found_without_reading_the_vectors(spark, sample_dir):
+    with recorded_plans(spark) as plans:
+        queries.embedding_groups(spark, sample_dir)
+    matching, verifying = (plan for plan in plans if "FlatMapGroupsInArrow" in plan)
+    assert "embedding#" in verifying and "embedding#" not in matching
+
+
+@pytest.mark.parametrize("laid_out_for", [600, 10**8])
+def test_groups_and_link_counts_equal_brute_force_across_tiles(
+    spark, like_a_cluster, monkeypatch, laid_out_for
+):
+    layout = pivot_index.Permutations().layout_for(laid_out_for)
+    monkeypatch.setattr(pivot_index.Permutations, "layout_for", lambda *_: layout)
     monkeypatch.setattr(pivot_index, "SLICE_SIZE", 32)
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(600, 32))
