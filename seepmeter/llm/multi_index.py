@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seepmeter.llm.batches import Batches, offsets_of, pack_lists, ranges, spans
+from seepmeter.llm.batches import Batches, offsets_of, pack_lists, ranges, spans, unpack_lists
 from seepmeter.llm.spreading import bounded_sample, shuffle_partitions, spread
 from seepmeter.llm.vectors import directions_of, has_direction, matrix_of, norms_of
 from seepmeter.plans.staging import stage
@@ -38,6 +38,8 @@ MAX_CENTROIDS = 1024
 LLOYD_ITERATIONS = 12
 SHARD_ENTRIES = 2048
 VALUES_AT_ONCE = 2**20
+# Far more than two ways of summing a cosine can differ by.
+ROUNDING = 1e-9
 
 _MATCHES = "query_id long, vec_id long, cell int, score double"
 
@@ -118,7 +120,8 @@ def depth_for_recall(
 
     def brute_force(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _Entries(batch).rerank(ids, vectors, [np.arange(len(batch))] * len(ids), k)
+            for span in spans(np.full(len(batch), len(ids)), VALUES_AT_ONCE):
+                yield _Entries(batch[span]).rerank(ids, vectors, k)
 
     def depths(batches: Batches) -> Iterator[pa.RecordBatch]:
         directions = dict(zip(ids, vectors / norms_of(vectors)[:, None]))
@@ -153,7 +156,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFra
         f"vec_id long, embedding {vector_type}, shard long, cells array<int>",
     )
     both = entries.unionByName(probes.withColumn("is_query", F.lit(True)), allowMissingColumns=True)
-    ordered = spread(both, "shard").sortWithinPartitions("shard", "is_query", "cell")
+    ordered = spread(both, "shard").sortWithinPartitions("shard", "is_query")
     matches = ordered.mapInArrow(partial(_search_shards, k=k), _MATCHES)
     return _best(matches, k).drop("cell")
 
@@ -192,32 +195,43 @@ class _Entries:
         self.vectors = matrix_of(rows["embedding"])
         self.norms = norms_of(self.vectors)
 
-    def in_cells(self, cells: np.ndarray) -> np.ndarray:
-        """The positions of the entries of those cells. The block must be sorted by cell."""
-        starts = np.searchsorted(self.cells, cells)
-        return ranges(starts, np.searchsorted(self.cells, cells, side="right") - starts)
+    def in_cells(self, lists: pa.Array) -> np.ndarray:
+        """Per list of cells and entry, whether the entry lies in one of those cells."""
+        listed, counts = unpack_lists(lists)
+        cells, columns = np.unique(self.cells, return_inverse=True)
+        places = np.searchsorted(cells, listed).clip(max=len(cells) - 1)
+        held = cells[places] == listed
+        visited = np.zeros((len(lists), len(cells)), bool)
+        visited[np.repeat(np.arange(len(lists)), counts)[held], places[held]] = True
+        return visited[:, columns]
 
     def rerank(
-        self, ids: np.ndarray, queries: np.ndarray, candidates: Iterator[np.ndarray], k: int
+        self, ids: np.ndarray, queries: np.ndarray, k: int, candidates: np.ndarray | bool = True
     ) -> pa.RecordBatch:
-        """Each query's best ``k`` candidates. Sums go row by row, so equal vectors tie exactly."""
-        chosen, scores = [], []
-        for query_id, query, norm, at in zip(ids, queries, norms_of(queries), candidates):
-            at = at[self.ids[at] != query_id]
-            cosines = (self.vectors[at] * query).sum(axis=1) / (self.norms[at] * norm)
-            if len(at) > k:
-                contenders = cosines >= np.partition(cosines, -k)[-k]
-                at, cosines = at[contenders], cosines[contenders]
-            best = np.lexsort((self.ids[at], -cosines))[:k]
-            chosen.append(at[best])
-            scores.append(cosines[best])
-        at = np.concatenate(chosen)
+        """Each query's best ``k`` among its candidates, which are all entries unless marked.
+
+        A matrix product picks the contenders. Their cosines are then summed row by row, so that
+        equal vectors tie exactly in whichever blocks they lie.
+        """
+        norms = norms_of(queries)
+        allowed = candidates & (self.ids != ids[:, None])
+        rough = np.where(allowed, queries @ self.vectors.T / np.outer(norms, self.norms), -np.inf)
+        last = -min(k, len(self.ids))
+        to_beat = np.partition(rough, last)[:, [last]] - ROUNDING
+        asking, at = np.nonzero(allowed & (rough >= to_beat))
+
+        scores = np.empty(len(at))
+        for span in spans(np.full(len(at), queries.shape[1]), VALUES_AT_ONCE):
+            scores[span] = (self.vectors[at[span]] * queries[asking[span]]).sum(axis=1)
+        scores /= self.norms[at] * norms[asking]
+        order = np.lexsort((self.ids[at], -scores, asking))
+        best = order[np.arange(len(at)) - np.searchsorted(asking, asking) < k]
         return pa.record_batch(
             {
-                "query_id": np.repeat(ids, [len(best) for best in chosen]),
-                "vec_id": self.ids[at],
-                "cell": self.cells[at],
-                "score": np.concatenate(scores),
+                "query_id": ids[asking[best]],
+                "vec_id": self.ids[at[best]],
+                "cell": self.cells[at[best]],
+                "score": scores[best],
             }
         )
 
@@ -286,9 +300,10 @@ def _search_shards(batches: Batches, k: int) -> Iterator[pa.RecordBatch]:
             held_shard, entries = shard, _Entries(pa.concat_batches([rows for _, rows in run]))
         elif shard == held_shard:
             for _, rows in run:
-                candidates = (entries.in_cells(cells.values.to_numpy()) for cells in rows["cells"])
                 ids, queries = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
-                yield entries.rerank(ids, queries, candidates, k)
+                for span in spans(np.full(len(rows), len(entries.ids)), VALUES_AT_ONCE):
+                    candidates = entries.in_cells(rows["cells"][span])
+                    yield entries.rerank(ids[span], queries[span], k, candidates)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
