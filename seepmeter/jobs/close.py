@@ -21,6 +21,7 @@ from seepmeter.plans.series import each_of
 from seepmeter.plans.staging import checkpoint, run_together
 from seepmeter.schemas import STAR_TABLES, UTC_TIME
 from seepmeter.sources.changes import latest_versions
+from seepmeter.sources.files import read_note, write_note
 from seepmeter.sources.tables import replace_table, table_path
 
 FEEDS = {"fact_payments": "payment_feed", "fact_subscriptions": "subscription_feed"}
@@ -38,9 +39,15 @@ FIGURES = {
     },
 }
 
+_VERSION = ("last_event_time", "last_event_id")
+
 
 def close_period(
-    opening: BillingModel, feeds: Mapping[str, DataFrame], cutoff: date, output_dir: str
+    opening: BillingModel,
+    feeds: Mapping[str, DataFrame],
+    cutoff: date,
+    output_dir: str,
+    previous_dir: str | None = None,
 ) -> DataFrame:
     """Apply the events received before ``cutoff``, 00:00 UTC, and return the bridge.
 
@@ -49,21 +56,44 @@ def close_period(
     the six closed ``tables``, the later events as ``carried_forward``, the ``movements`` of every
     id that moved a figure, and the ``reports`` as of the day before the cutoff.
 
+    If the opening tables are those of an earlier close, ``previous_dir`` names its folder. The
+    events that it carried forward are then taken up, and its ``applied`` versions keep a late or
+    repeated event from undoing a newer one. It must have ended, and at an earlier cutoff.
+
     The opening tables are only read and every output is replaced, so closing again, also after a
     stop, gives the same.
     """
 
+    def handed_over(kind: str, name: str) -> DataFrame:
+        return spark.read.parquet(table_path(f"{previous_dir}/{kind}", name))
+
+    def store(rows: DataFrame, kind: str, name: str) -> DataFrame:
+        return replace_table(rows, table_path(f"{output_dir}/{kind}", name))
+
     def close(name: str) -> tuple[DataFrame, DataFrame | None]:
         rows, movements = opening.tables[name], None
         if name in FEEDS:
-            feed = feeds[FEEDS[name]]
+            feed, key = feeds[FEEDS[name]], rows.columns[0]
+            if previous_dir:
+                feed = feed.unionByName(handed_over("carried_forward", FEEDS[name]))
             is_due = F.col("received_at") < F.lit(cutoff).cast(UTC_TIME)
-            later = table_path(f"{output_dir}/carried_forward", FEEDS[name])
-            replace_table(feed.where(~is_due), later)
-            rows, movements = _roll_forward(name, rows, feed.where(is_due))
-        return replace_table(rows.distinct(), table_path(f"{output_dir}/tables", name)), movements
+            store(feed.where(~is_due).distinct(), "carried_forward", FEEDS[name])
+            versions = checkpoint(latest_versions(feed.where(is_due), rows.columns))
+            if previous_dir:
+                versions = checkpoint(_newer(versions, handed_over("applied", name), key))
+            touched, applied = KeySet(versions, key), versions.select(key, *_VERSION)
+            if previous_dir:
+                applied = applied.unionByName(touched.others(handed_over("applied", name)))
+            store(applied, "applied", name)
+            rows, movements = _roll_forward(name, rows, versions, touched)
+        return store(rows.distinct(), "tables", name), movements
 
     spark = opening.spark
+    if previous_dir:
+        closed_until = read_note(spark, f"{previous_dir}/cutoff.json")
+        if closed_until is None or date.fromisoformat(closed_until) >= cutoff:
+            raise ValueError(f"{previous_dir} holds no finished close before {cutoff}")
+    write_note(spark, f"{output_dir}/cutoff.json", None)
     withdraw_index(spark, f"{output_dir}/reports")
     tables, moves = zip(*run_together(spark, (partial(close, name) for name in STAR_TABLES)))
     closed = replace(opening, tables=dict(zip(STAR_TABLES, tables)), as_of=cutoff - timedelta(1))
@@ -74,7 +104,9 @@ def close_period(
         return replace_table(_bridge(closed, movements), f"{output_dir}/bridge")
 
     publish = partial(report_bundle_export, closed, f"{output_dir}/reports")
-    return run_together(spark, [explain, publish, partial(register_reports, closed)])[0]
+    bridge, *_ = run_together(spark, [explain, publish, partial(register_reports, closed)])
+    write_note(spark, f"{output_dir}/cutoff.json", cutoff.isoformat())
+    return bridge
 
 
 def _amounts(table: str) -> dict[str, Column]:
@@ -85,11 +117,19 @@ def _amounts(table: str) -> dict[str, Column]:
     }
 
 
-def _roll_forward(table: str, rows: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _newer(versions: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """The versions that beat what earlier closes applied to their id."""
+    version = F.struct(*_VERSION)
+    known = KeySet(versions, key).matching(applied).select(key, version.alias("was"))
+    joined = versions.join(known, key, "left")
+    return joined.where(F.isnull("was") | (version > F.col("was"))).drop("was")
+
+
+def _roll_forward(
+    table: str, rows: DataFrame, versions: DataFrame, touched: KeySet
+) -> tuple[DataFrame, DataFrame]:
     """The closing rows, and per figure and id that moved it the two amounts, null without a row."""
     key = rows.columns[0]
-    versions = checkpoint(latest_versions(events, rows.columns))
-    touched = KeySet(versions, key)
     current = versions.where("is_current").select(*rows.columns)
     amounts = F.struct(*named(_amounts(table)))
     before = touched.matching(rows).select(key, amounts.alias("opening")).distinct()

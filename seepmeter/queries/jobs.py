@@ -58,13 +58,19 @@ def month_end_close(
     data_dir: str,
     *,
     cutoff: date = date(2025, 2, 1),
+    previous_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply both feeds up to a cutoff, republish the reports, and bridge the headline figures."""
+    """Apply both feeds up to a cutoff, republish the reports, and bridge the headline figures.
+
+    It opens with the tables of the close in ``previous_dir`` if given, and else with the snapshot.
+    """
     folder = output_dir or new_folder(spark, "close")
     require_outside(spark, f"{folder}/tables", data_dir)
-    tables = TableFolder(spark, data_dir)
-    return close_period(BillingModel(tables), tables, cutoff, folder)
+    opening_dir = f"{previous_dir}/tables" if previous_dir else data_dir
+    require_outside(spark, f"{folder}/tables", opening_dir)
+    opening = BillingModel.from_folder(spark, opening_dir)
+    return close_period(opening, TableFolder(spark, data_dir), cutoff, folder, previous_dir)
 
 
 @query

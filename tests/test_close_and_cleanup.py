@@ -1,6 +1,7 @@
 """Closing a period and cleaning a model: the figures, the side outputs, and running again."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -65,6 +66,32 @@ def test_a_close_explains_each_figure_and_survives_a_stop(spark, tmp_path):
     assert_same_rows(published.collect(), retention_metrics(closed).collect())
 
 
+def test_the_next_close_takes_up_what_was_set_aside_but_no_outdated_event(spark, tmp_path):
+    columns = "event_id event_time received_at op subscription_id status mrr"
+    events = records(
+        columns,
+        (1, "2025-01-10", "2025-01-10", "upsert", "S1", "Churned", 10),
+        (2, "2025-01-09", "2025-02-02", "upsert", "S1", "Active", 99),
+        (3, "2025-01-20", "2025-01-20", "delete", "S2", None, None),
+        (4, "2025-01-31", "2025-02-01", "upsert", "S3", "Active", 35),
+    )
+    later = records(columns, (5, "2025-01-19", "2025-02-05", "upsert", "S2", "Active", 20))
+    snapshot = [{"subscription_id": f"S{n}", "status": "Active", "mrr": 10 * n} for n in (1, 2, 3)]
+    first = {"fact_subscriptions": snapshot, "subscription_feed": events}
+    second = write_tables(tmp_path / "second", {"subscription_feed": later})
+    january, february = str(tmp_path / "january"), str(tmp_path / "february")
+    close = partial(QUERIES["month_end_close"], spark)
+    close_again = partial(close, second, previous_dir=january, output_dir=february)
+
+    close(write_tables(tmp_path / "first", first), output_dir=january)
+    with pytest.raises(ValueError, match="no finished close before 2025-02-01"):
+        close_again()
+    bridge = {name: rest for name, *rest in close_again(cutoff=date(2025, 3, 1)).collect()}
+    assert bridge["mrr"] == [30, 0, 0, 5, 35] and bridge["churn_loss"] == [10, 0, 0, 0, 10]
+    applied = spark.read.parquet(f"{february}/applied/fact_subscriptions.parquet")
+    assert dict(rows_of(applied, "subscription_id", "last_event_id")) == {"S1": 1, "S2": 3, "S3": 4}
+
+
 def test_a_cleanup_records_what_it_did_and_a_second_one_does_nothing(spark, tmp_path):
     tables = {
         "dim_customers": records(
