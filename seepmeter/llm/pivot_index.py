@@ -11,7 +11,8 @@ stay short.
 
 The lists hold only descriptions. A vector is sent just to those in which it has a candidate.
 Equal vectors collapse first, long lists are cut into tiles of bounded size, and a tile reports
-one row per linked vector instead of its pairs.
+one row per linked vector instead of its pairs. No tiles are made within a large group of near
+copies that are bound to link (see :mod:`seepmeter.llm.cliques`).
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seepmeter.llm.batches import pack_lists, ranges, spans
+from seepmeter.llm.cliques import NO_CLIQUE, clique_links, crowd_centres, with_cliques
 from seepmeter.llm.components import local_roots, with_component_id
-from seepmeter.llm.spreading import spread, with_slices
+from seepmeter.llm.spreading import spread
 from seepmeter.llm.vectors import directions_of, has_direction, matrix_of, norms_of
-from seepmeter.plans.skew import skew_join
+from seepmeter.plans.skew import MeasuredLookup, skew_join
 from seepmeter.plans.staging import releasing_shuffles, stage
 
 MIN_COSINE = 0.93
@@ -203,21 +205,47 @@ def _pivots_column(permutations: Permutations, pivot_count: int) -> Column:
 def _link_within_lists(
     distinct: DataFrame, layout: Layout, min_shared: int, min_cosine: float
 ) -> DataFrame:
-    """Per tile and linked ``node``: the rows that it links to there, and a node that it reaches."""
-    postings = layout.postings(distinct.select("node", "label", "length", "pivots"))
-    # A tile is a pair of slices of one list. A short list is one slice, and so one tile.
-    tiles = (
-        with_slices(postings, _LIST, "node", SLICE_SIZE)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")})
-        .drop("other", "slices")
-    )
+    """Per tile or clique and linked ``node``: its partners there, and a node that it reaches."""
+    columns = "node", "label", "length", "pivots", "copies", "clique"
+    if centres := crowd_centres(distinct, SLICE_SIZE):
+        described = stage(with_cliques(distinct, centres, min_cosine).select(*columns), "cliques")
+    else:
+        described = distinct.withColumn("clique", F.lit(NO_CLIQUE).cast("long")).select(*columns)
+    tiles = _tiles(layout.postings(described.drop("copies")))
     match = partial(_candidates, layout=layout, min_shared=min_shared)
     matched = _per_tile(tiles, partial(_matched_rows, match=match), tiles.drop("pivots").schema)
     vectors = distinct.select("node", "copies", "pivots", "embedding")
     filled = stage(matched, "vector-candidates").join(vectors, "node")
     verify = partial(_link_tile, match=match, min_cosine=min_cosine)
-    return _per_tile(filled, verify, "node long, partners long, low long")
+    found = _per_tile(filled, verify, "node long, partners long, low long")
+    return found.unionByName(clique_links(described)) if centres else found
+
+
+def _tiles(postings: DataFrame) -> DataFrame:
+    """Each posting in every tile of its ``slice``. A tile is two slices, ``left`` and ``right``.
+
+    A short list is one slice, and so one tile. Each clique in a list has slices of its own, which
+    are paired with all slices but one another.
+    """
+    slices = F.ceil(F.count("*") / SLICE_SIZE).alias("slices")
+    parts = F.map_from_entries(F.collect_list(F.struct("clique", "slices"))).alias("parts")
+    is_cut = ((F.sum("slices") > 1) | (F.max("clique") != NO_CLIQUE)).alias("is_cut")
+    lists = postings.groupBy(*_LIST, "clique").agg(slices).groupBy(*_LIST).agg(parts, is_cut)
+    sized = MeasuredLookup(lists.where("is_cut").drop("is_cut"), _LIST).join(postings, "left")
+
+    def numbers(clique: Column) -> Column:
+        return F.sequence(F.shiftleft(clique, 32), F.shiftleft(clique, 32) + slices_of[clique] - 1)
+
+    own = F.col("clique")
+    whole = F.create_map(F.lit(NO_CLIQUE), F.lit(1)).cast("map<long,long>")
+    slices_of = F.coalesce("parts", whole)
+    facing = F.filter(F.map_keys(slices_of), lambda clique: (clique != own) | (own == NO_CLIQUE))
+    return (
+        sized.withColumn("slice", F.shiftleft(own, 32) + F.pmod(F.xxhash64("node"), slices_of[own]))
+        .withColumn("other", F.explode(F.flatten(F.transform(facing, numbers))))
+        .withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")})
+        .drop("other", "parts", "clique")
+    )
 
 
 def _per_tile(

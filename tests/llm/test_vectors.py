@@ -6,7 +6,7 @@ import pytest
 
 from seepmeter.llm import multi_index, pivot_index, queries
 from tests.llm.support import embeddings, smallest_reachable, with_clashing_columns
-from tests.support import assert_same_rows, recorded_plans, rows_of
+from tests.support import assert_same_rows, counting_calls, recorded_plans, rows_of
 
 UNUSABLE = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
 
@@ -141,6 +141,25 @@ def test_groups_and_link_counts_equal_brute_force_across_tiles(
     )
 
 
+def test_large_groups_of_near_copies_are_counted_without_tiles_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(pivot_index, "SLICE_SIZE", 32)
+    draw = np.random.default_rng(7)
+    # A tight group under two labels, with exact copies, a fringe and unrelated vectors.
+    noise = np.repeat([0.05, 0.3, 100], [1500, 20, 30])[:, None]
+    vectors = draw.normal(size=32) + noise * draw.normal(size=(1550, 32))
+    vectors[:10] = vectors[0]
+    labels = (np.arange(1550) % 5 == 0).astype(int)
+    linked = (cosines_of(vectors) >= 0.93) & (labels[:, None] == labels)
+    groups = smallest_reachable(range(1550), np.argwhere(np.triu(linked)).tolist())
+
+    table = embeddings(spark, [*zip(range(1550), vectors, labels.tolist()), (-1, [1, 2], 0)])
+    with counting_calls(pivot_index, "spread", lambda rows: rows.count()) as shuffled:
+        found = pivot_index.near_duplicate_vectors(table).collect()
+    expected = [(n, int(linked[n].sum()), groups[n], groups[n] == n) for n in range(1550)]
+    assert_same_rows(found, [*expected, (-1, 0, -1, True)])
+    assert max(shuffled) < 3 * 1550 * pivot_index.Permutations().posted_under
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     draw, rows = np.random.default_rng(4), []
     for pair in range(2000):
