@@ -4,6 +4,7 @@ Texts are read once and never shuffled to find the groups. Equal fingerprints co
 a group of exact copies of any size is one node. The distinct fingerprints are dealt to shards by
 blocks of their bits (Manku et al., 2007), such that two within the radius always share a shard.
 A crowded shard is cut into several trees of bounded size, which are searched in different tasks.
+Members of a large group of near copies stop searching once they are known to be connected.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from seepmeter.llm import bk_trees
 from seepmeter.llm.batches import Batches, pack_lists, per_text, spans, unpack_lists
-from seepmeter.llm.components import LINKS, star_links, with_component_id
+from seepmeter.llm.components import LINKS, connected_components, star_links, with_component_id
 from seepmeter.llm.spreading import spread, with_slices
-from seepmeter.plans.skew import skew_join
+from seepmeter.plans.skew import MeasuredLookup, skew_join
 from seepmeter.plans.staging import stage
 
 SHINGLE_WORDS = 4
@@ -33,6 +34,7 @@ BITS = 64
 SHINGLES_AT_ONCE = 65_536
 USUAL_SHARD_SIZE = 256
 TREE_SIZE = 1024
+TREES_PROBED_FIRST = 8
 BYTES_PER_NODE = 12
 BYTES_PER_TREE = 80
 BROADCAST_FOREST_BYTES = 10 * 2**20
@@ -117,6 +119,10 @@ def shard_masks(max_distance: int, count: int) -> list[int]:
 def fingerprint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect all the distinct fingerprints, in ``node``, that are within the distance.
 
+    The members of a tree first probe it and the few trees before it, which covers any ordinary
+    shard. In a crowded one that connects most members, and only the others go on to probe every
+    tree. The pairs that are never compared are thus connected already.
+
     The trees are broadcast to the probes while the forest measures at most
     ``BROADCAST_FOREST_BYTES``. Beyond that, each tree is sent only to the task that probes it.
     """
@@ -128,18 +134,42 @@ def fingerprint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
         .groupBy("shard", "slice", "slices")
         .agg(F.sort_array(F.collect_set("node")).alias("nodes"))
         .where((F.size("nodes") > 1) | (F.col("slices") > 1))
-        .drop("slices")
     )
     trees = stage(members.withColumn("edges", _edges_column()), "bk-trees")
-
-    # The members of a tree probe that tree and the earlier trees of the same shard.
-    targets = F.explode(F.sequence(F.lit(0), "slice")).alias("slice")
-    probes = trees.select("shard", targets, F.col("nodes").alias("probes"))
-    forest_bytes = trees.select(F.sum(F.size("nodes") * BYTES_PER_NODE + BYTES_PER_TREE)).first()[0]
+    tree_bytes = F.size("nodes") * BYTES_PER_NODE + BYTES_PER_TREE
+    forest_bytes, most_trees = trees.select(F.sum(tree_bytes), F.max("slices")).first()
+    forest = trees.drop("slices")
     if (forest_bytes or 0) <= BROADCAST_FOREST_BYTES:
-        trees = F.broadcast(trees)
-    searches = spread(probes, "shard", "slice").join(trees, ["shard", "slice"])
-    return searches.mapInArrow(partial(_search, radius=max_distance), LINKS)
+        forest = F.broadcast(forest)
+
+    def probe(rows: DataFrame, first_tree: Column, last_tree: Column) -> DataFrame:
+        targets = F.explode(F.sequence(first_tree, last_tree)).alias("slice")
+        probes = rows.select("shard", targets, F.col("nodes").alias("probes"))
+        searches = spread(probes, "shard", "slice").join(forest, ["shard", "slice"])
+        return searches.mapInArrow(partial(_search, radius=max_distance), LINKS)
+
+    own = F.col("slice")
+    links = probe(trees, F.greatest(own - TREES_PROBED_FIRST + 1, F.lit(0)), own)
+    if (most_trees or 0) <= TREES_PROBED_FIRST:
+        return links
+    roots = connected_components(links)
+    strays = stage(_strays(trees.where(F.col("slices") > TREES_PROBED_FIRST), roots), "strays")
+    known = roots.toDF("high", "low").where(F.col("high") != F.col("low"))
+    return known.unionByName(probe(strays, F.lit(0), F.col("trees") - 1))
+
+
+def _strays(trees: DataFrame, roots: DataFrame) -> DataFrame:
+    """In lists of bounded size, the ``nodes`` outside the largest component of their shard."""
+    members = (
+        trees.select("shard", F.col("slices").alias("trees"), F.explode("nodes").alias("node"))
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    sizes = members.groupBy("shard", "root").count()
+    largest = sizes.groupBy("shard").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    outside = MeasuredLookup(largest, ["shard", "root"]).join(members, "left_anti")
+    sliced = with_slices(outside, ["shard"], "node", TREE_SIZE)
+    return sliced.groupBy("shard", "slice", "trees").agg(F.collect_list("node").alias("nodes"))
 
 
 def _fingerprint_column(shingle_words: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seepmeter.llm import bk_trees, queries, simhash
 from seepmeter.llm.components import connected_components
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, rows_of, steps_after
+from tests.support import assert_same_rows, counting_calls, physical_plan, rows_of, steps_after
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -84,6 +84,20 @@ def test_crowded_shards_lose_no_link_whether_or_not_trees_are_broadcast(
     assert smallest_reachable(prints, links.collect()) == expected
 
 
+def test_a_large_group_of_near_copies_is_not_searched_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TREE_SIZE", 8)
+    # Each outlier is within the radius of just one near copy, or of none.
+    outliers = [100 * n | (15 if n % 4 else 31) << 12 + 5 * n for n in range(10)]
+    prints = [*range(1024), *outliers]
+    with counting_calls(simhash, "spread", lambda probes: probes.count()) as searches:
+        links = simhash.fingerprint_links(spark.createDataFrame(zip(prints), "node long"), 4)
+    expected = smallest_reachable(prints, within(4, dict(zip(prints, prints))))
+    assert smallest_reachable(prints, links.collect()) == expected
+    assert len(set(expected.values())) == 4
+    pairs_of_trees = 4 * (1024 // 8) ** 2 / 2
+    assert sum(searches) < pairs_of_trees / 5
+
+
 def test_components_of_a_long_chain_and_of_a_hub(spark, like_a_cluster):
     chain = random.Random(2).sample(range(-100, 100), 200)
     links = [*pairwise(chain), *((1000, leaf) for leaf in range(900, 1100) if leaf != 1000)]
