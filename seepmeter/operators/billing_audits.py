@@ -29,11 +29,7 @@ def billing_gap_audit(model: BillingModel) -> DataFrame:
         )
         .dropDuplicates(["subscription_id"])
     )
-    billed = (
-        terms.join(_collections(model.payments), "subscription_id", "left")
-        .groupBy(*terms.columns, cycle_of("payment_date").alias("billed"))
-        .agg(F.sum("successes").alias("successes"), F.sum("net").alias("net"))
-    )
+    billed = _billed_cycles(_timeline(terms, _collections(model.payments)))
     is_billed = F.col("cycle").eqNullSafe(F.col("billed"))
     is_due = F.col("cycle").between(0, F.col("last_due"))
     finding = (
@@ -91,11 +87,14 @@ def charge_price_audit(model: BillingModel) -> DataFrame:
 
 
 def _collections(payments: DataFrame) -> DataFrame:
-    """The ``successes`` and ``net`` amount of each dated payment, once.
+    """The ``successes`` and ``net`` amount of each dated payment, which may still be repeated.
 
-    A hot subscription's are added up per day, so that the calendar bounds its rows.
+    A hot subscription's are counted once and added up per day, so that the calendar bounds its
+    rows.
     """
-    dated = payments.where(F.col("payment_date").isNotNull()).select(
+    dated = payments.where(
+        F.col("subscription_id").isNotNull() & F.col("payment_date").isNotNull()
+    ).select(
         "payment_id",
         "subscription_id",
         "payment_date",
@@ -103,33 +102,70 @@ def _collections(payments: DataFrame) -> DataFrame:
         F.when(billing.is_success(), F.col("net_amount")).alias("net"),
     )
 
-    def singly(rows: DataFrame) -> DataFrame:
-        return rows.repartition("subscription_id").distinct().drop("payment_id")
-
     def per_day(rows: DataFrame) -> DataFrame:
-        days = rows.distinct().groupBy("subscription_id", "payment_date")
-        return days.agg(F.sum("successes").alias("successes"), F.sum("net").alias("net"))
+        return (
+            rows.distinct()
+            .groupBy("subscription_id", "payment_date")
+            .agg(F.sum("successes").alias("successes"), F.sum("net").alias("net"))
+            .withColumn("payment_id", F.lit(None))
+        )
+
+    profile = KeyProfile(dated, ["subscription_id"])
+    return profile.split(dated, ordinary=lambda rows: rows, hot=per_day)
+
 
-    return KeyProfile(dated, ["subscription_id"]).split(dated, ordinary=singly, hot=per_day)
+def _timeline(terms: DataFrame, collections: DataFrame) -> DataFrame:
+    """Each subscription's terms on an undated opening row, and on each of its collections, once.
+
+    One sort puts the terms first and a copy next to its original, and later windows by date reuse
+    it. A join, a ``distinct`` or an aggregate would each hold a task's payments in memory again.
+    """
+    identity = ("payment_date", "payment_id", "successes", "net")
+    in_order = Window.partitionBy("subscription_id").orderBy(*identity)
+    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in identity))
+    from_the_start = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    packed = F.struct(*terms.drop("subscription_id").columns).alias("terms")
+    return (
+        stack([terms.select("subscription_id", packed), collections])
+        .withColumns(
+            {
+                "terms": F.first("terms").over(from_the_start),
+                "is_copy": F.col("payment_date").isNotNull() & (F.struct(*identity) == previous),
+            }
+        )
+        .where(F.col("terms").isNotNull() & ~F.col("is_copy"))
+        .select("subscription_id", "terms.*", "payment_date", "successes", "net")
+    )
+
+
+def _billed_cycles(timeline: DataFrame) -> DataFrame:
+    """The ``successes`` and ``net`` amount of each ``billed`` cycle, and the ``next_billed`` one.
+
+    A cycle's totals are what the running totals have gained by its last row, which is exact for
+    decimals. The opening row stays, with a null ``billed``.
+    """
+    by_date = Window.partitionBy("subscription_id").orderBy("payment_date")
+    totals = ("successes", "net")
+    running = {name: or_zero(F.sum(name).over(by_date)) for name in totals}
+    gained = {name: F.col(name) - F.lag(name).over(by_date) for name in totals}
+    return (
+        timeline.withColumn("billed", cycle_of("payment_date"))
+        .withColumns({**running, "next_billed": F.lead("billed").over(by_date)})
+        .where(F.isnull("billed") | ~F.col("billed").eqNullSafe(F.col("next_billed")))
+        .withColumns(gained)
+    )
 
 
 def _with_skipped_cycles(billed: DataFrame) -> DataFrame:
-    """Repeat each row for its own ``cycle`` and for the due ones in the gap before it.
+    """Repeat each row for its own ``cycle`` and for the due ones in the gap after it.
 
-    A subscription's last row also stands for the gap after it. The full schedule is as large as
-    the payments, and this way it is never built.
+    The full schedule is as large as the payments, and this way it is never built.
     """
-    by_cycle = Window.partitionBy("subscription_id").orderBy("billed")
-    is_last = F.lead("billed").over(by_cycle).isNull()
-    first, last = F.col("gap_first"), F.col("gap_last")
+    first = F.greatest(F.col("billed") + 1, F.lit(0))
+    last = F.least(F.col("next_billed") - 1, "last_due")
     own = F.array("billed")
     cycles = F.when(first <= last, F.array_union(own, F.sequence(first, last))).otherwise(own)
-    return billed.withColumns(
-        {
-            "gap_first": F.greatest(F.lag("billed").over(by_cycle) + 1, F.lit(0)),
-            "gap_last": F.least(F.when(~is_last, F.col("billed") - 1), "last_due"),
-        }
-    ).withColumn("cycle", F.explode(cycles))
+    return billed.withColumn("cycle", F.explode(cycles))
 
 
 def _plan_periods(model: BillingModel) -> DataFrame:

@@ -113,6 +113,42 @@ def test_each_kind_of_billing_gap(spark):
     ]
 
 
+@pytest.mark.parametrize("copies", [2, 20], ids=["ordinary", "hot"])
+def test_a_cycle_totals_only_its_own_payments_and_each_once(spark, like_a_cluster, copies):
+    subscriptions = records(
+        "subscription_id billing_cycle start_date end_date",
+        ("S1", "Monthly", "2024-01-01", "2024-03-01"),
+        ("S2", None, "2023-06-01", None),
+        ("S3", "Monthly", None, None),
+        ("S4", "Monthly", "2025-01-01", None),
+        (None, "Monthly", "2024-12-31", None),
+    )
+    payments = records(
+        "payment_id subscription_id payment_date status net_amount",
+        ("P1", "S1", "2024-01-01", "Success", "0.10"),
+        ("P2", "S1", "2024-01-01", "Success", "0.10"),
+        ("P2", "S1", "2024-01-01", "Success", "0.20"),
+        ("P3", "S1", "2024-01-30", "Failed", 1),
+        (None, "S1", "2024-01-31", None, None),
+        ("P4", "S1", None, "Success", 2),
+        ("P5", "S1", "2024-03-31", "Success", None),
+        ("P6", "S1", "2024-06-01", "Success", -4),
+        ("P7", "S3", "2024-01-01", "Success", 8),
+        ("P8", "S9", "2024-01-01", "Success", 16),
+        ("P9", None, "2024-12-31", "Success", 32),
+    )
+    model = model_of(spark, fact_subscriptions=subscriptions * 2, fact_payments=payments * copies)
+    assert sorted(rows_of(billing_audits.billing_gap_audit(model)), key=str) == [
+        ("S1", "2024-01-01", "double_billed", 3, 0.4),
+        ("S1", "2024-03-01", "unbilled", 0, 0),
+        ("S1", "2024-03-31", "not_due", 1, 0),
+        ("S1", "2024-05-30", "not_due", 1, -4),
+        ("S2", "2023-06-01", "unbilled", 0, 0),
+        ("S2", "2024-05-31", "unbilled", 0, 0),
+        (None, "2024-12-31", "unbilled", 0, 0),
+    ]
+
+
 def test_a_downgrade_is_in_force_from_its_own_day(spark):
     (downgrade,) = records(
         "downgrade_id subscription_id downgrade_date old_plan_id new_plan_id",

@@ -48,6 +48,14 @@ def test_without_hot_keys_the_payments_are_shuffled_once(spark, like_a_cluster,
     assert sum(step.startswith("Exchange") for step in steps) == 1
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_the_gap_audit_holds_the_payments_in_memory_once(spark, like_a_cluster, request, folder):
+    plan = plan_of(spark, request.getfixturevalue(folder), "billing_gap_audit")
+    of_ordinary_keys = next(steps_after(plan, r"parquet \[payment_id"))
+    operators = [re.match(r"\w+", step).group() for step in of_ordinary_keys]
+    assert [name for name in operators if re.search("Sort|Aggregate|Join", name)] == ["Sort"]
+
+
 @pytest.mark.parametrize("name", ["discount_measures", "approx_paying_customers"])
 def test_month_slices_shuffle_payments_once_and_the_reseller_not_at_all(
     spark, like_a_cluster, monkeypatch, sample_dir, name
