@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from seepmeter.functions.arithmetic import or_zero, sum_if
 from seepmeter.model import BillingModel
 from seepmeter.operators.profiles import counted
 from seepmeter.plans.keyed import stack
+from seepmeter.plans.membership import KeySet
 from seepmeter.plans.skew import MeasuredLookup
-from seepmeter.plans.staging import checkpoint, run_together
+from seepmeter.plans.staging import checkpoint, run_together, stage
 from seepmeter.schemas import STAR_TABLES
 from seepmeter.sources.tables import replace_table, table_path
 
@@ -25,6 +27,13 @@ LABELS = {
 _COLUMN = ("table_name", "column_name")
 
 
+class _Sifted(NamedTuple):
+    """A table in two parts: the ``suspects`` may share their id, and the ``singles`` do not."""
+
+    suspects: DataFrame
+    singles: DataFrame
+
+
 def clean_model(model: BillingModel, output_dir: str) -> DataFrame:
     """Write the cleaned tables, and return each label with its rows and how many were mended.
 
@@ -40,8 +49,10 @@ def clean_model(model: BillingModel, output_dir: str) -> DataFrame:
     added = checkpoint(used.join(model.customers, "customer_id", "left_anti"))
     completed = {name: model.tables[name] for name in STAR_TABLES}
     completed["dim_customers"] = stack([model.customers, added])
+    sifting = (partial(_sift, completed[name], name) for name in STAR_TABLES)
+    sifted = dict(zip(STAR_TABLES, run_together(model.spark, sifting)))
 
-    spellings = checkpoint(_spellings(completed))
+    spellings = checkpoint(_spellings(sifted))
     is_mended = ~F.col("spelling").eqNullSafe(F.col("label"))
     replaced = replace_table(spellings.where(is_mended), f"{output_dir}/replaced_spellings")
     # A struct tells a spelling that becomes null from one that stays as it is.
@@ -51,11 +62,15 @@ def clean_model(model: BillingModel, output_dir: str) -> DataFrame:
     )
 
     def store(name: str) -> DataFrame:
-        rows = _mended(completed[name], name, replacements).distinct()
-        return replace_table(rows, table_path(f"{output_dir}/tables", name))
-
-    cleaned = run_together(model.spark, (partial(store, name) for name in STAR_TABLES))
-    changes = _row_changes(completed, dict(zip(STAR_TABLES, cleaned)), added)
+        """Write the cleaned table, and return what is left of its suspects."""
+        suspects, singles = (_mended(part, name, replacements) for part in sifted[name])
+        kept = stage(suspects.distinct(), "kept")
+        replace_table(stack([singles, kept]), table_path(f"{output_dir}/tables", name))
+        return kept
+
+    kept = run_together(model.spark, (partial(store, name) for name in STAR_TABLES))
+    suspects = {name: table.suspects for name, table in sifted.items()}
+    changes = _row_changes(suspects, dict(zip(STAR_TABLES, kept)), added)
     replace_table(changes, f"{output_dir}/row_changes")
     return spellings.groupBy(*_COLUMN, "label").agg(
         F.sum("row_count").alias("row_count"),
@@ -63,12 +78,24 @@ def clean_model(model: BillingModel, output_dir: str) -> DataFrame:
     )
 
 
-def _spellings(tables: dict[str, DataFrame]) -> DataFrame:
+def _sift(rows: DataFrame, table: str) -> _Sifted:
+    """Set aside the rows that may be copies, so that of all others only the id is shuffled."""
+    key = STAR_TABLES[table].names[0]
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    suspects, singles = KeySet(repeated, key).sift(rows)
+    return _Sifted(stage(suspects, "suspects"), singles)
+
+
+def _spellings(tables: dict[str, _Sifted]) -> DataFrame:
     """Every ``spelling`` in the label columns, its distinct rows, and the ``label`` it becomes."""
+
+    def without_copies(name: str) -> DataFrame:
+        key = STAR_TABLES[name].names[0]
+        suspects, singles = (part.select(key, *LABELS[name]) for part in tables[name])
+        return stack([singles, suspects.distinct()])
+
     counts = stack(
-        tables[name]
-        .select(STAR_TABLES[name].names[0], *columns)
-        .distinct()
+        without_copies(name)
         .unpivot([], columns, "column_name", "spelling")
         .groupBy(F.lit(name).alias("table_name"), "column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
@@ -96,10 +123,10 @@ def _mended(rows: DataFrame, table: str, replacements: MeasuredLookup) -> DataFr
 
 
 def _row_changes(
-    completed: dict[str, DataFrame], cleaned: dict[str, DataFrame], added: DataFrame
+    suspects: dict[str, DataFrame], kept: dict[str, DataFrame], added: DataFrame
 ) -> DataFrame:
-    counts = [counted(rows, table_name=name, copies=1, new=0) for name, rows in completed.items()]
-    counts += [counted(rows, table_name=name, copies=-1, new=0) for name, rows in cleaned.items()]
+    counts = [counted(rows, table_name=name, copies=1, new=0) for name, rows in suspects.items()]
+    counts += [counted(rows, table_name=name, copies=-1, new=0) for name, rows in kept.items()]
     counts += [counted(added, table_name="dim_customers", copies=0, new=1)]
     return (
         stack(counts)

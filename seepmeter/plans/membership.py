@@ -45,6 +45,16 @@ class KeySet:
         false_alarms = self._join_exactly(self._sifted(rows, passing=True), "left_anti")
         return self._sifted(rows, passing=False).unionByName(false_alarms)
 
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the set, and those whose key certainly is not.
+
+        Only the Bloom filter is broadcast and no row is shuffled, however large the set is. All
+        rows of a key fall on the same side, and null is a key like any other.
+        """
+        if self.is_empty:
+            return rows.limit(0), rows
+        return self._sifted(rows, passing=True), self._sifted(rows, passing=False)
+
     def _join_exactly(self, rows: DataFrame, how: str) -> DataFrame:
         if self._may_be_hot:
             return skew_join(rows, self._keys.rows, [self._key], how)

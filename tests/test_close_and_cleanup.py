@@ -122,6 +122,45 @@ def test_a_cleanup_records_what_it_did_and_a_second_one_does_nothing(spark, tmp_
     assert_same_rows(again.drop("mended_count").collect(), labels.drop("mended_count").collect())
 
 
+def test_a_cleanup_keeps_different_rows_that_share_an_id_or_have_none(spark, tmp_path):
+    # Made up for the test: ids that are missing, empty, or shared by rows that are no copies.
+    payments = records(
+        "payment_id customer_id status net_amount",
+        *[(None, "C1", "Failed", 1)] * 2,
+        (None, "C1", "Failed", 2),
+        *[("", "C1", "Failed", 3)] * 2,
+        ("P1", "C1", "Failed", 4),
+        ("P1", "C1", "Failed", 5),
+        ("P2", "C1", "Failed", 6),
+        ("P2", "C1", "failed ", 6),
+        ("P3", None, None, 7),
+    )
+    customers = records("customer_id region", *[("C1", "East")] * 2)
+    folder = write_tables(tmp_path / "in", {"fact_payments": payments, "dim_customers": customers})
+    output = str(tmp_path / "out")
+    labels = QUERIES["model_cleanup"](spark, folder, output_dir=output)
+    statuses = rows_of(labels.where("column_name = 'status'"), *labels.columns[2:])
+    assert_same_rows(statuses, [("Failed", 5, 1), (None, 1, 0)])
+    cleaned = BillingModel.from_folder(spark, f"{output}/tables")
+    assert_same_rows(
+        rows_of(cleaned.payments, "payment_id", "net_amount"),
+        [(None, 1), (None, 2), ("", 3), ("P1", 4), ("P1", 5), ("P2", 6), ("P3", 7)],
+    )
+    assert_same_rows(rows_of(cleaned.customers, "customer_id"), [("C1",), (None,)])
+    changes = {name: rest for name, *rest in spark.read.parquet(f"{output}/row_changes").collect()}
+    assert changes["fact_payments"] == [3, 0] and changes["dim_customers"] == [1, 1]
+
+
+def test_a_cleanup_does_not_add_a_blank_customer_twice(spark, tmp_path):
+    tables = {"dim_customers": [{}], "fact_payments": [{"payment_id": "P1"}]}
+    folder, output = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    labels = QUERIES["model_cleanup"](spark, folder, output_dir=output)
+    assert {row.row_count for row in labels.collect()} == {1}
+    assert BillingModel.from_folder(spark, f"{output}/tables").customers.count() == 1
+    changes = spark.read.parquet(f"{output}/row_changes").where("table_name = 'dim_customers'")
+    assert rows_of(changes, "copies_dropped", "rows_added") == [(1, 1)]
+
+
 @pytest.mark.parametrize("name", ["model_cleanup", "month_end_close"])
 def test_jobs_refuse_to_replace_the_tables_that_they_read(spark, tmp_path, name):
     with pytest.raises(ValueError, match="must lie outside"):

@@ -131,6 +131,17 @@ def test_a_large_key_set_is_exact_however_full_its_filter_is(
     assert_same_rows(keys.others(rows).collect(), zip([None, *(n for n in range(3000) if n % 3)]))
 
 
+@pytest.mark.parametrize(("most_words", "most_passing"), [(2**21, 1050), (1, 3001)])
+def test_sifting_misses_no_key_and_shuffles_no_row(spark, monkeypatch, most_words, most_passing):
+    monkeypatch.setattr(membership, "MOST_WORDS", most_words)
+    rows = spark.range(3001).select(F.nullif("id", F.lit(3000)).alias("id"))
+    in_set = F.isnull("id") | (F.col("id") % 3 == 0)
+    passing, rest = membership.KeySet(rows.where(in_set), "id").sift(rows)
+    assert rest.where(in_set).isEmpty() and passing.count() <= most_passing
+    assert_same_rows(passing.union(rest).collect(), rows.collect())
+    assert "hashpartitioning" not in physical_plan(passing.union(rest))
+
+
 def test_latest_per_key_counts_null_as_earliest(spark):
     rows = spark.sql(
         "VALUES (1, NULL, 9, 'a'), (1, 5, 1, 'b'), (1, 5, 2, NULL), (2, NULL, 1, 'c')"

@@ -70,6 +70,19 @@ def test_month_slices_shuffle_payments_once_and_the_reseller_not_at_all(
     assert sorted(shuffles) == [0, 1]
 
 
+def test_a_cleanup_shuffles_the_ids_of_the_facts_and_not_their_rows(
+    spark, configure, awkward_dir, tmp_path
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    with recorded_plans(spark) as plans:
+        QUERIES["model_cleanup"](spark, awkward_dir, output_dir=str(tmp_path))
+    scans = steps_after("\n".join(plans), re.escape(f"{awkward_dir}/fact_"))
+    shuffles = [step for steps in scans for step in steps if step.startswith("Exchange")]
+    keys = set(re.findall(r"(\w+)#", " ".join(shuffles)))
+    assert {key for key in keys if not key.endswith("_id")} == {"column_name", "spelling"}
+
+
 def test_the_days_of_hot_subscriptions_are_not_broadcast_above_the_limit(
     spark, like_a_cluster, awkward_dir
 ):
