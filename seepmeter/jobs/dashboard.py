dashboard_refresh: sum by customer and by plan separately

Symptom: dashboard_refresh shuffled 150 MB to summarise 0.04 GB of tables.
Evidence: The facts were summed per customer and plan, shuffled again to join the customers (33 MB), and again by all nine slicers together (26 MB), although no slice needs both a customer and a plan.
Fix: Customer slices sum per customer alone and hash-join the customers on that same shuffle. Plan slices reuse the condensed payments and renewals, and both share the shuffle that finds distinct subscription ids.
Effect: at 1 GB of input CPU 762 -> 611 s, shuffle 1.32 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 541 -> 541 MB; at 6 GB of input CPU 1945 -> 1615 s, shuffle 8.36 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.28 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 620 -> 531 s, shuffle 1.29 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,17 +19,9 @@ from seepmeter.operators.reports import REPORTS, condensed_for_reports
 from seepmeter.plans.staging import run_together
 from seepmeter.sources.tables import replace_table
 
-SLICERS = (
-    "region",
-    "segment",
-    "acquisition_channel",
-    "signup_month",
-    "plan_id",
-    "plan_name",
-    "billing_cycle",
-    "tier_rank",
-    "monthly_price",
-)
+CUSTOMER_SLICERS = ("region", "segment", "acquisition_channel", "signup_month")
+PLAN_SLICERS = ("plan_id", "plan_name", "billing_cycle", "tier_rank", "monthly_price")
+SLICERS = (*CUSTOMER_SLICERS, *PLAN_SLICERS)
 CARD_SLICES = (EVERYTHING, "region", "segment")
 CARD_MEASURES = (
     "total_revenue",
@@ -75,7 +69,7 @@ def refresh_dashboard(model: BillingModel, regions: Sequence[str], output_dir: s
 
     stored = write_all(
         {
-            "measures": lambda: measures_by_each(model, list(MEASURES), SLICERS),
+            "measures": lambda: _measures(model, condensed),
             **{report.name: partial(report.build, condensed) for report in REPORTS},
             "revenue_trend": lambda: dashboard.revenue_trend(condensed.payments),
             "discount_band_summary": lambda: dashboard.discount_band_summary(condensed.payments),
@@ -99,6 +93,21 @@ def refresh_dashboard(model: BillingModel, regions: Sequence[str], output_dir: s
     return reshaped["cards"]
 
 
+def _measures(model: BillingModel, condensed: BillingModel) -> DataFrame:
+    """All measures in total and by each of the ``SLICERS``.
+
+    No slice needs both a customer and a plan. Added up per customer alone, the facts meet the
+    customers without a further shuffle, and the plan slices can use the condensed facts.
+    """
+    # The customer keys are unique, so each task hashes an even share of them. That takes less
+    # memory than sorting the tallies, which are several wide rows per customer.
+    customers = {"dim_customers": model.customers.hint("shuffle_hash")}
+    hinted = replace(model, tables=ChainMap(customers, model.tables))
+    by_customer = measures_by_each(hinted, list(MEASURES), CUSTOMER_SLICERS, share_ids=True)
+    by_plan = measures_by_each(condensed, list(MEASURES), PLAN_SLICERS, share_ids=True)
+    return by_customer.unionByName(by_plan.where(F.col("slice_by") != EVERYTHING))
+
+
 def _cards(measures: DataFrame) -> DataFrame:
     on_cards = measures.where(F.col("slice_by").isin(*CARD_SLICES))
     return on_cards.select("slice_by", "slice_value", *CARD_MEASURES)

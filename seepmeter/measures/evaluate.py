@@ -75,15 +75,20 @@ def measures_with_subtotals(
 
 
 def measures_by_each(
-    model: BillingModel, names: Sequence[str], by: Sequence[str], where: Filters | None = None
+    model: BillingModel,
+    names: Sequence[str],
+    by: Sequence[str],
+    where: Filters | None = None,
+    share_ids: bool = False,
 ) -> DataFrame:
     """The measures by each attribute on its own and in total, from one pass over the facts.
 
     ``slice_by`` names the attribute and ``slice_value`` holds its value as text. The total has
-    ``slice_by`` ``"all"`` and is there even if the facts are empty.
+    ``slice_by`` ``"all"`` and is there even if the facts are empty. For ``share_ids``, see
+    :func:`tallies_by`.
     """
     tallies = _tallies_for(names)
-    finest = tallies_by(model, tallies, by, where).withColumn(EVERYTHING, F.lit(None))
+    finest = tallies_by(model, tallies, by, where, share_ids).withColumn(EVERYTHING, F.lit(None))
     slices = F.array(
         *(
             F.struct(F.lit(name).alias("slice_by"), F.col(name).cast("string").alias("slice_value"))
@@ -104,8 +109,13 @@ def tallies_by(
     tallies: Iterable[str],
     by: Sequence[str] = (),
     where: Filters | None = None,
+    share_ids: bool = False,
 ) -> DataFrame:
-    """The sums and counts behind the measures, for callers with formulas of their own."""
+    """The sums and counts behind the measures, for callers with formulas of their own.
+
+    With ``share_ids``, distinct ids are found per customer and plan even if the request uses only
+    one of the two. Requests by customer and by plan then count alike, and can share that shuffle.
+    """
     tallies, where = list(dict.fromkeys(tallies)), where or {}
     facts = list(dict.fromkeys(TALLIES[name].fact for name in tallies))
     attributes = _resolve_attributes(facts, by, where)
@@ -116,11 +126,7 @@ def tallies_by(
 
     def reduced(fact: str) -> DataFrame:
         own = _Selection(FACTS[fact].attributes, by, where)
-        grain = dict(own.slices)
-        if customers.used:
-            grain["_customer_id"] = F.col("customer_id")
-        if plans.used:
-            grain["_plan_id"] = F.col(FACTS[fact].plan_column)
+        grain = own.slices | _dimension_keys(fact, customers.used, plans.used)
         rows = own.passing(countable(model.tables[fact])).withColumns(grain)
         if plans.filters:
             rows = plans.join(rows, model.plans, "plan_id", "left_semi")
@@ -130,7 +136,7 @@ def tallies_by(
             del grain["_customer_id"]
             grain |= customers.slices
         wanted = [name for name in tallies if TALLIES[name].fact == fact]
-        return _reduce(model, rows, fact, list(grain), wanted)
+        return _reduce(model, rows, fact, list(grain), wanted, share_ids)
 
     partial = stack(map(reduced, facts))
     if customers.used and not by_period:
@@ -163,12 +169,31 @@ class _Selection:
         return rows.join(self.lookup(table, key), f"_{key}", how)
 
 
+def _dimension_keys(fact: str, customer: bool = True, plan: bool = True) -> dict[str, Column]:
+    keys = {}
+    if customer:
+        keys["_customer_id"] = F.col("customer_id")
+    if plan:
+        keys["_plan_id"] = F.col(FACTS[fact].plan_column)
+    return keys
+
+
 def _reduce(
-    model: BillingModel, rows: DataFrame, fact: str, grain: Sequence[str], tallies: Sequence[str]
+    model: BillingModel,
+    rows: DataFrame,
+    fact: str,
+    grain: Sequence[str],
+    tallies: Sequence[str],
+    share_ids: bool,
 ) -> DataFrame:
     aggregates = [TALLIES[name].aggregate(model).alias(name) for name in tallies]
     if any(TALLIES[name].per_id for name in tallies):
-        rows = rows.groupBy(*grain, FACTS[fact].id_column).agg(*aggregates)
+        within = grain
+        if share_ids:
+            # Spark reuses a shuffle only if its columns come in the same order.
+            keys = _dimension_keys(fact)
+            rows, within = rows.drop(*keys).withColumns(keys), sorted({*grain, *keys})
+        rows = rows.groupBy(*within, FACTS[fact].id_column).agg(*aggregates)
         aggregates = _added_up(tallies)
     return rows.groupBy(*grain).agg(*aggregates)
 

@@ -319,7 +319,8 @@ def condensed_for_reports(model: BillingModel) -> BillingModel:
     """The model with payments and renewals added up to the grain that the reports need.
 
     Building many reports on this reads the two large facts once rather than once per report.
-    It has lost their ids and customers, so it is no use for the measures or the analyses.
+    It has lost their ids and customers, so it serves measures by plan, but not those by customer
+    or the analyses.
     """
     month = month_start("payment_date").alias("payment_date")
     payments = condense(
@@ -327,7 +328,8 @@ def condensed_for_reports(model: BillingModel) -> BillingModel:
         by=[month, "plan_id", "status", "recovered", "failure_reason", "discount_pct"],
         sums=["gross_amount", "discount_amount", "net_amount"],
     )
-    condensed = {PAYMENTS: payments, RENEWALS: condense(model.renewals, by=["renewed"])}
+    renewals = condense(model.renewals, by=["plan_id", "renewed"])
+    condensed = {PAYMENTS: payments, RENEWALS: renewals}
     return replace(model, tables=ChainMap(condensed, model.tables))
 
 

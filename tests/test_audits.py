@@ -3,11 +3,12 @@
 import pytest
 
 from seepmeter.jobs.dashboard import PAGES, SLICERS, refresh_dashboard
-from seepmeter.measures import MEASURES
+from seepmeter.measures import MEASURES, measures_by_each
+from seepmeter.measures.attributes import FACTS
 from seepmeter.operators import integrity
 from seepmeter.queries import QUERIES, plain_sql
-from tests import small_business
-from tests.support import assert_same_rows, duck, model_of, rows_of
+from tests import awkward, small_business
+from tests.support import assert_same_rows, duck, model_of, records, rows_of
 
 
 def test_violations_name_the_offending_rows(spark):
@@ -51,3 +52,28 @@ def test_a_dashboard_refresh_replaces_every_dataset(spark, small_dir, awkward_di
     measures = spark.read.parquet(str(tmp_path / "measures"))
     assert measures.columns == ["slice_by", "slice_value", *MEASURES]
     assert {row.slice_by for row in measures.collect()} == {"all", *SLICERS}
+
+
+@pytest.mark.parametrize("facts", [FACTS, ["fact_renewals"], []], ids=["all", "one", "none"])
+def test_the_stored_measures_equal_one_request_by_all_slicers(spark, configure, tmp_path, facts):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = awkward.tables()
+    first, second = (row["customer_id"] for row in tables["dim_customers"][:2])
+    plan = tables["dim_plans"][0]["plan_id"]
+    # Made up for the test: missing keys, and one id with several customers, plans and statuses.
+    tables["fact_subscriptions"] += records(
+        "subscription_id customer_id plan_id status mrr",
+        ("SX", first, plan, "Active", 10),
+        ("SX", first, plan, "Churned", 10),
+        ("SX", first, None, "Active", 20),
+        ("SX", second, plan, "Active", 30),
+        *[(None, None, None, "Active", None)] * 2,
+    )
+    tables["fact_payments"] += [{"status": "Success", "net_amount": 5}]
+    tables["fact_renewals"] += [{"renewed": 1}]
+    model = model_of(spark, **{n: tables[n] for n in ("dim_plans", "dim_customers", *facts)})
+    refresh_dashboard(model, [], str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "measures"))
+    expected = measures_by_each(model, list(MEASURES), SLICERS)
+    assert stored.dtypes == expected.dtypes
+    assert_same_rows(stored.collect(), expected.collect())

@@ -8,7 +8,7 @@ import pytest
 
 from seepmeter import BillingModel
 from seepmeter.operators.arrears import granted_renewals, payment_attempts, unpaid_renewals
-from seepmeter.plans import skew
+from seepmeter.plans import skew, staging
 from seepmeter.queries import QUERIES
 from tests.support import physical_plan, recorded_plans, steps_after
 
@@ -18,6 +18,12 @@ READ_ONLY = [
 FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
+@pytest.fixture
+def one_action_at_a_time(monkeypatch) -> None:
+    """Plans are recorded from standard output, where those of several threads would get mixed."""
+    monkeypatch.setattr(staging, "CONCURRENT_ACTIONS", 1)
+
+
 def plan_of(spark, folder: str, name: str) -> str:
     return physical_plan(QUERIES[name](spark, folder))
 
@@ -71,7 +77,7 @@ def test_month_slices_shuffle_payments_once_and_the_reseller_not_at_all(
 
 
 def test_a_cleanup_shuffles_the_ids_of_the_facts_and_not_their_rows(
-    spark, configure, awkward_dir, tmp_path
+    spark, configure, one_action_at_a_time, awkward_dir, tmp_path
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
@@ -83,6 +89,23 @@ def test_a_cleanup_shuffles_the_ids_of_the_facts_and_not_their_rows(
     assert {key for key in keys if not key.endswith("_id")} == {"column_name", "spelling"}
 
 
+def test_the_dashboard_does_not_shuffle_the_facts_again_to_join_the_customers(
+    spark, like_a_cluster, configure, one_action_at_a_time, small_dir, tmp_path
+):
+    # An adaptive plan shows that a shuffle is reused only once it has run.
+    configure("spark.sql.adaptive.enabled", False)
+    with recorded_plans(spark) as plans:
+        QUERIES["dashboard_refresh"](spark, small_dir, output_dir=str(tmp_path))
+    plans = "\n".join(plans)
+    shuffles = {}
+    for column in ("net_amount", "renewed", "mrr_lost"):
+        (steps,) = steps_after(plans, rf"FileScan parquet \[customer_id\S*{column}")
+        before_the_join = takewhile(lambda step: "Join" not in step, steps)
+        shuffles[column] = sum(step.startswith("Exchange") for step in before_the_join)
+    assert set(shuffles.values()) == {1}
+    assert plans.count("FileScan parquet [subscription_id") == 1
+
+
 def test_the_days_of_hot_subscriptions_are_not_broadcast_above_the_limit(
     spark, like_a_cluster, awkward_dir
 ):
